@@ -1,0 +1,99 @@
+"""The two stateful operators that Spark lacks.
+
+Both keep only what the answer depends on, so their state does not grow with the number of
+messages about a match, and both emit the whole new answer for each key that a batch touches.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
+
+from stumpline.schema import INNINGS, POSITION
+
+_DECISION = [*POSITION, "msg_id", "delivery"]
+
+
+def _decide_deliveries(
+    innings: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    deciding = {decision[:2]: decision for decision in zip(*state.get)} if state.exists else {}
+    for batch in batches:
+        for message in zip(*(batch[name].tolist() for name in _DECISION)):
+            position, msg_id = message[:2], message[2]
+            if position not in deciding or msg_id > deciding[position][2]:
+                deciding[position] = message
+    state.update(tuple(list(column) for column in zip(*deciding.values())))
+    standing = ",".join(delivery for *_, delivery in deciding.values() if delivery)
+    yield pd.DataFrame([(*innings, f"[{standing}]")], columns=[*INNINGS, "standing"])
+
+
+def standing_deliveries(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each touched innings, the list ``standing`` of its deliveries that are not struck out.
+
+    Each has its position and the given columns. The state is the deciding message of every
+    delivery; its content travels as JSON text, which pandas cannot turn into floats.
+    """
+    content = messages.select(*POSITION, *columns)
+    delivery = F.when(F.col("voided"), "").otherwise(F.to_json(F.struct(*content.columns)))
+    decided = (
+        messages.withColumn("delivery", delivery)
+        .select(*INNINGS, *_DECISION)
+        .groupBy(*INNINGS)
+        .applyInPandasWithState(
+            _decide_deliveries,
+            "id string, team string, standing string",
+            "over_no array<long>, ball array<long>, msg_id array<long>, delivery array<string>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return decided.withColumn("standing", F.from_json("standing", ArrayType(content.schema)))
+
+
+def _joined_spans(spans: np.ndarray, gap: int) -> np.ndarray:
+    """Join the rows (start, end, count) that are no more than ``gap`` apart."""
+    starts, ends, counts = spans[np.argsort(spans[:, 0])].T
+    opens = np.flatnonzero(np.r_[True, starts[1:] - np.maximum.accumulate(ends)[:-1] > gap])
+    return np.c_[starts[opens], np.maximum.reduceat(ends, opens), np.add.reduceat(counts, opens)]
+
+
+def _extend_sessions(
+    match: tuple, batches: Iterator[pd.DataFrame], state: GroupState, gap: int
+) -> Iterator[pd.DataFrame]:
+    spans = np.array(state.get[0] if state.exists else [], dtype=np.int64).reshape(-1, 3)
+    for batch in batches:
+        times = batch["micros"].to_numpy()
+        spans = _joined_spans(np.r_[spans, np.c_[times, times, np.ones_like(times)]], gap)
+    state.update((spans.tolist(),))
+    yield pd.DataFrame({"id": match[0], **dict(zip(("start", "end", "messages"), spans.T))})
+
+
+def sessions_so_far(messages: DataFrame, gap_seconds: int) -> DataFrame:
+    """For each touched match, all its sessions by ``bowled_at``, the open one included.
+
+    Spark's own session window gives a session only once a watermark has closed it, or else gives
+    the sessions of all matches in every batch.
+    """
+    spans = (
+        messages.select("id", F.unix_micros("bowled_at").alias("micros"))
+        .groupBy("id")
+        .applyInPandasWithState(
+            partial(_extend_sessions, gap=gap_seconds * 1_000_000),
+            "id string, start long, end long, messages long",
+            "spans array<array<long>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return spans.select(
+        "id",
+        F.timestamp_micros("start").alias("started_at"),
+        F.timestamp_micros("end").alias("ended_at"),
+        "messages",
+    )
