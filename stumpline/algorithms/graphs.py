@@ -2,12 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.sources.storage import Scratch, store
 
 
+def _edges(rows: DataFrame, node: Column | str, neighbour: Column | str) -> DataFrame:
+    return rows.select(node, neighbour).toDF("node", "neighbour").distinct()
+
+
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
     # An aggregate and a join, unlike a window, let Spark split the edges of a hub.
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
@@ -18,13 +22,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of each node at the least of its neighbourhood."""
     both_ways = edges.union(edges.select("neighbour", "node"))
     greater = _with_lowest_neighbour(both_ways).where(F.col("neighbour") > F.col("node"))
-    return greater.select("neighbour", F.least("node", "lowest")).toDF("node", "neighbour").distinct()
+    return _edges(greater, "neighbour", F.least("node", "lowest"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
-    return _with_lowest_neighbour(edges).select(moved, "lowest").toDF("node", "neighbour").distinct()
+    moved = F.coalesce(F.nullif("neighbour", "lowest"), "node")
+    return _edges(_with_lowest_neighbour(edges), moved, "lowest")
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -40,13 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That least node has no row of its own. The alternating star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond", shrink a chain by a factor in every pass.
     """
-    downward = (
-        edges.where(F.col("node") != F.col("neighbour"))
-        .select(F.greatest("node", "neighbour"), F.least("node", "neighbour"))
-        .toDF("node", "neighbour")
-    )
+    ends = ["node", "neighbour"]
+    downward = _edges(edges.where("node != neighbour"), F.greatest(*ends), F.least(*ends))
     with Scratch(edges.sparkSession, "components") as scratch:
-        edges = scratch.store(downward.distinct())
+        edges = scratch.store(downward)
         while not _only_stars(edges):
             edges = scratch.store(_small_star(_large_star(edges)))
         return store(edges.toDF("node", "component"), "components")

@@ -1,7 +1,7 @@
 """Sparse linear systems of the form ``x = constant + weights * x``.
 
 One step substitutes the current values into the right-hand side: a join and a grouped sum. Plain
-repetition can need hundreds of steps, so a cycle takes a few in one Spark job and then restarts
+repetition can need hundreds of steps, so a cycle takes a few in one Spark query and then restarts
 from the combination of them with the least residual (reduced rank extrapolation). Only the small
 matrix of their inner products leaves the executors.
 """
@@ -9,10 +9,10 @@ matrix of their inner products leaves the executors.
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.sources.storage import Scratch, store
+from stumpline.sources.storage import Scratch, cached, store
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 200
@@ -22,46 +22,41 @@ _LINKS_PER_SHARD = 500_000
 _SMALLEST_SCALE = 1e-6
 
 
-def _step_name(step: int) -> str:
-    return f"x{step}"
+def _split_hubs(
+    unknowns: DataFrame, links: DataFrame, links_per_shard: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the links of any node that has too many into several ``shard`` values."""
+    shards = F.ceil(F.count("*") / links_per_shard).alias("shards")
+    hubs = links.groupBy("node").agg(shards).where(F.col("shards") > 1)
+    if hubs.isEmpty():
+        return unknowns, links
+    unknowns, links = (
+        rows.join(hubs, "node", "left").fillna({"shards": 1}) for rows in (unknowns, links)
+    )
+    shard = F.pmod(F.xxhash64("target"), "shards")
+    return unknowns, links.withColumn("shard", shard).drop("shards")
 
 
-def _sharded_links(unknowns: DataFrame, links: DataFrame, links_per_shard: int) -> DataFrame:
-    """The links by source ``node`` and ``shard``, plus one ``own`` link from each node to itself.
+def _join_key(links: DataFrame) -> list[str]:
+    return [name for name in ("node", "shard") if name in links.columns]
 
-    A hub's links are dealt into several shards. The own link carries a node's other columns
-    through a step, so that a step reads the one before it only once.
-    """
-    shards = F.ceil(F.count("*") / links_per_shard).alias("shards")
-    hubs = links.groupBy("source").agg(shards).where(F.col("shards") > 1)
-    shard = F.coalesce(F.pmod(F.xxhash64("target"), "shards"), F.lit(0))
-    outgoing = links.join(hubs, "source", "left").select(
-        "source", shard, "target", "weight", F.lit(False)
-    )
-    own = unknowns.select("node", F.lit(0), "node", F.lit(0.0), F.lit(True))
-    return outgoing.union(own).toDF("node", "shard", "target", "weight", "own")
-
-
-def _step(state: DataFrame, links: DataFrame, join_key: list[str], step: int) -> DataFrame:
-    """Add the values of the next step to the state."""
-    carried = [name for name in state.columns if name != "node"]
-    if "shard" in join_key:
-        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
-    value = f"sum(if(own, constant, weight * {_step_name(step)})) AS {_step_name(step + 1)}"
-    return (
-        links.join(state.hint("shuffle_hash"), join_key)
-        .groupBy(F.col("target").alias("node"))
-        .agg(*(F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in carried), F.expr(value))
-    )
+
+def _step(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """From the values in column x<step>, add those of the next step."""
+    carried = [f"max({name}) FILTER (WHERE own) AS {name}" for name in state.columns[1:]]
+    value = f"sum(if(own, weight, weight * x{step})) AS x{step + 1}"
+    if "shards" in state.columns:
+        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    received = links.join(state.hint("shuffle_hash"), _join_key(links))
+    return received.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, value]))
 
 
 def _best_mix(state: DataFrame) -> np.ndarray:
     """Weights that add up to 1 and combine the steps of a cycle to the least residual."""
-    residual = [f"({_step_name(n + 1)} - {_step_name(n)})" for n in range(_STEPS_PER_CYCLE)]
     pairs = list(combinations_with_replacement(range(_STEPS_PER_CYCLE), 2))
-    sums = state.selectExpr(*(f"sum(gain * {residual[i]} * {residual[j]})" for i, j in pairs))
+    sums = [f"sum(gain * (x{i + 1} - x{i}) * (x{j + 1} - x{j}))" for i, j in pairs]
     products = np.zeros((_STEPS_PER_CYCLE, _STEPS_PER_CYCLE))
-    for (i, j), product in zip(pairs, sums.first()):
+    for (i, j), product in zip(pairs, state.selectExpr(*sums).first()):
         products[i, j] = products[j, i] = product or 0.0
 
     last_step_only = np.eye(_STEPS_PER_CYCLE)[-1]
@@ -75,8 +70,24 @@ def _best_mix(state: DataFrame) -> np.ndarray:
     return mix if mix @ products @ mix < 0.99 * products[0, 0] else last_step_only
 
 
-def _mixed(mix: np.ndarray, first_step: int) -> Column:
-    return sum(F.col(_step_name(n)) * weight for n, weight in enumerate(mix.tolist(), first_step))
+def _mixed(mix: np.ndarray, first_step: int) -> str:
+    return " + ".join(f"{weight:.17e} * x{n}" for n, weight in enumerate(mix, first_step))
+
+
+def _converge(state: DataFrame, links: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    fixed = state.drop("x0").columns
+    for _ in range(_MAX_CYCLES):
+        for step in range(_STEPS_PER_CYCLE):
+            state = _step(state, links, step)
+        steps = scratch.store(state)
+
+        mix = _best_mix(steps)
+        mixed = steps.selectExpr(*fixed, f"{_mixed(mix, 0)} AS x", f"{_mixed(mix, 1)} AS x0")
+        error, smallest = mixed.selectExpr("max(gain * abs(x0 - x))", "min(abs(x))").first()
+        if error is None or error <= tolerance * max(smallest, _SMALLEST_SCALE):
+            return mixed.selectExpr("node", "x0 AS value")
+        state = mixed.drop("x")
+    raise ArithmeticError(f"The system did not converge in {_MAX_CYCLES} cycles")
 
 
 def solve(
@@ -90,34 +101,15 @@ def solve(
     ``links`` has source, target and weight, and must make repeated substitution converge.
     ``unknowns`` has node, constant, a ``start`` value and a ``gain``, such that no error exceeds
     the greatest gain * residual. The result is then within ``tolerance``, relative to each value.
-    Both inputs are read more than once, so derive them from stored tables.
     """
-    sharded = _sharded_links(unknowns, links, links_per_shard)
-    hubs = sharded.where("shard > 0").groupBy("node").agg(F.max("shard").alias("last_shard"))
-    # Without hubs, a step leaves its result partitioned as the next one needs it.
-    join_key = ["node"] if hubs.isEmpty() else ["node", "shard"]
-    if "shard" in join_key:
-        unknowns = unknowns.join(hubs, "node", "left").fillna({"last_shard": 0})
-    fixed = ["node", "constant", "gain", *({"last_shard"} & set(unknowns.columns))]
-
-    placed = sharded.repartition(*join_key).persist()
-    try:
-        placed.count()
-        with Scratch(links.sparkSession, "linear-system") as scratch:
-            state = unknowns.select(*fixed, F.col("start").alias(_step_name(0)))
-            for _ in range(_MAX_CYCLES):
-                for step in range(_STEPS_PER_CYCLE):
-                    state = _step(state, placed, join_key, step)
-                state = scratch.store(state)
-
-                mix = _best_mix(state)
-                value, improved = _mixed(mix, 0), _mixed(mix, 1)
-                error, smallest = state.agg(
-                    F.max(F.abs(improved - value) * F.col("gain")), F.min(F.abs(value))
-                ).first()
-                if error is None or error <= tolerance * max(smallest, _SMALLEST_SCALE):
-                    return store(state.select("node", improved.alias("value")), "solution")
-                state = state.select(*fixed, improved.alias(_step_name(0)))
-    finally:
-        placed.unpersist()
-    raise ArithmeticError(f"The system did not converge in {_MAX_CYCLES} cycles")
+    # Each node also links to itself. That link adds the constant and carries the node's earlier
+    # values along, so that a step reads the one before it only once.
+    own = unknowns.selectExpr("node", "node AS target", "constant AS weight", "true AS own")
+    others = links.selectExpr("source", "target", "weight", "false")
+    state = unknowns.selectExpr("node", "gain", "start AS x0")
+
+    with Scratch(links.sparkSession, "linear-system") as scratch:
+        state, links = _split_hubs(state, scratch.store(own.union(others)), links_per_shard)
+        # The links are shuffled once and stay where they are; only the values travel.
+        with cached(links.repartition(*_join_key(links))) as placed:
+            return store(_converge(state, placed, tolerance, scratch), "solution")

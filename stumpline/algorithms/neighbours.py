@@ -25,13 +25,14 @@ _ROUNDING_SLACK = 1e-9
 def _z_order(axes: Sequence[str]) -> Column:
     """The bits of the coordinates, interleaved."""
     bits = 60 // len(axes)
-    digit = " + ".join(
-        f"shiftleft(getbit(bigint(`{axis}` * {2**bits - 1}), bit), {n})"
-        for n, axis in enumerate(axes)
-    )
-    return F.expr(
-        f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> shiftleft(z, {len(axes)}) + {digit})"
-    )
+    scaled = [(F.col(axis) * (2**bits - 1)).cast("long") for axis in axes]
+
+    def append_bits(code: Column, bit: Column) -> Column:
+        for coordinate in scaled:
+            code = code * 2 + F.getbit(coordinate, bit)
+        return code
+
+    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), append_bits)
 
 
 def _with_radius(
@@ -52,34 +53,37 @@ def _with_radius(
             previous = company[-_BLOCK_SIZE:]
 
 
-def _cell(coordinate: Column) -> Column:
-    inside = F.least(F.greatest(coordinate, F.lit(0.0)), F.lit(1.0))
-    return F.floor(inside * F.pow(2.0, "level"))
-
-
-def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
-    """For each point, its ``k`` nearest others: key, place from 1, neighbour and distance."""
-    points = store(points.select(key, *axes), "points")
-    on_curve = points.withColumn("z", _z_order(axes))
+def _searches(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """Each point with a ``reach`` that holds k others, and the grid ``level`` that suits it."""
     radii = (
-        on_curve.repartitionByRange("z", key)
-        .sortWithinPartitions("z")
-        .drop("z")
+        points.withColumn("curve_position", _z_order(axes))
+        .orderBy("curve_position", key)
+        .drop("curve_position")
         .mapInPandas(
-            partial(_with_radius, axes=axes, k=k), StructType([*points.schema]).add("radius", "double")
+            partial(_with_radius, axes=axes, k=k),
+            StructType([*points.schema]).add("radius", "double"),
         )
     )
     # Cells at a point's level are between one and two radii wide.
     level = F.greatest(F.least(F.floor(-F.log2("radius")), F.lit(_FINEST_LEVEL)), F.lit(0))
-    reach = F.col("radius") * (1 + _ROUNDING_SLACK)
-    searches = store(radii.withColumns({"level": level, "reach": reach}), "searches")
-    levels = [row.level for row in searches.select("level").distinct().collect()]
-
-    # Points at one spot tie, and ties go by key, so only the first k + 1 can ever be chosen.
-    at_spot = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
-    candidates = (
-        points.withColumn("at_spot", at_spot)
-        .where(F.col("at_spot") <= k + 1)
+    return radii.withColumns({"level": level, "reach": F.col("radius") * (1 + _ROUNDING_SLACK)})
+
+
+def _cell(coordinate: Column) -> Column:
+    inside = F.least(F.greatest(coordinate, F.lit(0.0)), F.lit(1.0))
+    return F.floor(inside * F.pow(2.0, "level"))
+
+
+def _candidates(
+    points: DataFrame, key: str, axes: Sequence[str], k: int, levels: list[int]
+) -> DataFrame:
+    """Each point that can be a ``neighbour``, with its cell at every level.
+
+    Points on one spot tie, and ties go by key, so only the first k + 1 can ever be chosen.
+    """
+    return (
+        points.withColumn("on_spot", F.row_number().over(Window.partitionBy(*axes).orderBy(key)))
+        .where(F.col("on_spot") <= k + 1)
         .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
         .select(
             F.col(key).alias("neighbour"),
@@ -88,9 +92,17 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
             *(F.col(axis).alias(f"{axis}_other") for axis in axes),
         )
     )
+
+
+def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """For each point, its ``k`` nearest others: key, place from 1, neighbour and distance."""
+    points = store(points.select(key, *axes), "points")
+    searches = store(_searches(points, key, axes, k), "searches")
+    levels = searches.agg(F.collect_set("level")).first()[0]
+    candidates = _candidates(points, key, axes, k, levels)
     for axis in axes:
-        cells = F.sequence(_cell(F.col(axis) - F.col("reach")), _cell(F.col(axis) + F.col("reach")))
-        searches = searches.withColumn(f"{axis}_cell", F.explode(cells))
+        lowest, highest = _cell(F.col(axis) - F.col("reach")), _cell(F.col(axis) + F.col("reach"))
+        searches = searches.withColumn(f"{axis}_cell", F.explode(F.sequence(lowest, highest)))
 
     gaps = [F.col(axis) - F.col(f"{axis}_other") for axis in axes]
     place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))

@@ -22,7 +22,9 @@ def running_totals(
     ranged = rows.repartitionByRange(group, *order).withColumn("segment", F.spark_partition_id())
     segments = store(ranged, "segments")
 
-    earlier = Window.partitionBy(group).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(group).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = segments.groupBy(group, "segment").agg(
         *(
             F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(name)

@@ -39,20 +39,17 @@ def chase_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
         balls, ["team", "over_no"], {"runs": "total"}, {"outs": scoring.has_player_out()}
     )
     results = _decided_matches(matches.where(F.col("outcome.method").isNull()))
-    team, match = F.col("team"), Window.partitionBy("id")
+    team, toss_winner, match = F.col("team"), F.col("toss.winner"), Window.partitionBy("id")
     first = scoring.bats_first(team, F.col("toss"))
-    states = overs.join(results, "id").withColumns(
-        {
-            "teams": F.collect_set("team").over(match),
-            "target": F.sum(F.when(first, F.col("runs"))).over(match) + 1,
-        }
+    other_team = F.nullif(team, toss_winner)
+    two_sided = (
+        F.bool_or(team == toss_winner).over(match)
+        & F.bool_or(team == F.col("winner")).over(match)
+        & (F.min(other_team).over(match) == F.max(other_team).over(match))
     )
-    sound = (
-        (F.size("teams") == 2)
-        & F.array_contains("teams", F.col("toss.winner"))
-        & F.array_contains("teams", F.col("winner"))
-    )
-    return states.where(sound & ~first).select(
+    target = F.sum(F.when(first, F.col("runs"))).over(match) + 1
+    states = overs.join(results, "id").withColumns({"two_sided": two_sided, "target": target})
+    return states.where(F.col("two_sided") & ~first).select(
         "id",
         "over_no",
         "team",

@@ -43,7 +43,7 @@ def player_pagerank(balls: DataFrame, damping: float = DAMPING) -> DataFrame:
     A wicket is a vote of the batter for the bowler, and a six one of the bowler for the batter.
     """
     votes = {"wickets": scoring.is_bowler_wicket(), "sixes": F.col("batter_runs") == 6}
-    decisive = balls.where((F.col("batter") != F.col("bowler")) & (votes["wickets"] | votes["sixes"]))
+    decisive = balls.where("batter != bowler").where(votes["wickets"] | votes["sixes"])
     both_ways = F.stack(F.lit(2), "batter", "bowler", "wickets", "bowler", "batter", "sixes")
     ballots = store(
         totals_once(decisive, _DUEL, counts=votes)
@@ -91,7 +91,8 @@ def player_impact(balls: DataFrame, shrinkage: float = SHRINKAGE_BALLS) -> DataF
         F.lit(mean).alias("start"),
         (divisor / shrinkage).alias("gain"),
     )
-    links = meetings.join(players, "node").select("source", "node", -F.col("shared_balls") / divisor)
+    weight = -F.col("shared_balls") / divisor
+    links = meetings.join(players, "node").select("source", "node", weight)
     solution = solve(unknowns, links.toDF("source", "target", "weight"))
 
     role_and_name = F.split("node", ":", 2)

@@ -1,6 +1,7 @@
 """How batters score: the shares of their balls that bring no run, a single, a four or a six."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,6 @@ def batter_style_clusters(balls: DataFrame, k: int = 5, seed: int = 1) -> DataFr
     styles = store(batter_styles(balls), "styles")
     if styles.isEmpty():
         return styles.withColumn("cluster", F.lit(0))
-    points = styles.withColumn("features", F.array(*STYLE))
+    points = styles.withColumn("features", array_to_vector(F.array(*STYLE)))
     kmeans = KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster")
     return kmeans.fit(points).transform(points).drop("features")

@@ -1,11 +1,21 @@
 """Finding stored data that would make a scorecard or a total wrong."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.deliveries import all_deliveries
-from stumpline.operators.repeats import distinct_deliveries, repeated_deliveries, totals_once
-from stumpline.schema import DELIVERY, INNINGS
+from stumpline.operators.repeats import delivery_copies, delivery_sets, members, totals_once
+from stumpline.schema import DELIVERY
+
+
+def _breaches(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Each row once for every ``rule`` whose condition it meets."""
+    broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
+    faulty = rows.where(reduce(or_, rules.values()))
+    return faulty.withColumn("rule", F.explode(broken)).dropna(subset="rule")
 
 
 def delivery_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -20,26 +30,24 @@ def delivery_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
         "missing_runs": F.isnull("batter_runs") | F.isnull("extras") | F.isnull("total"),
         "bad_total": F.col("total") != F.col("batter_runs") + F.col("extras"),
     }
-    previous_ball = F.lag("ball").over(Window.partitionBy(*INNINGS, "over_no").orderBy("ball"))
-    gap = (F.col("ball") > 0) & ~previous_ball.eqNullSafe(F.col("ball") - 1)
-    checked = distinct_deliveries(balls.withColumns(own_faults), "batter", *own_faults)
-
-    headers = matches.select("id", "players", F.lit(True).alias("has_header")).dropDuplicates(["id"])
     sheet = F.try_element_at("players", "team")
     listed = F.array_contains(sheet, F.col("batter")).eqNullSafe(True)
-    rules = {
-        **{name: F.col(name) for name in [*own_faults, "gap"]},
+    content_rules = {
+        **{name: F.col(name) for name in own_faults},
         "no_header": F.isnull("has_header"),
         "not_in_squad": F.isnotnull("batter") & sheet.isNotNull() & ~listed,
     }
-    broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
-    faults = (
-        checked.withColumn("gap", gap)
-        .join(headers.hint("merge"), "id", "left")
-        .select(*DELIVERY, F.explode(broken).alias("rule"))
-        .dropna(subset="rule")
-    )
-    return faults.unionByName(repeated_deliveries(balls).withColumn("rule", F.lit("repeated")))
+    position_rules = {
+        "repeated": F.col("copies") > 1,
+        "gap": (F.col("ball") > 0) & (F.col("copies_before") == 0),
+    }
+
+    headers = matches.select("id", "players", F.lit(True).alias("has_header"))
+    alike = delivery_sets(balls.withColumns(own_faults), "batter", *own_faults)
+    with_header = alike.join(headers.dropDuplicates(["id"]).hint("merge"), "id", "left")
+    by_content = members(_breaches(with_header, content_rules)).select(*DELIVERY, "rule")
+    by_position = _breaches(delivery_copies(balls), position_rules).select(*DELIVERY, "rule")
+    return by_content.union(by_position)
 
 
 def result_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:

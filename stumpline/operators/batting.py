@@ -78,7 +78,8 @@ def batting_card(balls: DataFrame) -> DataFrame:
 
 def batting_card_ordered(balls: DataFrame) -> DataFrame:
     """The batting card with each batter's position."""
-    return restore_copies(_ordered_card(balls)).select(*_BATTER, *_FIGURES, "status", "batter_order")
+    card = restore_copies(_ordered_card(balls))
+    return card.select(*_BATTER, *_FIGURES, "status", "batter_order")
 
 
 def batting_lines(balls: DataFrame) -> DataFrame:

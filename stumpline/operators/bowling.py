@@ -8,25 +8,26 @@ from stumpline.operators.innings import turn, with_card_position
 from stumpline.schema import INNINGS
 
 _BOWLER = ["id", "meta_date", "team", "bowler"]
-DISPLAY_COLUMNS = ["bowler_order", "bowler", "overs", "runs", "wd", "nb", "w"]
+_FIGURES = ["overs", "runs", "wd", "nb", "w"]
+DISPLAY_COLUMNS = ["bowler_order", "bowler", *_FIGURES]
 
 
 def _figures(balls: DataFrame) -> DataFrame:
-    overs = balls.groupBy(*_BOWLER, "over_no").agg(
+    # One bit per over counts the distinct overs, 64 at a time, without a row for each of them.
+    overs = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(over_no & 63))")))
+    partial = balls.groupBy(*_BOWLER, F.shiftright("over_no", 6)).agg(
+        overs.alias("overs"),
         F.sum("total").alias("runs"),
         F.sum("wides").alias("wd"),
         F.sum("noballs").alias("nb"),
         F.count_if(scoring.is_bowler_wicket()).alias("w"),
+        F.min("over_no").alias("min_over_no"),
     )
     # One shuffle by innings serves this aggregate and the ranking that may follow it.
     return (
-        overs.repartition(*INNINGS)
+        partial.repartition(*INNINGS)
         .groupBy(*_BOWLER)
-        .agg(
-            F.count("*").alias("overs"),
-            *scoring.summed("runs", "wd", "nb", "w"),
-            F.min("over_no").alias("min_over_no"),
-        )
+        .agg(*scoring.summed(*_FIGURES), F.min("min_over_no").alias("min_over_no"))
     )
 
 

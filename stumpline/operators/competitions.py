@@ -33,18 +33,20 @@ def contests(matches: DataFrame, *columns: Column | str) -> DataFrame:
 def appearances(matches: DataFrame, *columns: str) -> DataFrame:
     """Each contest from both sides: id, team, opponent, won, lost and columns."""
     sides = F.explode(F.create_map("team1", "team2", "team2", "team1")).alias("team", "opponent")
-    winner = F.col("winner")
-    results = {"won": winner.eqNullSafe(F.col("team")), "lost": winner.eqNullSafe(F.col("opponent"))}
+    results = {"won": F.equal_null("winner", "team"), "lost": F.equal_null("winner", "opponent")}
     both = contests(matches, *columns).select("id", sides, "winner", *columns)
     return both.withColumns(results).drop("winner")
 
 
 def playing_record() -> list[Column]:
     """Aggregates over :func:`appearances` for matches played, won and lost."""
-    return [F.count("*").alias("played"), *(F.count_if(name).alias(name) for name in ("won", "lost"))]
+    results = [F.count_if(name).alias(name) for name in ("won", "lost")]
+    return [F.count("*").alias("played"), *results]
 
 
-def event_leaders(balls: DataFrame, matches: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:
+def event_leaders(
+    balls: DataFrame, matches: DataFrame, places: int = LEADERBOARD_PLACES
+) -> DataFrame:
     """The top run scorers and wicket takers of every event and year. Ties share a place."""
     runs = totals_once(balls, ["batter"], sums={"amount": "batter_runs"})
     struck = balls.where(F.col("wickets_kind").isin(scoring.BOWLER_WICKET_KINDS))
@@ -172,7 +174,8 @@ def scoring_rollup(balls: DataFrame, matches: DataFrame) -> DataFrame:
         phases.join(context, "id", "left")
         .rollup(*dimensions)
         .agg(level.alias("level"), *scoring.summed(*measures))
-        .select("level", *dimensions, *measures, scoring.run_rate("runs", "balls").alias("run_rate"))
+        .select("level", *dimensions, *measures)
+        .withColumn("run_rate", scoring.run_rate("runs", "balls"))
     )
 
 

@@ -1,5 +1,8 @@
 """Approximate answers from summaries of fixed size, which tasks build alone and Spark merges."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ _MAX_ITEMS_TRACKED = 1_000_000
 
 def _distinct_sketch(*names: str) -> Column:
     """A sketch of the distinct combinations of the columns, among rows that have them all."""
-    complete = F.concat(*names).isNotNull()
+    complete = reduce(and_, map(F.isnotnull, names))
     return F.hll_sketch_agg(F.when(complete, F.xxhash64(*names)), _REGISTER_BITS)
 
 
@@ -76,7 +79,8 @@ def frequent_batters(balls: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
             F.count("*").alias("all_rows"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would yield a sketch that Spark cannot serialise.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("all_rows").alias("all_rows"),
     )

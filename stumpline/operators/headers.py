@@ -21,7 +21,7 @@ def staged_info(headers: DataFrame) -> DataFrame:
     columns = []
     for name in headers.schema["info"].dataType.names:
         if name == "teams":
-            columns += [F.get("info.teams", 0).alias("team1"), F.get("info.teams", 1).alias("team2")]
+            columns += [F.get("info.teams", n).alias(f"team{n + 1}") for n in range(2)]
         else:
             columns.append(f"info.{name}")
     return headers.select("id", F.col("match_date").alias("meta_date"), *columns)

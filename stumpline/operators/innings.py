@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import scoring, wording
 from stumpline.functions.wording import phrase
+from stumpline.operators.repeats import count_copies, sorted_list
 from stumpline.schema import DELIVERY, INNINGS, POSITION
 
 _ITEMISED_EXTRAS = ["legbyes", "noballs", "wides"]
+_SCORED_COLUMNS = [*DELIVERY, "total", "wickets_player_out"]
 
 # The running score is summed in blocks of this many balls, which hold nearly any over whole.
 _BLOCK_SIZE = 8
+_BLOCK = [*INNINGS, "over_no", "block"]
 
 
 def innings_summary(balls: DataFrame, *further_aggregates: Column) -> DataFrame:
@@ -98,17 +101,13 @@ def with_card_position(figures: DataFrame, role: str, first_seen: str) -> DataFr
     )
 
 
-def running_score(balls: DataFrame) -> DataFrame:
-    """The score after each row's delivery and, where a player is out, the number of the wicket.
-
-    A window over the rows themselves would put all copies of a delivery in one task. So the rows
-    are first added up per block of an over; the window runs over those blocks, and each row then
-    looks up its own block in a join that Spark can split.
-    """
+def _in_blocks(balls: DataFrame) -> DataFrame:
     slot = F.pmod("ball", F.lit(_BLOCK_SIZE)).cast("int")
-    rows = balls.withColumns({"slot": slot, "block": F.col("ball") - slot})
-    block_key = [*INNINGS, "over_no", "block"]
+    return balls.withColumns({"slot": slot, "block": F.col("ball") - slot})
+
 
+def _block_scores(balls: DataFrame) -> DataFrame:
+    """Per block: the runs up to each slot, a bit per slot with a wicket, and the score before."""
     runs_up_to = [F.sum(F.when(F.col("slot") <= n, F.col("total"))) for n in range(_BLOCK_SIZE)]
     wicket_bit = F.when(scoring.has_player_out(), F.expr("shiftleft(1, slot)")).otherwise(0)
     earlier = (
@@ -116,8 +115,9 @@ def running_score(balls: DataFrame) -> DataFrame:
         .orderBy("over_no", "block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks = (
-        rows.groupBy(*block_key)
+    return (
+        _in_blocks(balls)
+        .groupBy(*_BLOCK)
         .agg(F.array(*runs_up_to).alias("runs_up_to"), F.bit_or(wicket_bit).alias("wicket_slots"))
         .select(
             "*",
@@ -126,22 +126,34 @@ def running_score(balls: DataFrame) -> DataFrame:
         )
     )
 
+
+def _scored(balls: DataFrame, block_scores: DataFrame) -> DataFrame:
     runs = F.get("runs_up_to", F.col("slot"))
     wickets = F.expr("bit_count(wicket_slots & (shiftleft(2, slot) - 1))")
     wicket_no = F.coalesce("wickets_before", F.lit(0)) + wickets
-    return rows.join(blocks.hint("merge"), block_key).select(
-        *DELIVERY,
-        "total",
-        "wickets_player_out",
+    rows = _in_blocks(balls).join(block_scores.hint("merge"), _BLOCK)
+    return rows.select(
+        *balls.columns,
         F.when(scoring.has_player_out(), phrase(wording.OVER_AND_BALL)).alias("w_ov"),
         F.when(scoring.has_player_out(), wicket_no).otherwise(0).alias("wicket_no"),
         F.coalesce(F.col("runs_before") + runs, "runs_before", runs).alias("sum_ball"),
     )
 
 
+def running_score(balls: DataFrame) -> DataFrame:
+    """The score after each row's delivery and, where a player is out, the number of the wicket.
+
+    A window over the rows themselves would put all copies of a delivery in one task. So the rows
+    are first added up per block of an over; the window runs over those blocks, and each row then
+    looks up its own block in a join that Spark can split.
+    """
+    return _scored(balls.select(*_SCORED_COLUMNS), _block_scores(balls))
+
+
 def fall_of_wickets(balls: DataFrame) -> DataFrame:
     """The line that lists the score at each wicket, for every innings that lost one."""
-    wickets = running_score(balls).where(scoring.has_player_out())
-    entries = F.collect_list(F.struct(*POSITION, phrase(wording.FALL_OF_WICKET).alias("text")))
-    line = F.array_join(F.sort_array(entries)["text"], ",")
+    blocks = _block_scores(balls).where(F.col("wicket_slots") != 0)
+    outs = balls.where(scoring.has_player_out()).select(*_SCORED_COLUMNS)
+    wickets = _scored(count_copies(outs), blocks)
+    line = F.array_join(sorted_list(phrase(wording.FALL_OF_WICKET), POSITION), ",")
     return wickets.groupBy(*INNINGS).agg(line.alias("result"))

@@ -1,8 +1,10 @@
 """Looking at staged files before they are loaded."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stumpline.functions.variants import kind_of, viewed_as
 from stumpline.schema import DOCUMENT_SCHEMA
@@ -40,37 +42,53 @@ def infer_schema(open_documents: DataFrame) -> DataFrame:
     )
 
 
-def _holds_struct(declared: DataType) -> bool:
-    while isinstance(declared, ArrayType):
-        declared = declared.elementType
-    return isinstance(declared, StructType)
+def _object_type(declared: DataType) -> StructType | None:
+    """The struct that a field holds, alone or as the elements of a list."""
+    element = declared.elementType if isinstance(declared, ArrayType) else declared
+    return element if isinstance(element, StructType) else None
+
 
+def _routes(declared: StructType) -> Iterator[list[StructField]]:
+    """Every chain of fields that leads from a struct to another one beneath it."""
+    for field in declared:
+        if inner := _object_type(field.dataType):
+            yield [field]
+            yield from ([field, *route] for route in _routes(inner))
 
-def _undeclared_in(fields: Column, declared: StructType, path: str = "") -> Column:
-    """The paths of the undeclared keys in and beneath one object, given as a map of variants."""
-    unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(declared.names))
-    beneath = [
-        _undeclared_beneath(fields[field.name], field.dataType, f"{path}{field.name}.")
-        for field in declared
-        if _holds_struct(field.dataType)
-    ]
-    return F.concat(F.transform(unknown, lambda key: F.concat(F.lit(path), key)), *beneath)
 
+def _keys_at(route: list[StructField]) -> Column:
+    """The keys of all objects that a document has at the end of a route.
+
+    The cast follows only this route and keeps no values, so nothing large is copied.
+    """
+    view = "map<string, struct<>>"
+    for depth, field in reversed(list(enumerate(route))):
+        view = f"array<{view}>" if isinstance(field.dataType, ArrayType) else view
+        view = f"struct<`{field.name}`: {view}>" if depth else view
 
-def _undeclared_beneath(value: Column, declared: StructType | ArrayType, path: str) -> Column:
-    """The same for a value declared as an object or a list of them; none if it is not one."""
-    if isinstance(declared, ArrayType):
-        objects, declared = viewed_as(value, "array<map<string, variant>>"), declared.elementType
-    else:
-        objects = F.array(viewed_as(value, "map<string, variant>"))
-    found = F.transform(objects, lambda fields: _undeclared_in(fields, declared, path))
-    return F.coalesce(F.flatten(F.array_compact(found)), F.array())
+    objects = F.array(viewed_as(F.col("fields")[route[0].name], view))
+    for depth, field in enumerate(route):
+        objects = objects[field.name] if depth else objects
+        if isinstance(field.dataType, ArrayType):
+            objects = F.flatten(F.array_compact(objects))
+    return F.flatten(F.transform(F.array_compact(objects), F.map_keys))
+
+
+def _undeclared(keys: Column, route: list[StructField]) -> Column:
+    """The dotted paths of the keys that are not declared at the end of a route."""
+    declared = _object_type(route[-1].dataType) if route else DOCUMENT_SCHEMA
+    prefix = F.lit("".join(f"{field.name}." for field in route))
+    unknown = F.filter(keys, lambda key: ~key.isin(declared.names))
+    return F.transform(unknown, lambda key: F.concat(prefix, key))
 
 
 def schema_drift(open_documents: DataFrame) -> DataFrame:
     """The fields that documents carry but the declared schema would drop, by dotted path."""
-    paths = F.explode(_undeclared_in(F.col("fields"), DOCUMENT_SCHEMA)).alias("path")
-    occurrences = open_documents.select("file_name", "document_no", paths)
+    paths = F.concat(
+        _undeclared(F.map_keys("fields"), []),
+        *(_undeclared(_keys_at(route), route) for route in _routes(DOCUMENT_SCHEMA)),
+    )
+    occurrences = open_documents.select("file_name", "document_no", F.explode(paths).alias("path"))
     per_document = occurrences.groupBy("path", "file_name", "document_no").count()
     return per_document.groupBy("path").agg(
         F.sum("count").alias("n_values"),

@@ -17,7 +17,9 @@ def _narrowed(rows: DataFrame, **choices: str | int | None) -> DataFrame:
     return rows
 
 
-def match_lookup(rows: DataFrame, match_id: str | None = None, team: str | None = None) -> DataFrame:
+def match_lookup(
+    rows: DataFrame, match_id: str | None = None, team: str | None = None
+) -> DataFrame:
     """The rows of one match, team or innings in any table or view. Ids are compared as text."""
     return _narrowed(rows, id=None if match_id is None else str(match_id), team=team)
 
@@ -44,13 +46,17 @@ def list_events(matches: DataFrame, year: int | None = None) -> DataFrame:
     return _narrowed(events.dropna(subset="year"), year=year).distinct()
 
 
-def list_matches(matches: DataFrame, year: int | None = None, event: str | None = None) -> DataFrame:
+def list_matches(
+    matches: DataFrame, year: int | None = None, event: str | None = None
+) -> DataFrame:
     """The fixtures of each event and year."""
     fixtures = in_events(matches).select("year", "event_name", "id", "team1", "team2")
     return _narrowed(fixtures, year=year, event_name=event)
 
 
-def team_options(matches: DataFrame, year: int | None = None, event: str | None = None) -> DataFrame:
+def team_options(
+    matches: DataFrame, year: int | None = None, event: str | None = None
+) -> DataFrame:
     """The teams that can be chosen as team1 and as team2 in each event and year."""
     sides = F.create_map(F.lit("team1"), "team1", F.lit("team2"), "team2")
     fixtures = list_matches(matches, year, event)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
-from stumpline.operators.repeats import distinct_deliveries, totals_once
+from stumpline.operators.repeats import delivery_sets, members, totals_once
 from stumpline.schema import INNINGS, POSITION
 
 HAT_TRICK = 3
@@ -59,33 +59,35 @@ def partnerships(balls: DataFrame) -> DataFrame:
     earlier = (
         Window.partitionBy(*INNINGS).orderBy(*POSITION).rowsBetween(Window.unboundedPreceding, -1)
     )
-    opening = F.min(F.struct(*POSITION, "player1", "player2"))
-    return (
-        distinct_deliveries(balls.withColumns(facts), "total", *facts)
+    # The names can change within a stand; the pair of its first delivery is the one reported.
+    pairings = (
+        members(delivery_sets(balls.withColumns(facts).fillna({"total": 0}), "total", *facts))
         .withColumn("stand", F.count_if("out").over(earlier) + 1)
-        .groupBy(*INNINGS, "stand")
+        .groupBy(*INNINGS, "stand", "player1", "player2")
         .agg(
-            opening["player1"].alias("player1"),
-            opening["player2"].alias("player2"),
-            F.coalesce(F.sum("total"), F.lit(0)).alias("runs"),
+            F.min(scoring.position()).alias("first_ball"),
+            F.sum("total").alias("runs"),
             F.count_if("faced").alias("balls"),
             F.bool_or("out").alias("broken"),
         )
     )
+    return pairings.groupBy(*INNINGS, "stand").agg(
+        *(F.min_by(player, "first_ball").alias(player) for player in ("player1", "player2")),
+        *scoring.summed("runs", "balls"),
+        F.bool_or("broken").alias("broken"),
+    )
 
 
 def wicket_streaks(balls: DataFrame) -> DataFrame:
     """Two or more wickets in a bowler's consecutive deliveries, keyed by the first of them."""
     bowled = balls.dropna(subset="bowler").withColumn("struck", scoring.is_bowler_wicket())
-    spell = (
-        Window.partitionBy(*INNINGS, "bowler")
-        .orderBy(*POSITION)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    spell = Window.partitionBy(*INNINGS, "bowler")
+    taken = F.sum(F.when(F.col("struck"), F.col("size"))).over(spell)
+    contenders = delivery_sets(bowled, "bowler", "struck").withColumn("taken", taken)
     # The wickets of one streak have the same number of misses before them.
     streaks = (
-        distinct_deliveries(bowled, "bowler", "struck")
-        .withColumn("misses", F.count_if(~F.col("struck")).over(spell))
+        members(contenders.where(F.col("taken") > 1))
+        .withColumn("misses", F.count_if(~F.col("struck")).over(spell.orderBy(*POSITION)))
         .where("struck")
         .groupBy(*INNINGS, "bowler", "misses")
         .agg(F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("wickets"))

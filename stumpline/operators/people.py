@@ -17,7 +17,8 @@ def _registered_people() -> Column:
 
 
 def _registries(matches: DataFrame, *columns: Column) -> DataFrame:
-    return matches.select("id", _registered_people().alias("people"), *columns).dropDuplicates(["id"])
+    people = _registered_people().alias("people")
+    return matches.select("id", people, *columns).dropDuplicates(["id"])
 
 
 def resolve_player_ids(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def resolve_player_ids(balls: DataFrame, matches: DataFrame) -> DataFrame:
 def player_directory(matches: DataFrame) -> DataFrame:
     """One record per registered person: their usual name, all spellings and career span."""
     entries = _registries(matches, real_date("meta_date").alias("date")).select(
-        "date", F.col("people.person_id").alias("ids"), F.posexplode("people").alias("place", "entry")
+        "date",
+        F.col("people.person_id").alias("ids"),
+        F.posexplode("people").alias("place", "entry"),
     )
     # A match that lists a person under two names counts for the first of them only.
     first_mention = F.array_position("ids", F.col("entry.person_id")) == F.col("place") + 1

@@ -22,7 +22,10 @@ _COPIES_PER_CHUNK = 100_000
 
 
 def _tile() -> list[Column]:
-    return [F.shiftright("over_no", 3).alias("over_tile"), F.shiftright("ball", 3).alias("ball_tile")]
+    return [
+        F.shiftright("over_no", 3).alias("over_tile"),
+        F.shiftright("ball", 3).alias("ball_tile"),
+    ]
 
 
 def _mask(condition: Column | None = None) -> Column:
@@ -65,35 +68,49 @@ def totals_once(
     return tiles.groupBy("id", *by).agg(*summed(*sums, *counts))
 
 
-def distinct_deliveries(balls: DataFrame, *columns: str) -> DataFrame:
-    """One row per delivery, with its key and a few other columns."""
-    tiles = balls.groupBy(*INNINGS, *_tile(), *columns).agg(_mask().alias("mask"))
+def delivery_sets(balls: DataFrame, *columns: str) -> DataFrame:
+    """The deliveries of an innings that agree in the given columns, as sets with their ``size``.
+
+    Whatever depends on those columns alone can be decided once per set, before :func:`members`.
+    """
+    sets = balls.groupBy(*INNINGS, *_tile(), *columns).agg(_mask().alias("mask"))
+    return sets.repartition("id").withColumn("size", F.bit_count("mask"))
+
+
+def members(sets: DataFrame) -> DataFrame:
+    """One row per delivery of :func:`delivery_sets`, with its ``over_no`` and ``ball``."""
     eight = F.explode(F.sequence(F.lit(0), F.lit(7)))
     return (
-        tiles.repartition("id")
-        .withColumn("over_offset", eight)
+        sets.withColumn("over_offset", eight)
         .withColumn("mask", F.expr("shiftright(mask, over_offset * 8) & 255"))
         .where(F.col("mask") != 0)
         .withColumn("ball_offset", eight)
         .where(F.getbit("mask", "ball_offset") == 1)
-        .select(
-            *INNINGS,
-            (F.col("over_tile") * 8 + F.col("over_offset")).alias("over_no"),
-            (F.col("ball_tile") * 8 + F.col("ball_offset")).alias("ball"),
-            *columns,
-        )
+        .withColumn("over_no", F.col("over_tile") * 8 + F.col("over_offset"))
+        .withColumn("ball", F.col("ball_tile") * 8 + F.col("ball_offset"))
+        .drop("over_tile", "over_offset", "ball_tile", "ball_offset", "mask", "size")
     )
 
 
-def repeated_deliveries(balls: DataFrame) -> DataFrame:
-    """The key of each delivery that has more than one row."""
-    rows_per_ball = F.array(*(F.count_if(F.col("ball").bitwiseAND(7) == n) for n in range(8)))
+def delivery_copies(balls: DataFrame) -> DataFrame:
+    """The number of ``copies`` of each delivery, and ``copies_before`` of the ball before it."""
+    # Eight balls of an over share one row of counters. The last also counts in the next row.
+    tiles = F.sequence(F.shiftright("ball", 3), F.shiftright(F.col("ball") + 1, 3))
+    offset = F.col("ball") - F.col("ball_tile") * 8
+    counters = F.array(*(F.count_if(offset == n) for n in range(-1, 8)))
     return (
-        balls.groupBy(*INNINGS, "over_no", F.shiftright("ball", 3).alias("ball_tile"))
-        .agg(rows_per_ball.alias("rows"))
-        .select("*", F.posexplode("rows").alias("ball_offset", "copies"))
-        .where(F.col("copies") > 1)
-        .select(*INNINGS, "over_no", (F.col("ball_tile") * 8 + F.col("ball_offset")).alias("ball"))
+        balls.withColumn("ball_tile", F.explode(tiles))
+        .groupBy(*INNINGS, "over_no", "ball_tile")
+        .agg(counters.alias("counters"))
+        .select("*", F.posexplode("counters").alias("index", "copies"))
+        .where((F.col("index") > 0) & (F.col("copies") > 0))
+        .select(
+            *INNINGS,
+            "over_no",
+            (F.col("ball_tile") * 8 + F.col("index") - 1).alias("ball"),
+            "copies",
+            F.get("counters", F.col("index") - 1).alias("copies_before"),
+        )
     )
 
 
@@ -102,6 +119,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def sorted_list(value: Column, order: Sequence[Column | str]) -> Column:
+    """An aggregate that lists a value in the given order, each as often as its row's ``copies``."""
+    repeated = F.array_repeat(value, F.col("copies").cast("int"))
+    entries = F.collect_list(F.struct(*order, repeated.alias("repeated")))
+    return F.flatten(F.sort_array(entries)["repeated"])
+
+
 def restore_copies(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
     """Repeat each row ``copies`` times, sorted by ``order`` if that is given.
 
@@ -109,7 +133,13 @@ def restore_copies(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataF
     """
     first = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_CHUNK)))
     last = F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), "copies")
-    chunks = rows.withColumn("first_copy", first)
-    chunks = chunks.orderBy(*order, "first_copy") if order else chunks.repartition("id", "first_copy")
-    repeated = chunks.withColumn("copy", F.explode(F.sequence("first_copy", last)))
+    # The chunks are tiny until they are expanded, so Spark would merge them if given the choice.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = (
+        rows.withColumn("first_copy", first)
+        .repartition(tasks, "id", "first_copy")
+        .withColumn("copy", F.explode(F.sequence("first_copy", last)))
+    )
+    if order:
+        repeated = repeated.orderBy(*order, "first_copy")
     return repeated.drop("copies", "first_copy", "copy")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from stumpline.functions import wording
 from stumpline.operators import batting, bowling, innings
 from stumpline.operators.navigation import match_lookup
+from stumpline.operators.repeats import sorted_list
 from stumpline.schema import INNINGS
 
 
 def _as_card(lines: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """The lines of each innings as one list, sorted by each column in turn, nulls last."""
-    order = F.struct(*(part for column in columns for part in (F.isnull(column), column)))
-    entries = F.collect_list(F.struct(order, F.struct(*columns).alias("line")))
-    return lines.groupBy(*INNINGS).agg(F.sort_array(entries)["line"].alias(name))
+    order = [part for column in columns for part in (F.isnull(column), column)]
+    return lines.groupBy(*INNINGS).agg(sorted_list(F.struct(*columns), order).alias(name))
 
 
 def match_scorecard(balls: DataFrame, matches: DataFrame, match_id: str | None = None) -> DataFrame:
@@ -28,12 +28,11 @@ def match_scorecard(balls: DataFrame, matches: DataFrame, match_id: str | None =
 
     result = wording.result_text(F.col("outcome")).alias("result_by")
     headings = matches.select("id", "toss", result).distinct()
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    batting_lines = batting.batting_lines(balls).withColumn("copy", each_copy)
+    bowling_lines = bowling.bowling_lines(balls).withColumn("copies", F.lit(1))
     parts = [
         batting.counted_team_sheets(matches),
-        _as_card(batting_lines, batting.DISPLAY_COLUMNS, "batting"),
-        _as_card(bowling.bowling_lines(balls), bowling.DISPLAY_COLUMNS, "bowling"),
+        _as_card(batting.batting_lines(balls), batting.DISPLAY_COLUMNS, "batting"),
+        _as_card(bowling_lines, bowling.DISPLAY_COLUMNS, "bowling"),
         innings.fall_of_wickets(balls),
     ]
 

@@ -1,10 +1,10 @@
-"""Keeping stored tables up to date. Each job writes only the rows that change."""
+"""Keeping stored tables up to date. After its first copy, a store writes only what changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.operators.feed import amended, deciding_messages, settled_totals
-from stumpline.operators.repeats import repeated_deliveries
+from stumpline.operators.repeats import delivery_copies
 from stumpline.plans.ingest import accepted_documents
 from stumpline.schema import DELIVERY, INNINGS
 from stumpline.sources.keyed_table import KeyedTable
@@ -12,12 +12,26 @@ from stumpline.sources.storage import Scratch, store
 from stumpline.sources.tables import Warehouse
 
 
-class DocumentStore:
-    """Landed match documents, into which new and corrected files are merged."""
+class _Store:
+    key: list[str]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["id"])
-        self.reports = Warehouse(spark, f"{folder}/reports")
+        self.spark = spark
+        self.table = KeyedTable(spark, folder, self.key)
+
+    def exists(self) -> bool:
+        """Whether the store has been given its first content."""
+        return self.table.exists()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
+
+
+class DocumentStore(_Store):
+    """Landed match documents, into which new and corrected files are merged."""
+
+    key = ["id"]
 
     def start_from(self, documents: DataFrame) -> None:
         """Make these documents the whole content."""
@@ -27,48 +41,42 @@ class DocumentStore:
         """Let each accepted document replace all stored ones with its id, or add it.
 
         Returns each merged id with its ``action``, 'updated' or 'inserted'. Unreadable files and
-        repeated ids go to reports/quarantine.
+        repeated ids go to reports/quarantine in the store's folder.
         """
-        stored = self.table.read().select("id", F.lit("updated").alias("action")).distinct()
-        with accepted_documents(files, self.reports) as staged:
+        reports = Warehouse(self.spark, f"{self.table.path}/reports")
+        stored = self.read().select("id", F.lit("updated").alias("action")).distinct()
+        with accepted_documents(files, reports) as staged:
             actions = staged.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
-            actions = self.reports.write("actions", actions)
+            actions = reports.write("actions", actions)
             self.table.replace(staged)
         return actions
 
-    def read(self) -> DataFrame:
-        """The current documents."""
-        return self.table.read()
-
 
-class DeliveryStore:
-    """Stored deliveries, one row each, to which the scorers' messages are applied.
+class DeliveryStore(_Store):
+    """Stored deliveries, to which the scorers' messages are applied.
 
     Each row remembers the message that decided it, and a delivery that is struck out stays as a
     hidden row. So an old message changes nothing, even if it comes with a later merge.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, DELIVERY)
+    key = DELIVERY
 
     def start_from(self, balls: DataFrame) -> None:
-        """Make these deliveries the whole content, each of them once.
-
-        The rows are copied without a shuffle; then one row replaces each group of copies.
-        """
+        """Make these deliveries the whole content, each of them once."""
         rows = balls.withColumns({"msg_id": F.lit(None).cast("long"), "voided": F.lit(False)})
-        self.table.overwrite(rows)
-        with Scratch(self.table.spark, "repeats") as scratch:
-            repeated = scratch.store(repeated_deliveries(balls))
-            self.table.replace(rows.join(repeated, DELIVERY, "left_semi").distinct())
+        # While few deliveries are repeated, this copies all others without shuffling them.
+        with Scratch(self.spark, "repeats") as scratch:
+            repeated = scratch.store(delivery_copies(balls).where("copies > 1").select(*DELIVERY))
+            once = rows.join(repeated, DELIVERY, "left_semi").distinct()
+            self.table.overwrite(rows.join(repeated, DELIVERY, "left_anti").union(once))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply the deciding message of each delivery, unless a later one is already applied."""
         stored = self.table.read()
-        applied = stored.select(*DELIVERY, F.col("msg_id").alias("applied")).dropna(subset="applied")
+        decided = stored.where(F.col("msg_id").isNotNull())
         news = (
             deciding_messages(messages)
-            .join(applied, DELIVERY, "left")
+            .join(decided.select(*DELIVERY, F.col("msg_id").alias("applied")), DELIVERY, "left")
             .where(F.col("applied").isNull() | (F.col("msg_id") > F.col("applied")))
         )
         self.table.replace(news.select(*stored.columns))
@@ -78,11 +86,10 @@ class DeliveryStore:
         return self.table.read().where(~F.col("voided")).drop("voided")
 
 
-class TotalsStore:
+class TotalsStore(_Store):
     """The runs and wickets of every stored innings, refreshed where amendments touch them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, INNINGS)
+    key = INNINGS
 
     def start_from(self, balls: DataFrame) -> None:
         """Make the totals of these deliveries the whole content."""
@@ -91,20 +98,16 @@ class TotalsStore:
     def refresh(self, balls: DataFrame, messages: DataFrame) -> DataFrame:
         """Recount the stored innings that the messages touch, from ``balls`` as they amend them.
 
-        Returns these innings with their old and new runs and wickets.
+        Pass all messages that ``balls`` does not reflect yet. Returns the touched innings with
+        their old and new runs and wickets.
         """
-        with Scratch(self.table.spark, "touched-innings") as scratch:
+        with Scratch(self.spark, "touched-innings") as scratch:
             old = scratch.store(self.read().join(messages.select(*INNINGS).distinct(), INNINGS))
-            new = settled_totals(
-                amended(balls.join(old, INNINGS, "left_semi"), messages.join(old, INNINGS, "left_semi"))
-            )
-            compared = old.toDF(*INNINGS, "old_runs", "old_wickets").join(
-                new.toDF(*INNINGS, "new_runs", "new_wickets"), INNINGS, "left"
-            )
-            report = store(compared.fillna(0), "changed-innings")
-        self.table.replace(report.select(*INNINGS, "new_runs", "new_wickets").toDF(*new.columns))
-        return report.select(*INNINGS, "old_runs", "new_runs", "old_wickets", "new_wickets")
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self.table.read()
+            touched = (rows.join(old, INNINGS, "left_semi") for rows in (balls, messages))
+            new = settled_totals(amended(*touched))
+            compared = old.toDF(*INNINGS, "old_runs", "old_wickets").join(new, INNINGS, "left")
+            changes = store(compared.fillna(0), "changed-innings")
+        self.table.replace(changes.select(*new.columns))
+        return changes.selectExpr(
+            *INNINGS, "old_runs", "runs AS new_runs", "old_wickets", "wickets AS new_wickets"
+        )

@@ -26,29 +26,29 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline score of every live innings."""
     feed = message_stream(spark, data_dir)
-    return live.keep_live_scores(feed, new_folder(spark, "live-scores")).read()
+    return live.keep_live_scores(feed, new_folder(spark, "live-scores"))
 
 
 def stream_live_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of every batter in a live innings."""
     feed = message_stream(spark, data_dir)
-    return live.keep_live_batting(feed, new_folder(spark, "live-batting")).read()
+    return live.keep_live_batting(feed, new_folder(spark, "live-batting"))
 
 
 def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly feed traffic per event."""
     feed, folder = message_stream(spark, data_dir), new_folder(spark, "event-activity")
-    return live.keep_event_activity(feed, matches(spark, data_dir), folder).read()
+    return live.keep_event_activity(feed, matches(spark, data_dir), folder)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of unbroken play in each live match."""
     feed = message_stream(spark, data_dir)
-    return live.keep_play_sessions(feed, new_folder(spark, "play-sessions")).read()
+    return live.keep_play_sessions(feed, new_folder(spark, "play-sessions"))
 
 
 def stream_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history of every corrected delivery."""
     feed = message_stream(spark, data_dir)
-    history = live.keep_delivery_history(feed, new_folder(spark, "delivery-history")).read()
+    history = live.keep_delivery_history(feed, new_folder(spark, "delivery-history"))
     return history.select("msg_id", *history.drop("msg_id").columns)

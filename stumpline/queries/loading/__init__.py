@@ -10,7 +10,7 @@ from stumpline.operators import deliveries as play
 from stumpline.operators import headers, inspection
 from stumpline.plans import ingest, publish, refresh
 from stumpline.queries.dataset import documents, file_archive, new_warehouse, staged_files
-from stumpline.sources.documents import open_documents
+from stumpline.sources.documents import open_documents, parse_files
 from stumpline.sources.storage import new_folder
 from stumpline.sources.tables import Warehouse
 
@@ -18,6 +18,13 @@ _UNDECLARED_EXTRAS = """array<struct<overs: array<struct<deliveries:
     array<struct<extras: struct<byes: variant, penalty: variant>>>>>>>"""
 
 
+def json_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document of the staging folder's readable files, as JSON text of its declared fields."""
+    numbered = F.posexplode("documents").alias("document_no", "document")
+    found = parse_files(staged_files(spark, data_dir)).select("file_name", numbered)
+    return found.withColumn("document", F.to_json("document"))
+
+
 def infer_schema(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """The top-level columns of the staged files whose name starts with ``prefix``."""
     files = file_archive(spark, data_dir).where(F.col("file_name").startswith(prefix))

@@ -14,7 +14,8 @@ WITH RECURSIVE nodes AS (
             WHEN shape = '"MAP(VARCHAR, BIGINT)"' THEN '"BIGINT"'::JSON
             WHEN shape = '"MAP(VARCHAR, VARCHAR)"' THEN '"VARCHAR"'::JSON
             WHEN shape = '"MAP(VARCHAR, VARCHAR[])"' THEN '["VARCHAR"]'::JSON
-            WHEN shape = '"MAP(VARCHAR, MAP(VARCHAR, VARCHAR))"' THEN '"MAP(VARCHAR, VARCHAR)"'::JSON
+            WHEN shape = '"MAP(VARCHAR, MAP(VARCHAR, VARCHAR))"'
+                THEN '"MAP(VARCHAR, VARCHAR)"'::JSON
             ELSE (shape::MAP(VARCHAR, JSON))[child.key]
         END AS child_shape,
         CASE

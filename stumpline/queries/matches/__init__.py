@@ -1,11 +1,18 @@
 """The match-level tables, and the menus that lead from a year to a match."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stumpline.operators import headers, navigation
 from stumpline.queries.dataset import matches
 
 
+def staged_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header field as a column. Those whose keys are data are given as JSON text."""
+    as_text = {name: F.to_json(name) for name in ("outcome", "players", "registry")}
+    return matches(spark, data_dir).withColumns(as_text)
+
+
 def match_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match dimension: teams, place, dates and format."""
     return headers.match_info(matches(spark, data_dir))

@@ -104,6 +104,11 @@ def innings_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.innings_score(balls(spark, data_dir))
 
 
+def innings_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heading of every innings: its team and its score label."""
+    return innings.innings_score(balls(spark, data_dir)).select(*INNINGS, "score")
+
+
 def extras_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extras line of every innings."""
     return innings.extras_summary(balls(spark, data_dir))

@@ -3,7 +3,9 @@ WITH RECURSIVE listed AS (
 ),
 caps AS (SELECT player, count(DISTINCT id) AS matches FROM listed GROUP BY ALL),
 teammates AS (
-    SELECT DISTINCT one.player, other.player AS mate FROM listed one JOIN listed other USING (id, team)
+    SELECT DISTINCT one.player, other.player AS mate
+    FROM listed one
+    JOIN listed other USING (id, team)
 ),
 reached (player, distance) USING KEY (player) AS (
     (SELECT player, 0 FROM caps ORDER BY matches DESC, player LIMIT 1)

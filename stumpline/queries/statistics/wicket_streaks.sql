@@ -2,7 +2,8 @@ WITH islands AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY id, team, bowler ORDER BY over_no, ball)
-        - row_number() OVER (PARTITION BY id, team, bowler, credited ORDER BY over_no, ball) AS island
+        - row_number() OVER (PARTITION BY id, team, bowler, credited ORDER BY over_no, ball)
+            AS island
     FROM ${distinct_balls}
     WHERE bowler IS NOT NULL
 )

@@ -8,7 +8,8 @@ found AS (
     FROM used
     LEFT JOIN ${registry_entries} listed
         ON listed.id = used.id
-        AND trim(lower(nfc_normalize(listed.name)), ' ') = trim(lower(nfc_normalize(used.name)), ' ')
+        AND trim(lower(nfc_normalize(listed.name)), ' ')
+            = trim(lower(nfc_normalize(used.name)), ' ')
     WHERE used.name IS NOT NULL
     GROUP BY ALL
 )

@@ -42,8 +42,9 @@ def _enveloped_body() -> Column:
     return F.concat(opening, "body", closing)
 
 
-def _opened(envelope: Column) -> Column:
-    """The documents of a parsed envelope; null unless the body was one object or list of them."""
+def _enclosed_documents() -> Column:
+    """The documents of the parsed envelope; null unless the body was one object or list of them."""
+    envelope = F.col("envelope")
     documents = F.get(envelope["values"], 0)
     one_value = (
         envelope["complete"]
@@ -53,18 +54,24 @@ def _opened(envelope: Column) -> Column:
     return F.when(one_value & F.forall(documents, lambda value: value.isNotNull()), documents)
 
 
+def _with_envelope(files: DataFrame, envelope: Column) -> DataFrame:
+    # Spark copies a column's expression into every filter on it, unless a generator made it.
+    return files.withColumn("envelope", F.explode(F.array(envelope)))
+
+
 def _match_id() -> Column:
     return F.replace("file_name", F.lit(".json")).alias("id")
 
 
 def _why_unreadable() -> Column:
-    values = F.try_variant_get(F.try_parse_json(_enveloped_body()), "$.values[0]", "array<struct<>>")
+    untyped = F.try_parse_json(_enveloped_body())
+    values = F.try_variant_get(untyped, "$.values[0]", "array<struct<>>")
     return (
         F.when(F.col("body").isNull() | (_content() == ""), "the file is empty")
         .when(values.isNull(), "the file is cut off or is not JSON")
         .when(F.exists(values, lambda value: value.isNull()), "a document is not a JSON object")
         .when(F.col("envelope.misfit").isNotNull(), "a value does not fit the declared schema")
-        .otherwise("the file holds more than one JSON value")
+        .otherwise("text follows the JSON value")
     )
 
 
@@ -77,8 +84,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     envelope = F.from_json(_enveloped_body(), _DECLARED_ENVELOPE, _STRICT_JSON)
     fits = F.col("envelope.misfit").isNull()
     return (
-        files.withColumn("envelope", envelope)
-        .withColumn("documents", F.when(fits, _opened(F.col("envelope"))))
+        _with_envelope(files, envelope)
+        .withColumn("documents", F.when(fits, _enclosed_documents()))
         .select(
             "file_name",
             "body",
@@ -101,7 +108,7 @@ def open_documents(files: DataFrame) -> DataFrame:
     Gives file_name, id, document_no and ``fields``, a map from top-level key to variant.
     """
     envelope = viewed_as(F.try_parse_json(_enveloped_body()), _OPEN_ENVELOPE)
-    documents = _opened(F.col("envelope"))
-    return files.withColumn("envelope", envelope).select(
+    documents = _enclosed_documents()
+    return _with_envelope(files, envelope).select(
         "file_name", _match_id(), F.posexplode(documents).alias("document_no", "fields")
     )

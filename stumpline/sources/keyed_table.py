@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.sources.storage import matching_paths
+from stumpline.sources.storage import MARK_COMPLETION, matching_paths
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -97,7 +97,7 @@ class KeyedTable:
         return max((part.version for part in self._parts()), default=-1) + 1
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.options(**MARK_COMPLETION)
         writer.parquet(f"{self.path}/{version:010d}-{kind}", mode="overwrite")
 
     def _combine(self, parts: list[_Part]) -> DataFrame:

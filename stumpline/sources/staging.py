@@ -20,6 +20,7 @@ from stumpline.sources.storage import qualified_uri
 BUNDLES = "bundles"
 
 _BYTES_PER_TASK = 128 * 2**20
+_MOST_FILES_TO_UNPACK = 200_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Names that every file system can hold and that Spark does not hide.
@@ -74,8 +75,10 @@ def restore_staging(archive: DataFrame, folder: str) -> None:
     """Turn an archive of (file_name, body) rows back into a staging folder.
 
     Executors write the files. One without content, or with a name that is not portable, is
-    staged in a bundle instead, so nothing is lost and nothing lands outside the folder.
+    staged in a bundle instead, so nothing is lost and nothing lands outside the folder. An
+    archive with too many files for one folder stays bundled altogether.
     """
+    archive = archive.select(*STAGED_FILE_SCHEMA.names)
     file_system, path = _arrow_location(archive.sparkSession, folder)
     file_system.create_dir(path)
 
@@ -91,5 +94,6 @@ def restore_staging(archive: DataFrame, folder: str) -> None:
             kept = [not write_loose(name.as_py(), body.as_py()) for name, body in zip(*batch)]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    bundled = archive.select("file_name", "body").mapInArrow(left_over, STAGED_FILE_SCHEMA)
-    bundled.write.mode("append").parquet(f"{folder}/{BUNDLES}")
+    if archive.count() <= _MOST_FILES_TO_UNPACK:
+        archive = archive.mapInArrow(left_over, STAGED_FILE_SCHEMA)
+    archive.write.mode("append").parquet(f"{folder}/{BUNDLES}")

@@ -5,12 +5,17 @@ lineage, survives the loss of any executor, and tells the optimizer their true s
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as a Hadoop object."""
@@ -18,10 +23,19 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The full URI that Spark takes a path to mean."""
+def _qualified(spark: SparkSession, path: str):
     file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    return file_system.makeQualified(hadoop_path)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the scheme of the file system that Spark takes it to be on."""
+    return _qualified(spark, path).toString()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The same as a URI, in which special characters are escaped."""
+    return _qualified(spark, path).toUri().toASCIIString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -58,6 +72,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, partitioned as they are, until the ``with`` block ends."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """Intermediate tables in a folder of their own, which goes when the ``with`` block ends."""
 

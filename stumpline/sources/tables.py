@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.sources.storage import matching_paths
+from stumpline.sources.storage import MARK_COMPLETION, matching_paths, qualified_path
 
 _CONCURRENT_WRITES = 8
 
@@ -40,10 +40,12 @@ class Warehouse:
     ) -> "Warehouse":
         """Create the namespace if it is missing. Tables go to ``folder``, or to its location."""
         quoted = _quoted(namespace)
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted}"
         if folder:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted} LOCATION :folder", {"folder": folder})
+            folder = qualified_path(spark, folder)
+            spark.sql(f"{statement} LOCATION :folder", {"folder": folder})
         else:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted}")
+            spark.sql(statement)
         return cls(spark, folder or spark.catalog.getDatabase(quoted).locationUri, namespace)
 
     def path(self, name: str) -> str:
@@ -62,7 +64,8 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored content."""
         # Naming the path lets a restart write over files that the catalog never heard of.
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(name))
+        writer = rows.write.options(path=self.path(name), **MARK_COMPLETION)
+        writer = writer.format("parquet").mode("overwrite")
         if self.namespace:
             writer.saveAsTable(f"{_quoted(self.namespace)}.{_quoted(name)}")
         else:

@@ -3,6 +3,8 @@
 ``messages`` is a stream, such as that of :func:`runtime.read_feed`. What a job has to remember
 lives in Spark's state store, so a batch costs as much as the keys it touches: it reads neither
 earlier messages nor its own output.
+
+Without ``every``, a job catches up with what has arrived and returns its table.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +17,7 @@ from stumpline.operators.feed import is_late, version_history
 from stumpline.operators.innings import innings_summary
 from stumpline.schema import DELIVERY, INNINGS
 from stumpline.sources.keyed_table import KeyedTable
+from stumpline.sources.storage import cached
 from stumpline.streaming.runtime import run
 from stumpline.streaming.state import sessions_so_far, standing_deliveries
 
@@ -23,63 +26,66 @@ SESSION_GAP_SECONDS = 600
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _keep_table(updates: DataFrame, key: Sequence[str], folder: str, every: str | None) -> KeyedTable:
-    """Let the rows of each batch replace the stored rows with their keys."""
-    table = KeyedTable(updates.sparkSession, f"{folder}/table", key)
-    writer = updates.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda rows, n: table.replace(rows, version=n)), folder, every)
-    return table
+def _keep_table(
+    updates: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    every: str | None,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Let each batch of updates, or its summary, replace the stored rows with its keys."""
+    spark = updates.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", key)
 
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if summarize is None:
+            table.replace(batch, version=batch_no)
+        else:
+            with cached(batch):
+                table.replace(summarize(batch), cleared=batch, version=batch_no)
 
-def _keep_innings_table(
-    innings: DataFrame, summarize: Callable[[DataFrame], DataFrame], folder: str, every: str | None
-) -> KeyedTable:
-    """Replace the rows of each touched innings by a summary of its standing deliveries."""
-    table = KeyedTable(innings.sparkSession, f"{folder}/table", INNINGS)
+    run(updates.writeStream.outputMode("update").foreachBatch(write), folder, every)
+    if table.exists():
+        return table.read()
+    nothing = spark.createDataFrame([], updates.schema)
+    return summarize(nothing) if summarize else nothing
 
-    def write(touched: DataFrame, batch_no: int) -> None:
-        touched.persist()
-        try:
-            balls = touched.select(*INNINGS, F.inline("standing"))
-            table.replace(summarize(balls), cleared=touched, version=batch_no)
-        finally:
-            touched.unpersist()
 
-    run(innings.writeStream.outputMode("update").foreachBatch(write), folder, every)
-    return table
+def _standing_balls(innings: DataFrame) -> DataFrame:
+    return innings.select(*INNINGS, F.inline("standing"))
 
 
 def keep_message_log(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Append each message once, flagged if it was ``late``, to a log. Returns the log."""
+    """Append each message once, flagged if it was ``late``, to a log."""
     fresh = messages.dropDuplicates(["msg_id"]).withColumn("late", is_late())
     run(fresh.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
     return messages.sparkSession.read.schema(fresh.schema).parquet(f"{folder}/table")
 
 
-def keep_live_scores(messages: DataFrame, folder: str, every: str | None = None) -> KeyedTable:
+def keep_live_scores(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The headline score of every innings that has a standing delivery."""
 
-    def summarize(balls: DataFrame) -> DataFrame:
-        scores = innings_summary(balls.fillna({"total": 0}))
+    def summarize(touched: DataFrame) -> DataFrame:
+        scores = innings_summary(_standing_balls(touched).fillna({"total": 0}))
         return scores.select(*INNINGS, "deliveries", "runs", "wickets", "over_status", "score")
 
     innings = standing_deliveries(messages, ["total", "wickets"])
-    return _keep_innings_table(innings, summarize, folder, every)
+    return _keep_table(innings, INNINGS, folder, every, summarize)
 
 
-def keep_live_batting(messages: DataFrame, folder: str, every: str | None = None) -> KeyedTable:
+def keep_live_batting(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The figures of every batter. One whose balls are all corrected away loses their row."""
 
-    def summarize(balls: DataFrame) -> DataFrame:
-        return balls.groupBy(*INNINGS, "batter").agg(*batting_figures())
+    def summarize(touched: DataFrame) -> DataFrame:
+        return _standing_balls(touched).groupBy(*INNINGS, "batter").agg(*batting_figures())
 
     innings = standing_deliveries(messages, ["batter", "batter_runs", "wides"])
-    return _keep_innings_table(innings, summarize, folder, every)
+    return _keep_table(innings, INNINGS, folder, every, summarize)
 
 
 def keep_event_activity(
     messages: DataFrame, matches: DataFrame, folder: str, every: str | None = None
-) -> KeyedTable:
+) -> DataFrame:
     """Messages, voids, late messages and matches per event and UTC hour of play."""
     micros = F.unix_micros("bowled_at")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
@@ -99,27 +105,24 @@ def keep_event_activity(
         "matches": ~is_message,
     }
     events = matches.select("id", F.col("event.name").alias("event_name")).distinct()
-    events = events.repartition("id").sortWithinPartitions("id").persist()
     key = ["window_start", "event_name"]
-    hours = (
-        marks.join(events, "id", "left")
-        .groupBy(*key)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
-    )
-    try:
+    with cached(events.repartition("id").sortWithinPartitions("id")) as lookup:
+        hours = (
+            marks.join(lookup, "id", "left")
+            .groupBy(*key)
+            .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        )
         return _keep_table(hours, key, folder, every)
-    finally:
-        events.unpersist()
 
 
-def keep_play_sessions(messages: DataFrame, folder: str, every: str | None = None) -> KeyedTable:
+def keep_play_sessions(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The periods of unbroken play in each match. A late message can join two into one."""
     timed = messages.dropna(subset="bowled_at").select("msg_id", "id", "bowled_at")
     sessions = sessions_so_far(timed.dropDuplicates(["msg_id"]), SESSION_GAP_SECONDS)
     return _keep_table(sessions, ["id"], folder, every)
 
 
-def keep_delivery_history(messages: DataFrame, folder: str, every: str | None = None) -> KeyedTable:
+def keep_delivery_history(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Every version of each delivery that has more than one, and what it did to the score."""
     versions = F.sort_array(F.collect_set(F.struct("msg_id", "voided", "total")))
     history = (

@@ -3,15 +3,17 @@
 import json
 import random
 
+from stumpline.schema import DELIVERY
 from tests.support.rows import message
 
 TEAMS = ["Lamplighter's XI", "Reds", "reds ", "Blues", "Ωmega"]
-NAMES = ["A One", "a one ", "Bé Two", "Bé Two", "O'Three, Jr", "", "x:y", "\U0001d49c", "Ａ"]
-NAMES += [f"Player {n}" for n in range(7)]
+NAMES = ["A One", "a one ", "B\u00e9 Two", "Be\u0301 Two", "O'Three, Jr", "", "x:y"]
+NAMES += ["\U0001d49c", "\uff21", *(f"Player {n}" for n in range(7))]
 KINDS = ["caught", "bowled", "lbw", "stumped", "caught and bowled", "run out", "run out", "Caught"]
 KINDS += ["hit wicket", "retired hurt", "retired not out", "retired out"]
 DATES = ["2021-07-15", "2022-02-28", "2023-01-01", "2024-02-29"] * 4
-DATES += ["2021-02-30", "15/07/2021", "2021-7-15", "2021-07-15\n", " 2021-07-15", "2021-07-15T10", ""]
+DATES += ["", "2021-02-30", "15/07/2021", "2021-7-15"]
+DATES += ["2021-07-15\n", " 2021-07-15", "2021-07-15T10", "0000-01-01"]
 RUNS = [0, 0, 0, 1, 1, 1, 2, 4, 4, 6] * 4 + [7, 8, 13, -1, -9, 300]
 OVERS = [0, 1, 2, 5, 6, 7, 8, 9, 10, 14, 15, 19, 19, 64, -1, 10**12]
 
@@ -43,7 +45,7 @@ ODD_BODIES = [
     '{"meta": {"created": {"y": [2021, "é"]}, "revision": [1], "data_version": 1.25}}',
     '\n [{"info": {"season": true, "teams": [1, null]}, "meta": null, "innings": null}]\n',
 ]
-ODD_FILE_NAMES = ["{}.json", "_{}.json", "{} a+b%20.json", "../{}.JSON", "{}:é.json.bak", "{}.json.gz"]
+ODD_NAMES = ["{}.json", "_{}.json", "{} a+b%20.json", "../{}.JSON", "{}:é.json.bak", "{}.json.gz"]
 
 
 class _Dice(random.Random):
@@ -66,7 +68,8 @@ def _delivery(dice):
         return dice.maybe({"kind": dice.one(KINDS), "player_out": out, "fielders": fielders})
 
     off_bat = dice.choice(RUNS)
-    runs = {"batter": dice.maybe(off_bat), "extras": dice.one([0] * 9 + [1]), "total": dice.maybe(off_bat)}
+    runs = {name: dice.maybe(off_bat) for name in ("batter", "total")}
+    runs["extras"] = dice.one([0] * 9 + [1])
     extras = {name: dice.maybe(dice.randint(0, 2), 0.6) for name in ("legbyes", "noballs", "wides")}
     return {
         "batter": batter,
@@ -83,10 +86,13 @@ def _innings(dice, team):
         deliveries = dice.some(lambda: dice.maybe(_delivery(dice), 0.02), dice.choice([7, 7, 18]))
         return dice.maybe({"over": dice.one(OVERS), "deliveries": deliveries})
 
-    return dice.maybe({"team": dice.maybe(team), "overs": dice.some(over, dice.choice([1, 12, 12]))})
+    overs = dice.some(over, dice.choice([1, 12, 12]))
+    return dice.maybe({"team": dice.maybe(team), "overs": overs})
 
 
 def _info(dice, teams):
+    winners = teams[:2] * 4 + teams
+    odd_team_lists = [teams, teams[:1], [], [None, teams[0]], teams[:1] * 2]
     margins = [{"runs": 3}, {"wickets": 1}, {"wickets": 2, "runs": 1}, {"runs": 5, "innings": 1}]
     outcome = {
         "method": dice.maybe("D/L", 0.9),
@@ -94,14 +100,17 @@ def _info(dice, teams):
         "by": dice.one([*margins, {"runs": None}, {}, None]),
         "bowl_out": dice.maybe(teams[0], 0.5),
         "eliminator": dice.maybe(teams[1], 0.5),
-        "winner": dice.one(teams[:2] * 4 + teams),
+        "winner": dice.one(winners),
+    }
+    people = {
+        name: dice.one([f"p{NAMES.index(name) // 2}"] * 100 + ["namesake"])
+        for name in dice.sample(NAMES, 6)
     }
-    people = {name: dice.one([f"p{NAMES.index(name) // 2}"] * 30 + ["q"]) for name in dice.sample(NAMES, 6)}
     roles = ("umpires", "tv_umpires", "reserve_umpires", "match_referees")
     fields = {
-        "teams": dice.choice([teams[:2]] * 8 + [teams, teams[:1], [], [None, teams[0]], teams[:1] * 2]),
-        "event": {"name": dice.one(["Tidewarden's Cup"] * 3 + ["Shield"]), "group": dice.one(["A"])},
-        "toss": {"winner": dice.one(teams[:2] * 4 + teams), "decision": dice.one(["bat", "field", "Bat"])},
+        "teams": dice.choice([teams[:2]] * 8 + odd_team_lists),
+        "event": {"name": dice.one(["Tidewarden's Cup"] * 3 + ["Shield"]), "group": "A"},
+        "toss": {"winner": dice.one(winners), "decision": dice.one(["bat", "field", "Bat"])},
         "outcome": outcome,
         "officials": {role: dice.some(lambda: dice.one(NAMES), 2) for role in roles},
         "players": {team: dice.some(lambda: dice.one(NAMES), 6) for team in teams},
@@ -124,35 +133,40 @@ def _document(dice):
     }
 
 
+def _flat(delivery):
+    runs = delivery["runs"] or {}
+    first_wicket = (delivery["wickets"] or [None])[0] or {}
+    lifted = {
+        "batter_runs": runs.get("batter"),
+        "extras": runs.get("extras"),
+        "total": runs.get("total"),
+        "wickets_kind": first_wicket.get("kind"),
+        "wickets_player_out": first_wicket.get("player_out"),
+    }
+    return delivery | (delivery["extras"] or {}) | lifted
+
+
 def _stored_balls(dice, match_id, document):
     """One flat row per position. Unlike the real flattening, this keeps a third team."""
-    date, rows = dice.one(DATES), {}
+    usual_date, rows = dice.one(DATES), {}
     for innings in filter(None, document["innings"] or []):
         for over in filter(None, innings["overs"] or []):
             for place, delivery in enumerate(over["deliveries"] or []):
-                key = {"id": match_id, "team": innings["team"], "over_no": over["over"], "ball": place}
-                if delivery is None or None in key.values():
-                    continue
-                runs = delivery["runs"] or {}
-                first_wicket = (delivery["wickets"] or [None])[0] or {}
-                rows[tuple(key.values())] = delivery | (delivery["extras"] or {}) | key | {
-                    "meta_date": date if dice.random() < 0.9 else dice.one(DATES),
-                    "batter_runs": runs.get("batter"),
-                    "extras": runs.get("extras"),
-                    "total": runs.get("total"),
-                    "wickets_kind": first_wicket.get("kind"),
-                    "wickets_player_out": first_wicket.get("player_out"),
-                }
+                key = (match_id, innings["team"], over["over"], place)
+                if delivery and None not in key:
+                    date = usual_date if dice.random() < 0.9 else dice.one(DATES)
+                    rows[key] = _flat(delivery) | dict(zip(DELIVERY, key)) | {"meta_date": date}
     return list(rows.values())
 
 
 def _feed(dice, balls):
     subjects = balls[:120] + [row | {"id": "live-" + row["id"]} for row in balls[-150:]]
     messages = []
-    for msg_id in range(600):
-        key = {name: value for name, value in dice.choice(subjects).items() if name in ("id", "team", "over_no", "ball")}
+    for msg_id in range(2**60, 2**60 + 600):
+        subject = dice.choice(subjects)
+        content = dice.choice(balls) | {name: subject[name] for name in DELIVERY}
         timing = {"at": 300 * dice.randrange(120), "delay": dice.choice([1, 600, 600.001, 90_000])}
-        sent = message(2**60 + msg_id, voided=dice.random() < 0.25, **timing, **dice.choice(balls) | key)
+        sent = message(msg_id, voided=dice.random() < 0.25, **timing, **content)
         messages.append(sent | {"bowled_at": dice.maybe(sent["bowled_at"])})
     return messages
 
@@ -164,7 +178,7 @@ def _files(dice):
     files["50.json"] = json.dumps([_document(dice)], ensure_ascii=False)
     files["51.json"] = json.dumps([_document(dice)] * 2)
     for n, body in enumerate(ODD_BODIES):
-        files[ODD_FILE_NAMES[n % len(ODD_FILE_NAMES)].format(f"odd{n}")] = body
+        files[ODD_NAMES[n % len(ODD_NAMES)].format(f"odd{n}")] = body
     return [{"file_name": name, "body": body} for name, body in files.items()]
 
 

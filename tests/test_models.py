@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.models import forecasts
+from stumpline.operators.estimates import frequent_batters
 from stumpline.queries import cross_check_sql, dataset, modelling, statistics
 from tests.support.rows import assert_same_rows, duckdb_rows
 
@@ -78,9 +79,10 @@ def test_pagerank_is_the_stationary_distribution(spark, data_dir):
     votes = table(
         data_dir,
         f"""
-        SELECT batter AS voter, bowler AS choice FROM {DISTINCT_BALLS} WHERE credited AND batter <> bowler
+        WITH duels AS (FROM {DISTINCT_BALLS} WHERE batter <> bowler)
+        SELECT batter AS voter, bowler AS choice FROM duels WHERE credited
         UNION ALL
-        SELECT bowler, batter FROM {DISTINCT_BALLS} WHERE batter_runs = 6 AND batter <> bowler
+        SELECT bowler, batter FROM duels WHERE batter_runs = 6
         """,
     )
     players = sorted({*votes.voter, *votes.choice})
@@ -90,15 +92,17 @@ def test_pagerank_is_the_stationary_distribution(spark, data_dir):
     system = np.eye(len(players)) - 0.85 * weights / weights.sum(axis=0)
     exact = dict(zip(players, np.linalg.solve(system, np.full(len(players), 0.15))))
 
-    assert dict(modelling.player_pagerank(spark, data_dir).collect()) == pytest.approx(exact, rel=0.005)
+    scores = dict(modelling.player_pagerank(spark, data_dir).collect())
+    assert scores == pytest.approx(exact, rel=0.005)
 
 
 def test_player_impact_is_the_ridge_solution(spark, data_dir):
     faced = table(data_dir, f"SELECT batter, bowler, batter_runs FROM {DISTINCT_BALLS} WHERE faced")
     faced = faced.dropna()
     mean = faced.batter_runs.mean()
-    roles = ("batter", "bowler")
-    players = pd.concat({role: faced.groupby(role).batter_runs.agg(["size", "sum"]) for role in roles})
+    players = pd.concat(
+        {role: faced.groupby(role).batter_runs.agg(["size", "sum"]) for role in faced.columns[:2]}
+    )
     duels = pd.crosstab(faced.batter, faced.bowler).to_numpy()
     system = np.diag(players["size"] + 100.0)
     system[: len(duels), len(duels) :] = duels
@@ -130,7 +134,7 @@ def test_style_clusters_are_settled_and_tight(spark, data_dir):
     batters = clustered.toPandas()
     styles = batters.filter(like="_share")
     centres = styles.groupby(batters.cluster).mean()
-    squares = pd.DataFrame({n: ((styles - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()})
+    squares = centres.T.apply(lambda centre: ((styles - centre) ** 2).sum(axis=1))
     own = ((styles - centres.loc[batters.cluster].to_numpy()) ** 2).sum(axis=1)
     assert set(batters.cluster) <= set(range(5))
     assert (squares.idxmin(axis=1) == batters.cluster).mean() >= 0.9
@@ -160,7 +164,9 @@ def test_forecast_beats_doubling_on_later_matches(spark, large_sample_dir):
     assert error <= 0.95 * np.linalg.norm(2 * scored.runs_10 - scored.final_runs)
 
 
-@pytest.mark.parametrize("model", [forecasts.chase_win_probability, forecasts.first_innings_forecast])
+@pytest.mark.parametrize(
+    "model", [forecasts.chase_win_probability, forecasts.first_innings_forecast]
+)
 def test_scored_matches_teach_the_model_nothing(spark, sample_dir, model):
     balls, matches = dataset.balls(spark, sample_dir), dataset.matches(spark, sample_dir)
     without_last_year = model(balls, matches.where(F.col("meta_date") < "2024")).toPandas()
@@ -179,14 +185,9 @@ def test_forecasts_fall_back_without_training_matches(spark, messy_dir):
 
 
 def test_active_players_are_within_five_percent(spark, data_dir):
-    dated = f"""
-        WITH match_headers AS (
-            SELECT *, meta_date AS match_date, (SELECT first(info) FROM main.match_headers) AS info
-            FROM ball_log
-        )
-        SELECT year, batter, bowler, non_striker FROM ({cross_check_sql("dated_headers")})
-    """
-    balls = table(data_dir, dated).fillna({"year": 0})
+    balls = table(data_dir, "SELECT meta_date, batter, bowler, non_striker FROM ball_log")
+    dates = pd.to_datetime(balls.meta_date, format="%Y-%m-%d", errors="coerce")
+    balls["year"] = dates.dt.year.where(dates.dt.strftime("%Y-%m-%d") == balls.meta_date, 0)
     scopes = {("year", year): rows for year, rows in balls.groupby("year")} | {("all", 0): balls}
 
     estimates = statistics.approx_active_players(spark, data_dir).fillna(0).collect()
@@ -217,3 +218,11 @@ def test_frequent_batters_are_found_and_counted(spark, data_dir):
     assert set(rows.index[rows >= 0.002 * rows.sum()]) <= set(found)
     assert set(found) <= set(rows.index[rows >= 0.001 * rows.sum()])
     assert found == pytest.approx(rows[list(found)].to_dict(), abs=max(1, 0.0005 * rows.sum()))
+
+
+def test_frequent_batters_stand_out_from_more_names_than_a_sketch_holds(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    batter = "CASE WHEN id % 3 = 0 THEN 'star' WHEN id % 30 = 1 THEN 'regular' ELSE string(id) END"
+    balls = spark.range(0, 90_000, numPartitions=5).select(F.expr(batter).alias("batter"))
+    found = dict(frequent_batters(balls, share=0.02).collect())
+    assert found == pytest.approx({"star": 30_000, "regular": 3_000}, abs=0.005 * 90_000)
