@@ -24,6 +24,7 @@ _LIVE_TABLES = {
     "log": live.keep_message_log,
     "scores": live.keep_live_scores,
     "batting": live.keep_live_batting,
+    "bowling": live.keep_live_bowling,
     "sessions": live.keep_play_sessions,
     "history": live.keep_delivery_history,
 }

@@ -36,7 +36,11 @@ def chase_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
     Only matches count in which two sides batted and no rain rule or other method applied.
     """
     overs = totals_once(
-        balls, ["team", "over_no"], {"runs": "total"}, {"outs": scoring.has_player_out()}
+        balls,
+        ["team", "over_no"],
+        sums={"runs": "total"},
+        counts={"outs": scoring.has_player_out()},
+        partition_by=["id"],
     )
     results = _decided_matches(matches.where(F.col("outcome.method").isNull()))
     team, toss_winner, match = F.col("team"), F.col("toss.winner"), Window.partitionBy("id")

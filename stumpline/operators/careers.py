@@ -1,4 +1,4 @@
-"""Records of players across matches. Players are told apart by name, and copies count once."""
+"""Records of people across matches. People are told apart by name, and copies count once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ def career_bowling(balls: DataFrame) -> DataFrame:
         ["team", "bowler", "over_no"],
         sums={"runs": "total"},
         counts={"balls": scoring.is_legal(), "wickets": scoring.is_bowler_wicket()},
+        partition_by=[*INNINGS, "bowler"],
     )
     maiden = (F.col("balls") >= scoring.BALLS_PER_OVER) & (F.col("runs") == 0)
     innings = overs.groupBy(*INNINGS, "bowler").agg(
@@ -91,6 +92,22 @@ def career_fielding(balls: DataFrame) -> DataFrame:
     return per_match.groupBy("fielder").agg(*summed(*counts), F.count("*").alias("matches"))
 
 
+def umpire_records(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches of every on-field umpire, and how many of their bowlers' wickets were lbw."""
+    counts = {"wickets": F.lit(True), "lbws": F.col("wickets_kind") == "lbw"}
+    decisions = totals_once(balls.where(scoring.is_bowler_wicket()), [], counts=counts)
+    appointments = matches.select("id", F.explode("officials.umpires").alias("umpire"))
+    return (
+        appointments.dropna()
+        .distinct()
+        .join(decisions, "id", "left")
+        .fillna(0)
+        .groupBy("umpire")
+        .agg(F.count("*").alias("matches"), *summed(*counts))
+        .withColumn("lbw_share", ratio("lbws", "wickets"))
+    )
+
+
 def batter_vs_bowler(balls: DataFrame) -> DataFrame:
     """The record of every batter against every bowler they have faced."""
     counts = {
@@ -114,6 +131,7 @@ def batter_form(balls: DataFrame, form_innings: int = FORM_INNINGS) -> DataFrame
         ["team", "batter", "meta_date"],
         sums={"runs": "batter_runs"},
         counts={"balls": scoring.is_faced()},
+        partition_by=["batter", *INNINGS],
     )
     innings = dated.groupBy("batter", *INNINGS).agg(
         F.min("meta_date").alias("meta_date"), *summed("runs", "balls")

@@ -63,6 +63,20 @@ def list_total(numbers: Column) -> Column:
     return F.aggregate(F.array_compact(numbers), F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
 
 
+def super_overs(play: DataFrame) -> DataFrame:
+    """The score of each tie-break innings, which the delivery table leaves out."""
+    numbered = play.select("id", F.posexplode("innings").alias("index", "side"))
+    balls = all_deliveries(F.array("side"))
+    return numbered.where(F.col("index") >= REGULAR_INNINGS).select(
+        "id",
+        (F.col("index") + 1).alias("innings_no"),
+        "side.team",
+        F.size(balls).cast("long").alias("deliveries"),
+        list_total(balls["runs"]["total"]).alias("runs"),
+        F.size(F.array_compact(balls["wickets"])).cast("long").alias("wickets"),
+    )
+
+
 def deliveries_per_over(balls: DataFrame) -> DataFrame:
     """The number of rows in each over, which shows long and short overs."""
     return balls.groupBy(*INNINGS, "over_no").agg(F.count("*").alias("deliveries"))

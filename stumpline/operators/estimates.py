@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import year_of
 from stumpline.operators.passages import so_far
 from stumpline.operators.repeats import totals_once
+from stumpline.schema import INNINGS
 
 PAR_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 FREQUENT_SHARE = 0.002
@@ -47,7 +48,7 @@ def active_players(sketches: DataFrame) -> DataFrame:
 
 def par_scores(balls: DataFrame) -> DataFrame:
     """Low, middle and high totals at the end of each over, across all innings."""
-    overs = totals_once(balls, ["team", "over_no"], sums={"runs": "total"})
+    overs = totals_once(balls, ["team", "over_no"], sums={"runs": "total"}, partition_by=INNINGS)
     quantiles = F.percentile_approx("score", list(PAR_QUANTILES.values()), accuracy=1_000)
     return (
         overs.withColumn("score", so_far("runs"))

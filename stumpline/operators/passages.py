@@ -26,6 +26,7 @@ def over_progression(balls: DataFrame) -> DataFrame:
         ["team", "over_no"],
         sums={"runs": "total"},
         counts={"wickets": scoring.has_wicket(), "balls": scoring.is_legal()},
+        partition_by=["id"],
     )
     course = overs.withColumns(
         {f"{name}_so_far": so_far(name) for name in ("runs", "wickets", "balls")}
@@ -59,9 +60,10 @@ def partnerships(balls: DataFrame) -> DataFrame:
     earlier = (
         Window.partitionBy(*INNINGS).orderBy(*POSITION).rowsBetween(Window.unboundedPreceding, -1)
     )
+    alike = delivery_sets(balls.withColumns(facts).fillna({"total": 0}), "total", *facts)
     # The names can change within a stand; the pair of its first delivery is the one reported.
     pairings = (
-        members(delivery_sets(balls.withColumns(facts).fillna({"total": 0}), "total", *facts))
+        members(alike.repartition(*INNINGS))
         .withColumn("stand", F.count_if("out").over(earlier) + 1)
         .groupBy(*INNINGS, "stand", "player1", "player2")
         .agg(

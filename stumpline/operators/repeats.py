@@ -4,9 +4,6 @@
 balls, and each delivery sets its own bit in a 64-bit mask of its tile. A copy sets the same bit
 again, so copies vanish in the map-side aggregate, however many there are, and only a few masks
 per innings cross the network.
-
-The masks are then partitioned by match, so grouping, windows and joins by match or innings need
-no further shuffle. That is safe: the distinct deliveries of a match came out of one document.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,10 +40,12 @@ def totals_once(
     by: Sequence[str],
     sums: Mapping[str, Column | str] | None = None,
     counts: Mapping[str, Column] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Totals per match and ``by`` columns, in which each delivery counts once.
 
     ``sums`` names whole numbers to add up, nulls as 0; ``counts`` names conditions to count.
+    ``partition_by`` names the keys of a grouping or window that follows, to spare it a shuffle.
 
     A sum keeps one mask for each of its value's three low bits. The remaining bits, which are 0
     for any ordinary score, join the grouping key, so that every value is added exactly.
@@ -64,7 +63,9 @@ def totals_once(
         measures.append(total.alias(name))
     measures += [_count_once(condition).alias(name) for name, condition in counts.items()]
 
-    tiles = balls.groupBy(*tile_key).agg(*measures).repartition("id")
+    tiles = balls.groupBy(*tile_key).agg(*measures)
+    if partition_by:
+        tiles = tiles.repartition(*partition_by)
     return tiles.groupBy("id", *by).agg(*summed(*sums, *counts))
 
 
@@ -74,7 +75,7 @@ def delivery_sets(balls: DataFrame, *columns: str) -> DataFrame:
     Whatever depends on those columns alone can be decided once per set, before :func:`members`.
     """
     sets = balls.groupBy(*INNINGS, *_tile(), *columns).agg(_mask().alias("mask"))
-    return sets.repartition("id").withColumn("size", F.bit_count("mask"))
+    return sets.withColumn("size", F.bit_count("mask"))
 
 
 def members(sets: DataFrame) -> DataFrame:

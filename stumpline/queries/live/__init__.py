@@ -35,6 +35,12 @@ def stream_live_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.keep_live_batting(feed, new_folder(spark, "live-batting"))
 
 
+def stream_live_bowling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of every bowler in a live innings."""
+    feed = message_stream(spark, data_dir)
+    return live.keep_live_bowling(feed, new_folder(spark, "live-bowling"))
+
+
 def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly feed traffic per event."""
     feed, folder = message_stream(spark, data_dir), new_folder(spark, "event-activity")

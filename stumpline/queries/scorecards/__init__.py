@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.operators import batting, bowling, deliveries, innings, navigation, scorecard
 from stumpline.plans import publish, refresh
-from stumpline.queries.dataset import balls, matches
+from stumpline.queries.dataset import balls, documents, matches
 from stumpline.schema import INNINGS
 
 TEAM_SCORES_IN_EVENT = """
@@ -134,6 +134,11 @@ def innings_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.innings_order(balls(spark, data_dir), matches(spark, data_dir))
 
 
+def super_overs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every tie-break innings in the landed documents."""
+    return deliveries.super_overs(deliveries.raw_innings(documents(spark, data_dir)))
+
+
 def deliveries_per_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of deliveries in each over."""
     return deliveries.deliveries_per_over(balls(spark, data_dir))

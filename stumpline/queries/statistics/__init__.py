@@ -21,6 +21,11 @@ def career_fielding(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.career_fielding(balls(spark, data_dir))
 
 
+def umpire_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of every umpire, and the share of lbw among the bowlers' wickets in them."""
+    return careers.umpire_records(balls(spark, data_dir), matches(spark, data_dir))
+
+
 def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every batter against every bowler they have faced."""
     return careers.batter_vs_bowler(balls(spark, data_dir))

@@ -1,6 +1,5 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -17,8 +16,26 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine inputs are small, and the fixed cost of each task and query is what counts.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def build_session(app_name: str = "stumpline", **overrides: str) -> SparkSession:
+def build_session(**overrides: str) -> SparkSession:
     """Start a session. The master and the cluster's sizing come from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **overrides}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    settings = RECOMMENDED_SETTINGS | overrides
+    return SparkSession.builder.appName("stumpline").config(map=settings).getOrCreate()
+
+
+def local_session(cores: int | str = "*", **overrides: str) -> SparkSession:
+    """Start a session on this machine alone."""
+    return build_session(**{"spark.master": f"local[{cores}]"} | LOCAL_SETTINGS | overrides)

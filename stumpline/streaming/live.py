@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.batting import batting_figures
+from stumpline.operators.bowling import bowling_score
 from stumpline.operators.feed import is_late, version_history
 from stumpline.operators.innings import innings_summary
 from stumpline.schema import DELIVERY, INNINGS
@@ -83,6 +84,17 @@ def keep_live_batting(messages: DataFrame, folder: str, every: str | None = None
     return _keep_table(innings, INNINGS, folder, every, summarize)
 
 
+def keep_live_bowling(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+    """The figures of every bowler, by the same rules as the scorecard."""
+
+    def summarize(touched: DataFrame) -> DataFrame:
+        undated = _standing_balls(touched).withColumn("meta_date", F.lit(""))
+        return bowling_score(undated).drop("meta_date")
+
+    innings = standing_deliveries(messages, ["bowler", "total", "wides", "noballs", "wickets_kind"])
+    return _keep_table(innings, INNINGS, folder, every, summarize)
+
+
 def keep_event_activity(
     messages: DataFrame, matches: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:

@@ -3,23 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from stumpline.session import build_session
+from stumpline.session import local_session
 from tests.support.messy import messy_tables
 from tests.support.rows import write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "stumpline-tests",
-        **{
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
+    session = local_session(**{"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

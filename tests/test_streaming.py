@@ -18,6 +18,7 @@ JOBS = {
     "stream_feed_dedup": live.keep_message_log,
     "stream_live_score": live.keep_live_scores,
     "stream_live_batting": live.keep_live_batting,
+    "stream_live_bowling": live.keep_live_bowling,
     "stream_event_activity": live.keep_event_activity,
     "stream_play_sessions": live.keep_play_sessions,
     "stream_delivery_history": live.keep_delivery_history,
