@@ -16,7 +16,7 @@ from stumpline.sources.storage import Scratch, cached, store
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 200
-_LINKS_PER_SHARD = 500_000
+_LINKS_PER_SHARD = 100_000
 
 # Values nearer to zero than this are held to the same absolute error as this one.
 _SMALLEST_SCALE = 1e-6
@@ -41,14 +41,24 @@ def _join_key(links: DataFrame) -> list[str]:
     return [name for name in ("node", "shard") if name in links.columns]
 
 
+def _by_source(links: DataFrame) -> DataFrame:
+    """One row per node and shard with its ``outgoing`` links, so a step joins far fewer rows."""
+    outgoing = F.collect_list(F.struct("target", "weight", "own")).alias("outgoing")
+    return links.repartition(*_join_key(links)).groupBy(*_join_key(links)).agg(outgoing)
+
+
 def _step(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """From the values in column x<step>, add those of the next step."""
     carried = [f"max({name}) FILTER (WHERE own) AS {name}" for name in state.columns[1:]]
     value = f"sum(if(own, weight, weight * x{step})) AS x{step + 1}"
     if "shards" in state.columns:
         state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    received = links.join(state.hint("shuffle_hash"), _join_key(links))
-    return received.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, value]))
+    return (
+        links.join(state.hint("shuffle_hash"), _join_key(links))
+        .selectExpr("*", "inline(outgoing)")
+        .groupBy(F.col("target").alias("node"))
+        .agg(*map(F.expr, [*carried, value]))
+    )
 
 
 def _best_mix(state: DataFrame) -> np.ndarray:
@@ -111,5 +121,5 @@ def solve(
     with Scratch(links.sparkSession, "linear-system") as scratch:
         state, links = _split_hubs(state, scratch.store(own.union(others)), links_per_shard)
         # The links are shuffled once and stay where they are; only the values travel.
-        with cached(links.repartition(*_join_key(links))) as placed:
+        with cached(_by_source(links)) as placed:
             return store(_converge(state, placed, tolerance, scratch), "solution")

@@ -37,7 +37,7 @@ def chase_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """
     overs = totals_once(
         balls,
-        ["team", "over_no"],
+        [*INNINGS, "over_no"],
         sums={"runs": "total"},
         counts={"outs": scoring.has_player_out()},
         partition_by=["id"],
@@ -102,7 +102,7 @@ def halfway_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
     early = F.col("over_no") < HALFWAY_OVER
     innings = totals_once(
         balls,
-        ["team"],
+        INNINGS,
         sums={"runs_10": F.when(early, F.col("total")), "final_runs": "total"},
         counts={"wickets_10": early & scoring.has_player_out(), "later_balls": ~early},
     )

@@ -74,16 +74,16 @@ def player_impact(balls: DataFrame, shrinkage: float = SHRINKAGE_BALLS) -> DataF
     penalty weighs as much as ``shrinkage`` balls at the overall mean.
     """
     faced = balls.where(scoring.is_faced()).dropna(subset=[*_DUEL, "batter_runs"])
-    per_match = totals_once(faced, _DUEL, {"runs": "batter_runs"}, {"balls": F.lit(True)})
-    duels = store(per_match.groupBy(*_DUEL).agg(*scoring.summed("runs", "balls")), "duels")
+    duels = store(
+        totals_once(faced, _DUEL, {"runs": "batter_runs"}, {"balls": F.lit(True)}), "duels"
+    )
     mean = duels.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
 
     batter, bowler = (F.concat(F.lit(f"{role}:"), role) for role in _DUEL)
     both_ways = F.stack(F.lit(2), batter, bowler, bowler, batter).alias("source", "node")
     meetings = duels.select(both_ways, "runs", F.col("balls").alias("shared_balls"))
-    players = meetings.groupBy("node").agg(
-        F.sum("runs").alias("runs"), F.sum("shared_balls").alias("balls")
-    )
+    totals = [F.sum("runs").alias("runs"), F.sum("shared_balls").alias("balls")]
+    players = store(meetings.groupBy("node").agg(*totals), "players")
     divisor = F.col("balls") + shrinkage
     unknowns = players.select(
         "node",

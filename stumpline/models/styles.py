@@ -24,8 +24,6 @@ def batter_styles(balls: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     }
     return (
         totals_once(faced, ["batter"], counts=counts)
-        .groupBy("batter")
-        .agg(*scoring.summed(*counts))
         .where(F.col("balls") >= min_balls)
         .withColumns({share: scoring.ratio(share, "balls") for share in STYLE})
     )

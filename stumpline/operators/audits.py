@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.deliveries import all_deliveries
 from stumpline.operators.repeats import delivery_copies, delivery_sets, members, totals_once
-from stumpline.schema import DELIVERY
+from stumpline.schema import DELIVERY, INNINGS
 
 
 def _breaches(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
@@ -63,7 +63,7 @@ def result_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
     won = F.col("team") == F.col("winner")
     scores = (
-        totals_once(balls, ["team"], sums={"runs": "total"})
+        totals_once(balls, INNINGS, sums={"runs": "total"})
         .join(stated, "id")
         .groupBy("id", "winner", "stated_margin")
         .agg(

@@ -20,7 +20,7 @@ def career_batting(balls: DataFrame) -> DataFrame:
     """
     innings = totals_once(
         balls.dropna(subset="batter"),
-        ["team", "batter"],
+        [*INNINGS, "batter"],
         sums={"runs": "batter_runs"},
         counts={
             "balls": scoring.is_faced(),
@@ -48,7 +48,7 @@ def career_bowling(balls: DataFrame) -> DataFrame:
     """The career record of every bowler, with maidens and the figures of their best innings."""
     overs = totals_once(
         balls.dropna(subset="bowler"),
-        ["team", "bowler", "over_no"],
+        [*INNINGS, "bowler", "over_no"],
         sums={"runs": "total"},
         counts={"balls": scoring.is_legal(), "wickets": scoring.is_bowler_wicket()},
         partition_by=[*INNINGS, "bowler"],
@@ -88,14 +88,14 @@ def career_fielding(balls: DataFrame) -> DataFrame:
         "stumpings": kind == "stumped",
         "run_outs": kind == "run out",
     }
-    per_match = totals_once(credits, ["fielder"], counts=counts)
+    per_match = totals_once(credits, ["id", "fielder"], counts=counts)
     return per_match.groupBy("fielder").agg(*summed(*counts), F.count("*").alias("matches"))
 
 
 def umpire_records(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """The matches of every on-field umpire, and how many of their bowlers' wickets were lbw."""
     counts = {"wickets": F.lit(True), "lbws": F.col("wickets_kind") == "lbw"}
-    decisions = totals_once(balls.where(scoring.is_bowler_wicket()), [], counts=counts)
+    decisions = totals_once(balls.where(scoring.is_bowler_wicket()), ["id"], counts=counts)
     appointments = matches.select("id", F.explode("officials.umpires").alias("umpire"))
     return (
         appointments.dropna()
@@ -117,7 +117,8 @@ def batter_vs_bowler(balls: DataFrame) -> DataFrame:
         "outs": scoring.is_bowler_wicket() & (F.col("wickets_player_out") == F.col("batter")),
     }
     pair = ["batter", "bowler"]
-    per_match = totals_once(balls.dropna(subset=pair), pair, {"runs": "batter_runs"}, counts)
+    named = balls.dropna(subset=pair)
+    per_match = totals_once(named, ["id", *pair], {"runs": "batter_runs"}, counts)
     records = per_match.groupBy(*pair).agg(
         F.count("*").alias("matches"), *summed("balls", "dots", "runs", "boundaries", "outs")
     )
@@ -128,7 +129,7 @@ def batter_form(balls: DataFrame, form_innings: int = FORM_INNINGS) -> DataFrame
     """Each batter's career runs and recent form after every innings that has a real date."""
     dated = totals_once(
         balls.dropna(subset="batter").where(real_date("meta_date").isNotNull()),
-        ["team", "batter", "meta_date"],
+        [*INNINGS, "batter", "meta_date"],
         sums={"runs": "batter_runs"},
         counts={"balls": scoring.is_faced()},
         partition_by=["batter", *INNINGS],

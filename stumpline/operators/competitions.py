@@ -12,6 +12,7 @@ from stumpline.functions import scoring
 from stumpline.functions.dates import real_date, year_of
 from stumpline.operators.navigation import in_events
 from stumpline.operators.repeats import totals_once
+from stumpline.schema import INNINGS
 
 POINTS_PER_WIN = 2
 POINTS_PER_UNDECIDED = 1
@@ -48,9 +49,9 @@ def event_leaders(
     balls: DataFrame, matches: DataFrame, places: int = LEADERBOARD_PLACES
 ) -> DataFrame:
     """The top run scorers and wicket takers of every event and year. Ties share a place."""
-    runs = totals_once(balls, ["batter"], sums={"amount": "batter_runs"})
+    runs = totals_once(balls, ["id", "batter"], sums={"amount": "batter_runs"})
     struck = balls.where(F.col("wickets_kind").isin(scoring.BOWLER_WICKET_KINDS))
-    wickets = totals_once(struck, ["bowler"], counts={"amount": F.lit(True)})
+    wickets = totals_once(struck, ["id", "bowler"], counts={"amount": F.lit(True)})
     feats = (
         runs.withColumn("category", F.lit("runs"))
         .union(wickets.withColumn("category", F.lit("wickets")))
@@ -71,7 +72,7 @@ def event_leaders(
 
 
 def _net_run_rates(balls: DataFrame, sides: DataFrame) -> DataFrame:
-    innings = totals_once(balls, ["team"], {"runs": "total"}, {"balls": scoring.is_legal()})
+    innings = totals_once(balls, INNINGS, {"runs": "total"}, {"balls": scoring.is_legal()})
     pooled = (
         sides.join(innings.withColumnRenamed("team", "batting"), "id")
         .groupBy(*_EDITION, "team")
@@ -135,10 +136,10 @@ def venue_profile(balls: DataFrame, matches: DataFrame) -> DataFrame:
         .where(F.col("toss.winner").isin(team1, team2) & F.col("toss.decision").isNotNull())
         .withColumn("team", first_side)
     )
-    scores = totals_once(balls, ["team"], sums={"runs": "total"})
+    scores = totals_once(balls, INNINGS, sums={"runs": "total"})
     decided = winner.isin(team1, team2)
     return (
-        tossed.join(scores, ["id", "team"], "left")
+        tossed.join(scores, INNINGS, "left")
         .groupBy("venue")
         .agg(
             F.count("*").alias("matches"),
@@ -164,7 +165,8 @@ def scoring_rollup(balls: DataFrame, matches: DataFrame) -> DataFrame:
         "wickets": scoring.has_wicket(),
         "boundaries": scoring.is_boundary(),
     }
-    phases = totals_once(balls.withColumn("phase", phase), ["phase"], {"runs": "total"}, counts)
+    phased = balls.withColumn("phase", phase)
+    phases = totals_once(phased, ["id", "phase"], {"runs": "total"}, counts)
     context = matches.select("id", "gender", year_of("meta_date").alias("year")).distinct()
 
     dimensions = ["gender", "year", "phase"]

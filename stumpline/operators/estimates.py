@@ -48,7 +48,7 @@ def active_players(sketches: DataFrame) -> DataFrame:
 
 def par_scores(balls: DataFrame) -> DataFrame:
     """Low, middle and high totals at the end of each over, across all innings."""
-    overs = totals_once(balls, ["team", "over_no"], sums={"runs": "total"}, partition_by=INNINGS)
+    overs = totals_once(balls, [*INNINGS, "over_no"], sums={"runs": "total"}, partition_by=INNINGS)
     quantiles = F.percentile_approx("score", list(PAR_QUANTILES.values()), accuracy=1_000)
     return (
         overs.withColumn("score", so_far("runs"))

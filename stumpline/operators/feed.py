@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
 from stumpline.operators.repeats import totals_once
-from stumpline.schema import DELIVERY
+from stumpline.schema import DELIVERY, INNINGS
 
 LATE_AFTER_SECONDS = 600
 
@@ -36,7 +36,7 @@ def amended(balls: DataFrame, messages: DataFrame) -> DataFrame:
 def settled_totals(balls: DataFrame) -> DataFrame:
     """Runs and wickets of each innings, with each delivery counted once."""
     return totals_once(
-        balls, ["team"], sums={"runs": "total"}, counts={"wickets": scoring.has_wicket()}
+        balls, INNINGS, sums={"runs": "total"}, counts={"wickets": scoring.has_wicket()}
     )
 
 

@@ -23,7 +23,7 @@ def over_progression(balls: DataFrame) -> DataFrame:
     """
     overs = totals_once(
         balls,
-        ["team", "over_no"],
+        [*INNINGS, "over_no"],
         sums={"runs": "total"},
         counts={"wickets": scoring.has_wicket(), "balls": scoring.is_legal()},
         partition_by=["id"],

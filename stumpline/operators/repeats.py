@@ -42,7 +42,7 @@ def totals_once(
     counts: Mapping[str, Column] | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Totals per match and ``by`` columns, in which each delivery counts once.
+    """Totals grouped ``by`` the given columns, in which each delivery counts once.
 
     ``sums`` names whole numbers to add up, nulls as 0; ``counts`` names conditions to count.
     ``partition_by`` names the keys of a grouping or window that follows, to spare it a shuffle.
@@ -66,7 +66,7 @@ def totals_once(
     tiles = balls.groupBy(*tile_key).agg(*measures)
     if partition_by:
         tiles = tiles.repartition(*partition_by)
-    return tiles.groupBy("id", *by).agg(*summed(*sums, *counts))
+    return tiles.groupBy(*by).agg(*summed(*sums, *counts))
 
 
 def delivery_sets(balls: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.inspection import OK, file_verdicts
 from stumpline.schema import DOCUMENT_SCHEMA
+from stumpline.session import tuned
 from stumpline.sources.documents import documents_of, open_documents, parse_files
 from stumpline.sources.storage import Scratch
 from stumpline.sources.tables import Warehouse
@@ -42,7 +43,9 @@ def load_lossless(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         *(fields[name].alias(name) for name in declared),
         F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other"),
     )
-    return warehouse.write("raw_matches_lossless", raw)
+    # Splitting such deep variants into columns makes both writing and reading several times slower.
+    with tuned(warehouse.spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+        return warehouse.write("raw_matches_lossless", raw)
 
 
 def _screened(files: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -39,3 +42,16 @@ def build_session(**overrides: str) -> SparkSession:
 def local_session(cores: int | str = "*", **overrides: str) -> SparkSession:
     """Start a session on this machine alone."""
     return build_session(**{"spark.master": f"local[{cores}]"} | LOCAL_SETTINGS | overrides)
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings until the ``with`` block ends. Other threads of the session see them too."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

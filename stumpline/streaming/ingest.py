@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from stumpline.operators.deliveries import deliveries, raw_innings
 from stumpline.plans.ingest import raw_tables
+from stumpline.session import tuned
 from stumpline.sources.documents import parse_files
 from stumpline.sources.staging import watch_staging
 from stumpline.sources.storage import Scratch
@@ -21,12 +22,20 @@ def ingest_files(
 
     Every batch has a partition of its own in each table, which it replaces if it runs again.
     """
+    spark = warehouse.spark
 
     def load(files: DataFrame, batch_no: int) -> None:
-        with Scratch(warehouse.spark, "parsed-files") as scratch:
+        with Scratch(spark, "parsed-files") as scratch:
             tables = raw_tables(scratch.store(parse_files(files).drop("body")))
             tables["deliveries"] = deliveries(raw_innings(tables["raw_matches"]))
             warehouse.write_all({f"{name}/batch={batch_no}": rows for name, rows in tables.items()})
 
-    arrivals = watch_staging(warehouse.spark, staging, **file_source_options(files_per_batch))
-    run(arrivals.writeStream.foreachBatch(load), warehouse.folder, every)
+    # By default Spark spends one task on looking up each file, and reads only 32 files per task.
+    cores = spark.sparkContext.defaultParallelism
+    small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    with tuned(spark, small_files):
+        arrivals = watch_staging(spark, staging, **file_source_options(files_per_batch))
+        run(arrivals.writeStream.foreachBatch(load), warehouse.folder, every)

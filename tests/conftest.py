@@ -1,16 +1,22 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from stumpline.session import local_session
+from stumpline.session import local_session, tuned
 from tests.support.messy import messy_tables
 from tests.support.rows import write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(**{"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
+    overrides = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # The tests' queries end before the JVM's optimising compiler pays off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    session = local_session(**overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -48,13 +54,5 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """A function that changes Spark settings for the length of one test."""
-    earlier = {}
-
-    def change(values):
-        for key, value in values.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(tuned(spark, values))

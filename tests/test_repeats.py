@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from stumpline.operators import repeats
-from stumpline.schema import DELIVERY
+from stumpline.schema import DELIVERY, INNINGS
 from tests.support.rows import assert_same_rows, ball, frame, sorted_tuples, tuples
 
 POSITIONS = [(over, n) for over in (-9, -1, 0, 7, 8, 63, 64, 2**62) for n in (0, 7, 8, 9, 64)]
@@ -18,7 +18,7 @@ def test_totals_are_exact_for_any_position_and_value(spark):
     rows = awkward_balls()
     totals = repeats.totals_once(
         frame(spark, "ball_log", rows * 2 + rows[:7]),
-        ["team"],
+        INNINGS,
         sums={"runs": "total"},
         counts={"scoring": F.col("total") > 0},
     )
