@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import join_grouped
 from stumpline.sources.storage import Scratch, store
 
 
@@ -13,9 +14,8 @@ def _edges(rows: DataFrame, node: Column | str, neighbour: Column | str) -> Data
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    # An aggregate and a join, unlike a window, let Spark split the edges of a hub.
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    return edges.join(lowest, "node")
+    return join_grouped(edges, lowest, "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

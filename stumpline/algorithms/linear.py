@@ -21,6 +21,9 @@ _LINKS_PER_SHARD = 100_000
 # Values nearer to zero than this are held to the same absolute error as this one.
 _SMALLEST_SCALE = 1e-6
 
+# A residual below this share of its value is rounding noise, which no further cycle removes.
+_NOISE = 1e-11
+
 
 def _split_hubs(
     unknowns: DataFrame, links: DataFrame, links_per_shard: int
@@ -93,7 +96,8 @@ def _converge(state: DataFrame, links: DataFrame, tolerance: float, scratch: Scr
 
         mix = _best_mix(steps)
         mixed = steps.selectExpr(*fixed, f"{_mixed(mix, 0)} AS x", f"{_mixed(mix, 1)} AS x0")
-        error, smallest = mixed.selectExpr("max(gain * abs(x0 - x))", "min(abs(x))").first()
+        error_bound = f"max(gain * (abs(x0 - x) - {_NOISE} * abs(x)))"
+        error, smallest = mixed.selectExpr(error_bound, "min(abs(x))").first()
         if error is None or error <= tolerance * max(smallest, _SMALLEST_SCALE):
             return mixed.selectExpr("node", "x0 AS value")
         state = mixed.drop("x")

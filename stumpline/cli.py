@@ -123,7 +123,7 @@ def _follow_events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a dataset folder."""
-    return all_queries()[args.name](spark, args.data_dir)
+    return all_queries()[args.name](spark, args.data_dir, **dict(args.parameter))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,9 +151,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("scorecards", _scorecards, "staging", "folder")
     command("page", _page, "folder", "id")
-    command("sql", _sql, "folder", "statement").add_argument(
-        "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
-    )
     command("upsert", _upsert, "documents", "staging", "store")
     command("merge-feed", _merge_feed, "deliveries", "feed", "store")
     command("refresh-totals", _refresh_totals, "deliveries", "feed", "store")
@@ -165,7 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (follow, events, command("watch", _watch, "staging", "folder")):
         stream.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
 
-    command("query", _query, "data_dir").add_argument("name", choices=all_queries(), metavar="name")
+    query = command("query", _query, "data_dir")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    for asking in (query, command("sql", _sql, "folder", "statement")):
+        asking.add_argument(
+            "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+        )
     return parser
 
 

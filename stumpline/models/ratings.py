@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import join_grouped
 from stumpline.algorithms.linear import solve
 from stumpline.functions import scoring
 from stumpline.operators.competitions import appearances, playing_record
@@ -32,7 +33,8 @@ def team_ratings(matches: DataFrame) -> DataFrame:
         (divisor / 2).alias("gain"),
     )
     meetings = rivalries.select("team", "opponent", F.col("played").alias("meetings"))
-    links = meetings.join(teams, "team").select("opponent", "team", F.col("meetings") / divisor)
+    weight = F.col("meetings") / divisor
+    links = join_grouped(meetings, teams, "team").select("opponent", "team", weight)
     ratings = solve(unknowns, links.toDF("source", "target", "weight"))
     return teams.join(ratings.toDF("team", "rating"), "team")
 
@@ -54,8 +56,8 @@ def player_pagerank(balls: DataFrame, damping: float = DAMPING) -> DataFrame:
         "votes",
     )
     cast = ballots.groupBy("source").agg(F.sum("votes").alias("votes_cast"))
-    weight = damping * F.col("votes") / F.col("votes_cast")
-    links = ballots.join(cast, "source").select("source", "target", weight.alias("weight"))
+    weight = (damping * F.col("votes") / F.col("votes_cast")).alias("weight")
+    links = join_grouped(ballots, cast, "source").select("source", "target", weight)
     players = ballots.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     unknowns = players.withColumns(
         {"constant": F.lit(1 - damping), "start": F.lit(1.0), "gain": F.lit(1 / (1 - damping))}

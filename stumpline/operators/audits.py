@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import join_grouped
 from stumpline.operators.deliveries import all_deliveries
 from stumpline.operators.repeats import delivery_copies, delivery_sets, members, totals_once
 from stumpline.schema import DELIVERY, INNINGS
@@ -44,7 +45,7 @@ def delivery_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
     headers = matches.select("id", "players", F.lit(True).alias("has_header"))
     alike = delivery_sets(balls.withColumns(own_faults), "batter", *own_faults)
-    with_header = alike.join(headers.dropDuplicates(["id"]).hint("merge"), "id", "left")
+    with_header = join_grouped(alike, headers.dropDuplicates(["id"]).hint("merge"), "id", "left")
     by_content = members(_breaches(with_header, content_rules)).select(*DELIVERY, "rule")
     by_position = _breaches(delivery_copies(balls), position_rules).select(*DELIVERY, "rule")
     return by_content.union(by_position)
@@ -98,4 +99,4 @@ def duplicate_matches(documents: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("kept_id"), F.count("*").alias("n_ids"))
         .where(F.col("n_ids") > 1)
     )
-    return landings.join(groups, "digest").select("id", "kept_id", "n_ids")
+    return join_grouped(landings, groups, "digest").select("id", "kept_id", "n_ids")

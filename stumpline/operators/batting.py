@@ -63,7 +63,7 @@ def _with_status(figures: DataFrame, balls: DataFrame) -> DataFrame:
 
 def _ordered_card(balls: DataFrame) -> DataFrame:
     figures = balls.groupBy(*_BATTER).agg(*batting_figures(), _first_ball())
-    return _with_status(with_card_position(figures, "batter", "first_ball"), balls)
+    return with_card_position(_with_status(figures, balls), "batter", "first_ball")
 
 
 def batting_card(balls: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Of the messages about a delivery, the one with the greatest msg_id decides, when
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import join_grouped
 from stumpline.functions import scoring
 from stumpline.operators.repeats import totals_once
 from stumpline.schema import DELIVERY, INNINGS
@@ -29,7 +30,7 @@ def deciding_messages(messages: DataFrame) -> DataFrame:
 def amended(balls: DataFrame, messages: DataFrame) -> DataFrame:
     """The delivery table with the messages applied. Untouched rows stay as they are."""
     standing = deciding_messages(messages).where(~F.col("voided"))
-    untouched = balls.join(messages.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+    untouched = join_grouped(balls, messages.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
     return untouched.unionByName(standing.select(*balls.columns))
 
 

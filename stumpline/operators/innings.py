@@ -89,8 +89,7 @@ def turn(first_seen: str) -> Column:
 def with_card_position(figures: DataFrame, role: str, first_seen: str) -> DataFrame:
     """Replace ``first_seen`` by '<role>_order', the player's place on the card.
 
-    A player has a row for each match date, all in one place. An unnamed player takes up a place
-    but shows none.
+    All rows of a player share one place. An unnamed player takes up a place but shows none.
     """
     earliest = F.min(first_seen).over(Window.partitionBy(*INNINGS, role))
     return (

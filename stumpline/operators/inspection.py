@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from stumpline.algorithms.joins import join_grouped
 from stumpline.functions.variants import kind_of, viewed_as
 from stumpline.schema import DOCUMENT_SCHEMA
 from stumpline.sources.storage import store
@@ -119,5 +120,5 @@ def file_verdicts(parsed_files: DataFrame) -> DataFrame:
         .when(verdict == "no_documents", "the file holds an empty list")
         .when(verdict == "duplicate_id", F.format_string("%d documents have this id", "claims"))
     )
-    judged = parsed_files.join(contested, "id", "left")
+    judged = join_grouped(parsed_files, contested, "id", "left")
     return judged.withColumns({"verdict": verdict, "detail": detail})

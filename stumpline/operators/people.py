@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.algorithms.graphs import connected_components, distances_through_groups
+from stumpline.algorithms.joins import join_grouped
 from stumpline.functions.dates import real_date
 from stumpline.functions.names import folded_name
 from stumpline.operators.headers import squad
@@ -86,7 +87,7 @@ def player_identity_groups(matches: DataFrame) -> DataFrame:
     spellings = matches.select(F.inline(_registered_people())).distinct()
     # Linking all bearers of a name to the first one connects them without forming every pair.
     first_bearers = spellings.groupBy("name").agg(F.min("person_id").alias("first_bearer"))
-    links = store(spellings.join(first_bearers, "name").drop("name"), "spellings")
+    links = store(join_grouped(spellings, first_bearers, "name").drop("name"), "spellings")
     components = connected_components(links.toDF("node", "neighbour")).toDF("person_id", "group_id")
 
     persons = (
@@ -98,7 +99,8 @@ def player_identity_groups(matches: DataFrame) -> DataFrame:
     groups = persons.groupBy("group_id").agg(
         F.count("*").alias("n_persons"), F.sum("own_names").alias("n_names")
     )
-    return persons.join(groups, "group_id").select("person_id", "group_id", "n_persons", "n_names")
+    sized = join_grouped(persons, groups, "group_id")
+    return sized.select("person_id", "group_id", "n_persons", "n_names")
 
 
 def teammate_distance(matches: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ def run_sql(spark: SparkSession, statement: str, /, **parameters: object) -> Dat
 
 def inventory(relations: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """For each relation its name, its ``row_count`` and its number of distinct ids (``n_ids``)."""
-    counts = (
-        rows.agg(
-            F.lit(name).alias(name_column),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("n_ids"),
-        )
-        for name, rows in relations.items()
+    spark = next(iter(relations.values())).sparkSession
+    # One row of weight 0 per name keeps the empty relations on the list.
+    names = spark.range(1).select(F.explode(F.lit(list(relations))), F.lit(None), F.lit(0))
+    tagged = [rows.select(F.lit(name), "id", F.lit(1)) for name, rows in relations.items()]
+    return (
+        reduce(DataFrame.union, [*tagged, names])
+        .toDF(name_column, "id", "weight")
+        .groupBy(name_column)
+        .agg(F.sum("weight").alias("row_count"), F.count_distinct("id").alias("n_ids"))
     )
-    return reduce(DataFrame.union, counts)

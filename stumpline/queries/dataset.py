@@ -1,17 +1,34 @@
-"""The five tables of a dataset folder."""
+"""The five tables of a dataset folder. Each is one Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline import schema
 from stumpline.operators.headers import staged_info
 from stumpline.sources.staging import read_staging, restore_staging
 from stumpline.sources.storage import new_folder
-from stumpline.sources.tables import Warehouse, read_table, table_path
+from stumpline.sources.tables import Warehouse
 from stumpline.streaming.runtime import read_feed
 
+TABLES = {
+    "match_files": schema.STAGED_FILE_SCHEMA,
+    "match_docs": schema.LANDED_DOCUMENT_SCHEMA,
+    "match_headers": schema.HEADER_SCHEMA,
+    "ball_log": schema.DELIVERY_SCHEMA,
+    "ball_feed": schema.MESSAGE_SCHEMA,
+}
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(_path(data_dir, table))
+
 
 def file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """match_files: the staged JSON files, archived as one row (file_name, body) each."""
-    return read_table(spark, data_dir, "match_files")
+    return _read(spark, data_dir, "match_files")
 
 
 def staging_folder(spark: SparkSession, data_dir: str) -> str:
@@ -28,27 +45,27 @@ def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """match_docs: the landed documents."""
-    return read_table(spark, data_dir, "match_docs")
+    return _read(spark, data_dir, "match_docs")
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """match_headers: the stored headers, with their fields lifted to columns."""
-    return staged_info(read_table(spark, data_dir, "match_headers"))
+    return staged_info(_read(spark, data_dir, "match_headers"))
 
 
 def balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """ball_log: the stored deliveries."""
-    return read_table(spark, data_dir, "ball_log")
+    return _read(spark, data_dir, "ball_log")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """ball_feed: the scorers' messages."""
-    return read_table(spark, data_dir, "ball_feed")
+    return _read(spark, data_dir, "ball_feed")
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorers' messages as a stream."""
-    return read_feed(spark, table_path(data_dir, "ball_feed"))
+    return read_feed(spark, _path(data_dir, "ball_feed"))
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -73,21 +73,33 @@ def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.list_years(matches(spark, data_dir))
 
 
-def list_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of every year."""
-    return navigation.list_events(matches(spark, data_dir))
+def list_events(spark: SparkSession, data_dir: str, **choices: str | int) -> DataFrame:
+    """The events of every year.
 
+    Choosing ``year`` narrows the rows.
+    """
+    return navigation.list_events(matches(spark, data_dir), **choices)
 
-def list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixtures of every event and year."""
-    return navigation.list_matches(matches(spark, data_dir))
 
+def list_matches(spark: SparkSession, data_dir: str, **choices: str | int) -> DataFrame:
+    """The fixtures of every event and year.
 
-def team_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two team menus of every event and year."""
-    return navigation.team_options(matches(spark, data_dir))
+    Choosing ``year`` and ``event`` narrows the rows.
+    """
+    return navigation.list_matches(matches(spark, data_dir), **choices)
 
 
-def select_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match that is shown for every choice of year, event and two teams."""
-    return navigation.select_match(matches(spark, data_dir))
+def team_options(spark: SparkSession, data_dir: str, **choices: str | int) -> DataFrame:
+    """The two team menus of every event and year.
+
+    Choosing ``year`` and ``event`` narrows the rows.
+    """
+    return navigation.team_options(matches(spark, data_dir), **choices)
+
+
+def select_match(spark: SparkSession, data_dir: str, **choices: str | int) -> DataFrame:
+    """The match that is shown for every choice of year, event and two teams.
+
+    Choosing ``year``, ``event``, ``team1`` and ``team2`` narrows the rows.
+    """
+    return navigation.select_match(matches(spark, data_dir), **choices)

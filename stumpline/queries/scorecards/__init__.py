@@ -19,9 +19,9 @@ TEAM_SCORES_IN_EVENT = """
 """
 
 
-def match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full scorecard page of every stored match, one row per innings."""
-    return scorecard.match_scorecard(balls(spark, data_dir), matches(spark, data_dir))
+def match_scorecard(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
+    """The full scorecard page of every stored match, or of one, with a row per innings."""
+    return scorecard.match_scorecard(balls(spark, data_dir), matches(spark, data_dir), match_id)
 
 
 def batting_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +149,14 @@ def wicket_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.wicket_kinds(balls(spark, data_dir))
 
 
-def match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the deliveries of one innings: the first by id and team."""
+def match_lookup(
+    spark: SparkSession, data_dir: str, match_id: str | None = None, team: str | None = None
+) -> DataFrame:
+    """The deliveries of a match, a team or both; by default, of the smallest id and team."""
     stored = balls(spark, data_dir)
-    first = innings.batting_teams(stored).orderBy(*INNINGS).first()
-    return navigation.match_lookup(stored, *first) if first else stored
+    if match_id is None and team is None:
+        match_id, team = innings.batting_teams(stored).orderBy(*INNINGS).first() or (None, None)
+    return navigation.match_lookup(stored, match_id, team)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:

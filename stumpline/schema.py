@@ -78,6 +78,8 @@ DOCUMENT_SCHEMA = _struct(
 )
 
 STAGED_FILE_SCHEMA = _struct(file_name=_TEXT, body=_TEXT)
+LANDED_DOCUMENT_SCHEMA = StructType([*_struct(id=_TEXT), *DOCUMENT_SCHEMA])
+HEADER_SCHEMA = _struct(id=_TEXT, match_date=_TEXT, info=_INFO)
 
 DELIVERY_SCHEMA = _struct(
     id=_TEXT,

@@ -1,4 +1,4 @@
-"""Named Parquet tables: reading them from a dataset folder and writing sets of them."""
+"""Named Parquet tables that are replaced as a whole."""
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,16 +12,6 @@ from stumpline.sources.storage import MARK_COMPLETION, matching_paths, qualified
 _CONCURRENT_WRITES = 8
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset folder keeps a table, as one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a dataset folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

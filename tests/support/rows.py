@@ -9,22 +9,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stumpline.operators.headers import staged_info
-from stumpline.schema import DELIVERY_SCHEMA, DOCUMENT_SCHEMA, MESSAGE_SCHEMA, STAGED_FILE_SCHEMA
+from stumpline.queries.dataset import TABLES
 
 NOON = datetime(2024, 6, 1, 12, tzinfo=timezone.utc)
 
-_ID = DELIVERY_SCHEMA["id"]
-SCHEMAS = {
-    "match_files": STAGED_FILE_SCHEMA,
-    "match_docs": StructType([_ID, *DOCUMENT_SCHEMA]),
-    "match_headers": StructType([_ID]).add("match_date", "string").add(DOCUMENT_SCHEMA["info"]),
-    "ball_log": DELIVERY_SCHEMA,
-    "ball_feed": MESSAGE_SCHEMA,
-}
-
 
 def ball(over_no=0, ball=0, runs=0, **fields):
     """A plain delivery of Reds' innings in match '1', changed by the given fields."""
@@ -42,12 +32,12 @@ def message(msg_id, *position, at=0, delay=1, voided=False, **fields):
 
 
 def arrow_table(table, rows):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
 
 
 def frame(spark, table, rows):
     """A DataFrame with the named table's schema. Fields that a row lacks are null."""
-    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(table, rows), TABLES[table])
 
 
 def matches_frame(spark, headers):
@@ -56,7 +46,7 @@ def matches_frame(spark, headers):
 
 def write_dataset(folder, **tables):
     """Write a dataset folder in which the tables that are not given are empty."""
-    for name in SCHEMAS:
+    for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -64,7 +54,7 @@ def write_dataset(folder, **tables):
 def duckdb_rows(data_dir, statement):
     """Run a statement in DuckDB over the tables of a dataset folder; gives an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 

@@ -67,6 +67,7 @@ def test_merge_then_compact(home, tmp_path, capsys):
     assert capsys.readouterr().out.count(str(tmp_path)) == 2
 
 
-def test_named_query(spark, messy_dir, capsys):
-    main(["query", messy_dir, "wicket_kinds"])
-    assert "stumped" in capsys.readouterr().out
+def test_named_query_takes_parameters(spark, messy_dir, capsys):
+    main(["query", messy_dir, "list_events", "--parameter", "year", "2021"])
+    printed = capsys.readouterr().out
+    assert "2021|Shield" in printed and "2022" not in printed

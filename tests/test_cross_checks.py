@@ -1,5 +1,7 @@
 """Each query against the plain DuckDB statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stumpline.queries import all_queries, cross_check_sql, cross_checked
@@ -8,9 +10,29 @@ from tests.support.rows import assert_same_rows, duckdb_rows
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """The coming result of each selected query. Such small queries run best side by side."""
+
+    def run(name):
+        return QUERIES[name](spark, any_dir).toArrow()
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", cross_checked())
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), duckdb_rows(data_dir, cross_check_sql(name)))
+def test_query_agrees_with_its_sql(results, any_dir, name):
+    expected = duckdb_rows(any_dir, cross_check_sql(name))
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_file_verdicts_agree_with_their_sql(spark, data_dir):
@@ -20,7 +42,7 @@ def test_file_verdicts_agree_with_their_sql(spark, data_dir):
     assert verdicts.where("(verdict = 'ok') != (detail IS NULL)").isEmpty()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"materialize_tables": 14, "register_views": 12, "approx_active_players": 1}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in cross_checked()])
+def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
+    expected = [("all", None, 0, 0)] if name == "approx_active_players" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected

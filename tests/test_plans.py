@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stumpline.operators import innings
+from stumpline.operators.audits import duplicate_matches
 from stumpline.operators.navigation import match_lookup
 from stumpline.operators.scorecard import match_scorecard
 from stumpline.plans.publish import scorecard_views
@@ -60,13 +62,27 @@ def test_a_file_is_parsed_once_whatever_is_asked_of_it(spark, sample_dir):
     assert physical_plan(documents_of(parsed)).count("from_json(") == 1
 
 
-def test_running_score_splits_a_delivery_with_very_many_copies(spark, settings):
+@pytest.fixture
+def low_skew_threshold(settings):
     settings(
         {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
+
+
+def test_a_match_landed_under_very_many_ids_is_split(spark, low_skew_threshold):
+    one = frame(spark, "match_docs", [{"innings": [{"overs": [{"deliveries": [{}]}]}]}])
+    ids = F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<string>"))
+    duplicates = duplicate_matches(one.withColumn("id", ids).repartition(8))
+    assert {row[1:] for row in duplicates.collect()} == {("1", 20_000)}
+    assert "skew=true" in physical_plan(duplicates)
+
+
+def test_running_score_splits_a_delivery_with_very_many_copies(spark, low_skew_threshold):
     rows = [ball(0, 0, 1)] * 60_000 + [ball(over, 1, 1) for over in range(20)]
     scores = innings.running_score(frame(spark, "ball_log", rows).repartition(8))
     assert max(row.sum_ball for row in scores.collect()) == 60_020
