@@ -8,7 +8,7 @@ from stumpline.algorithms.linear import solve
 from stumpline.functions import scoring
 from stumpline.operators.competitions import appearances, playing_record
 from stumpline.operators.repeats import totals_once
-from stumpline.sources.storage import store
+from stumpline.sources.storage import Scratch, store
 
 DAMPING = 0.85
 SHRINKAGE_BALLS = 100
@@ -39,63 +39,69 @@ def team_ratings(matches: DataFrame) -> DataFrame:
     return teams.join(ratings.toDF("team", "rating"), "team")
 
 
-def player_pagerank(balls: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """PageRank over who got the better of whom, scaled so that scores average 1.
-
-    A wicket is a vote of the batter for the bowler, and a six one of the bowler for the batter.
-    """
+def _ballots(balls: DataFrame) -> DataFrame:
+    """The ``votes`` that each player (``source``) has given each other one (``target``)."""
     votes = {"wickets": scoring.is_bowler_wicket(), "sixes": F.col("batter_runs") == 6}
     decisive = balls.where("batter != bowler").where(votes["wickets"] | votes["sixes"])
     both_ways = F.stack(F.lit(2), "batter", "bowler", "wickets", "bowler", "batter", "sixes")
-    ballots = store(
+    return (
         totals_once(decisive, _DUEL, counts=votes)
         .select(both_ways.alias("source", "target", "votes"))
         .where(F.col("votes") > 0)
-        .groupBy("source", "target")
-        .agg(*scoring.summed("votes")),
-        "votes",
     )
-    cast = ballots.groupBy("source").agg(F.sum("votes").alias("votes_cast"))
+
+
+def player_pagerank(balls: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """PageRank over who got the better of whom, scaled so that scores average 1.
+
+    A wicket is a vote of the batter for the bowler, and a six one of the bowler for the batter.
+    """
     weight = (damping * F.col("votes") / F.col("votes_cast")).alias("weight")
-    links = join_grouped(ballots, cast, "source").select("source", "target", weight)
-    players = ballots.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    unknowns = players.withColumns(
-        {"constant": F.lit(1 - damping), "start": F.lit(1.0), "gain": F.lit(1 / (1 - damping))}
-    )
+    terms = {"constant": F.lit(1 - damping), "start": F.lit(1.0), "gain": F.lit(1 / (1 - damping))}
+    with Scratch(balls.sparkSession, "votes") as scratch:
+        ballots = scratch.store(_ballots(balls))
+        cast = ballots.groupBy("source").agg(F.sum("votes").alias("votes_cast"))
+        links = join_grouped(ballots, cast, "source").select("source", "target", weight)
+        players = ballots.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        scores = solve(players.withColumns(terms), links)
 
     # Those who never vote spread their score evenly, which only rescales the solution.
-    scores = solve(unknowns, links)
     mean = scores.agg(F.avg("value")).first()[0] or 1.0
     return scores.select(F.col("node").alias("player"), (F.col("value") / mean).alias("score"))
 
 
+def _meetings(duels: DataFrame) -> DataFrame:
+    """Each duel from both sides. A player in a role is the node '<role>:<name>'."""
+    batter, bowler = (F.concat(F.lit(f"{role}:"), role) for role in _DUEL)
+    both_ways = F.stack(F.lit(2), batter, bowler, bowler, batter).alias("source", "node")
+    return duels.select(both_ways, "runs", "shared_balls")
+
+
 def player_impact(balls: DataFrame, shrinkage: float = SHRINKAGE_BALLS) -> DataFrame:
     """Each batter's and bowler's runs per ball against an average opponent.
 
     This is a ridge regression of a ball's runs on a batter effect and a bowler effect. The
-    penalty weighs as much as ``shrinkage`` balls at the overall mean.
+    penalty weighs as much as ``shrinkage`` balls at the overall mean. Its normal equations are
+
+    adjusted = mean + (runs - the opponent's adjusted summed over all balls) / (balls + shrinkage)
     """
     faced = balls.where(scoring.is_faced()).dropna(subset=[*_DUEL, "batter_runs"])
-    duels = store(
-        totals_once(faced, _DUEL, {"runs": "batter_runs"}, {"balls": F.lit(True)}), "duels"
-    )
-    mean = duels.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
-
-    batter, bowler = (F.concat(F.lit(f"{role}:"), role) for role in _DUEL)
-    both_ways = F.stack(F.lit(2), batter, bowler, bowler, batter).alias("source", "node")
-    meetings = duels.select(both_ways, "runs", F.col("balls").alias("shared_balls"))
+    duels = totals_once(faced, _DUEL, {"runs": "batter_runs"}, {"shared_balls": F.lit(True)})
     totals = [F.sum("runs").alias("runs"), F.sum("shared_balls").alias("balls")]
-    players = store(meetings.groupBy("node").agg(*totals), "players")
     divisor = F.col("balls") + shrinkage
-    unknowns = players.select(
-        "node",
-        (mean + F.col("runs") / divisor).alias("constant"),
-        F.lit(mean).alias("start"),
-        (divisor / shrinkage).alias("gain"),
-    )
-    weight = -F.col("shared_balls") / divisor
-    links = meetings.join(players, "node").select("source", "node", weight)
-    solution = solve(unknowns, links.toDF("source", "target", "weight"))
+    with Scratch(balls.sparkSession, "duels") as scratch:
+        meetings = _meetings(scratch.store(duels))
+        players = store(meetings.groupBy("node").agg(*totals), "players")
+        mean = players.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
+        unknowns = players.select(
+            "node",
+            (mean + F.col("runs") / divisor).alias("constant"),
+            F.lit(mean).alias("start"),
+            (divisor / shrinkage).alias("gain"),
+        )
+        weight = -F.col("shared_balls") / divisor
+        links = meetings.join(players, "node").select("source", "node", weight)
+        solution = solve(unknowns, links.toDF("source", "target", "weight"))
 
     role_and_name = F.split("node", ":", 2)
     return players.join(solution, "node").select(

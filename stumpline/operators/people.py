@@ -7,7 +7,7 @@ from stumpline.algorithms.graphs import connected_components, distances_through_
 from stumpline.algorithms.joins import join_grouped
 from stumpline.functions.dates import real_date
 from stumpline.functions.names import folded_name
-from stumpline.operators.headers import squad
+from stumpline.operators.headers import team_sheets
 from stumpline.sources.storage import store
 
 
@@ -105,12 +105,12 @@ def player_identity_groups(matches: DataFrame) -> DataFrame:
 
 def teammate_distance(matches: DataFrame) -> DataFrame:
     """Degrees of separation from the most-capped player, through shared squads; null if none."""
-    listed = squad(matches).dropna(subset="player_name")
-    memberships = store(
-        listed.select(F.col("player_name").alias("member"), F.struct("id", "team").alias("group")),
-        "squads",
-    )
-    caps = memberships.groupBy("member").agg(F.count_distinct("group.id").alias("matches"))
+    sheets = team_sheets(matches).select("id", "names").distinct()
+    # Any unique number can stand for a squad, as long as it is stored before it is used.
+    numbered = sheets.withColumn("group", F.monotonically_increasing_id())
+    listed = numbered.select("id", "group", F.explode("names").alias("member"))
+    memberships = store(listed.dropna(subset="member"), "squads")
+    caps = memberships.groupBy("member").agg(F.count_distinct("id").alias("matches"))
     most_capped = caps.orderBy(F.desc("matches"), "member").limit(1)
     distances = distances_through_groups(memberships, most_capped)
     return caps.join(distances, "member", "left").withColumnRenamed("member", "player")

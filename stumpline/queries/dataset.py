@@ -1,11 +1,14 @@
 """The five tables of a dataset folder. Each is one Parquet file or a folder of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline import schema
 from stumpline.operators.headers import staged_info
-from stumpline.sources.staging import read_staging, restore_staging
-from stumpline.sources.storage import new_folder
+from stumpline.sources.staging import restore_staging
+from stumpline.sources.storage import Scratch, new_folder
 from stumpline.sources.tables import Warehouse
 from stumpline.streaming.runtime import read_feed
 
@@ -31,16 +34,12 @@ def file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "match_files")
 
 
-def staging_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new staging folder, restored from the archive."""
-    folder = new_folder(spark, "staging")
-    restore_staging(file_archive(spark, data_dir), folder)
-    return folder
-
-
-def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of a restored staging folder."""
-    return read_staging(spark, staging_folder(spark, data_dir))
+@contextmanager
+def staging_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A staging folder restored from the archive, which lasts until the ``with`` block ends."""
+    with Scratch(spark, "staging") as scratch:
+        restore_staging(file_archive(spark, data_dir), scratch.folder)
+        yield scratch.folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

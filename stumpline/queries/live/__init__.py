@@ -12,7 +12,8 @@ from stumpline.streaming import ingest, live
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each staged file exactly once, and total the innings that arrived."""
     warehouse = new_warehouse(spark, "arrivals")
-    ingest.ingest_files(staging_folder(spark, data_dir), warehouse)
+    with staging_folder(spark, data_dir) as staging:
+        ingest.ingest_files(staging, warehouse)
     totals = innings_summary(warehouse.read("deliveries"))
     return totals.select(*INNINGS, "deliveries", "runs", "wickets")
 

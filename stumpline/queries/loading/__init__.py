@@ -9,9 +9,10 @@ from stumpline.functions.variants import as_text, as_whole_number, viewed_as
 from stumpline.operators import deliveries as play
 from stumpline.operators import headers, inspection
 from stumpline.plans import ingest, publish, refresh
-from stumpline.queries.dataset import documents, file_archive, new_warehouse, staged_files
+from stumpline.queries.dataset import documents, file_archive, new_warehouse, staging_folder
 from stumpline.sources.documents import open_documents, parse_files
-from stumpline.sources.storage import new_folder
+from stumpline.sources.staging import read_staging
+from stumpline.sources.storage import new_folder, store
 from stumpline.sources.tables import Warehouse
 
 _UNDECLARED_EXTRAS = """array<struct<overs: array<struct<deliveries:
@@ -21,8 +22,9 @@ _UNDECLARED_EXTRAS = """array<struct<overs: array<struct<deliveries:
 def json_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document of the staging folder's readable files, as JSON text of its declared fields."""
     numbered = F.posexplode("documents").alias("document_no", "document")
-    found = parse_files(staged_files(spark, data_dir)).select("file_name", numbered)
-    return found.withColumn("document", F.to_json("document"))
+    with staging_folder(spark, data_dir) as staging:
+        found = parse_files(read_staging(spark, staging)).select("file_name", numbered)
+        return store(found.withColumn("document", F.to_json("document")), "scanned")
 
 
 def infer_schema(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
@@ -43,7 +45,8 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging folder into the raw table, and outline each loaded document."""
-    raw = ingest.load_raw(staged_files(spark, data_dir), new_warehouse(spark, "raw"))
+    with staging_folder(spark, data_dir) as staging:
+        raw = ingest.load_raw(read_staging(spark, staging), new_warehouse(spark, "raw"))
     return raw.select(
         "id",
         "meta.created",
@@ -57,7 +60,8 @@ def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_matches_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the staging folder without a schema, and read back fields that nobody declared."""
-    raw = ingest.load_lossless(staged_files(spark, data_dir), new_warehouse(spark, "lossless"))
+    with staging_folder(spark, data_dir) as staging:
+        raw = ingest.load_lossless(read_staging(spark, staging), new_warehouse(spark, "lossless"))
     fields = [("meta", "data_version"), ("meta", "revision"), ("info", "overs")]
     extras = play.all_deliveries(viewed_as(F.col("innings"), _UNDECLARED_EXTRAS))["extras"]
     return raw.withColumn("extras", F.array_compact(extras)).select(
@@ -96,11 +100,13 @@ def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all fourteen tables from the staging folder in a new namespace, and count them."""
     namespace = f"stumpline_{uuid4().hex}"
     warehouse = Warehouse.in_namespace(spark, namespace, new_folder(spark, "warehouse"))
-    tables = refresh.refresh_tables(staged_files(spark, data_dir), warehouse)
+    with staging_folder(spark, data_dir) as staging:
+        tables = refresh.refresh_tables(read_staging(spark, staging), warehouse)
     return publish.inventory(tables, "table_name")
 
 
 def scorecards_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the staging folder into a stored table of finished scorecards."""
-    files = staged_files(spark, data_dir)
-    return refresh.build_scorecards(files, new_warehouse(spark, "scorecards"))
+    warehouse = new_warehouse(spark, "scorecards")
+    with staging_folder(spark, data_dir) as staging:
+        return refresh.build_scorecards(read_staging(spark, staging), warehouse)

@@ -31,7 +31,7 @@ class KeyedTable:
 
     A write costs as much as the rows it changes. A subfolder counts once Spark has marked it
     complete, so a job that stops halfway leaves the table as it was. A key may have many rows,
-    which are always replaced together.
+    which are always replaced together. One job at a time may write the table.
     """
 
     spark: SparkSession

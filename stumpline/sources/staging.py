@@ -3,6 +3,7 @@
 Files lie loose in the folder, or packed in its ``bundles`` subfolder as Parquet rows. Loose files
 are listed before they are read, which suits up to a few million of them; bundles have no such
 limit. As everywhere in Spark, a loose file whose name starts with '.' or '_' is not yet staged.
+Other subfolders are not read.
 """
 
 import math

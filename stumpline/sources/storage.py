@@ -87,15 +87,15 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._folder = new_folder(spark, label)
+        self.folder = new_folder(spark, label)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a copy that is readable until the block ends."""
-        return _write_and_read(rows, f"{self._folder}/{uuid4().hex}")
+        return _write_and_read(rows, f"{self.folder}/{uuid4().hex}")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        file_system, folder = _hadoop_path(self._spark, self._folder)
+        file_system, folder = _hadoop_path(self._spark, self.folder)
         file_system.delete(folder, True)
