@@ -11,7 +11,7 @@ from stumpline.operators.deliveries import placed
 from stumpline.operators.scorecard import match_scorecard
 from stumpline.plans import ingest, merges, publish, refresh
 from stumpline.queries import all_queries
-from stumpline.session import build_session
+from stumpline.session import build_session, local_session
 from stumpline.sources.documents import open_documents
 from stumpline.sources.keyed_table import KeyedTable
 from stumpline.sources.staging import read_staging
@@ -128,6 +128,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stumpline", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="tune Spark for this machine alone")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    result = args.run(build_session(), args)
+    result = args.run(local_session() if args.local else build_session(), args)
     if result is None:
         return
     if args.output:

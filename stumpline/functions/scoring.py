@@ -1,5 +1,7 @@
 """Scoring rules, as expressions over the columns of the delivery table."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ BOWLER_WICKET_KINDS = ["bowled", "caught", "stumped", "caught and bowled", "lbw"
 # The kinds of dismissal after which a batter is still not out.
 NOT_OUT_KINDS = ["retired hurt", "retired not out"]
 
-# A ball is a place in a list, so it is always below this.
-_OVER_STRIDE = 2**32
+# Greater than any ball, and small enough for any over's multiple to fit 38 digits.
+_OVER_STRIDE = Decimal(10**19)
 
 
 def is_faced() -> Column:
@@ -55,9 +57,9 @@ def position() -> Column:
     return F.col("over_no").cast("decimal(19,0)") * _OVER_STRIDE + F.col("ball")
 
 
-def ball_at(packed_position: Column) -> Column:
-    """The ball of a value made by :func:`position`."""
-    return F.pmod(packed_position, F.lit(_OVER_STRIDE)).cast("long")
+def last_ball() -> Column:
+    """An aggregate for the ``ball`` of the greatest position."""
+    return (F.max(position()) - F.max("over_no").cast("decimal(19,0)") * _OVER_STRIDE).cast("long")
 
 
 def summed(*columns: str) -> list[Column]:
@@ -78,10 +80,11 @@ def run_rate(runs: str, legal_balls: str) -> Column:
 def card_strike_rate(runs: Column, balls: Column) -> Column:
     """Runs per 100 balls to two decimals, and 0 without a ball.
 
-    The arithmetic is decimal because doubles round 23 off 160 down to 14.37.
+    It is rounded half up in whole numbers, because doubles round 23 off 160 down to 14.37.
     """
-    rate = F.when(balls == 0, 0).otherwise(runs.cast("decimal(19,0)") * 100 / balls)
-    return rate.try_cast("decimal(10,2)")
+    half = F.when(runs < 0, -balls).otherwise(balls)
+    hundredths = F.call_function("div", runs * 20_000 + half, balls * 2)
+    return (F.when(balls == 0, 0).otherwise(hundredths) * Decimal("0.01")).try_cast("decimal(10,2)")
 
 
 def bats_first(team: Column, toss: Column) -> Column:

@@ -23,7 +23,7 @@ def innings_summary(balls: DataFrame, *further_aggregates: Column) -> DataFrame:
         F.sum("total").alias("runs"),
         F.count_if(scoring.has_wicket()).alias("wickets"),
         F.max("over_no").alias("max_over"),
-        scoring.ball_at(F.max(scoring.position())).alias("last_ball"),
+        scoring.last_ball().alias("last_ball"),
         *further_aggregates,
     )
     labels = {

@@ -25,7 +25,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """A realistic dataset with enough matches to judge a model by."""
+    """A realistic dataset with enough matches to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -91,6 +91,15 @@ def test_only_a_full_innings_rolls_over(spark, last, label):
     assert tuples(innings.overs_status(balls), "over_status") == [(label,)]
 
 
+def test_wild_positions_keep_their_order(spark):
+    most = 2**63 - 2
+    places = [(-most, 0), (0, -3), (0, most), (1, 0), (most, 0), (most, most)]
+    balls = frame(spark, "ball_log", [ball(*at, batter=f"r{n}") for n, at in enumerate(places, 1)])
+    order = sorted_tuples(batting.batting_order(balls), "batter", "batter_order")
+    assert order == [(f"r{n}", n) for n in range(1, 7)]
+    assert tuples(innings.overs_status(balls), "over_status") == [(f"{most}.{most + 1}",)]
+
+
 def test_choices_narrow_the_menus(golden):
     _, matches = golden
     trophy = "Governor's Trophy"
