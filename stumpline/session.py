@@ -12,11 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A key that a JSON object repeats keeps its last value, as under the declared schema.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streams accept corrections of any age, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On one machine inputs are small, and the fixed cost of each task and query is what counts.
@@ -47,11 +42,14 @@ def local_session(cores: int | str = "*", **overrides: str) -> SparkSession:
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings until the ``with`` block ends. Other threads of the session see them too."""
-    earlier = {key: spark.conf.get(key) for key in settings}
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -38,4 +38,4 @@ def ingest_files(
     }
     with tuned(spark, small_files):
         arrivals = watch_staging(spark, staging, **file_source_options(files_per_batch))
-        run(arrivals.writeStream.foreachBatch(load), warehouse.folder, every)
+        run(spark, arrivals.writeStream.foreachBatch(load), warehouse.folder, every)

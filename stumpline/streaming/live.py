@@ -45,7 +45,7 @@ def _keep_table(
             with cached(batch):
                 table.replace(summarize(batch), cleared=batch, version=batch_no)
 
-    run(updates.writeStream.outputMode("update").foreachBatch(write), folder, every)
+    run(spark, updates.writeStream.outputMode("update").foreachBatch(write), folder, every)
     if table.exists():
         return table.read()
     nothing = spark.createDataFrame([], updates.schema)
@@ -58,9 +58,10 @@ def _standing_balls(innings: DataFrame) -> DataFrame:
 
 def keep_message_log(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append each message once, flagged if it was ``late``, to a log."""
+    spark, log = messages.sparkSession, f"{folder}/table"
     fresh = messages.dropDuplicates(["msg_id"]).withColumn("late", is_late())
-    run(fresh.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
-    return messages.sparkSession.read.schema(fresh.schema).parquet(f"{folder}/table")
+    run(spark, fresh.writeStream.format("parquet").option("path", log), folder, every)
+    return spark.read.schema(fresh.schema).parquet(log)
 
 
 def keep_live_scores(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stumpline.schema import MESSAGE_SCHEMA
+from stumpline.session import tuned
 
 FILES_PER_BATCH = 10_000
 
+# The jobs accept corrections of any age, so their state belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_source_options(files_per_batch: int) -> dict[str, str]:
     """Bounded batches, and no file passed over for being older than those seen before it."""
@@ -23,10 +32,11 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
     return spark.readStream.load(path, "parquet", MESSAGE_SCHEMA, **options)
 
 
-def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     """Process what has arrived and return, or keep running at an interval such as '10 seconds'."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    with tuned(spark, _STATE_ON_DISK):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stumpline.plans.merges import DeliveryStore, DocumentStore, TotalsStore
+from stumpline.session import tuned
 from stumpline.sources import storage
 from stumpline.sources.keyed_table import KeyedTable
 from tests.support.golden import golden_document
@@ -42,6 +43,15 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_settings_are_put_back_even_after_a_failure(spark):
+    changes = {"spark.sql.shuffle.partitions": "3", "stumpline.test.setting": "on"}
+    before = [spark.conf.get(key, None) for key in changes]
+    with pytest.raises(InterruptedError), tuned(spark, changes):
+        assert [spark.conf.get(key) for key in changes] == ["3", "on"]
+        raise InterruptedError
+    assert [spark.conf.get(key, None) for key in changes] == before
+
+
 def test_newest_rows_of_each_key_win(table, pairs):
     table.replace(pairs(("a", 10), (None, 50), ("d", 60)), cleared=pairs(("b", 0), ("a", 0)))
     table.replace(pairs(("a", 11), ("a", 12)), cleared=pairs(("d", 0)))

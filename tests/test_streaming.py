@@ -67,6 +67,11 @@ def test_a_table_is_empty_until_something_arrives(feed, tmp_path):
     assert live.keep_live_scores(feed(), str(tmp_path / "job")).select("score").isEmpty()
 
 
+def test_state_is_kept_on_disk(feed, tmp_path):
+    live.keep_message_log(feed(arrow_table("ball_feed", [message(1)])), str(tmp_path / "job"))
+    assert list(tmp_path.glob("job/checkpoint/state/0/*/*.changelog"))
+
+
 def test_corrections_take_rows_back(feed, tmp_path):
     def after(*messages):
         table = live.keep_live_batting(feed(arrow_table("ball_feed", messages)), f"{tmp_path}/job")
