@@ -52,10 +52,11 @@ def refresh_tables(files: DataFrame, warehouse: Warehouse) -> dict[str, DataFram
 
     Unreadable files and repeated ids go to reports/quarantine in the warehouse's folder.
     """
-    with accepted_documents(files, _reports(warehouse)) as documents:
-        unwritten = {"raw_matches": documents} | play_tables(documents) | header_tables(documents)
-        tables = warehouse.write_all(unwritten)
-    return tables | warehouse.write_all(summary_tables(tables["deliveries"]))
+    with accepted_documents(files, _reports(warehouse)) as accepted:
+        documents = warehouse.write("raw_matches", accepted)
+    tables = warehouse.write_all(play_tables(documents) | header_tables(documents))
+    summaries = warehouse.write_all(summary_tables(tables["deliveries"]))
+    return {"raw_matches": documents} | tables | summaries
 
 
 def build_scorecards(files: DataFrame, warehouse: Warehouse) -> DataFrame:
