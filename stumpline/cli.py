@@ -3,6 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from stumpline.operators.deliveries import placed
 from stumpline.operators.scorecard import match_scorecard
 from stumpline.plans import ingest, merges, publish, refresh
 from stumpline.queries import all_queries
+from stumpline.rendering import scorecard_text
 from stumpline.session import build_session, local_session
 from stumpline.sources.documents import open_documents
 from stumpline.sources.keyed_table import KeyedTable
@@ -60,11 +62,12 @@ def _scorecards(spark: SparkSession, args: Namespace) -> None:
     refresh.build_scorecards(read_staging(spark, args.staging), Warehouse(spark, args.folder))
 
 
-def _page(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Give the scorecard of one match in a refreshed folder."""
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Print the scorecard of one match in a refreshed folder."""
     warehouse = Warehouse(spark, args.folder)
     balls = placed(warehouse.read("deliveries"))
-    return match_scorecard(balls, warehouse.read("staged_info"), args.id).orderBy("innings_no")
+    page = match_scorecard(balls, warehouse.read("staged_info"), args.id)
+    print(scorecard_text(page.orderBy("innings_no", "team").collect()))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,8 +139,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for positional in positionals:
             subparser.add_argument(positional)
-        subparser.add_argument("--output", help="write the result to this new Parquet folder")
-        subparser.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+        if get_type_hints(run)["return"] is DataFrame:
+            subparser.add_argument("--output", help="write the result to this new Parquet folder")
+            subparser.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
         return subparser
 
     inspect = command("inspect", _inspect, "staging")
@@ -181,4 +185,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=False, vertical=args.run is _page)
+        result.show(args.rows, truncate=False)

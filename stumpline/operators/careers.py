@@ -16,7 +16,9 @@ FORM_INNINGS = 5
 def career_batting(balls: DataFrame) -> DataFrame:
     """The career record of everyone who has been on strike.
 
-    ``outs`` includes being run out at the other end, but not retiring unbeaten.
+    ``balls`` leaves out wides, and ``fifties`` includes hundreds. ``outs`` includes being run out
+    at the other end, but not retiring unbeaten. ``average`` is runs per out and ``strike_rate``
+    runs per 100 balls; each is null if there is nothing to divide by.
     """
     innings = totals_once(
         balls.dropna(subset="batter"),
@@ -45,7 +47,12 @@ def career_batting(balls: DataFrame) -> DataFrame:
 
 
 def career_bowling(balls: DataFrame) -> DataFrame:
-    """The career record of every bowler, with maidens and the figures of their best innings."""
+    """The career record of every bowler, with maidens and the figures of their best innings.
+
+    ``balls`` counts legal ones only, while ``runs`` includes all extras. A maiden is an over in
+    which the bowler sends down six legal balls for no run. The best innings has the most wickets,
+    then the fewest runs. ``economy`` is runs per over and ``average`` runs per wicket.
+    """
     overs = totals_once(
         balls.dropna(subset="bowler"),
         [*INNINGS, "bowler", "over_no"],
@@ -70,7 +77,11 @@ def career_bowling(balls: DataFrame) -> DataFrame:
 
 
 def career_fielding(balls: DataFrame) -> DataFrame:
-    """Catches, stumpings and run outs of every fielder. A run out counts for all who took part."""
+    """Catches, stumpings and run outs of every fielder. A run out counts for all who took part.
+
+    A catch or stumping goes to the first fielder named, and 'caught and bowled' to the bowler.
+    ``matches`` counts those in which the fielder earned any credit.
+    """
     kind = F.col("wickets_kind")
     fielders = F.get("wickets", 0)["fielders"]["name"]
     credited = (
@@ -109,7 +120,11 @@ def umpire_records(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def batter_vs_bowler(balls: DataFrame) -> DataFrame:
-    """The record of every batter against every bowler they have faced."""
+    """The record of every batter against every bowler they have faced.
+
+    ``dots`` are balls faced without a run off the bat. ``outs`` counts only the dismissals of this
+    batter that the bowler is credited with.
+    """
     counts = {
         "balls": scoring.is_faced(),
         "dots": scoring.is_faced() & (F.col("batter_runs") == 0),
@@ -126,7 +141,11 @@ def batter_vs_bowler(balls: DataFrame) -> DataFrame:
 
 
 def batter_form(balls: DataFrame, form_innings: int = FORM_INNINGS) -> DataFrame:
-    """Each batter's career runs and recent form after every innings that has a real date."""
+    """Each batter's career runs and recent form after every innings that has a real date.
+
+    A career is ordered by date, id and team. ``form_runs`` and ``form_strike_rate`` cover the last
+    ``form_innings`` innings, this one included.
+    """
     dated = totals_once(
         balls.dropna(subset="batter").where(real_date("meta_date").isNotNull()),
         [*INNINGS, "batter", "meta_date"],

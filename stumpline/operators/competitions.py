@@ -48,7 +48,11 @@ def playing_record() -> list[Column]:
 def event_leaders(
     balls: DataFrame, matches: DataFrame, places: int = LEADERBOARD_PLACES
 ) -> DataFrame:
-    """The top run scorers and wicket takers of every event and year. Ties share a place."""
+    """The top run scorers and wicket takers of every event and year. Ties share a place.
+
+    ``category`` is 'runs' or 'wickets'. Only an ``amount`` above 0 competes, and a tie for the last
+    place lengthens the list.
+    """
     runs = totals_once(balls, ["id", "batter"], sums={"amount": "batter_runs"})
     struck = balls.where(F.col("wickets_kind").isin(scoring.BOWLER_WICKET_KINDS))
     wickets = totals_once(struck, ["id", "bowler"], counts={"amount": F.lit(True)})
@@ -90,7 +94,12 @@ def _net_run_rates(balls: DataFrame, sides: DataFrame) -> DataFrame:
 
 
 def event_standings(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """The points table of every event and year, with net run rate. Ties share a place."""
+    """The points table of every event and year, with net run rate. Ties share a place.
+
+    A match that neither side is stated to have won is undecided. ``net_run_rate`` is the team's
+    runs per over less its opponents', each pooled over its matches in that table; it is null unless
+    both have faced a legal ball.
+    """
     sides = appearances(in_events(matches), *_EDITION)
     undecided = F.col("played") - F.col("won") - F.col("lost")
     points = POINTS_PER_WIN * F.col("won") + POINTS_PER_UNDECIDED * undecided
@@ -112,7 +121,10 @@ def event_standings(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
-    """The all-time record between every two teams that have met, and their latest dated match."""
+    """The all-time record between every two teams that have met, and their latest dated match.
+
+    ``team_a`` is the smaller name. A tie counts as ``undecided`` even if a tie-break settled it.
+    """
     pair = {"team_a": F.least("team1", "team2"), "team_b": F.greatest("team1", "team2")}
     meetings = contests(matches, real_date("meta_date").alias("date")).withColumns(pair)
     wins_a, wins_b = (F.count_if(F.col("winner") == F.col(team)) for team in pair)
@@ -128,7 +140,12 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def venue_profile(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """How each ground plays: first-innings scores, and how often the chase or the toss wins."""
+    """How each ground plays: first-innings scores, and how often the chase or the toss wins.
+
+    The toss says who batted first, so matches without a usable one are left out. ``decided`` counts
+    the matches that one of the sides won. The mean and the exact median cover the first innings
+    that have stored deliveries.
+    """
     team1, team2, winner = F.col("team1"), F.col("team2"), F.col("winner")
     first_side = F.when(scoring.bats_first(team1, F.col("toss")), team1).otherwise(team2)
     tossed = (
@@ -154,7 +171,11 @@ def venue_profile(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def scoring_rollup(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Scoring by gender, year and phase, with subtotals. ``level`` counts the columns in use."""
+    """Scoring by gender, year and phase, with subtotals. ``level`` counts the columns in use.
+
+    Deliveries without a header fall under a null gender and year, which ``level`` tells apart from
+    a subtotal. ``balls`` counts legal ones, and ``run_rate`` is runs per over.
+    """
     phase = (
         F.when(F.col("over_no") < MIDDLE_FROM_OVER, "powerplay")
         .when(F.col("over_no") < DEATH_FROM_OVER, "middle")
@@ -182,7 +203,10 @@ def scoring_rollup(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def win_streaks(matches: DataFrame) -> DataFrame:
-    """Every team's longest run of wins (the earliest, on a tie) and its current one."""
+    """Every team's longest run of wins (the earliest, on a tie) and its current one.
+
+    Only matches with a real date count, in order of date and id. Anything but a win ends a run.
+    """
     dated = appearances(matches.where(real_date("meta_date").isNotNull()), "meta_date")
     # A run is a match that was not won and the wins that follow it.
     numbered = running_totals(

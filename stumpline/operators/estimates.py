@@ -47,7 +47,11 @@ def active_players(sketches: DataFrame) -> DataFrame:
 
 
 def par_scores(balls: DataFrame) -> DataFrame:
-    """Low, middle and high totals at the end of each over, across all innings."""
+    """Low, middle and high totals at the end of each over, across all innings.
+
+    ``innings`` is the exact number of innings that have the over. Each quantile is one of their
+    scores, and is off by at most a thousandth of them in rank.
+    """
     overs = totals_once(balls, [*INNINGS, "over_no"], sums={"runs": "total"}, partition_by=INNINGS)
     quantiles = F.percentile_approx("score", list(PAR_QUANTILES.values()), accuracy=1_000)
     return (

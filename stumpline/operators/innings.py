@@ -150,7 +150,11 @@ def running_score(balls: DataFrame) -> DataFrame:
 
 
 def fall_of_wickets(balls: DataFrame) -> DataFrame:
-    """The line that lists the score at each wicket, for every innings that lost one."""
+    """The line that lists the score at each wicket, for every innings that lost one.
+
+    An entry reads '13-1 (A Name,0.5)'. Retirements are listed too, and each copy of a delivery
+    repeats its entry.
+    """
     blocks = _block_scores(balls).where(F.col("wicket_slots") != 0)
     outs = balls.where(scoring.has_player_out()).select(*_SCORED_COLUMNS)
     wickets = _scored(count_copies(outs), blocks)

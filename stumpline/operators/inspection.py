@@ -84,7 +84,11 @@ def _undeclared(keys: Column, route: list[StructField]) -> Column:
 
 
 def schema_drift(open_documents: DataFrame) -> DataFrame:
-    """The fields that documents carry but the declared schema would drop, by dotted path."""
+    """The fields that documents carry but the declared schema would drop, by dotted path.
+
+    ``n_values`` counts a field's occurrences, ``n_documents`` the documents that have it, and
+    ``first_file`` names a file to look at. Whatever lies beneath such a field is not listed.
+    """
     paths = F.concat(
         _undeclared(F.map_keys("fields"), []),
         *(_undeclared(_keys_at(route), route) for route in _routes(DOCUMENT_SCHEMA)),

@@ -49,7 +49,11 @@ def over_progression(balls: DataFrame) -> DataFrame:
 
 
 def partnerships(balls: DataFrame) -> DataFrame:
-    """The stands of every innings. A wicket or retirement belongs to the stand that it ends."""
+    """The stands of every innings. A wicket or retirement belongs to the stand that it ends.
+
+    ``player1`` and ``player2`` are the two batters in alphabetical order. ``runs`` includes extras,
+    ``balls`` leaves out wides, and ``broken`` says whether the stand has ended.
+    """
     pair = ["batter", "non_striker"]
     facts = {
         "player1": F.least(*pair),
@@ -81,7 +85,11 @@ def partnerships(balls: DataFrame) -> DataFrame:
 
 
 def wicket_streaks(balls: DataFrame) -> DataFrame:
-    """Two or more wickets in a bowler's consecutive deliveries, keyed by the first of them."""
+    """Two or more wickets in a bowler's consecutive deliveries, keyed by the first of them.
+
+    A streak may span the bowler's overs, but not innings. A wide or no-ball without a wicket ends
+    it, as does a dismissal that is not credited to the bowler.
+    """
     bowled = balls.dropna(subset="bowler").withColumn("struck", scoring.is_bowler_wicket())
     spell = Window.partitionBy(*INNINGS, "bowler")
     taken = F.sum(F.when(F.col("struck"), F.col("size"))).over(spell)

@@ -56,7 +56,11 @@ def resolve_player_ids(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def player_directory(matches: DataFrame) -> DataFrame:
-    """One record per registered person: their usual name, all spellings and career span."""
+    """One record per registered person: their usual name, all spellings and career span.
+
+    ``usual_name`` is the spelling used in most matches, the smallest on a tie. The span covers the
+    matches that have a real date.
+    """
     entries = _registries(matches, real_date("meta_date").alias("date")).select(
         "date",
         F.col("people.person_id").alias("ids"),
@@ -104,7 +108,11 @@ def player_identity_groups(matches: DataFrame) -> DataFrame:
 
 
 def teammate_distance(matches: DataFrame) -> DataFrame:
-    """Degrees of separation from the most-capped player, through shared squads; null if none."""
+    """Degrees of separation from the most-capped player, through shared squads; null if none.
+
+    ``matches`` counts the matches for which a name is listed. Of several players with the most, the
+    smallest name is the starting point.
+    """
     sheets = team_sheets(matches).select("id", "names").distinct()
     # Any unique number can stand for a squad, as long as it is stored before it is used.
     numbered = sheets.withColumn("group", F.monotonically_increasing_id())

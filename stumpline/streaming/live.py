@@ -99,7 +99,11 @@ def keep_live_bowling(messages: DataFrame, folder: str, every: str | None = None
 def keep_event_activity(
     messages: DataFrame, matches: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
-    """Messages, voids, late messages and matches per event and UTC hour of play."""
+    """Messages, voids, late messages and matches per event and UTC hour of play.
+
+    ``matches`` is read once, when the job starts, and every batch is joined with that cached copy.
+    Messages about other matches count under a null event, and those without a time not at all.
+    """
     micros = F.unix_micros("bowled_at")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
     # A stream cannot count distinct values. So each message also casts a mark without a msg_id,
@@ -129,14 +133,21 @@ def keep_event_activity(
 
 
 def keep_play_sessions(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """The periods of unbroken play in each match. A late message can join two into one."""
+    """The periods of unbroken play in each match. A late message can join two into one.
+
+    A pause longer than ``SESSION_GAP_SECONDS`` starts a new session, so innings breaks and rain
+    delays show as the gaps between rows.
+    """
     timed = messages.dropna(subset="bowled_at").select("msg_id", "id", "bowled_at")
     sessions = sessions_so_far(timed.dropDuplicates(["msg_id"]), SESSION_GAP_SECONDS)
     return _keep_table(sessions, ["id"], folder, every)
 
 
 def keep_delivery_history(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Every version of each delivery that has more than one, and what it did to the score."""
+    """Every version of each delivery that has more than one, and what it did to the score.
+
+    Versions are numbered by msg_id, so one that arrives late renumbers those after it.
+    """
     versions = F.sort_array(F.collect_set(F.struct("msg_id", "voided", "total")))
     history = (
         messages.groupBy(*DELIVERY)

@@ -8,6 +8,7 @@ import pytest
 from stumpline.operators import batting, bowling, deliveries, headers, innings, navigation
 from stumpline.operators.scorecard import match_scorecard
 from stumpline.queries import dataset
+from stumpline.rendering import scorecard_text
 from tests.support.golden import golden_document
 from tests.support.rows import ball, frame, matches_frame, sorted_tuples, tuples
 
@@ -64,6 +65,19 @@ def test_bowling_cards(page):
     ]
 
 
+def test_page_as_text(page):
+    assert scorecard_text(page).splitlines()[:7] == [
+        "Reds won by 14 runs",
+        "Toss: Blues,elected field first",
+        "",
+        "Reds 19-4(1.4)",
+        "Batter                   R   B  4s  6s  SR",
+        "r1      c b2 b b5        11  4  1   1   275.00",
+        "r2      hit wicket b b4  2   3  0   0   66.67",
+    ]
+    assert scorecard_text([]) == "No deliveries are stored for this match."
+
+
 def test_result_sentences(spark):
     sentences = {
         "Reds Won by 1 wickets": {"winner": "Reds", "by": {"wickets": 1}},
