@@ -37,7 +37,8 @@ def similar_batters(balls: DataFrame, k: int = 5) -> DataFrame:
 def batter_style_clusters(balls: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Each established batter's style and its k-means ``cluster``, numbered from 0."""
     styles = store(batter_styles(balls), "styles")
-    if styles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if styles.select(*STYLE).distinct().count() < 2:
         return styles.withColumn("cluster", F.lit(0))
     points = styles.withColumn("features", array_to_vector(F.array(*STYLE)))
     kmeans = KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster")

@@ -16,33 +16,51 @@ FREQUENT_SHARE = 0.002
 
 # 2**14 HyperLogLog registers take 16 kB and give a standard error below 1%.
 _REGISTER_BITS = 14
+_DISTINCT_COUNTS = ["players", "pairings"]
 _SKETCH_MERGERS = 64
 _MAX_ITEMS_TRACKED = 1_000_000
 
 
-def _distinct_sketch(*names: str) -> Column:
-    """A sketch of the distinct combinations of the columns, among rows that have them all."""
-    complete = reduce(and_, map(F.isnotnull, names))
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*names)), _REGISTER_BITS)
+def _merger() -> Column:
+    """A key for merging sketches in two stages, so no task gets one from every input partition."""
+    return (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
+
+
+def _fingerprint(*names: str) -> Column:
+    """A hash of the columns, or null unless all of them are set."""
+    return F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(*names))
 
 
 def yearly_player_sketches(balls: DataFrame) -> DataFrame:
     """One row per year with sketches of its ``players`` and batter-bowler ``pairings``."""
-    batters, bowlers, non_strikers = map(_distinct_sketch, ("batter", "bowler", "non_striker"))
-    return balls.groupBy(year_of("meta_date").alias("year")).agg(
-        F.hll_union(F.hll_union(batters, bowlers), non_strikers).alias("players"),
-        _distinct_sketch("batter", "bowler").alias("pairings"),
+    roles = ["batter", "bowler", "non_striker"]
+    seen = balls.select(
+        year_of("meta_date").alias("year"),
+        _merger(),
+        *(_fingerprint(role).alias(role) for role in roles),
+        _fingerprint("batter", "bowler").alias("pairing"),
+    )
+    players = reduce(F.hll_union, (F.hll_sketch_agg(role, _REGISTER_BITS) for role in roles))
+    pairings = F.hll_sketch_agg("pairing", _REGISTER_BITS)
+    return (
+        seen.groupBy("year", "merger")
+        .agg(players.alias("players"), pairings.alias("pairings"))
+        .groupBy("year")
+        .agg(*_merged_sketches())
     )
 
 
+def _merged_sketches() -> list[Column]:
+    return [F.hll_union_agg(name).alias(name) for name in _DISTINCT_COUNTS]
+
+
 def active_players(sketches: DataFrame) -> DataFrame:
     """Estimated distinct players and pairings for each year's sketches, and for all together."""
-    measures = ["players", "pairings"]
-    overall = sketches.agg(*(F.hll_union_agg(name).alias(name) for name in measures))
+    overall = sketches.agg(*_merged_sketches())
     scopes = sketches.withColumn("scope", F.lit("year")).unionByName(
         overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
-    estimates = (F.hll_sketch_estimate(name).alias(name) for name in measures)
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in _DISTINCT_COUNTS)
     return scopes.select("scope", "year", *estimates)
 
 
@@ -74,10 +92,9 @@ def frequent_batters(balls: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
     tracked = round(16 / share)
     if not 16 <= tracked <= _MAX_ITEMS_TRACKED:
         raise ValueError(f"share must be between {16 / _MAX_ITEMS_TRACKED} and 1")
-    # Sketches are merged in two stages, so no task receives one from every input partition.
     partial = (
         balls.dropna(subset="batter")
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .select("batter", _merger())
         .groupBy("merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(batter, {tracked})").alias("sketch"),

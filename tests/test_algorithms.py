@@ -67,6 +67,14 @@ def test_linear_system_with_a_hub(spark, links_per_shard):
     assert dict(solution.collect()) == pytest.approx(dict(enumerate(exact)), rel=1e-4)
 
 
+def test_a_system_without_a_solution_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("stumpline.algorithms.linear._MAX_CYCLES", 1)
+    unknowns = spark.sql("SELECT 1 AS node, 1d AS constant, 0d AS start, 1d AS gain")
+    links = spark.sql("SELECT 1 AS source, 1 AS target, 1d AS weight")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solve(unknowns, links)
+
+
 def scattered_points(count):
     """A pile on one spot, a tight cloud, and stragglers out to the corners."""
     random = np.random.default_rng(3)

@@ -63,6 +63,14 @@ def test_any_archive_survives_being_restored(spark, messy_dir, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["staging"]
 
 
+def test_a_huge_archive_stays_bundled(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("stumpline.sources.staging._MOST_FILES_TO_UNPACK", 10)
+    archive = dataset.file_archive(spark, messy_dir)
+    restore_staging(archive, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["bundles"]
+    assert_same_rows(read_staging(spark, str(tmp_path), "2"), archive.where("file_name LIKE '2%'"))
+
+
 def test_unreadable_files_are_explained(spark):
     problems = {
         None: "the file is empty",
@@ -135,6 +143,13 @@ def test_refresh_completes_after_a_stop(spark, files, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{folder}/reports/quarantine").count() == 6
 
 
+def test_a_new_namespace_keeps_its_tables_in_the_catalog_folder(spark):
+    warehouse = Warehouse.in_namespace(spark, "county")
+    warehouse.write("numbers", spark.range(3))
+    assert spark.table("county.numbers").count() == 3
+    assert warehouse.folder.endswith("county.db") and warehouse.table_names() == ["numbers"]
+
+
 def test_sql_parameters_are_only_values(spark):
     publish.publish({"teams": spark.createDataFrame([("Reds",), ("O'Neill XI",)], "name string")})
     statement = "SELECT name FROM teams WHERE name = :name"

@@ -1,14 +1,17 @@
 """The models and estimates against exact answers worked out with dense arrays."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stumpline.models import forecasts
+from stumpline.models.styles import batter_style_clusters
 from stumpline.operators.estimates import frequent_batters
 from stumpline.queries import cross_check_sql, dataset, modelling, statistics
-from tests.support.rows import assert_same_rows, duckdb_rows
+from tests.support.rows import assert_same_rows, ball, duckdb_rows, frame, matches_frame
 
 DISTINCT_BALLS = f"({cross_check_sql('distinct_balls')})"
 DISTINCT_HEADERS = f"({cross_check_sql('distinct_headers')})"
@@ -184,6 +187,21 @@ def test_forecasts_fall_back_without_training_matches(spark, messy_dir):
     assert set(totals.predicted_runs - 2 * totals.runs_10) == {0}
 
 
+@pytest.mark.parametrize("winner", ["Reds", "Blues"])
+def test_models_cope_with_a_single_uniform_example(spark, winner):
+    info = {"toss": {"winner": "Reds", "decision": "bat"}, "outcome": {"winner": winner}}
+    dates = ["2022-05-01", "2023-05-01"]
+    matches = matches_frame(spark, [{"id": day, "match_date": day, "info": info} for day in dates])
+    places = product(dates, ["Reds", "Blues"], range(12), range(6))
+    rows = [ball(over, n, 1, id=day, team=team) for day, team, over, n in places]
+    balls = frame(spark, "ball_log", rows)
+
+    chances = forecasts.chase_win_probability(balls, matches).toPandas().win_probability
+    assert len(chances) == 12 and chances.between(0, 1).all()
+    assert forecasts.first_innings_forecast(balls, matches).first().predicted_runs == 72
+    assert batter_style_clusters(balls).first().cluster == 0
+
+
 def test_active_players_are_within_five_percent(spark, data_dir):
     balls = table(data_dir, "SELECT meta_date, batter, bowler, non_striker FROM ball_log")
     dates = pd.to_datetime(balls.meta_date, format="%Y-%m-%d", errors="coerce")

@@ -1,6 +1,9 @@
 """Work folders, tables that are replaced by key, and the merges built on them."""
 
 import json
+import os
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -43,6 +46,18 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_makes_its_own_shared_folder(messy_dir, tmp_path):
+    """Runs in a new process, because a session cannot lose the setting once it has it."""
+    command = [sys.executable, "-m", "stumpline", "--local", "query", messy_dir, "win_streaks"]
+    no_defaults = {
+        "SPARK_CONF_DIR": str(tmp_path),
+        "TMPDIR": str(tmp_path),
+        "PYTHONPATH": os.pathsep.join(sys.path),
+    }
+    subprocess.run(command, cwd=tmp_path, env=os.environ | no_defaults, check=True, timeout=300)
+    assert list(tmp_path.glob("stumpline-*/*/stumpline/segments-*"))
+
+
 def test_settings_are_put_back_even_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "stumpline.test.setting": "on"}
     before = [spark.conf.get(key, None) for key in changes]
