@@ -11,6 +11,12 @@ from stumpline.sources.storage import MARK_COMPLETION, matching_paths, qualified
 
 _CONCURRENT_WRITES = 8
 
+# Rows are stored in no order, so a lookup by match id needs a Bloom filter to skip row groups.
+_INDEX_IDS = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -54,7 +60,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored content."""
         # Naming the path lets a restart write over files that the catalog never heard of.
-        writer = rows.write.options(path=self.path(name), **MARK_COMPLETION)
+        writer = rows.write.options(path=self.path(name), **MARK_COMPLETION, **_INDEX_IDS)
         writer = writer.format("parquet").mode("overwrite")
         if self.namespace:
             writer.saveAsTable(f"{_quoted(self.namespace)}.{_quoted(name)}")

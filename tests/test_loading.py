@@ -2,6 +2,7 @@
 
 import json
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,13 @@ def test_a_new_namespace_keeps_its_tables_in_the_catalog_folder(spark):
     assert warehouse.folder.endswith("county.db") and warehouse.table_names() == ["numbers"]
 
 
+def test_a_lookup_can_skip_the_files_without_its_id(spark, warehouse):
+    warehouse.write("ids", spark.range(4000).repartition(4).selectExpr("string(id) AS id"))
+    probe = f"parquet_bloom_probe('{warehouse.path('ids')}/*.parquet', 'id', '2000')"
+    assert duckdb.sql(f"SELECT count_if(bloom_filter_excludes) FROM {probe}").fetchall() == [(3,)]
+    assert warehouse.read("ids").where("id = '2000'").count() == 1
+
+
 def test_sql_parameters_are_only_values(spark):
     publish.publish({"teams": spark.createDataFrame([("Reds",), ("O'Neill XI",)], "name string")})
     statement = "SELECT name FROM teams WHERE name = :name"
