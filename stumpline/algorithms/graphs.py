@@ -53,18 +53,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return store(edges.toDF("node", "component"), "components")
 
 
-def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def distances_through_groups(groups: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` of each reachable ``member`` from the nearest member of ``sources``.
 
-    Members are one step apart if ``memberships`` (member, group) puts them in the same group. The
-    search goes from members to groups and back, so the pairs of a group are never formed. It
-    scans ``memberships`` twice per step, so pass a stored table.
+    Two are one step apart if a row of ``groups`` (group, members) lists both. The search goes
+    from members to groups and back, so the pairs of a group are never formed. It scans ``groups``
+    twice per step, so pass a stored table.
     """
-    with Scratch(memberships.sparkSession, "distances") as scratch:
+    each_member = F.explode("members").alias("member")
+    memberships = groups.select("group", each_member)
+    with Scratch(groups.sparkSession, "distances") as scratch:
         rings = [scratch.store(sources.select("member").distinct())]
         while not rings[-1].isEmpty():
-            groups = memberships.join(rings[-1], "member", "left_semi").select("group").distinct()
-            reached = memberships.join(groups, "group", "left_semi").select("member").distinct()
+            entered = memberships.join(rings[-1], "member", "left_semi").select("group").distinct()
+            reached = groups.join(entered, "group", "left_semi").select(each_member).distinct()
             # A step leads at most one ring back, so older rings need no check.
             known = reduce(DataFrame.union, rings[-2:])
             rings.append(scratch.store(reached.join(known, "member", "left_anti")))

@@ -113,12 +113,11 @@ def teammate_distance(matches: DataFrame) -> DataFrame:
     ``matches`` counts the matches for which a name is listed. Of several players with the most, the
     smallest name is the starting point.
     """
-    sheets = team_sheets(matches).select("id", "names").distinct()
+    sheets = team_sheets(matches).select("id", F.array_compact("names").alias("members")).distinct()
     # Any unique number can stand for a squad, as long as it is stored before it is used.
-    numbered = sheets.withColumn("group", F.monotonically_increasing_id())
-    listed = numbered.select("id", "group", F.explode("names").alias("member"))
-    memberships = store(listed.dropna(subset="member"), "squads")
+    squads = store(sheets.withColumn("group", F.monotonically_increasing_id()), "squads")
+    memberships = squads.select("id", F.explode("members").alias("member"))
     caps = memberships.groupBy("member").agg(F.count_distinct("id").alias("matches"))
     most_capped = caps.orderBy(F.desc("matches"), "member").limit(1)
-    distances = distances_through_groups(memberships, most_capped)
+    distances = distances_through_groups(squads, most_capped)
     return caps.join(distances, "member", "left").withColumnRenamed("member", "player")

@@ -15,6 +15,13 @@ from stumpline.sources.tables import Warehouse
 
 _VERDICT_COLUMNS = ["file_name", "id", "n_documents", "verdict", "detail"]
 
+_LOSSLESS_SETTINGS = {
+    # Otherwise a file in which one object repeats a key would not be loaded at all.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Splitting such deep variants into columns makes both writing and reading several times slower.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
 
 def raw_tables(parsed_files: DataFrame) -> dict[str, DataFrame]:
     """All documents of the readable files, and the names of the others with their problem."""
@@ -38,13 +45,12 @@ def load_lossless(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     fields = F.col("fields")
     declared = DOCUMENT_SCHEMA.names
-    raw = open_documents(files).select(
-        "id",
-        *(fields[name].alias(name) for name in declared),
-        F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other"),
-    )
-    # Splitting such deep variants into columns makes both writing and reading several times slower.
-    with tuned(warehouse.spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+    with tuned(warehouse.spark, _LOSSLESS_SETTINGS):
+        raw = open_documents(files).select(
+            "id",
+            *(fields[name].alias(name) for name in declared),
+            F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other"),
+        )
         return warehouse.write("raw_matches_lossless", raw)
 
 

@@ -44,10 +44,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def test_distances_follow_shared_groups(spark):
-    groups = ["abc", "cd", "cd", "de", "bef", "fg", "xy"]
-    listed = [(member, n) for n, group in enumerate(groups) for member in group]
-    memberships = spark.createDataFrame(listed, "member string, group long")
-    found = distances_through_groups(memberships, memberships.where("member = 'a'"))
+    listed = enumerate(map(list, ["abc", "cd", "cd", "de", "bef", "fg", "xy"]))
+    groups = spark.createDataFrame(list(listed), "group long, members array<string>")
+    found = distances_through_groups(groups, spark.sql("SELECT 'a' AS member"))
     assert sorted(found.collect()) == list(zip("abcdefg", [0, 1, 1, 2, 2, 2, 3]))
 
 

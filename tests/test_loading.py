@@ -116,6 +116,12 @@ def test_lossless_load_keeps_every_field(spark, warehouse):
     assert stored.pop("other") | stored == document | {"id": "1"}
 
 
+def test_lossless_load_takes_the_last_of_a_repeated_key(spark, warehouse, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    files = frame(spark, "match_files", [{"file_name": "1", "body": '{"meta": {"a": 1, "a": 2}}'}])
+    assert ingest.load_lossless(files, warehouse).first().meta.toPython() == {"a": 2}
+
+
 def test_validation_quarantines_bad_files_with_their_content(files, warehouse):
     verdicts = dict(tuples(ingest.validate(files, warehouse), "file_name", "verdict"))
     expected = ["ok"] * 2 + ["duplicate_id"] * 3 + ["unreadable"] * 2 + ["no_documents"]
