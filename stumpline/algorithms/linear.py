@@ -94,6 +94,8 @@ def _converge(state: DataFrame, links: DataFrame, tolerance: float, scratch: Scr
             state = _step(state, links, step)
         steps = scratch.store(state)
 
+        # x is the mix itself. The same mix of the following steps is one step on from it, so it
+        # gives the residual of x and the start of the next cycle.
         mix = _best_mix(steps)
         mixed = steps.selectExpr(*fixed, f"{_mixed(mix, 0)} AS x", f"{_mixed(mix, 1)} AS x0")
         error_bound = f"max(gain * (abs(x0 - x) - {_NOISE} * abs(x)))"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.schema import STAGED_FILE_SCHEMA
-from stumpline.sources.storage import qualified_uri
+from stumpline.sources.storage import is_folder, qualified_uri
 
 BUNDLES = "bundles"
 
@@ -39,26 +39,37 @@ def _as_staged(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Every staged file whose name starts with ``prefix``."""
+def _loose_file_sizes(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, int]:
     file_system, path = _arrow_location(spark, folder)
-    listing = file_system.get_file_info(fs.FileSelector(path))
-    sizes = {
+    return {
         entry.base_name: entry.size
-        for entry in listing
+        for entry in file_system.get_file_info(fs.FileSelector(path))
         if entry.is_file and entry.base_name.startswith(prefix) and entry.base_name[0] not in "._"
     }
+
+
+def _zero_length(spark: SparkSession, sizes: dict[str, int]) -> DataFrame | None:
+    rows = [(name, "") for name, size in sizes.items() if size == 0]
+    return spark.createDataFrame(rows, STAGED_FILE_SCHEMA) if rows else None
+
+
+def zero_length_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The loose files that Spark's scans pass over because they are empty, if there are any."""
+    return _zero_length(spark, _loose_file_sizes(spark, folder))
+
+
+def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every staged file whose name starts with ``prefix``, those of length 0 included."""
+    sizes = _loose_file_sizes(spark, folder, prefix)
     # Spark budgets megabytes for opening a file, which would give a task only 32 matches.
     tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) / _BYTES_PER_TASK)
     name_pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", prefix) + "*"
     loose = spark.read.load(folder, "binaryFile", pathGlobFilter=name_pattern)
     files = _as_staged(loose).coalesce(math.ceil(tasks))
 
-    # Spark's scan passes over files of length 0, and those have to be reported too.
-    empty = [(name, "") for name, size in sizes.items() if size == 0]
-    if empty:
-        files = files.union(spark.createDataFrame(empty, STAGED_FILE_SCHEMA))
-    if any(entry.base_name == BUNDLES and not entry.is_file for entry in listing):
+    if (empty := _zero_length(spark, sizes)) is not None:
+        files = files.union(empty)
+    if is_folder(spark, f"{folder}/{BUNDLES}"):
         bundled = spark.read.schema(STAGED_FILE_SCHEMA).parquet(f"{folder}/{BUNDLES}")
         files = files.union(bundled.where(F.col("file_name").startswith(prefix)))
     return files

@@ -38,6 +38,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return _qualified(spark, path).toUri().toASCIIString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, hadoop_path = _hadoop_path(spark, pattern)

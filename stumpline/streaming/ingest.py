@@ -6,7 +6,7 @@ from stumpline.operators.deliveries import deliveries, raw_innings
 from stumpline.plans.ingest import raw_tables
 from stumpline.session import tuned
 from stumpline.sources.documents import parse_files
-from stumpline.sources.staging import watch_staging
+from stumpline.sources.staging import watch_staging, zero_length_files
 from stumpline.sources.storage import Scratch
 from stumpline.sources.tables import Warehouse
 from stumpline.streaming.runtime import FILES_PER_BATCH, file_source_options, run
@@ -21,6 +21,7 @@ def ingest_files(
     """Append each new file to the tables raw_matches and deliveries, or to unreadable_files.
 
     Every batch has a partition of its own in each table, which it replaces if it runs again.
+    Files of length 0 never reach a batch, so they are reported under batch -1.
     """
     spark = warehouse.spark
 
@@ -29,6 +30,9 @@ def ingest_files(
             tables = raw_tables(scratch.store(parse_files(files).drop("body")))
             tables["deliveries"] = deliveries(raw_innings(tables["raw_matches"]))
             warehouse.write_all({f"{name}/batch={batch_no}": rows for name, rows in tables.items()})
+        if (empty := zero_length_files(spark, staging)) is not None:
+            report = raw_tables(parse_files(empty))["unreadable_files"]
+            warehouse.write("unreadable_files/batch=-1", report)
 
     # By default Spark spends one task on looking up each file, and reads only 32 files per task.
     cores = spark.sparkContext.defaultParallelism

@@ -107,3 +107,13 @@ def test_files_are_loaded_exactly_once(spark, messy_dir, tmp_path):
     verdicts = duckdb_rows(messy_dir, cross_check_sql("file_verdicts")).to_pandas()
     assert warehouse.read("raw_matches").count() == verdicts.n_documents.sum()
     assert warehouse.read("unreadable_files").count() == (verdicts.verdict == "unreadable").sum()
+
+
+def test_a_file_of_length_zero_is_reported_once(spark, tmp_path):
+    staging, warehouse = tmp_path / "staging", Warehouse(spark, str(tmp_path / "tables"))
+    staging.mkdir()
+    for name, body in (("1.json", ""), ("2.json", "{}")):
+        (staging / name).write_text(body)
+        ingest_files(str(staging), warehouse)
+        assert sorted_tuples(warehouse.read("unreadable_files"), "file_name") == [("1.json",)]
+    assert warehouse.read("raw_matches").count() == 1
