@@ -9,14 +9,14 @@ from stumpline.sources.documents import parse_files
 from stumpline.sources.staging import watch_staging, zero_length_files
 from stumpline.sources.storage import Scratch
 from stumpline.sources.tables import Warehouse
-from stumpline.streaming.runtime import FILES_PER_BATCH, file_source_options, run
+from stumpline.streaming.runtime import FILES_OF_ANY_AGE, run
 
 
 def ingest_files(
     staging: str,
     warehouse: Warehouse,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = 10_000,
 ) -> None:
     """Append each new file to the tables raw_matches and deliveries, or to unreadable_files.
 
@@ -40,6 +40,7 @@ def ingest_files(
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "64k",
     }
+    options = FILES_OF_ANY_AGE | {"maxFilesPerTrigger": str(files_per_batch)}
     with tuned(spark, small_files):
-        arrivals = watch_staging(spark, staging, **file_source_options(files_per_batch))
+        arrivals = watch_staging(spark, staging, **options)
         run(spark, arrivals.writeStream.foreachBatch(load), warehouse.folder, every)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from stumpline.schema import MESSAGE_SCHEMA
 from stumpline.session import tuned
 
-FILES_PER_BATCH = 10_000
+# By default a file stream passes over files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 # The jobs accept corrections of any age, so their state belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -17,18 +18,17 @@ _STATE_ON_DISK = {
 }
 
 
-def file_source_options(files_per_batch: int) -> dict[str, str]:
-    """Bounded batches, and no file passed over for being older than those seen before it."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = 4 * 2**30) -> DataFrame:
+    """The scorers' messages as a stream, from a folder of arriving Parquet files or from one.
 
-
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The scorers' messages as a stream, from a folder of arriving Parquet files or from one."""
+    A backlog is worked off in batches of bounded size, which also bounds what the busiest key
+    can send to one task.
+    """
     parent, separator, name = path.rpartition("/")
     if name.endswith(".parquet"):
         # Spark streams a single file only if it is given as a pattern.
         path = f"{parent}{separator}{{{name}}}"
-    options = file_source_options(files_per_batch)
+    options = FILES_OF_ANY_AGE | {"maxBytesPerTrigger": str(bytes_per_batch)}
     return spark.readStream.load(path, "parquet", MESSAGE_SCHEMA, **options)
 
 

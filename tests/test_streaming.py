@@ -31,6 +31,7 @@ def forget_last_commit(folder):
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink()
+    return last
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def feed(spark, tmp_path):
     def deliver(*tables):
         for table in tables:
             pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
-        return read_feed(spark, str(folder), files_per_batch=1)
+        return read_feed(spark, str(folder), bytes_per_batch=1)
 
     return deliver
 
@@ -56,7 +57,7 @@ def test_batches_and_restarts_do_not_matter(spark, messy_dir, feed, tmp_path, na
     folder = tmp_path / "job"
 
     JOBS[name](feed(first, second), *lookups, str(folder))
-    forget_last_commit(folder)
+    assert forget_last_commit(folder) == 1
     table = JOBS[name](feed(third, first), *lookups, str(folder))
 
     expected = duckdb_rows(messy_dir, cross_check_sql(name))
