@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm import arrays, links
+from stumpline.llm import arrays
 from stumpline.llm.columns import content_key
+from stumpline.llm.links import REPORT_SCHEMA, Report, linked_nodes, report_batch, tile_reports
 from stumpline.sources.storage import Scratch
 
 # Unrelated vectors that may share a vector's bucket. Comparing them is cheaper than more tables.
@@ -116,7 +117,7 @@ def _each_tile(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     return (batch[first:stop] for first, stop in pairwise(bounds) if stop - first > 1)
 
 
-def _compare(tile: pa.RecordBatch, threshold: float) -> list[links.Report]:
+def _compare(tile: pa.RecordBatch, threshold: float) -> list[Report]:
     """Report the links of a tile, except those that an earlier table has found."""
     matrix = _as_matrix(tile["embedding"])
     norms = np.linalg.norm(matrix, axis=1)
@@ -131,7 +132,7 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> list[links.Report]:
         ones, others = ones[new], others[new]
     if not len(ones):
         return []
-    return links.tile_reports(tile["key"].to_pylist(), tile["copies"].to_numpy(), ones, others)
+    return tile_reports(tile["key"].to_pylist(), tile["copies"].to_numpy(), ones, others)
 
 
 def embedding_components(
@@ -163,7 +164,7 @@ def embedding_components(
 
     def compare(rows: pa.Table) -> pa.Table:
         found = [report for tile in _each_tile(rows) for report in _compare(tile, threshold)]
-        return pa.Table.from_batches([links.report_batch(found)])
+        return pa.Table.from_batches([report_batch(found)])
 
     with Scratch(spark, "embeddings") as scratch:
         nodes = scratch.store(
@@ -185,9 +186,9 @@ def embedding_components(
             _tiles(hashed, tile_side, scratch)
             .withColumn("bin", F.pmod(F.xxhash64(*_TILE), F.lit(bins)))
             .groupBy("bin")
-            .applyInArrow(compare, links.REPORT_SCHEMA)
+            .applyInArrow(compare, REPORT_SCHEMA)
         )
-        linked = links.linked_nodes(nodes, scratch.store(reports))
+        linked = linked_nodes(nodes, scratch.store(reports))
 
     component = F.coalesce("component_id", "vec_id")
     return vectors.join(linked, "key", "left").select(

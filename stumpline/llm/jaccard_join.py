@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.algorithms.joins import join_grouped
-from stumpline.llm import arrays, columns, links
+from stumpline.llm import arrays, columns
 from stumpline.llm.blocks import Magnitudes, TextBlocks
+from stumpline.llm.links import REPORT_SCHEMA, Report, linked_nodes, report_batch, tile_reports
 from stumpline.sources.storage import Scratch, store
 
 # Rare tokens that two groups must share before they meet. Each set offers that many more.
@@ -188,13 +189,13 @@ def _linked_pairs(one: _Group, other: _Group, percent: int) -> tuple[np.ndarray,
     return queries[rows], targets[partners]
 
 
-def _search(one: _Group, other: _Group | None, percent: int) -> list[links.Report]:
+def _search(one: _Group, other: _Group | None, percent: int) -> list[Report]:
     """Report the links between two groups, or those inside ``one``."""
     ones, others = _linked_pairs(one, other or one, percent)
     if other is None:
-        return links.tile_reports(one.keys, one.copies, ones[ones < others], others[ones < others])
+        return tile_reports(one.keys, one.copies, ones[ones < others], others[ones < others])
     copies = np.concatenate((one.copies, other.copies))
-    return links.tile_reports(one.keys + other.keys, copies, ones, others + len(one.keys))
+    return tile_reports(one.keys + other.keys, copies, ones, others + len(one.keys))
 
 
 def _reports(groups: DataFrame, percent: int) -> DataFrame:
@@ -204,7 +205,7 @@ def _reports(groups: DataFrame, percent: int) -> DataFrame:
             for one, other in zip(*batch.columns):
                 other = _Group.of(other) if other.is_valid else None
                 found += _search(_Group.of(one), other, percent)
-            yield links.report_batch(found)
+            yield report_batch(found)
 
     content = F.struct("union", "members")
     contents = groups.select("group", content)
@@ -216,7 +217,7 @@ def _reports(groups: DataFrame, percent: int) -> DataFrame:
     )
     inside = groups.where(F.col("n_members") > 1).select(content.alias("queries"))
     tiles = between.unionByName(inside, allowMissingColumns=True)
-    return tiles.mapInArrow(search, links.REPORT_SCHEMA)
+    return tiles.mapInArrow(search, REPORT_SCHEMA)
 
 
 def _classes(documents: DataFrame, width: int, percent: int, group_tokens: int) -> DataFrame:
@@ -233,7 +234,7 @@ def _classes(documents: DataFrame, width: int, percent: int, group_tokens: int)
         )
         nodes = sets.where(F.col("size") > 0).join(texts, "key")
         groups = scratch.store(_groups(nodes.where(F.size("tokens") > 0), group_tokens))
-        linked = links.linked_nodes(nodes, scratch.store(_reports(groups, percent)))
+        linked = linked_nodes(nodes, scratch.store(_reports(groups, percent)))
         by_text = sets.select("key", "size").join(linked, "key", "left")
         classes = join_grouped(members, by_text, "key").select(
             "doc_id",
