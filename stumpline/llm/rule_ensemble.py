@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 _CUTS = 64
 _LEAST_LEAF = 5
 _LEARNING_RATE = 0.2
+_SWEEPS = 40
+# In units of one over the root of the number of rows, which is the scale of the noise.
+_PENALTIES = (1.6, 0.8, 0.4, 0.2, 0.1, 0.05)
 
 
 @dataclass(frozen=True, order=True)
@@ -116,24 +119,32 @@ class _Forest:
             yield from self.grow(rows[(self._bins[name][rows] > cut) == above], depth - 1, rule)
 
 
-def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The weights of the rows of ``holds``, by Newton steps that coordinate descent solves."""
+def _log_loss(holds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    log_odds = weights.astype(np.float32) @ holds
+    return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
+
+
+def _lasso(holds: np.ndarray, labels: np.ndarray, penalty: float, weights: np.ndarray) -> np.ndarray:
+    """Improve the weights of the rows of ``holds``, by Newton steps that coordinate descent solves.
+
+    The first row is the intercept, and goes unpenalised.
+    """
+    penalties = penalty * (np.arange(len(holds)) > 0)
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = weights.astype(np.float32) @ holds
-        return np.mean(np.logaddexp(0, log_odds) - labels * log_odds) + penalties @ abs(weights)
+        return _log_loss(holds, labels, weights) + penalties @ abs(weights)
 
-    weights = np.zeros(len(holds))
     for _ in range(25):
         chances = _sigmoid(weights.astype(np.float32) @ holds)
-        curvature = (holds * np.maximum(chances * (1 - chances), 1e-4)) @ holds.T / len(labels)
-        slope = (holds @ (chances - labels).astype(np.float32) / len(labels)).astype(float)
-        goal = weights.copy()
-        for _ in range(100):
-            for j in np.flatnonzero((goal != 0) | (abs(slope) > penalties)):
-                pull = curvature[j, j] * goal[j] - slope[j]
-                shrunk = math.copysign(max(abs(pull) - penalties[j], 0), pull) / curvature[j, j]
-                slope += curvature[j] * (shrunk - goal[j])
+        slope = holds @ (chances - labels).astype(np.float32) / len(labels)
+        active = np.flatnonzero((weights != 0) | (abs(slope) > penalties))
+        rows, slope, goal = holds[active], slope[active].astype(float), weights.copy()
+        curvature = (rows * np.maximum(chances * (1 - chances), 1e-4)) @ rows.T / len(labels)
+        for _ in range(_SWEEPS):
+            for n, j in enumerate(active):
+                pull = curvature[n, n] * goal[j] - slope[n]
+                shrunk = math.copysign(max(abs(pull) - penalties[j], 0), pull) / curvature[n, n]
+                slope += curvature[n] * (shrunk - goal[j])
                 goal[j] = shrunk
         better = min((weights + (goal - weights) / part for part in (1, 2, 4, 16)), key=loss)
         if loss(better) > loss(weights) - 1e-6:
@@ -142,15 +153,23 @@ def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray
     return weights
 
 
+def _sparse_weights(holds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Of the lasso's fits at ever smaller penalties, the best by Schwarz's criterion."""
+    path = [np.zeros(len(holds))]
+    for penalty in _PENALTIES:
+        path.append(_lasso(holds, labels, penalty / math.sqrt(len(labels)), path[-1]))
+    per_rule = math.log(len(labels)) / (2 * len(labels))
+    return min(path[1:], key=lambda w: _log_loss(holds, labels, w) + per_rule * np.count_nonzero(w))
+
+
 def fit_rules(
     statistics: Mapping[str, np.ndarray],
     labels: np.ndarray,
     trees: int = 40,
     depth: int = 3,
-    sparsity: float = 0.1,
     seed: int = 0,
 ) -> RuleEnsemble:
-    """Fit an ensemble to 0/1 labels. The lasso's penalty is ``sparsity`` over the root of the rows.
+    """Fit an ensemble to 0/1 labels.
 
     With too few rows or a single class there are no rules, and the smoothed share of label 1 is
     everybody's probability. Without any row that is one half.
@@ -166,6 +185,5 @@ def fit_rules(
         tests = (part.test(statistics[part.statistic]) for part in rule)
         by_rows.setdefault(reduce(operator.and_, tests, everyone >= 0).tobytes(), rule)
     holds = np.array([np.frombuffer(rows, bool) for rows in by_rows], np.float32)
-    penalties = np.append(0, np.full(len(holds) - 1, sparsity / math.sqrt(len(labels))))
-    weights = dict(zip(by_rows.values(), _lasso_logistic(holds, labels, penalties).tolist()))
+    weights = dict(zip(by_rows.values(), _sparse_weights(holds, labels).tolist()))
     return RuleEnsemble(weights.pop(()), {rule: w for rule, w in weights.items() if w})
