@@ -22,17 +22,10 @@ _ROW_OVERHEAD_BYTES = 64
 _HALF = np.uint64(32)
 
 
-def _first_of_each_key(keys: pa.Array) -> np.ndarray:
-    return np.unique(keys.dictionary_encode().indices.to_numpy(), return_index=True)[1]
-
-
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from arrays.text_slices([batch.take(_first_of_each_key(batch["key"]))])
-
-
-def _in_key_order(block: pa.Table) -> pa.Table:
-    return block.take(_first_of_each_key(arrays.column_of(block, "key"))).sort_by("key")
+        _, firsts = np.unique(batch["key"].dictionary_encode().indices, return_index=True)
+        yield from arrays.text_slices([batch.take(firsts)])
 
 
 def _cells(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -77,8 +70,9 @@ class TextBlocks:
     """Rows (key, text, ...) in blocks of about ``block_bytes``, one row for each ``key``.
 
     A block is a range of keys, which are uniform hashes, so blocks are even and come out the same
-    when a task is run again. Rows that share a key collapse before they are shuffled. Steps that
-    belong to one Spark action all read the same shuffle of the text.
+    when a task is run again. Rows that share a key are thinned before the shuffle and collapse
+    after it, before a block is held in memory. Steps that belong to one Spark action all read the
+    same shuffle of the text.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
@@ -86,14 +80,15 @@ class TextBlocks:
         self.count = max(size // block_bytes + 1, rows.sparkSession.sparkContext.defaultParallelism)
         leading_bits = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long")
         block = F.shiftright(leading_bits * self.count, 32).cast("int")
-        self._rows = rows.mapInArrow(_without_repeats, rows.schema).withColumn("block", block)
+        thinned = rows.mapInArrow(_without_repeats, rows.schema).withColumn("block", block)
+        self._rows = thinned.repartition("block").dropDuplicates(["block", "key"])
 
     def with_notes(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Run ``work`` on each block, in key order, and the rows of ``notes`` for that ``block``."""
+        """Run ``work`` on each block, in key order, and the ``notes`` for that ``block``."""
         both = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
-        return both.applyInArrow(lambda block, own: work(_in_key_order(block), own), schema)
+        return both.applyInArrow(lambda block, own: work(block.sort_by("key"), own), schema)
 
     def with_counts(
         self,
@@ -109,11 +104,12 @@ class TextBlocks:
         buckets = self.count
 
         def tally(block: pa.Table) -> pa.Table:
-            cells = _cells(hashes_of(_in_key_order(block)), buckets)
+            cells = _cells(hashes_of(block.sort_by("key")), buckets)
             return _tallies(block["block"][0].as_py(), cells)
 
         def informed_work(block: pa.Table, answers: pa.Table) -> pa.Table:
-            by_cell, _ = arrays.flat_bytes(arrays.column_of(answers.sort_by("bucket"), "magnitudes"))
+            by_bucket = arrays.column_of(answers.sort_by("bucket"), "magnitudes")
+            by_cell, _ = arrays.flat_bytes(by_bucket)
 
             def magnitudes(hashes: np.ndarray) -> np.ndarray:
                 return by_cell[np.unique(_cells(hashes, buckets), return_inverse=True)[1]]
