@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stumpline.llm import columns
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int
+) -> DataFrame:
     """The (key, text, label) of the documents with the ``max_rows`` least-hashed labels.
 
     ``labels`` has a ``doc_id`` and the ``label`` column. Rows in which either is null, or whose
@@ -14,14 +16,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     ``max_rows`` labels are broadcast, so no text is shuffled.
     """
     texts = documents.select(columns.document_id(), columns.whole_text())
-    chosen = (
+    usable = (
         labels.select(columns.document_id(), F.col(label).alias("label"))
         .dropna()
         .distinct()
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", "label"))
-        .limit(max_rows)
     )
+    # Hashes that cannot be among the least are left behind, so the task that picks sees few rows.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "label"), 11) / 2**53
+    in_reach = draw * usable.count() < 2 * max_rows + 100
+    chosen = usable.where(in_reach).orderBy(draw).limit(max_rows)
     key = columns.content_key("doc_id", "text", "label").alias("key")
     return texts.join(F.broadcast(chosen), "doc_id").select(key, "text", "label")
 
