@@ -9,5 +9,5 @@ Text operators take a DataFrame with an integer ``doc_id`` and a ``text``. They
   result column is replaced by it.
 - An empty table gives an empty result with the usual columns.
 
-``queries`` runs each operator over a dataset folder. Nothing else in Stumpline imports this package.
+``queries`` runs each operator over a dataset folder. The rest of Stumpline never imports these.
 """

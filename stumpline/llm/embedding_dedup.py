@@ -34,7 +34,7 @@ def _collision_chance(width: float, distance: float) -> float:
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that squares are finite."""
+    """Vectors of one length as doubles, scaled by powers of two to keep squares finite."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -50,7 +50,7 @@ class HashTables:
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, seed: int) -> "HashTables":
-        """Tables that keep buckets small and find a pair at the threshold with chance ``recall``."""
+        """Tables with small buckets that find a pair at the threshold with chance ``recall``."""
         distance = math.sqrt(2 - 2 * threshold)
         width = 4 * distance
         stranger = _collision_chance(width, math.sqrt(2))

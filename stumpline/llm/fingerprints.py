@@ -83,7 +83,8 @@ def weighted_fingerprints(
     values = 16**_DIGITS
     winner = F.min_by(F.pmod(F.xxhash64("term", "step", "sample"), F.lit(values)), "value")
     # The sample's number stands before its digits for sorting, and is cut off again as text.
-    in_order = F.sort_array(F.collect_list((F.col("sample").cast("long") + 1) * values + F.col("winner")))
+    numbered = (F.col("sample").cast("long") + 1) * values + F.col("winner")
+    in_order = F.sort_array(F.collect_list(numbered))
     digits = F.transform(in_order, lambda sample: F.right(F.hex(sample), F.lit(_DIGITS)))
     return (
         _contenders(terms, samples)

@@ -25,6 +25,8 @@ from stumpline.sources.storage import store
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+_MATCH = "first_word long, last_word long, template int, label string, score double"
+
 _GRAM = 3
 _CARRIED_WORDS = 16
 _BROADCAST_WORDS = 200_000
@@ -127,7 +129,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
         raise ValueError("There must be templates, each with words and a min_score in (0, 1]")
     widths = sorted({min(len(words), _GRAM) for words in wordings})
 
-    @F.udf("first_word long, last_word long, template int, label string, score double", useArrow=True)
+    @F.udf(_MATCH, useArrow=True)
     def verified(template: int, hits: list) -> tuple | None:
         first, last, score = _verify(hits, wordings[template])
         label, _, min_score = templates[template]

@@ -22,7 +22,7 @@ _MARGIN = " \t\r"
 
 def _indices(count: Column) -> Column:
     """0, 1, ... below ``count``."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def _fingerprints(documents: DataFrame, window: int) -> DataFrame:

@@ -117,7 +117,8 @@ def _rated(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     def rate(posteriors: pa.Array) -> pa.Array:
         return pa.array(mixture.descend(_as_matrix(posteriors, len(mixture.targets)))[0])
 
-    bits = F.xxhash64(F.lit(seed), F.col("row.doc_id").cast("long"), F.col("row.text").cast("string"))
+    document = F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")
+    bits = F.xxhash64(F.lit(seed), *document)
     copies = F.floor(F.col("rate") + F.shiftrightunsigned(bits, 32) / 2**32).cast("int")
     memberships = _memberships(documents, mixture.classifier)
     return columns.evaluated(memberships, rate=rate("posterior")).withColumn("copies", copies)

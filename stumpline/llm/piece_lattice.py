@@ -1,10 +1,10 @@
 """The lattice of all the ways in which words split into the pieces of a SentencePiece vocabulary.
 
 A forward Viterbi pass gives each node the least cost of reaching it, for a whole batch of words at
-once. An A* search then walks backwards from a word's end. The forward cost is exactly what a partial
-path has yet to pay, so whole paths leave the queue in order and no dead end is ever explored. See
-Nagata, "A Stochastic Japanese Morphological Analyzer Using a Forward-DP Backward-A* N-Best Search
-Algorithm".
+once. An A* search then walks backwards from a word's end. The forward cost is exactly what a
+partial path has yet to pay, so whole paths leave the queue in order and no dead end is explored.
+See Nagata, "A Stochastic Japanese Morphological Analyzer Using a Forward-DP Backward-A* N-Best
+Search Algorithm".
 """
 
 import heapq
@@ -74,7 +74,7 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of some words side by side. A word has a node before and after each character."""
+    """The lattices of some words side by side, with a node before and after each character."""
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
         self._vocabulary = vocabulary

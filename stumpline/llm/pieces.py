@@ -135,8 +135,8 @@ def encode_pieces(documents: DataFrame, model_file: str, n_best: int = 4) -> Dat
     ``ids`` is the likeliest segmentation and ``score`` its log-probability. ``alternatives`` holds
     up to ``n_best`` - 1 runners-up, best first, for ``alternative_ids`` to spell out. Ties fall the
     same way for equal texts. ``decoded`` is the text read back from ``ids``: the input as the model
-    normalises it, with U+2581 as a space. For a BPE model, the likeliest segmentation decodes to the
-    same text as the one its merges give, but need not have the same ids.
+    normalises it, with U+2581 as a space. For a BPE model, the likeliest segmentation decodes to
+    the same text as the one its merges give, but need not have the same ids.
 
     A null or empty text has no ids, a score of 0 and no alternatives, and invalid UTF-8 is read as
     U+FFFD. Repeated rows stay repeated, and other columns are passed through.

@@ -82,7 +82,9 @@ class _Forest:
         self._labels, self._draw = labels, np.random.default_rng(seed)
         self._log_odds = np.full(len(labels), _prior_log_odds(labels))
         self._cuts = {name: self._cut_points(values) for name, values in statistics.items()}
-        self._bins = {name: np.searchsorted(self._cuts[name], statistics[name]) for name in statistics}
+        self._bins = {
+            name: np.searchsorted(self._cuts[name], statistics[name]) for name in statistics
+        }
 
     @staticmethod
     def _cut_points(values: np.ndarray) -> np.ndarray:
@@ -124,7 +126,9 @@ def _log_loss(holds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> flo
     return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
 
 
-def _lasso(holds: np.ndarray, labels: np.ndarray, penalty: float, weights: np.ndarray) -> np.ndarray:
+def _lasso(
+    holds: np.ndarray, labels: np.ndarray, penalty: float, weights: np.ndarray
+) -> np.ndarray:
     """Improve the weights of the rows of ``holds``, by Newton steps that coordinate descent solves.
 
     The first row is the intercept, and goes unpenalised.

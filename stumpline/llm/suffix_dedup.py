@@ -20,7 +20,7 @@ select and route; every removal rests on compared bytes.
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import compress, islice, pairwise
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
@@ -132,13 +132,16 @@ def _sorted_runs(entries: Iterator[tuple], length: int, mergers: int) -> Iterato
         yield from _sorted_runs(_single_windows(crowded, length, mergers), length, mergers)
 
 
-def _entries(block: _Block, reaches: np.ndarray, owners: np.ndarray, length: int) -> Iterator[tuple]:
+def _entries(
+    block: _Block, reaches: np.ndarray, owners: np.ndarray, length: int
+) -> Iterator[tuple]:
     data = block.data.tobytes()
     for start in range(0, len(reaches), _WINDOWS_AT_ONCE):
         some = slice(start, start + _WINDOWS_AT_ONCE)
         ids, mergers = block.ids_at(reaches[some, 0]).tolist(), owners[some].tolist()
         for (place, first, last), doc_id, merger in zip(reaches[some].tolist(), ids, mergers):
-            yield data[place : last + length], data[first:place], doc_id, block.number, place, merger
+            suffix, before = data[place : last + length], data[first:place]
+            yield suffix, before, doc_id, block.number, place, merger
 
 
 def _settle(run: list[Entry], length: int) -> tuple[np.ndarray, list[Entry]]:
@@ -223,7 +226,9 @@ def _cut_out(rows: pa.Table, notes: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = 100, crowd: int = 4096) -> DataFrame:
+def remove_repeated_strings(
+    documents: DataFrame, length: int = 100, crowd: int = 4096
+) -> DataFrame:
     """One row per document: doc_id, n_bytes, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if a string of ``length`` bytes covers it that also starts

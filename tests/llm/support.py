@@ -56,8 +56,9 @@ def read_column(data_dir, table, key, column) -> dict:
 
 def write_corpus(folder, documents=(), labels=()) -> str:
     """A dataset folder of documents (doc_id, text, lang) and labels (doc_id, quality)."""
-    full = [(i, text, lang, "made-up", text and len(text) or 0) for i, text, lang in documents]
-    for name, rows, schema in (("documents", full, DOCUMENT_SCHEMA), ("labels", labels, LABEL_SCHEMA)):
+    full = [(i, text, lang, "made-up", len(text or "")) for i, text, lang in documents]
+    tables = {"documents": (full, DOCUMENT_SCHEMA), "labels": (labels, LABEL_SCHEMA)}
+    for name, (rows, schema) in tables.items():
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

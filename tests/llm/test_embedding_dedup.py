@@ -42,7 +42,9 @@ def test_clusters_chains_and_copies_match_brute_force(spark, tile_side):
         chain.append(at_cosine(draw, chain[-1], 0.97))
     crowd = at_cosine(draw, np.ones((100, 32)), 0.99)
     lone = draw.normal(size=(50, 32))
-    vectors = np.vstack([*chain, crowd, crowd[:5], 7 * crowd[:5], lone, at_cosine(draw, lone, 0.9499)])
+    vectors = np.vstack(
+        [*chain, crowd, crowd[:5], 7 * crowd[:5], lone, at_cosine(draw, lone, 0.9499)]
+    )
     vectors = draw.permutation(vectors)
     assert found(spark, vectors, tile_side=tile_side) == brute_force(vectors)
 

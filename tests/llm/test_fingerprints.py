@@ -52,7 +52,9 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rows = [(i, side, text) for i, pair in enumerate(pairs) for side, text in enumerate(pair)]
     documents = frame(spark, rows, "doc_id long, side int, text string")
     sides = weighted_fingerprints(documents, samples=2000, keys=["doc_id", "side"])
-    both = sides.groupBy("doc_id").agg(likeness(F.min("fingerprint"), F.max("fingerprint")).alias("rate"))
+    both = sides.groupBy("doc_id").agg(
+        likeness(F.min("fingerprint"), F.max("fingerprint")).alias("rate")
+    )
     for i, rate in by_id(both, "rate").items():
         one, other = (Counter(text.lower().split()) for text in pairs[i])
         assert rate == pytest.approx((one & other).total() / (one | other).total(), abs=0.035)

@@ -47,7 +47,9 @@ def drifting_copies(draw):
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("width, percent, group_tokens", [(3, 90, 1 << 16), (5, 80, 700), (1, 50, 1500)])
+@pytest.mark.parametrize(
+    "width, percent, group_tokens", [(3, 90, 1 << 16), (5, 80, 700), (1, 50, 1500)]
+)
 def test_drifting_copies_match_brute_force(spark, width, percent, group_tokens):
     texts = drifting_copies(random.Random(width))
     result = jaccard_components(frame(spark, list(texts.items())), width, percent, group_tokens)

@@ -19,7 +19,9 @@ def documents(spark):
     draw, rows = random.Random(1), []
     for i in range(600):
         lang, other = draw.choices(["en", "de", "fr"], [7, 2, 1], k=2)
-        halves = [prose(draw, draw.randint(20, 40), part) for part in (lang, lang if i % 4 else other)]
+        halves = [
+            prose(draw, draw.randint(20, 40), part) for part in (lang, lang if i % 4 else other)
+        ]
         rows.append((i, " ".join(halves), lang))
     return frame(spark, rows, SCHEMA)
 
@@ -45,7 +47,9 @@ def test_expected_tokens_meet_the_targets_with_soft_memberships(documents, class
 
     drawn = draw_mixture(documents, mixture)
     assert drawn.columns == documents.columns
-    assert Counter(row.doc_id for row in drawn.collect()) == +Counter({r.doc_id: r.copies for r in rows})
+    assert Counter(row.doc_id for row in drawn.collect()) == +Counter(
+        {r.doc_id: r.copies for r in rows}
+    )
 
 
 def test_targets_out_of_reach_end_at_the_least_squares_optimum(documents, classifier):
@@ -71,7 +75,9 @@ def test_odd_rows(spark, classifier):
     found = rate_documents(odd, fit_mixture(odd, classifier, {"de": 1}, max_steps=2)).collect()
     assert [row.n_tokens for row in found] == [50, 50, 50, 0, 0, 100_000]
     assert found[0] == found[1] and found[3].rate == found[4].rate
-    assert all(sum(row.posterior) == pytest.approx(1) and row.row == row.col == "mine" for row in found)
+    assert all(
+        sum(row.posterior) == pytest.approx(1) and row.row == row.col == "mine" for row in found
+    )
 
 
 def test_without_labels_every_row_stays_once(spark):

@@ -30,7 +30,8 @@ def all_segmentations(model, vocabulary, text):
     def splits(rest):
         if not rest:
             return {(): 0.0}
-        heads = [(n, (pieces[rest[:n]],), pieces[rest[:n]]) for n in range(1, len(rest) + 1) if rest[:n] in pieces]
+        starts = {n: pieces.get(rest[:n]) for n in range(1, len(rest) + 1)}
+        heads = [(n, (piece,), piece) for n, piece in starts.items() if piece]
         if rest[0] not in pieces:
             spelled = tuple(model.piece_to_id(f"<0x{byte:02X}>") for byte in rest[0].encode())
             heads.append((1, spelled, model.unk_id()))
@@ -45,7 +46,8 @@ def all_segmentations(model, vocabulary, text):
 
 @pytest.mark.parametrize("n_best", [1, 4, 25])
 def test_the_n_best_are_those_of_all_segmentations(spark, model, model_file, n_best):
-    texts = ["a", "7", "the then", "at at at at", "  in\n  on ", "Ünder é🜁x", "aaaaaaaaaaaa", "it is a to do"]
+    texts = ["a", "7", "the then", "at at at at", "  in\n  on ", "Ünder é🜁x"]
+    texts += ["aaaaaaaaaaaa", "it is a to do"]
     encoded = encode_pieces(frame(spark, list(enumerate(texts))), model_file, n_best)
     others = F.transform("alternatives", lambda other: alternative_ids(F.col("ids"), other))
     vocabulary = Vocabulary(model)
@@ -64,8 +66,8 @@ def test_unigram_scores_are_kept_and_merge_ranks_become_probabilities():
 
 
 def test_odd_rows_survive_a_round_trip(spark, model, model_file):
-    texts = ["", " ", " lead", "trail  ", "a\r\n\tb\0", "<s></s><unk><0x41>", "漢字😀\U0010ffff", " " * 500]
-    texts += ["z" * 20_000, prose(random.Random(1), 100_000, "fr")]
+    texts = ["", " ", " lead", "trail  ", "a\r\n\tb\0", "<s></s><unk><0x41>", "漢字😀\U0010ffff"]
+    texts += [" " * 500, "z" * 20_000, prose(random.Random(1), 100_000, "fr")]
     rows = [*enumerate(texts), (0, ""), (1, "tie"), (None, "no id"), (50, None)]
     documents = frame(spark, rows).withColumns({"IDS": F.lit(0), "row": F.lit("mine")})
     encoded = encode_pieces(documents, model_file).withColumnRenamed("text", "original")
@@ -81,8 +83,12 @@ def test_decoding_agrees_with_the_library_and_defines_bad_ids(spark, model, mode
     lists = [[1, *model.encode("Hello  wörld\n🜁"), 2], [model.piece_to_id("<0xE2>")], []]
     a = model.piece_to_id("a")
     rows = [*enumerate(lists), (3, None), (4, [a, None, -1, 10**6])]
-    found = by_id(decode_pieces(frame(spark, rows, "doc_id long, ids array<int>"), model_file), "text")
-    assert found == {**dict(enumerate(map(model.decode, lists))), 3: None, 4: model.decode([a, 0, 0, 0])}
+    found = by_id(
+        decode_pieces(frame(spark, rows, "doc_id long, ids array<int>"), model_file), "text"
+    )
+    assert found == {
+        **dict(enumerate(map(model.decode, lists))), 3: None, 4: model.decode([a, 0, 0, 0])
+    }
 
 
 def test_an_empty_table(spark, model_file):

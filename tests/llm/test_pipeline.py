@@ -18,7 +18,8 @@ def planted(tmp_path_factory):
     documents += [(i, prose(draw, 160).replace(" ", "### "), "en") for i in range(200, 230)]
     labels = [(i, int(i < 200)) for i, _, _ in documents]
     quoting = "\n".join([prose(draw, 40), *texts[1].split("\n")[:3]])
-    documents += [(300, texts[0], "en"), (301, quoting, "en"), (302, texts[2].replace("\n", " .\n", 2), "en")]
+    documents += [(300, texts[0], "en"), (301, quoting, "en")]
+    documents.append((302, texts[2].replace("\n", " .\n", 2), "en"))
     return write_corpus(tmp_path_factory.mktemp("planted"), documents, labels)
 
 
@@ -40,7 +41,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted, tmp_p
     assert set(ids["mixing"]) < set(ids["near_duplicates"])
     english = sum(row.lang == "en" for row in kept["mixing"]) / len(kept["mixing"])
     assert english == pytest.approx(0.5, abs=0.08)
-    assert bag((r.doc_id, r.decoded) for r in kept["sentencepiece"]) == bag(r[:2] for r in kept["mixing"])
+    assert bag((r.doc_id, r.decoded) for r in kept["sentencepiece"]) == bag(
+        r[:2] for r in kept["mixing"]
+    )
     assert bag(corpus_pipeline.run(spark, planted).collect()) == bag(kept["sentencepiece"])
 
 
@@ -54,7 +57,9 @@ def test_odd_rows_without_labels(spark, tmp_path, name, stage):
     docs = docs.withColumns({column: F.lit("mine") for column in clashing})
     result = stage(spark, docs, write_corpus(tmp_path))
     if name == "sentencepiece":
-        assert bag(result.select("doc_id", "decoded").collect()) == bag((i, t or "") for i, t in texts)
+        assert bag(result.select("doc_id", "decoded").collect()) == bag(
+            (i, t or "") for i, t in texts
+        )
     else:
         assert result.dtypes == docs.dtypes
         assert bag(result.collect()) == bag(docs.collect()[name == "near_duplicates" :])

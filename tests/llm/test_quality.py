@@ -20,9 +20,14 @@ def is_held_out(doc_id):
 def reviewed_corpus(size=150):
     """Rows (doc_id, text, quality). Every third text is spoiled on purpose, in one of two ways."""
     draw = random.Random(1)
-    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", "### ")]
+    spoilers = [
+        lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", "### ")
+    ]
     texts = [prose(draw, draw.randint(20, 200)) for _ in range(size)]
-    return [(i, text, 1) if i % 3 else (i, draw.choice(spoilers)(text), 0) for i, text in enumerate(texts)]
+    return [
+        (i, text, 1) if i % 3 else (i, draw.choice(spoilers)(text), 0)
+        for i, text in enumerate(texts)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +43,17 @@ def test_rules_recover_a_conjunction_sparsely_and_compile_to_the_same_scores(spa
     truth = (statistics["a"] > 0.3) & (statistics["b"] <= 0.6)
     model = fit_rules(statistics, (truth ^ (draw.random(3000) < 0.03)).astype(float))
     assert 0 < len(model.weights) <= 25
-    assert {part.statistic for part in max(model.weights, key=lambda r: abs(model.weights[r]))} == {"a", "b"}
+    strongest = max(model.weights, key=lambda rule: abs(model.weights[rule]))
+    assert {part.statistic for part in strongest} == {"a", "b"}
 
     log_odds = model.intercept + sum(
         weight * np.all([part.test(statistics[part.statistic]) for part in rule], axis=0)
         for rule, weight in model.weights.items()
     )
     assert np.mean((log_odds > 0) == truth) > 0.98
-    rows = spark.createDataFrame(np.column_stack(list(statistics.values())).tolist(), list(statistics))
+    rows = spark.createDataFrame(
+        np.column_stack(list(statistics.values())).tolist(), list(statistics)
+    )
     compiled = [row[0] for row in rows.select(model.probability()).collect()]
     assert compiled == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
@@ -77,8 +85,11 @@ def test_odd_rows(spark, model):
     documents = frame(spark, rows).withColumns(clashing)
     scored = score_quality(documents, model).collect()
     assert [(row.doc_id, row.text) for row in scored] == rows
-    assert all(0 <= row.score <= 1 and row.words == row.n_chars == row.row == "mine" for row in scored)
-    assert scored[0].score == scored[1].score == scored[2].score and scored[3].score == scored[4].score
+    assert all(
+        0 <= row.score <= 1 and row.words == row.n_chars == row.row == "mine" for row in scored
+    )
+    assert scored[0].score == scored[1].score == scored[2].score
+    assert scored[3].score == scored[4].score
     assert [scored[n].predicted for n in (0, 5, 6)] == [1, 1, 0]
     kept = keep_good_documents(documents, model)
     assert kept.columns == documents.columns

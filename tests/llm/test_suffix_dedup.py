@@ -105,10 +105,10 @@ def test_an_empty_table(spark):
 
 def test_the_query_is_exact_and_shuffles_the_text_once(spark, sample_dir):
     texts = dict(sorted(read_column(sample_dir, "documents", "doc_id", "text").items()))
-    expected = [
-        (i, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (i, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 100))
-    ]
+    expected = []
+    for (i, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 100)):
+        size = len(text.encode())
+        expected.append((i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     result = queries.suffix_dedup(spark, sample_dir)
     assert sorted(map(tuple, result.collect())) == expected
     assert plan_of(result).count("ReusedExchange") == 2

@@ -28,7 +28,7 @@ def encoded(vocabulary, texts):
 def test_the_query_matches_the_library_on_whole_texts(spark, tmp_path, vocabulary, monkeypatch):
     monkeypatch.setattr(workers, "_MEMO_BYTES", 1000)
     draw = random.Random(1)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　́̈\0Σσİß漢😀'.7", "'s", "'LL", "e", "<|endoftext|>"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　́̈\0Σσİß漢😀'.7~", "'s", "'LL", "e", "<|endoftext|>"]
     texts = [None, "", " \n", prose(draw, 100_000, "de")]
     texts += ["".join(draw.choices(parts, k=30)) for _ in range(400)]
     rows = [(7 * i - 100, text, "en") for i, text in enumerate(texts)]
@@ -38,10 +38,13 @@ def test_the_query_matches_the_library_on_whole_texts(spark, tmp_path, vocabular
         for row, own, start in zip(rows, ids, accumulate(map(len, ids), initial=0))
     ]
     draw.shuffle(rows)
-    assert sorted(map(tuple, queries.token_files(spark, write_corpus(tmp_path, rows)).collect())) == expected
+    result = queries.token_files(spark, write_corpus(tmp_path, rows))
+    assert sorted(map(tuple, result.collect())) == expected
 
 
-@pytest.mark.parametrize("encoding, stored", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    "encoding, stored", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_layout_and_selective_reads(spark, settings, tmp_path, vocabulary, encoding, stored):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)
@@ -66,12 +69,17 @@ def test_layout_and_selective_reads(spark, settings, tmp_path, vocabulary, encod
 def test_odd_rows_with_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     vocabulary = queries.vocabulary_file("byte_bpe_50k.json")
     rows = [(None, "last"), (1, " two\n\nlines "), (1, " two\n\nlines "), (0, None)]
-    documents = frame(spark, rows).withColumns({name: F.lit(0) for name in ("ids", "shard", "first")})
+    documents = frame(spark, rows).withColumns(
+        {name: F.lit(0) for name in ("ids", "shard", "first")}
+    )
     broken = spark.sql("SELECT 2L AS doc_id, cast(X'61FF' AS string) AS text")
     documents = documents.unionByName(broken, allowMissingColumns=True)
-    found = write_tokens(documents, str(tmp_path), vocabulary, END).documents().orderBy("start").collect()
+    folder = write_tokens(documents, str(tmp_path), vocabulary, END)
+    found = folder.documents().orderBy("start").collect()
     assert [row.doc_id for row in found] == [0, 1, 1, 2, None]
-    assert [row.ids for row in found] == encoded(vocabulary, ["", rows[1][1], rows[1][1], "a�", "last"])
+    assert [row.ids for row in found] == encoded(
+        vocabulary, ["", rows[1][1], rows[1][1], "a�", "last"]
+    )
 
 
 def test_an_empty_table(spark, tmp_path):
