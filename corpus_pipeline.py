@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns they were given. ``sf_dir`` is the dataset folder, whose ``labels`` table
-the two classifiers learn from.
+the last return the columns they were given. ``sf_dir`` is the dataset folder, whose ``labels``
+table the two classifiers learn from.
 
 In every stage a null text counts as empty, a null or shared doc_id is an id like any other, extra
 columns ride along whatever their names, and an empty table gives an empty one.
