@@ -1,9 +1,10 @@
 """Exact nearest neighbours of points in a unit cube of a few dimensions.
 
-A first pass sorts the points along a space-filling curve and finds, among its close company on
-that curve, a radius around each point that holds enough others. A second pass joins each point
-with the grid cells that this radius reaches. Cell size follows the radius, so a point meets about
-as many candidates in a crowded region as in an empty one.
+A first pass sorts the points along a space-filling curve. It cuts them into leaves of equal size,
+and finds among each point's close company a radius that holds enough others. A second pass looks up
+the leaves that this radius reaches, through a grid whose cell size follows the radius. Points are
+then joined by leaf, so no join key holds more than a leaf however crowded a cell is, and an outlier
+meets only the near edge of a crowd.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stumpline.sources.storage import store
+from stumpline.algorithms.joins import join_grouped
+from stumpline.sources.storage import Scratch, store
 
 _BLOCK_SIZE = 512
+_LEAF_BITS = 5
 _FINEST_LEVEL = 40
 _ROUNDING_SLACK = 1e-9
 
@@ -54,7 +57,7 @@ def _with_radius(
 
 
 def _searches(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
-    """Each point with a ``reach`` that holds k others, and the grid ``level`` that suits it."""
+    """Each point with its ``leaf``, a ``reach`` that holds k others, and its grid ``level``."""
     radii = (
         points.withColumn("curve_position", _z_order(axes))
         .orderBy("curve_position", key)
@@ -66,7 +69,13 @@ def _searches(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataF
     )
     # Cells at a point's level are between one and two radii wide.
     level = F.greatest(F.least(F.floor(-F.log2("radius")), F.lit(_FINEST_LEVEL)), F.lit(0))
-    return radii.withColumns({"level": level, "reach": F.col("radius") * (1 + _ROUNDING_SLACK)})
+    return radii.withColumns(
+        {
+            "leaf": F.shiftright(F.monotonically_increasing_id(), _LEAF_BITS),
+            "reach": F.col("radius") * (1 + _ROUNDING_SLACK),
+            "level": level,
+        }
+    )
 
 
 def _cell(coordinate: Column) -> Column:
@@ -74,41 +83,49 @@ def _cell(coordinate: Column) -> Column:
     return F.floor(inside * F.pow(2.0, "level"))
 
 
-def _candidates(
-    points: DataFrame, key: str, axes: Sequence[str], k: int, levels: list[int]
-) -> DataFrame:
-    """Each point that can be a ``neighbour``, with its cell at every level.
+def _length(gaps: Sequence[Column]) -> Column:
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
-    Points on one spot tie, and ties go by key, so only the first k + 1 can ever be chosen.
-    """
-    return (
-        points.withColumn("on_spot", F.row_number().over(Window.partitionBy(*axes).orderBy(key)))
-        .where(F.col("on_spot") <= k + 1)
-        .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-        .select(
-            F.col(key).alias("neighbour"),
-            "level",
-            *(_cell(F.col(axis)).alias(f"{axis}_cell") for axis in axes),
-            *(F.col(axis).alias(f"{axis}_other") for axis in axes),
-        )
-    )
 
+def _candidates(searches: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """The possible neighbours. Ties go by key, so of one spot they are the first k + 1."""
+    on_spot = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
+    ranked = searches.select(key, "leaf", *axes, on_spot.alias("on_spot"))
+    return ranked.where(F.col("on_spot") <= k + 1).drop("on_spot")
 
-def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
-    """For each point, its ``k`` nearest others: key, place from 1, neighbour and distance."""
-    points = store(points.select(key, *axes), "points")
-    searches = store(_searches(points, key, axes, k), "searches")
+
+def _visits(searches: DataFrame, candidates: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+    """Each search once for every ``leaf`` whose part of a cell has a bounding box within reach."""
     levels = searches.agg(F.collect_set("level")).first()[0]
-    candidates = _candidates(points, key, axes, k, levels)
+    cells = {f"{axis}_cell": _cell(F.col(axis)) for axis in axes}
+    boxes = (
+        candidates.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+        .withColumns(cells)
+        .groupBy("level", *cells, "leaf")
+        .agg(*(F.array(F.min(axis), F.max(axis)).alias(f"{axis}_range") for axis in axes))
+    )
+    searches, gaps = searches.drop("leaf"), []
     for axis in axes:
-        lowest, highest = _cell(F.col(axis) - F.col("reach")), _cell(F.col(axis) + F.col("reach"))
-        searches = searches.withColumn(f"{axis}_cell", F.explode(F.sequence(lowest, highest)))
+        at, bounds = F.col(axis), F.col(f"{axis}_range")
+        reached = F.sequence(_cell(at - F.col("reach")), _cell(at + F.col("reach")))
+        searches = searches.withColumn(f"{axis}_cell", F.explode(reached))
+        gaps.append(F.greatest(bounds[0] - at, at - bounds[1], F.lit(0.0)))
+    near = join_grouped(searches, boxes, ["level", *cells]).where(_length(gaps) <= F.col("reach"))
+    return near.select(key, *axes, "reach", "leaf").distinct()
+
 
-    gaps = [F.col(axis) - F.col(f"{axis}_other") for axis in axes]
+def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """For each point, its ``k`` nearest others: key, place from 1, neighbour and distance."""
+    with Scratch(points.sparkSession, "points") as scratch:
+        points = scratch.store(points.select(key, *axes))
+        searches = store(_searches(points, key, axes, k), "searches")
+    candidates = _candidates(searches, key, axes, k)
+    others = candidates.toDF("neighbour", "leaf", *(f"{axis}_other" for axis in axes))
     place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
     return (
-        searches.join(candidates.hint("merge"), ["level", *(f"{axis}_cell" for axis in axes)])
-        .withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
+        _visits(searches, candidates, key, axes)
+        .join(others.hint("merge"), "leaf")
+        .withColumn("distance", _length([F.col(axis) - F.col(f"{axis}_other") for axis in axes]))
         .where((F.col("distance") <= F.col("reach")) & (F.col(key) != F.col("neighbour")))
         .select(key, place.alias("place"), "neighbour", "distance")
         .where(F.col("place") <= k)

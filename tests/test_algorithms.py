@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stumpline.algorithms import neighbours
 from stumpline.algorithms.graphs import connected_components, distances_through_groups
 from stumpline.algorithms.linear import solve
 from stumpline.algorithms.neighbours import nearest_neighbours
 from stumpline.algorithms.sequences import running_totals, trailing_totals
+from stumpline.sources.storage import store
 from tests.support.rows import assert_same_rows
 
 
@@ -94,3 +96,14 @@ def test_neighbours_are_exact(spark, many_partitions, count):
     np.testing.assert_allclose(found.distance, nearest.ravel())
     np.testing.assert_allclose(found.distance, distances[found["index"], found.neighbour])
     assert not found.duplicated(["index", "neighbour"]).any()
+
+
+def test_a_dense_cluster_is_spread_over_many_join_keys(spark):
+    cloud = np.random.default_rng(4).normal(0.3, 0.01, (3000, 3))
+    points = np.vstack([[[1, 1, 1], [0.9, 0.1, 0.3], [0.3, 0.3, 0.8]], cloud])
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=list("xyz")).reset_index())
+    searches = store(neighbours._searches(rows, "index", "xyz", 4), "searches")
+    assert searches.groupBy("leaf").count().agg(F.max("count")).first()[0] <= 32
+    visits = neighbours._visits(searches, searches, "index", "xyz").toPandas()
+    assert visits.leaf.value_counts().max() < len(points) / 10
+    assert len(visits) < 5 * len(points)
