@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def _as_date(column: str) -> Column:
-    return F.when(F.col(column).rlike(_ISO_DATE), F.col(column).try_cast("date"))
+def _date_sql(text: str) -> str:
+    return f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)"
 
 
 def real_date(column: str) -> Column:
     """The text itself if it is a real date written exactly yyyy-MM-dd, otherwise null."""
-    return F.when(_as_date(column).isNotNull(), F.col(column))
+    return F.when(F.expr(_date_sql(column)).isNotNull(), F.col(column))
+
+
+def year_sql(text: str) -> str:
+    """SQL for the year of a real date written exactly yyyy-MM-dd, otherwise null."""
+    return f"year({_date_sql(text)})"
 
 
 def year_of(column: str) -> Column:
-    """The year of a real date written exactly yyyy-MM-dd, otherwise null."""
-    return F.year(_as_date(column))
+    """The same as a column."""
+    return F.expr(year_sql(column))

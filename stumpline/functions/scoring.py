@@ -15,8 +15,15 @@ BOWLER_WICKET_KINDS = ["bowled", "caught", "stumped", "caught and bowled", "lbw"
 # The kinds of dismissal after which a batter is still not out.
 NOT_OUT_KINDS = ["retired hurt", "retired not out"]
 
+# The extras that the scorecard lists one by one.
+ITEMISED_EXTRAS = ["legbyes", "noballs", "wides"]
+
 # Greater than any ball, and small enough for any over's multiple to fit 38 digits.
-_OVER_STRIDE = Decimal(10**19)
+_OVER_STRIDE = 10**19
+
+# SQL for one number that sorts like (over_no, ball), and an aggregate for the ball of the greatest.
+POSITION_NUMBER = f"cast(over_no AS decimal(19,0)) * {_OVER_STRIDE} + ball"
+LAST_BALL = f"bigint(max({POSITION_NUMBER}) - cast(max(over_no) AS decimal(19,0)) * {_OVER_STRIDE})"
 
 
 def is_faced() -> Column:
@@ -54,12 +61,12 @@ def position() -> Column:
 
     Spark takes the minimum of a number in a hash aggregate; for a struct it sorts every row.
     """
-    return F.col("over_no").cast("decimal(19,0)") * _OVER_STRIDE + F.col("ball")
+    return F.expr(POSITION_NUMBER)
 
 
 def last_ball() -> Column:
     """An aggregate for the ``ball`` of the greatest position."""
-    return (F.max(position()) - F.max("over_no").cast("decimal(19,0)") * _OVER_STRIDE).cast("long")
+    return F.expr(LAST_BALL)
 
 
 def summed(*columns: str) -> list[Column]:

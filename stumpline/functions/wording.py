@@ -1,11 +1,11 @@
-"""The sentences and labels of a scorecard. A null in any slot makes the whole text null."""
+"""The sentences and labels of a scorecard. A null in any slot makes the whole text null.
 
-from string import Formatter
+Each is written as Spark SQL, because the views that are kept in a catalog use them too.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from string import Formatter
 
-from stumpline.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS
+from stumpline.functions.scoring import BALLS_PER_OVER, ITEMISED_EXTRAS, OVERS_PER_INNINGS
 
 # The scorecard's formats. Readers match on them, so capitals and spaces are part of the format.
 WON_BY_WICKETS = "{winner} Won by {margin} wickets"
@@ -31,61 +31,69 @@ RUN_OUT_BY_ONE = "run out ({fielder})"
 RUN_OUT_BY_TWO = "run out ({fielder},{second_fielder})"
 
 
-def phrase(template: str, **slots: Column) -> Column:
-    """Fill a template. A slot that is not passed reads the column of its name."""
+def phrase(template: str, **slots: str) -> str:
+    """Fill a template with SQL. A slot that is not passed reads the column of its name."""
     parts = []
     for literal, slot, _, _ in Formatter().parse(template):
         if literal:
-            parts.append(F.lit(literal))
+            parts.append(f"'{literal}'")
         if slot:
-            parts.append(slots.get(slot, F.col(slot)).cast("string"))
-    return F.concat(*parts)
+            parts.append(f"string({slots.get(slot, slot)})")
+    return f"concat({', '.join(parts)})"
 
 
-def dismissal_text() -> Column:
+def dismissal_text() -> str:
     """How a delivery's first wicket fell. A kind without a format of its own stands for itself."""
-    kind = F.col("wickets_kind")
-    fielders = F.get("wickets", 0)["fielders"]
-    names = {"fielder": F.get(fielders, 0)["name"], "second_fielder": F.get(fielders, 1)["name"]}
-    run_out_by = F.when(kind == "run out", F.array_size(fielders))
-    text = F.when(run_out_by == 1, phrase(RUN_OUT_BY_ONE, **names))
-    text = text.when(run_out_by > 1, phrase(RUN_OUT_BY_TWO, **names))
-    for name, template in DISMISSALS.items():
-        text = text.when(kind == name, phrase(template, **names))
-    return text.otherwise(kind)
-
-
-def margin_unit(outcome: Column) -> Column:
-    """The unit of the winning margin; the smallest one if the outcome states several."""
-    return F.array_min(F.map_keys(outcome["by"]))
+    fielders = "get(wickets, 0).fielders"
+    names = {"fielder": f"get({fielders}, 0).name", "second_fielder": f"get({fielders}, 1).name"}
+    kinds = (f"WHEN '{kind}' THEN {phrase(form, **names)}" for kind, form in DISMISSALS.items())
+    return f"""CASE wickets_kind {" ".join(kinds)}
+        WHEN 'run out' THEN CASE
+            WHEN array_size({fielders}) = 1 THEN {phrase(RUN_OUT_BY_ONE, **names)}
+            WHEN array_size({fielders}) > 1 THEN {phrase(RUN_OUT_BY_TWO, **names)}
+            ELSE wickets_kind END
+        ELSE wickets_kind END"""
+
+
+def result_text(unit: str, margin: str, prefix: str = "") -> str:
+    """The result sentence, given the margin and its unit. ``prefix`` leads to the other fields."""
+    slots = {name: prefix + name for name in ("winner", "result", "eliminator", "bowl_out")}
+    slots["margin"] = margin
+    return f"""CASE
+        WHEN {unit} = 'wickets' THEN {phrase(WON_BY_WICKETS, **slots)}
+        WHEN {unit} = 'runs' THEN {phrase(WON_BY_RUNS, **slots)}
+        WHEN {unit} IS NOT NULL THEN {prefix}result
+        WHEN {prefix}eliminator IS NOT NULL THEN {phrase(SETTLED_BY_ELIMINATOR, **slots)}
+        WHEN {prefix}bowl_out IS NOT NULL THEN {phrase(SETTLED_BY_BOWL_OUT, **slots)}
+        ELSE {prefix}result END"""
+
+
+def margin_unit() -> str:
+    """The unit of the winning margin in a header's ``outcome``; the smallest if it has several."""
+    return "array_min(map_keys(outcome.`by`))"
+
+
+def outcome_text() -> str:
+    """The result sentence of a header's ``outcome``."""
+    return result_text(margin_unit(), f"try_element_at(outcome.`by`, {margin_unit()})", "outcome.")
 
 
-def result_text(outcome: Column) -> Column:
-    """The result sentence of a header's ``outcome``."""
-    unit = margin_unit(outcome)
-    slots = {name: outcome[name] for name in ("winner", "result", "eliminator", "bowl_out")}
-    slots["margin"] = F.try_element_at(outcome["by"], unit)
-    return (
-        F.when(unit == "wickets", phrase(WON_BY_WICKETS, **slots))
-        .when(unit == "runs", phrase(WON_BY_RUNS, **slots))
-        .when(unit.isNotNull(), slots["result"])
-        .when(slots["eliminator"].isNotNull(), phrase(SETTLED_BY_ELIMINATOR, **slots))
-        .when(slots["bowl_out"].isNotNull(), phrase(SETTLED_BY_BOWL_OUT, **slots))
-        .otherwise(slots["result"])
-    )
-
-
-def toss_text(toss: Column) -> Column:
+def toss_text() -> str:
     """The toss sentence of a header's ``toss``."""
-    return phrase(TOSS, winner=toss["winner"], decision=toss["decision"])
+    return phrase(TOSS, winner="toss.winner", decision="toss.decision")
 
 
-def overs_text(over_no: Column, ball: Column) -> Column:
+def overs_text(over_no: str, ball: str) -> str:
     """The overs label of an innings whose last delivery is at this position.
 
     Only a full innings rolls over to '20'; a finished fifteenth over reads '14.6'.
     """
-    bowled = ball + 1
-    complete = (over_no == OVERS_PER_INNINGS - 1) & (bowled >= BALLS_PER_OVER)
-    in_progress = phrase(OVER_AND_BALL, over_no=over_no, ball=bowled)
-    return F.when(complete, str(OVERS_PER_INNINGS)).otherwise(in_progress)
+    complete = f"{over_no} = {OVERS_PER_INNINGS - 1} AND {ball} + 1 >= {BALLS_PER_OVER}"
+    in_progress = phrase(OVER_AND_BALL, over_no=over_no, ball=f"{ball} + 1")
+    return f"if({complete}, '{OVERS_PER_INNINGS}', {in_progress})"
+
+
+def extras_text() -> str:
+    """An aggregate that itemises leg byes, no-balls and wides. Byes and penalties are left out."""
+    sums = {extra: f"coalesce(sum({extra}), 0)" for extra in ITEMISED_EXTRAS}
+    return phrase(EXTRAS, itemised=" + ".join(sums.values()), **sums)

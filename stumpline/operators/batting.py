@@ -1,17 +1,16 @@
 """The batting side of a scorecard. A player is a batter once they have been on strike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring, wording
 from stumpline.operators.headers import team_sheets
 from stumpline.operators.innings import turn, with_card_position
-from stumpline.operators.repeats import count_copies, restore_copies
+from stumpline.operators.repeats import count_copies, repeated, restore_copies
 from stumpline.schema import INNINGS
 
 _BATTER = ["id", "meta_date", "team", "batter"]
-_FIGURES = ["runs", "bowl", "fours", "sixes", "sr"]
-DISPLAY_COLUMNS = ["batter_order", "batter", "status", *_FIGURES]
+FIGURES = ["runs", "bowl", "fours", "sixes", "sr"]
 
 
 def batting_figures() -> list[Column]:
@@ -40,7 +39,7 @@ def dismissals(balls: DataFrame) -> DataFrame:
         "wickets_kind",
         "wickets_player_out",
         "bowler",
-        wording.dismissal_text().alias("status"),
+        F.expr(wording.dismissal_text()).alias("status"),
     )
 
 
@@ -54,16 +53,37 @@ def batting_order(balls: DataFrame) -> DataFrame:
     return arrivals.select(*INNINGS, "batter", turn("first_ball").alias("batter_order"))
 
 
-def _with_status(figures: DataFrame, balls: DataFrame) -> DataFrame:
-    """A row for each way in which the batter's name was out in the match, and its ``copies``."""
-    outs = dismissals(balls).select("id", F.col("wickets_player_out").alias("batter"), "status")
-    card = figures.join(count_copies(outs).hint("merge"), ["id", "batter"], "left")
-    return card.fillna({"copies": 1})
+def figures_with_arrival(balls: DataFrame) -> DataFrame:
+    """The figures of every batter, with the position of their ``first_ball``."""
+    return balls.groupBy(*_BATTER).agg(*batting_figures(), _first_ball())
+
 
+def outs_of(name: Column | str, is_dismissal: Column) -> Column:
+    """Each (status, copies) among the rows with this name in the match, or one without a status.
 
-def _ordered_card(balls: DataFrame) -> DataFrame:
-    figures = balls.groupBy(*_BATTER).agg(*batting_figures(), _first_ball())
-    return with_card_position(_with_status(figures, balls), "batter", "first_ball")
+    Rows that are partitioned by match stay where they are.
+    """
+    out = F.when(is_dismissal, F.struct("status", "copies"))
+    outs = F.collect_list(out).over(Window.partitionBy("id", name))
+    not_out = F.expr("array(struct(string(NULL) AS status, 1L AS copies))")
+    return F.when(F.size(outs) > 0, outs).otherwise(not_out)
+
+
+def _with_status(figures: DataFrame, balls: DataFrame) -> DataFrame:
+    """A row for each way in which the batter's name was out in the match, and its ``copies``.
+
+    Figures and dismissals are both reduced first, and then meet in one shuffle by match.
+    """
+    named = dismissals(balls).where(scoring.has_player_out())
+    outs = count_copies(named.select("id", F.col("wickets_player_out").alias("batter"), "status"))
+    is_dismissal = F.col("copies").isNotNull()
+    return (
+        figures.unionByName(outs, allowMissingColumns=True)
+        .repartition("id")
+        .withColumn("outs", outs_of("batter", is_dismissal))
+        .where(~is_dismissal)
+        .select(*figures.columns, F.inline("outs"))
+    )
 
 
 def batting_card(balls: DataFrame) -> DataFrame:
@@ -72,41 +92,40 @@ def batting_card(balls: DataFrame) -> DataFrame:
     Dismissals are matched by name within the match. A batter who retires and is later out has two
     rows, and namesakes on opposite sides share their dismissals.
     """
-    card = restore_copies(_with_status(batting_score(balls), balls))
-    return card.select(*_BATTER, *_FIGURES, "status")
+    return restore_copies(_with_status(batting_score(balls), balls))
 
 
 def batting_card_ordered(balls: DataFrame) -> DataFrame:
     """The batting card with each batter's position."""
-    card = restore_copies(_ordered_card(balls))
-    return card.select(*_BATTER, *_FIGURES, "status", "batter_order")
+    card = _with_status(figures_with_arrival(balls), balls)
+    return restore_copies(with_card_position(card, "batter", "first_ball"))
 
 
-def batting_lines(balls: DataFrame) -> DataFrame:
-    """The distinct lines of the displayed card, unsorted, each with its ``copies``."""
-    card = _ordered_card(balls).fillna({"status": wording.NOT_OUT})
-    shown = card.withColumn("runs", F.col("runs").cast("string"))
-    return shown.select(*INNINGS, *DISPLAY_COLUMNS, "copies")
+def shown_line(status: Column) -> list[Column]:
+    """The fields of a line of the displayed card."""
+    return [
+        F.col("batter_order"),
+        F.col("batter"),
+        F.coalesce(status, F.lit(wording.NOT_OUT)).alias("status"),
+        F.col("runs").cast("string").alias("runs"),
+        *map(F.col, FIGURES[1:]),
+    ]
 
 
 def batting_display(balls: DataFrame) -> DataFrame:
     """The batting card as it is shown, innings by innings in batting order."""
-    order = [*INNINGS, F.asc_nulls_last("batter_order"), "status"]
-    return restore_copies(batting_lines(balls), order)
-
-
-def counted_team_sheets(matches: DataFrame) -> DataFrame:
-    """One row per id and team, with its ``names`` and the ``copies`` of its header."""
-    return count_copies(team_sheets(matches).select(*INNINGS, "names"))
+    lines = batting_card_ordered(balls).select(*INNINGS, *shown_line(F.col("status")))
+    # The ranking has left each innings in one partition.
+    return lines.sortWithinPartitions(*INNINGS, F.asc_nulls_last("batter_order"), "status")
 
 
 def unused_players(batters: Column) -> Column:
-    """The names of a counted team sheet that are not among ``batters``; null if all batted.
+    """The ``names`` of a team sheet that are not among ``batters``; null if all batted.
 
-    A null name is never used but is not printed. Each copy of the header repeats each name.
+    A null name is never used but is not printed. The header's ``copies`` repeat each name.
     """
     unused = F.filter("names", lambda name: ~F.array_contains(batters, name).eqNullSafe(True))
-    printed = F.transform(unused, lambda name: F.array_repeat(name, F.col("copies").cast("int")))
+    printed = F.transform(unused, lambda name: repeated(name))
     return F.when(F.array_size(unused) > 0, F.array_join(F.flatten(printed), ","))
 
 
@@ -114,6 +133,7 @@ def did_not_bat(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """The squad members of each side who never faced a ball, in team sheet order."""
     on_strike = balls.select(*INNINGS, "batter").distinct()
     batters = on_strike.groupBy(*INNINGS).agg(F.collect_list("batter").alias("batters"))
-    sheets = counted_team_sheets(matches).join(batters.hint("merge"), INNINGS, "left")
+    counted = count_copies(team_sheets(matches).select(*INNINGS, "names"))
+    sheets = counted.join(batters.hint("merge"), INNINGS, "left")
     unused = unused_players(F.col("batters")).alias("player_list")
     return sheets.select(*INNINGS, unused).dropna(subset="player_list")

@@ -1,6 +1,6 @@
 """The bowling side of a scorecard. ``team`` is the side that is bowled at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
@@ -9,7 +9,6 @@ from stumpline.schema import INNINGS
 
 _BOWLER = ["id", "meta_date", "team", "bowler"]
 _FIGURES = ["overs", "runs", "wd", "nb", "w"]
-DISPLAY_COLUMNS = ["bowler_order", "bowler", *_FIGURES]
 
 
 def _figures(balls: DataFrame) -> DataFrame:
@@ -59,15 +58,18 @@ def bowling_card_ordered(balls: DataFrame) -> DataFrame:
     return with_card_position(_figures(balls), "bowler", "min_over_no")
 
 
-def bowling_lines(balls: DataFrame) -> DataFrame:
-    """The lines of the displayed card, unsorted."""
-    card = bowling_card_ordered(balls).fillna({"wd": 0, "nb": 0})
-    shown = card.withColumns({name: F.col(name).cast("string") for name in ("runs", "wd", "nb")})
-    return shown.select(*INNINGS, *DISPLAY_COLUMNS)
+def shown_line() -> list[Column]:
+    """The fields of a line of the displayed card."""
+    return [
+        *map(F.col, ("bowler_order", "bowler", "overs")),
+        F.col("runs").cast("string").alias("runs"),
+        *(F.coalesce(extra, F.lit(0)).cast("string").alias(extra) for extra in ("wd", "nb")),
+        F.col("w"),
+    ]
 
 
 def bowling_display(balls: DataFrame) -> DataFrame:
     """The bowling card as it is shown, innings by innings in bowling order."""
-    order = [*INNINGS, F.asc_nulls_last("bowler_order"), "bowler"]
+    lines = bowling_card_ordered(balls).select(*INNINGS, *shown_line())
     # The ranking has left each innings in one partition.
-    return bowling_lines(balls).sortWithinPartitions(*order)
+    return lines.sortWithinPartitions(*INNINGS, F.asc_nulls_last("bowler_order"), "bowler")

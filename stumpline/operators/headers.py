@@ -99,17 +99,14 @@ def match_toss(matches: DataFrame) -> DataFrame:
 
 def toss_summary(matches: DataFrame) -> DataFrame:
     """The toss with the sentence that the scorecard shows."""
-    sentence = wording.toss_text(F.col("toss")).alias("toss_text")
+    sentence = F.expr(wording.toss_text()).alias("toss_text")
     return matches.select(*_MATCH, "toss.winner", "toss.decision", sentence)
 
 
 def match_result(matches: DataFrame) -> DataFrame:
     """The result sentence of each match, and the unit of its margin as ``type``."""
-    outcome = F.col("outcome")
-    return matches.select(
-        *_MATCH,
-        wording.margin_unit(outcome).alias("type"),
-        wording.result_text(outcome).alias("result_by"),
+    return matches.selectExpr(
+        *_MATCH, f"{wording.margin_unit()} AS type", f"{wording.outcome_text()} AS result_by"
     )
 
 

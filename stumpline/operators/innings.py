@@ -1,14 +1,15 @@
 """Figures of a whole innings: totals, extras, the running score and the fall of wickets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring, wording
 from stumpline.functions.wording import phrase
-from stumpline.operators.repeats import count_copies, sorted_list
-from stumpline.schema import DELIVERY, INNINGS, POSITION
+from stumpline.operators.repeats import repeated
+from stumpline.schema import DELIVERY, INNINGS
 
-_ITEMISED_EXTRAS = ["legbyes", "noballs", "wides"]
 _SCORED_COLUMNS = [*DELIVERY, "total", "wickets_player_out"]
 
 # The running score is summed in blocks of this many balls, which hold nearly any over whole.
@@ -16,21 +17,25 @@ _BLOCK_SIZE = 8
 _BLOCK = [*INNINGS, "over_no", "block"]
 
 
-def innings_summary(balls: DataFrame, *further_aggregates: Column) -> DataFrame:
+def with_score_labels(totals: DataFrame) -> DataFrame:
+    """Add sc_wicket, over_status and score, given runs, wickets, max_over and last_ball."""
+    labels = {
+        "sc_wicket": F.expr(phrase(wording.RUNS_AND_WICKETS)),
+        "over_status": F.expr(wording.overs_text("max_over", "last_ball")),
+    }
+    return totals.withColumns(labels).withColumn("score", F.expr(phrase(wording.HEADLINE)))
+
+
+def innings_summary(balls: DataFrame) -> DataFrame:
     """The totals and score labels of each innings. Spark computes only those that are selected."""
-    figures = balls.groupBy(*INNINGS).agg(
+    totals = balls.groupBy(*INNINGS).agg(
         F.count("*").alias("deliveries"),
         F.sum("total").alias("runs"),
         F.count_if(scoring.has_wicket()).alias("wickets"),
         F.max("over_no").alias("max_over"),
         scoring.last_ball().alias("last_ball"),
-        *further_aggregates,
     )
-    labels = {
-        "sc_wicket": phrase(wording.RUNS_AND_WICKETS),
-        "over_status": wording.overs_text(F.col("max_over"), F.col("last_ball")),
-    }
-    return figures.withColumns(labels).withColumn("score", phrase(wording.HEADLINE))
+    return with_score_labels(totals)
 
 
 def innings_totals(balls: DataFrame) -> DataFrame:
@@ -53,15 +58,9 @@ def innings_score(balls: DataFrame) -> DataFrame:
     return innings_summary(balls).select(*INNINGS, "sc_wicket", "over_status", "score")
 
 
-def extras_line() -> Column:
-    """An aggregate that itemises leg byes, no-balls and wides. Byes and penalties are left out."""
-    sums = {extra: F.coalesce(F.sum(extra), F.lit(0)) for extra in _ITEMISED_EXTRAS}
-    return phrase(wording.EXTRAS, itemised=sum(sums.values()), **sums).alias("extras")
-
-
 def extras_summary(balls: DataFrame) -> DataFrame:
     """The extras line, such as '3 ( 1 LB,1 NB,1 WD)'."""
-    return balls.groupBy(*INNINGS).agg(extras_line())
+    return balls.groupBy(*INNINGS).agg(F.expr(wording.extras_text()).alias("extras"))
 
 
 def batting_teams(balls: DataFrame) -> DataFrame:
@@ -81,21 +80,23 @@ def innings_order(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return teams.select(*INNINGS, innings_number().alias("innings_no"))
 
 
-def turn(first_seen: str) -> Column:
-    """The rank from 1 in the innings by the given column, with shared ranks and none skipped."""
-    return F.dense_rank().over(Window.partitionBy(*INNINGS).orderBy(first_seen)).cast("long")
+def turn(first_seen: str, card: Sequence[str] = INNINGS) -> Column:
+    """The rank from 1 on a card by the given column, with shared ranks and none skipped."""
+    return F.dense_rank().over(Window.partitionBy(*card).orderBy(first_seen)).cast("long")
 
 
-def with_card_position(figures: DataFrame, role: str, first_seen: str) -> DataFrame:
+def with_card_position(
+    figures: DataFrame, role: str, first_seen: str, card: Sequence[str] = INNINGS
+) -> DataFrame:
     """Replace ``first_seen`` by '<role>_order', the player's place on the card.
 
-    All rows of a player share one place. An unnamed player takes up a place but shows none.
+    All rows of a player share one place. An unnamed player takes up a place but shows none. Rows
+    that are partitioned by match or by innings stay where they are.
     """
-    earliest = F.min(first_seen).over(Window.partitionBy(*INNINGS, role))
+    earliest = F.min(first_seen).over(Window.partitionBy(*card, role))
     return (
-        figures.repartition(*INNINGS)
-        .withColumn(first_seen, earliest)
-        .withColumn(f"{role}_order", F.when(F.col(role).isNotNull(), turn(first_seen)))
+        figures.withColumn(first_seen, earliest)
+        .withColumn(f"{role}_order", F.when(F.col(role).isNotNull(), turn(first_seen, card)))
         .drop(first_seen)
     )
 
@@ -105,9 +106,14 @@ def _in_blocks(balls: DataFrame) -> DataFrame:
     return balls.withColumns({"slot": slot, "block": F.col("ball") - slot})
 
 
+def _runs_up_to() -> Column:
+    """An aggregate for the runs of a block up to each of its slots."""
+    sums = (f"sum(if(slot <= {slot}, total, NULL))" for slot in range(_BLOCK_SIZE))
+    return F.expr(f"array({', '.join(sums)})").alias("runs_up_to")
+
+
 def _block_scores(balls: DataFrame) -> DataFrame:
     """Per block: the runs up to each slot, a bit per slot with a wicket, and the score before."""
-    runs_up_to = [F.sum(F.when(F.col("slot") <= n, F.col("total"))) for n in range(_BLOCK_SIZE)]
     wicket_bit = F.when(scoring.has_player_out(), F.expr("shiftleft(1, slot)")).otherwise(0)
     earlier = (
         Window.partitionBy(*INNINGS)
@@ -117,7 +123,7 @@ def _block_scores(balls: DataFrame) -> DataFrame:
     return (
         _in_blocks(balls)
         .groupBy(*_BLOCK)
-        .agg(F.array(*runs_up_to).alias("runs_up_to"), F.bit_or(wicket_bit).alias("wicket_slots"))
+        .agg(_runs_up_to(), F.bit_or(wicket_bit).alias("wicket_slots"))
         .select(
             "*",
             F.sum(F.element_at("runs_up_to", -1)).over(earlier).alias("runs_before"),
@@ -126,27 +132,71 @@ def _block_scores(balls: DataFrame) -> DataFrame:
     )
 
 
-def _scored(balls: DataFrame, block_scores: DataFrame) -> DataFrame:
+def running_score(balls: DataFrame) -> DataFrame:
+    """The score after each row's delivery and, where a player is out, the number of the wicket.
+
+    A window over the rows themselves would put all copies of a delivery in one task. So the rows
+    are first added up per block of an over; the window runs over those blocks, and each row then
+    looks up its own block in a join that Spark can split.
+    """
     runs = F.get("runs_up_to", F.col("slot"))
     wickets = F.expr("bit_count(wicket_slots & (shiftleft(2, slot) - 1))")
     wicket_no = F.coalesce("wickets_before", F.lit(0)) + wickets
-    rows = _in_blocks(balls).join(block_scores.hint("merge"), _BLOCK)
+    rows = _in_blocks(balls).join(_block_scores(balls).hint("merge"), _BLOCK)
     return rows.select(
-        *balls.columns,
-        F.when(scoring.has_player_out(), phrase(wording.OVER_AND_BALL)).alias("w_ov"),
+        *_SCORED_COLUMNS,
+        F.when(scoring.has_player_out(), F.expr(phrase(wording.OVER_AND_BALL))).alias("w_ov"),
         F.when(scoring.has_player_out(), wicket_no).otherwise(0).alias("wicket_no"),
         F.coalesce(F.col("runs_before") + runs, "runs_before", runs).alias("sum_ball"),
     )
 
 
-def running_score(balls: DataFrame) -> DataFrame:
-    """The score after each row's delivery and, where a player is out, the number of the wicket.
+def stretches(
+    balls: DataFrame, keys: Sequence[Column | str] = (), aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The deliveries added up per block of an over, with a row of its own for each wicket.
 
-    A window over the rows themselves would put all copies of a delivery in one task. So the rows
-    are first added up per block of an over; the window runs over those blocks, and each row then
-    looks up its own block in a join that Spark can split.
+    That row has the ``wicket_ball`` and the player who is out. Copies collapse before the shuffle.
     """
-    return _scored(balls.select(*_SCORED_COLUMNS), _block_scores(balls))
+    wicket_ball = F.when(scoring.has_player_out(), F.col("ball")).alias("wicket_ball")
+    grouped = _in_blocks(balls).groupBy(*_BLOCK, wicket_ball, "wickets_player_out", *keys)
+    return grouped.agg(_runs_up_to(), F.count("*").alias("copies"), *aggregates)
+
+
+def with_falls(rows: DataFrame) -> DataFrame:
+    """Add to each wicket among :func:`stretches` its ``fall``: its position and its entries."""
+    in_play = Window.partitionBy(*INNINGS).orderBy("over_no", "block", "wicket_ball")
+    block = Window.partitionBy(*_BLOCK)
+    place = F.struct("over_no", "wicket_ball")
+    new_wicket = scoring.has_player_out() & ~place.eqNullSafe(F.lag(place).over(in_play))
+    in_block = F.struct("over_no", "block")
+    opens_block = ~in_block.eqNullSafe(F.lag(in_block).over(in_play))
+    so_far = F.sum(F.element_at("runs_up_to", -1)).over(
+        in_play.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counted = rows.withColumns(
+        {"new_wicket": new_wicket, "runs_before": F.when(opens_block, so_far)}
+    ).withColumns(
+        {
+            "wicket_no": F.count_if("new_wicket").over(in_play),
+            "runs_before": F.max("runs_before").over(block),
+            "block_runs": F.collect_list("runs_up_to").over(block),
+        }
+    )
+    sum_ball = """aggregate(
+        transform(block_runs, runs -> runs[int(wicket_ball - block)]),
+        runs_before,
+        (score, runs) -> coalesce(score + runs, score, runs)
+    )"""
+    w_ov = phrase(wording.OVER_AND_BALL, ball="wicket_ball")
+    entries = repeated(F.expr(phrase(wording.FALL_OF_WICKET, sum_ball=sum_ball, w_ov=w_ov)))
+    fall = F.struct("over_no", "wicket_ball", entries.alias("entries"))
+    return counted.withColumn("fall", F.when(scoring.has_player_out(), fall))
+
+
+def fall_line(falls: Column) -> Column:
+    """The list of an innings' falls as one line in playing order; null if it is empty."""
+    return F.when(F.size(falls) > 0, F.array_join(F.flatten(F.sort_array(falls)["entries"]), ","))
 
 
 def fall_of_wickets(balls: DataFrame) -> DataFrame:
@@ -155,8 +205,5 @@ def fall_of_wickets(balls: DataFrame) -> DataFrame:
     An entry reads '13-1 (A Name,0.5)'. Retirements are listed too, and each copy of a delivery
     repeats its entry.
     """
-    blocks = _block_scores(balls).where(F.col("wicket_slots") != 0)
-    outs = balls.where(scoring.has_player_out()).select(*_SCORED_COLUMNS)
-    wickets = _scored(count_copies(outs), blocks)
-    line = F.array_join(sorted_list(phrase(wording.FALL_OF_WICKET), POSITION), ",")
-    return wickets.groupBy(*INNINGS).agg(line.alias("result"))
+    wickets = with_falls(stretches(balls)).where(scoring.has_player_out())
+    return wickets.groupBy(*INNINGS).agg(fall_line(F.collect_list("fall")).alias("result"))

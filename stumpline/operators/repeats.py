@@ -120,27 +120,25 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def sorted_list(value: Column, order: Sequence[Column | str]) -> Column:
-    """An aggregate that lists a value in the given order, each as often as its row's ``copies``."""
-    repeated = F.array_repeat(value, F.col("copies").cast("int"))
-    entries = F.collect_list(F.struct(*order, repeated.alias("repeated")))
-    return F.flatten(F.sort_array(entries)["repeated"])
+def repeated(value: Column, copies: Column | None = None) -> Column:
+    """A list of the value, once for each of its row's ``copies``."""
+    return F.array_repeat(value, (F.col("copies") if copies is None else copies).cast("int"))
 
 
-def restore_copies(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Repeat each row ``copies`` times, sorted by ``order`` if that is given.
+def restore_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times.
 
-    A row with very many copies is handed to many tasks, a chunk each.
+    That happens where the row is, up to one chunk of copies. Only the further chunks of a row with
+    very many are shuffled, so that they are shared among many tasks.
     """
-    first = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_CHUNK)))
-    last = F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), "copies")
+    chunk = F.lit(_COPIES_PER_CHUNK)
     # The chunks are tiny until they are expanded, so Spark would merge them if given the choice.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = (
-        rows.withColumn("first_copy", first)
+    overflow = (
+        rows.where(F.col("copies") > chunk)
+        .withColumn("first_copy", F.explode(F.sequence(chunk + 1, "copies", chunk)))
         .repartition(tasks, "id", "first_copy")
-        .withColumn("copy", F.explode(F.sequence("first_copy", last)))
     )
-    if order:
-        repeated = repeated.orderBy(*order, "first_copy")
-    return repeated.drop("copies", "first_copy", "copy")
+    each_copy = F.sequence("first_copy", F.least(F.col("first_copy") + chunk - 1, "copies"))
+    chunks = rows.withColumn("first_copy", F.lit(1)).union(overflow)
+    return chunks.withColumn("copy", F.explode(each_copy)).drop("copies", "first_copy", "copy")

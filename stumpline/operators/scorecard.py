@@ -1,53 +1,131 @@
-"""The whole scorecard page, for every match in one plan."""
+"""The whole scorecard page, for every match in one plan.
+
+The deliveries are reduced twice on the map side, per batter and per stretch of an over, from almost
+disjoint columns. Both results are then shuffled together by match, and all else happens in place.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions import wording
+from stumpline.functions import scoring, wording
+from stumpline.functions.scoring import ITEMISED_EXTRAS, summed
 from stumpline.operators import batting, bowling, innings
 from stumpline.operators.navigation import match_lookup
-from stumpline.operators.repeats import sorted_list
+from stumpline.operators.repeats import repeated
 from stumpline.schema import INNINGS
 
 
-def _as_card(lines: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """The lines of each innings as one list, sorted by each column in turn, nulls last."""
-    order = [part for column in columns for part in (F.isnull(column), column)]
-    return lines.groupBy(*INNINGS).agg(sorted_list(F.struct(*columns), order).alias(name))
+def _reduced(balls: DataFrame) -> DataFrame:
+    """A row per batter, where ``bats`` is true, and a row per bowler and stretch, by match."""
+    batters = batting.figures_with_arrival(balls).withColumn("bats", F.lit(True))
+    dismissed = scoring.has_wicket() & scoring.has_player_out()
+    keys = [
+        "meta_date",
+        "bowler",
+        dismissed.alias("dismissed"),
+        F.when(dismissed, F.expr(wording.dismissal_text())).alias("status"),
+    ]
+    aggregates = [
+        F.sum("total").alias("runs"),
+        *summed(*ITEMISED_EXTRAS),
+        F.count_if(scoring.is_bowler_wicket()).alias("w"),
+        F.count_if(scoring.has_wicket()).alias("wickets"),
+        F.max("ball").alias("ball"),
+    ]
+    bowled = innings.stretches(balls, keys, aggregates).withColumn("bats", F.lit(False))
+    return batters.unionByName(bowled, allowMissingColumns=True).repartition("id")
+
+
+def _players(balls: DataFrame) -> DataFrame:
+    """A row per player on either card, with their position. The bowlers carry the totals."""
+    named = F.coalesce("batter", "wickets_player_out")
+    rows = innings.with_falls(_reduced(balls)).withColumn(
+        "outs", batting.outs_of(named, F.col("dismissed"))
+    )
+    player = F.coalesce("batter", "bowler").alias("player")
+    players = rows.groupBy(*INNINGS, "bats", player, "meta_date").agg(
+        *summed("runs", "bowl", "fours", "sixes", "w", "wickets", *ITEMISED_EXTRAS),
+        F.max("sr").alias("sr"),
+        F.first(F.when(F.col("bats"), F.col("outs"))).alias("outs"),
+        F.size(F.collect_set("over_no")).cast("long").alias("overs"),
+        F.coalesce(F.min("first_ball"), F.min("over_no")).alias("first_seen"),
+        F.max("over_no").alias("over_no"),
+        scoring.last_ball().alias("ball"),
+        F.collect_list("fall").alias("falls"),
+    )
+    placed = innings.with_card_position(players, "player", "first_seen", [*INNINGS, "bats"])
+    return placed.selectExpr(
+        "*",
+        *(f"player AS {role}" for role in ("batter", "bowler")),
+        *(f"player_order AS {role}_order" for role in ("batter", "bowler")),
+        "wides AS wd",
+        "noballs AS nb",
+    )
+
+
+def _sortable(fields: Sequence[Column]) -> Column:
+    """A ``line`` of a card, behind what sorts it by each field in turn, nulls last."""
+    order = (part for field in fields for part in (field.isNull(), field))
+    return F.struct(F.struct(*order).alias("order"), F.struct(*fields).alias("line"))
 
 
-def match_scorecard(balls: DataFrame, matches: DataFrame, match_id: str | None = None) -> DataFrame:
+def _innings(balls: DataFrame) -> DataFrame:
+    """The part of the page that comes from the deliveries."""
+
+    def lines_for(out: Column) -> Column:
+        return repeated(_sortable(batting.shown_line(out.status)), out.copies)
+
+    batting_lines = F.flatten(F.transform("outs", lines_for))
+    batting_card = F.flatten(F.collect_list(F.when(F.col("bats"), batting_lines)))
+    bowling_card = F.collect_list(F.when(~F.col("bats"), _sortable(bowling.shown_line())))
+    totals = (
+        _players(balls)
+        .groupBy(*INNINGS)
+        .agg(
+            F.sort_array(batting_card)["line"].alias("batting"),
+            F.sort_array(bowling_card)["line"].alias("bowling"),
+            F.expr(wording.extras_text()).alias("extras"),
+            innings.fall_line(F.flatten(F.collect_list("falls"))).alias("fall_of_wickets"),
+            F.sum(F.when(~F.col("bats"), F.col("runs"))).alias("runs"),
+            F.sum("wickets").alias("wickets"),
+            F.max("over_no").alias("max_over"),
+            scoring.last_ball().alias("last_ball"),
+        )
+    )
+    return innings.with_score_labels(totals)
+
+
+def match_scorecard(
+    balls: DataFrame, matches: DataFrame, match_id: str | None = None, unplayed: bool = False
+) -> DataFrame:
     """One row per innings: result, toss, score, both cards, extras, unused batters and wickets.
 
-    An innings without a header still gets its row. Each part of the page is reduced to one row
-    per innings before the parts are joined, and ``match_id`` is pushed into every scan.
+    An innings without a header still gets its row. With ``unplayed``, so does a header without an
+    innings, which has only a result and a toss. ``match_id`` is pushed into every scan.
     """
     balls, matches = match_lookup(balls, match_id), match_lookup(matches, match_id)
-
-    result = wording.result_text(F.col("outcome")).alias("result_by")
-    headings = matches.select("id", "toss", result).distinct()
-    bowling_lines = bowling.bowling_lines(balls).withColumn("copies", F.lit(1))
-    parts = [
-        batting.counted_team_sheets(matches),
-        _as_card(batting.batting_lines(balls), batting.DISPLAY_COLUMNS, "batting"),
-        _as_card(bowling_lines, bowling.DISPLAY_COLUMNS, "bowling"),
-        innings.fall_of_wickets(balls),
-    ]
-
-    page = innings.innings_summary(balls, innings.extras_line()).join(headings, "id", "left")
-    for part in parts:
-        page = page.join(part.hint("merge"), INNINGS, "left")
-    return page.select(
+    headings = (
+        matches.groupBy("id")
+        .agg(
+            F.first(F.expr(wording.outcome_text())).alias("result_by"),
+            F.first("toss").alias("toss"),
+            F.first("players").alias("players"),
+            F.count("*").alias("copies"),
+        )
+        .hint("merge")
+    )
+    page = _innings(balls).join(headings, "id", "full" if unplayed else "left")
+    return page.withColumn("names", F.try_element_at("players", "team")).select(
         *INNINGS,
         innings.innings_number().alias("innings_no"),
         "result_by",
-        wording.toss_text(F.col("toss")).alias("toss_text"),
+        F.expr(wording.toss_text()).alias("toss_text"),
         "score",
         "batting",
         "extras",
         "bowling",
         batting.unused_players(F.col("batting.batter")).alias("did_not_bat"),
-        F.col("result").alias("fall_of_wickets"),
+        "fall_of_wickets",
     )

@@ -44,6 +44,28 @@ def test_reports_force_no_broadcast_and_stay_in_the_jvm(spark, sample_dir, setti
     assert not re.search("Broadcast|Cartesian|EvalPython", physical_plan(report(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "report, scans, shuffles",
+    [
+        (scorecards.match_scorecard, 2, 4),
+        (scorecards.batting_card, 2, 4),
+        (scorecards.batting_card_ordered, 2, 4),
+        (scorecards.batting_display, 2, 4),
+        (scorecards.fall_of_wickets, 1, 2),
+    ],
+)
+def test_cards_take_few_scans_and_shuffles(spark, sample_dir, settings, report, scans, shuffles):
+    # Only a plan that is not adaptive shows beforehand which shuffles are reused.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    plan = report(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("FileScan.*ball_log", plan)) == scans
+    assert plan.count("- Exchange") == shuffles
+    assert "rangepartitioning" not in plan
+    # Between each scan of the deliveries and the shuffle above it, rows are added up.
+    above_scans = re.split("FileScan.*ball_log", plan)[:-1]
+    assert all("partial_" in part.rpartition("- Exchange")[2] for part in above_scans)
+
+
 def test_a_match_id_reaches_every_scan(tables):
     lookups = [match_lookup(view, "77") for view in scorecard_views(*tables).values()]
     for rows in [*lookups, match_scorecard(*tables, match_id="77")]:
