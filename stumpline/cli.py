@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.operators import inspection
 from stumpline.operators.deliveries import placed
+from stumpline.operators.navigation import narrowed
 from stumpline.operators.scorecard import match_scorecard
-from stumpline.plans import ingest, merges, publish, refresh
+from stumpline.plans import ingest, merges, publish, refresh, views
 from stumpline.queries import all_queries
 from stumpline.rendering import scorecard_text
-from stumpline.session import build_session, local_session
+from stumpline.session import build_session, local_session, own_session
 from stumpline.sources.documents import open_documents
 from stumpline.sources.keyed_table import KeyedTable
 from stumpline.sources.staging import read_staging
-from stumpline.sources.tables import Warehouse
+from stumpline.sources.storage import releasing
+from stumpline.sources.tables import Warehouse, passing_namespace, read_table
 from stumpline.streaming import live
 from stumpline.streaming.ingest import ingest_files
 from stumpline.streaming.runtime import read_feed
@@ -51,9 +53,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild all fourteen tables from the staged files."""
+    """Rebuild all fourteen tables from the staged files, with the views and menus over them."""
     warehouse = Warehouse.in_namespace(spark, args.namespace, args.folder)
-    tables = refresh.refresh_tables(read_staging(spark, args.staging), warehouse)
+    tables = refresh.refresh_namespace(read_staging(spark, args.staging), warehouse)
     return publish.inventory(tables, "table_name")
 
 
@@ -62,25 +64,54 @@ def _scorecards(spark: SparkSession, args: Namespace) -> None:
     refresh.build_scorecards(read_staging(spark, args.staging), Warehouse(spark, args.folder))
 
 
+def _opened(spark: SparkSession, folder: str) -> SparkSession:
+    """A session whose current namespace has the tables, views and menus of a refreshed folder."""
+    warehouse = passing_namespace(spark, folder)
+    refresh.open_namespace(warehouse)
+    session = own_session(spark, {})
+    session.catalog.setCurrentDatabase(warehouse.namespace)
+    return session
+
+
+def _menu(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List a refreshed folder's years, the events of a year, or the fixtures of an event."""
+    session = _opened(spark, args.folder)
+    if args.event is not None:
+        return narrowed(session.table("list_matches"), year=args.year, event_name=args.event)
+    return narrowed(session.table("list_events" if args.year else "list_years"), year=args.year)
+
+
 def _page(spark: SparkSession, args: Namespace) -> None:
     """Print the scorecard of one match in a refreshed folder."""
-    warehouse = Warehouse(spark, args.folder)
-    balls = placed(warehouse.read("deliveries"))
-    page = match_scorecard(balls, warehouse.read("staged_info"), args.id)
+    if args.id is not None:
+        warehouse = Warehouse(spark, args.folder)
+        balls = placed(warehouse.read("deliveries"))
+        page = match_scorecard(balls, warehouse.read("staged_info"), args.id, unplayed=True)
+    elif None in (args.year, args.event, args.teams):
+        raise SystemExit("Name a match id, or else --year, --event and --teams")
+    else:
+        session = _opened(spark, args.folder)
+        namespace = session.catalog.currentDatabase()
+        page = views.browse(session, namespace, args.year, args.event, *args.teams)
     print(scorecard_text(page.orderBy("innings_no", "team").collect()))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over the tables and views of a refreshed folder."""
-    publish.publish_warehouse(Warehouse(spark, args.folder))
-    return publish.run_sql(spark, args.statement, **dict(args.parameter))
+    """Run SQL over the tables, views and menus of a refreshed folder."""
+    return publish.run_sql(_opened(spark, args.folder), args.statement, **dict(args.parameter))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the subfolders that no table of a folder reads any more."""
+    for folder in Warehouse(spark, args.folder).superseded():
+        print(folder)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the staged files into a store that begins as a copy of the given documents."""
     store = merges.DocumentStore(spark, args.store)
     if not store.exists():
-        store.start_from(spark.read.parquet(args.documents))
+        store.start_from(read_table(spark, args.documents))
     return store.merge(read_staging(spark, args.staging)).groupBy("action").count()
 
 
@@ -88,13 +119,13 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Apply feed messages to a store that begins as a copy of the given deliveries."""
     store = merges.DeliveryStore(spark, args.store)
     if not store.exists():
-        store.start_from(placed(spark.read.parquet(args.deliveries)))
+        store.start_from(placed(read_table(spark, args.deliveries)))
     store.merge(spark.read.parquet(args.feed))
 
 
 def _refresh_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recount the stored totals of the innings that feed messages touch."""
-    balls = placed(spark.read.parquet(args.deliveries))
+    balls = placed(read_table(spark, args.deliveries))
     store = merges.TotalsStore(spark, args.store)
     if not store.exists():
         store.start_from(balls)
@@ -119,7 +150,7 @@ def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow_events(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the hourly feed traffic per event current, given the table staged_info."""
-    matches = spark.read.parquet(args.matches)
+    matches = read_table(spark, args.matches)
     feed = read_feed(spark, args.feed)
     return live.keep_event_activity(feed, matches, args.folder, args.every)
 
@@ -155,7 +186,13 @@ def _parser() -> argparse.ArgumentParser:
         "--folder", help="where the tables go; by default the namespace's location"
     )
     command("scorecards", _scorecards, "staging", "folder")
-    command("page", _page, "folder", "id")
+    menu, page = command("menu", _menu, "folder"), command("page", _page, "folder")
+    page.add_argument("id", nargs="?", help="the match; or choose --year, --event and --teams")
+    page.add_argument("--teams", nargs=2, metavar=("TEAM1", "TEAM2"))
+    for choosing in (menu, page):
+        choosing.add_argument("--year", type=int)
+        choosing.add_argument("--event")
+    command("superseded", _superseded, "folder")
     command("upsert", _upsert, "documents", "staging", "store")
     command("merge-feed", _merge_feed, "deliveries", "feed", "store")
     command("refresh-totals", _refresh_totals, "deliveries", "feed", "store")
@@ -179,10 +216,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    result = args.run(local_session() if args.local else build_session(), args)
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    with releasing():
+        result = args.run(local_session() if args.local else build_session(), args)
+        if result is None:
+            return
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)

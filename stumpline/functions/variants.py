@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Enough for the smallest double.
+_MOST_DECIMALS = 340
+
 
 def viewed_as(value: Column, ddl_type: str) -> Column:
     """The value as the given type, with null in place of every part that has another shape."""
@@ -22,11 +25,19 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
-    """A string unchanged, a number as its digits, and anything else as null."""
-    return F.when(kind_of(value).isin("string", "number"), viewed_as(value, "string"))
+def plain_digits(number: str) -> str:
+    """SQL for the text of a number, written out in full if it has an exponent."""
+    written_out = f"format_number(double({number}), '0.' || repeat('#', {_MOST_DECIMALS}))"
+    return f"if(contains(lower({number}), 'e'), {written_out}, {number})"
+
+
+def text_at(column: str, path: str) -> Column:
+    """What a variant has at a path: a string unchanged, a number as its digits, or else null."""
+    kind = kind_of(F.variant_get(column, path, "variant"))
+    text = f"variant_get({column}, '{path}', 'string')"
+    return F.when(kind == "string", F.expr(text)).when(kind == "number", F.expr(plain_digits(text)))
 
 
 def as_whole_number(value: Column) -> Column:
-    """A whole number, or null. Unlike a cast, this takes neither "4" nor 4.5 nor true."""
-    return F.to_json(value).try_cast("long")
+    """A number without a fraction or an exponent, or else null, as for "4", 4.0 and true."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", viewed_as(value, "long"))

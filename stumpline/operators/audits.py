@@ -1,5 +1,6 @@
 """Finding stored data that would make a scorecard or a total wrong."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -7,8 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.algorithms.joins import join_grouped
+from stumpline.functions import wording
+from stumpline.functions.dates import year_of
 from stumpline.operators.deliveries import all_deliveries
-from stumpline.operators.repeats import delivery_copies, delivery_sets, members, totals_once
+from stumpline.operators.navigation import select_match
+from stumpline.operators.repeats import (
+    count_copies,
+    delivery_copies,
+    delivery_sets,
+    members,
+    totals_once,
+)
 from stumpline.schema import DELIVERY, INNINGS
 
 
@@ -51,6 +61,67 @@ def delivery_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return by_content.union(by_position)
 
 
+def header_audit(matches: DataFrame) -> DataFrame:
+    """One row per match id and ``rule`` that its header breaks.
+
+    repeated: it is stored more than once. bad_date, no_event: the menus cannot file it. misfiled:
+    it was played in another year than it is filed under. hidden: the menus lead to another match of
+    the same teams. bad_teams: it lacks two different sides. bad_toss, bad_winner: these are not won
+    by a side. no_result_text: the page shows no result. bad_squad: a side's team sheet is missing
+    or empty, or has a null or repeated name.
+    """
+    sides = F.array_compact(F.array("team1", "team2"))
+
+    def is_side(team: str) -> Column:
+        return F.array_contains(sides, F.col(team)).eqNullSafe(True)
+
+    def has_bad_sheet(side: Column) -> Column:
+        names = F.try_element_at("players", side)
+        different = F.array_size(F.array_distinct(F.array_compact(names)))
+        return ~((different > 0) & (different == F.array_size(names))).eqNullSafe(True)
+
+    own_faults = {
+        "bad_date": year_of("meta_date").isNull(),
+        "misfiled": year_of("meta_date") != year_of("get(dates, 0)"),
+        "no_event": F.isnull("event.name"),
+        "bad_teams": F.size(F.array_distinct(sides)) < 2,
+        "bad_toss": ~is_side("toss.winner") | F.isnull("toss.decision"),
+        "bad_winner": F.isnotnull("outcome.winner") & ~is_side("outcome.winner"),
+        "no_result_text": F.expr(wording.outcome_text()).isNull(),
+        "bad_squad": F.exists(sides, has_bad_sheet),
+    }
+    rules = {name: F.col(name) for name in own_faults} | {
+        "repeated": F.col("copies") > 1,
+        "hidden": ~F.col("bad_date") & ~F.col("no_event") & F.isnull("shown"),
+    }
+    judged = count_copies(matches.withColumns(own_faults).select("id", *own_faults))
+    shown = select_match(matches).select("id", F.lit(True).alias("shown"))
+    return _breaches(judged.join(shown, "id", "left"), rules).select("id", "rule")
+
+
+def card_balance(view: Callable[[str], DataFrame]) -> DataFrame:
+    """Per innings, what the cards of the named scorecard views add up to.
+
+    ``unexplained`` is the bowlers' runs less the batters' and the extras shown. Byes raise it, and
+    a batter who is listed twice lowers it.
+    """
+    batting = view("batting_card_ordered").groupBy(*INNINGS).agg(
+        F.count("*").alias("batting_rows"), F.sum("runs").alias("batting_runs")
+    )
+    bowling = view("bowling_card_ordered").groupBy(*INNINGS).agg(
+        F.count("*").alias("bowling_rows"),
+        F.sum("runs").alias("bowling_runs"),
+        F.sum("w").alias("bowler_wickets"),
+    )
+    shown_extras = F.substring_index("extras", " ", 1).cast("long").alias("shown_extras")
+    balance = view("innings_score").select(*INNINGS, "sc_wicket")
+    for part in (batting, bowling, view("extras_summary").select(*INNINGS, shown_extras)):
+        balance = balance.join(part, INNINGS, "left")
+    unexplained = F.col("bowling_runs") - F.col("batting_runs") - F.col("shown_extras")
+    results = view("match_result").select("id", "result_by").distinct()
+    return balance.fillna(0).withColumn("unexplained", unexplained).join(results, "id", "left")
+
+
 def result_audit(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Each stated result against the ball-by-ball totals: 'ok', 'wrong_winner' or 'wrong_margin'.
 

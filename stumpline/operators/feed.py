@@ -41,23 +41,36 @@ def settled_totals(balls: DataFrame) -> DataFrame:
     )
 
 
-def version_history(versions: Column) -> Column:
-    """Annotate the distinct (msg_id, voided, total) of a delivery, given in msg_id order.
+def version_history(versions: DataFrame) -> DataFrame:
+    """The distinct messages about each delivery that has several, annotated in msg_id order.
 
     Each gets its ``version`` from 1, its ``next_msg_id``, and the ``runs_change`` it made.
     """
-
-    def worth(message: Column) -> Column:
-        return F.coalesce(F.when(~message["voided"], message["total"]), F.lit(0))
-
-    def annotated(message: Column, index: Column) -> Column:
-        return F.struct(
-            message["msg_id"].alias("msg_id"),
-            (index + 1).cast("long").alias("version"),
-            message["voided"].alias("voided"),
-            message["total"].alias("total"),
-            F.get(versions, index + 1)["msg_id"].alias("next_msg_id"),
-            (worth(message) - worth(F.get(versions, index - 1))).alias("runs_change"),
+    issued = Window.partitionBy(*DELIVERY).orderBy("msg_id")
+    worth = F.coalesce(F.when(~F.col("voided"), F.col("total")), F.lit(0))
+    history = versions.select(
+        *DELIVERY,
+        "msg_id",
+        F.row_number().over(issued).cast("long").alias("version"),
+        "voided",
+        "total",
+        F.lead("msg_id").over(issued).alias("next_msg_id"),
+        (worth - F.lag(worth, default=0).over(issued)).alias("runs_change"),
+    )
+    return history.where((F.col("version") > 1) | F.col("next_msg_id").isNotNull())
+
+
+def joined_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the disjoint spans (id, started_at, ended_at, messages) that a short pause parts."""
+    in_time = Window.partitionBy("id").orderBy("started_at")
+    pause = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(in_time)
+    return (
+        spans.withColumn("session", F.count_if(pause > gap_seconds * 1_000_000).over(in_time))
+        .groupBy("id", "session")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("messages").alias("messages"),
         )
-
-    return F.transform(versions, annotated)
+        .drop("session")
+    )

@@ -95,11 +95,12 @@ def schema_drift(open_documents: DataFrame) -> DataFrame:
     )
     occurrences = open_documents.select("file_name", "document_no", F.explode(paths).alias("path"))
     per_document = occurrences.groupBy("path", "file_name", "document_no").count()
-    return per_document.groupBy("path").agg(
+    drift = per_document.groupBy("path").agg(
         F.sum("count").alias("n_values"),
         F.count("*").alias("n_documents"),
         F.min("file_name").alias("first_file"),
     )
+    return store(drift, "drift")
 
 
 def file_verdicts(parsed_files: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import year_of
 
 
-def _narrowed(rows: DataFrame, **choices: str | int | None) -> DataFrame:
+def narrowed(rows: DataFrame, **choices: str | int | None) -> DataFrame:
+    """The rows that have the chosen value in each named column."""
     for column, choice in choices.items():
         if choice is not None:
             rows = rows.where(F.col(column) == choice)
@@ -21,7 +22,7 @@ def match_lookup(
     rows: DataFrame, match_id: str | None = None, team: str | None = None
 ) -> DataFrame:
     """The rows of one match, team or innings in any table or view. Ids are compared as text."""
-    return _narrowed(rows, id=None if match_id is None else str(match_id), team=team)
+    return narrowed(rows, id=None if match_id is None else str(match_id), team=team)
 
 
 def in_events(matches: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def list_years(matches: DataFrame) -> DataFrame:
 def list_events(matches: DataFrame, year: int | None = None) -> DataFrame:
     """The events of each year. Matches outside any event show as a null name."""
     events = matches.select(year_of("meta_date").alias("year"), "event.name")
-    return _narrowed(events.dropna(subset="year"), year=year).distinct()
+    return narrowed(events.dropna(subset="year"), year=year).distinct()
 
 
 def list_matches(
@@ -51,7 +52,7 @@ def list_matches(
 ) -> DataFrame:
     """The fixtures of each event and year."""
     fixtures = in_events(matches).select("year", "event_name", "id", "team1", "team2")
-    return _narrowed(fixtures, year=year, event_name=event)
+    return narrowed(fixtures, year=year, event_name=event)
 
 
 def team_options(
@@ -74,7 +75,7 @@ def select_match(
 
     Of repeat fixtures, the one with the smallest id as text is shown.
     """
-    fixtures = _narrowed(list_matches(matches, year, event), team1=team1, team2=team2)
+    fixtures = narrowed(list_matches(matches, year, event), team1=team1, team2=team2)
     return fixtures.groupBy("year", "event_name", "team1", "team2").agg(
         F.min("id").alias("id"), F.count_distinct("id").alias("n_matches")
     )

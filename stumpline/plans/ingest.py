@@ -1,41 +1,49 @@
-"""Loading staged files, given as rows of (file_name, body). Every file is parsed once."""
+"""Loading staged files, given as rows of (file_name, body).
+
+Every file is opened, parsed and written once. That write is partitioned: one partition is the raw
+table as it stands, and the other holds the few files that need a second look.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.inspection import OK, file_verdicts
-from stumpline.schema import DOCUMENT_SCHEMA
-from stumpline.session import tuned
-from stumpline.sources.documents import documents_of, open_documents, parse_files
-from stumpline.sources.storage import Scratch
-from stumpline.sources.tables import Warehouse
+from stumpline.schema import DOCUMENT_SCHEMA, RAW_SCHEMA
+from stumpline.session import side_by_side
+from stumpline.sources.documents import match_id, open_documents, parse_files
+from stumpline.sources.storage import Scratch, make_folder
+from stumpline.sources.tables import INDEX_IDS, Warehouse
 
 _VERDICT_COLUMNS = ["file_name", "id", "n_documents", "verdict", "detail"]
 
-_LOSSLESS_SETTINGS = {
-    # Otherwise a file in which one object repeats a key would not be loaded at all.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Splitting such deep variants into columns makes both writing and reading several times slower.
-    "spark.sql.variant.inferShreddingSchema": "false",
-}
+
+def _write_apart(rows: DataFrame, sound: Column, folder: str) -> tuple[str, DataFrame]:
+    """Make the rows a folder's content. Returns where the sound ones are, and the others."""
+    spark = rows.sparkSession
+    writer = rows.withColumn("sound", sound).write.partitionBy("sound").mode("overwrite")
+    writer.options(partitionOverwriteMode="static", **INDEX_IDS).parquet(folder)
+    sound_part, other_part = f"{folder}/sound=true", f"{folder}/sound=false"
+    make_folder(spark, sound_part)
+    make_folder(spark, other_part)
+    return sound_part, spark.read.schema(rows.schema).parquet(other_part)
 
 
-def raw_tables(parsed_files: DataFrame) -> dict[str, DataFrame]:
-    """All documents of the readable files, and the names of the others with their problem."""
-    return {
-        "raw_matches": documents_of(parsed_files),
-        "unreadable_files": parsed_files.dropna(subset="problem").select("file_name", "problem"),
-    }
+def write_raw(files: DataFrame, folder: str) -> tuple[str, DataFrame]:
+    """Parse files into a folder. Returns where their documents are, and the unreadable files."""
+    rows = parse_files(files).where(F.col("problem").isNotNull() | (F.col("n_documents") > 0))
+    rows = rows.select("id", F.inline_outer("documents"), "file_name", "problem")
+    location, unreadable = _write_apart(rows, F.col("problem").isNull(), folder)
+    return location, unreadable.select("file_name", "problem")
 
 
 def load_raw(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the tables raw_matches and unreadable_files, and return the first."""
-    with Scratch(warehouse.spark, "parsed-files") as scratch:
-        parsed = scratch.store(parse_files(files).drop("body"))
-        return warehouse.write_all(raw_tables(parsed))["raw_matches"]
+    location, unreadable = write_raw(files, warehouse.draft("raw_matches"))
+    warehouse.write("unreadable_files", unreadable)
+    return warehouse.switch("raw_matches", location, RAW_SCHEMA)
 
 
 def load_lossless(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -45,51 +53,62 @@ def load_lossless(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     fields = F.col("fields")
     declared = DOCUMENT_SCHEMA.names
-    with tuned(warehouse.spark, _LOSSLESS_SETTINGS):
-        raw = open_documents(files).select(
-            "id",
-            *(fields[name].alias(name) for name in declared),
-            F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other"),
-        )
-        return warehouse.write("raw_matches_lossless", raw)
-
+    raw = open_documents(files).select(
+        "id",
+        *(fields[name].alias(name) for name in declared),
+        F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other"),
+    )
+    return warehouse.write("raw_matches_lossless", raw)
 
-def _screened(files: DataFrame) -> DataFrame:
-    """Parsed files. Only those that are bound for quarantine whatever their name keep a body."""
-    return parse_files(files).withColumn("body", F.when(F.col("n_documents") != 1, F.col("body")))
 
+def _screened(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parsed files, of which those are ``certain`` that are ok whatever the other files hold.
 
-def _name_clashes(verdicts: DataFrame) -> DataFrame:
-    """The files that are sound in themselves, but whose id another file claims too."""
-    clashing = (F.col("n_documents") == 1) & (F.col("verdict") != OK)
-    return verdicts.where(clashing).select(*_VERDICT_COLUMNS)
+    All others keep their body for the quarantine. Names alone tell which files may share an id.
+    """
+    named = files.select("file_name", "body", match_id())
+    shared_ids = scratch.store(named.groupBy("id").count().where(F.col("count") > 1))
+    certain = (F.col("n_documents") == 1) & F.col("count").isNull()
+    parsed = parse_files(named.join(shared_ids, "id", "left")).withColumn("certain", certain)
+    return parsed.withColumn("body", F.when(~F.col("certain"), F.col("body"))).drop("count")
 
 
-def _quarantined(files: DataFrame, verdicts: DataFrame, clashes: DataFrame) -> DataFrame:
-    """Every rejected file with its body. Only name clashes have to fetch theirs by a join."""
-    faulty = verdicts.where(F.col("n_documents") != 1).select(*_VERDICT_COLUMNS, "body")
-    return faulty.unionByName(clashes.join(files.select("file_name", "body"), "file_name"))
+def _quarantine(verdicts: DataFrame, reports: Warehouse) -> None:
+    rejected = verdicts.where(F.col("verdict") != OK)
+    reports.write("quarantine", rejected.select(*_VERDICT_COLUMNS, "body"))
 
 
 def validate(files: DataFrame, reports: Warehouse) -> DataFrame:
     """Replace the tables file_verdicts and quarantine, and return the first. Nothing is loaded."""
     with Scratch(reports.spark, "parsed-files") as scratch:
-        verdicts = file_verdicts(scratch.store(_screened(files).drop("documents")))
-        stored = reports.write("file_verdicts", verdicts.select(*_VERDICT_COLUMNS))
-        reports.write("quarantine", _quarantined(files, verdicts, _name_clashes(stored)))
-    return stored
+        verdicts = file_verdicts(scratch.store(_screened(files, scratch).drop("documents")))
+        _quarantine(verdicts, reports)
+        return reports.write("file_verdicts", verdicts.select(*_VERDICT_COLUMNS))
 
 
-@contextmanager
-def accepted_documents(files: DataFrame, reports: Warehouse) -> Iterator[DataFrame]:
-    """The documents whose id occurs just once, readable until the ``with`` block ends.
+def write_accepted(files: DataFrame, folder: str, reports: Warehouse) -> str:
+    """Parse files into a new folder, and return where the documents are whose id occurs just once.
 
     All other files are set aside in the table quarantine, with their verdict and content.
     """
+    with Scratch(reports.spark, "shared-ids") as scratch:
+        rows = _screened(files, scratch).select("*", F.inline_outer(F.slice("documents", 1, 1)))
+        location, doubtful = _write_apart(rows.drop("documents"), F.col("certain"), folder)
+    verdicts = file_verdicts(doubtful)
+    cleared = verdicts.where(F.col("verdict") == OK).select(*RAW_SCHEMA.names)
+    side_by_side(
+        reports.spark,
+        [
+            lambda: _quarantine(verdicts, reports),
+            lambda: cleared.write.options(**INDEX_IDS).parquet(location, mode="append"),
+        ],
+    )
+    return location
+
+
+@contextmanager
+def accepted_documents(files: DataFrame, reports: Warehouse) -> Iterator[DataFrame]:
+    """The documents of :func:`write_accepted`, readable until the ``with`` block ends."""
     with Scratch(reports.spark, "parsed-files") as scratch:
-        parsed = scratch.store(_screened(files))
-        verdicts = file_verdicts(parsed)
-        clashes = scratch.store(_name_clashes(verdicts))
-        reports.write("quarantine", _quarantined(files, verdicts, clashes))
-        single = parsed.where(F.col("n_documents") == 1)
-        yield documents_of(single.join(clashes, "file_name", "left_anti"))
+        location = write_accepted(files, scratch.folder, reports)
+        yield reports.spark.read.schema(RAW_SCHEMA).parquet(location)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.feed import amended, deciding_messages, settled_totals
 from stumpline.operators.repeats import delivery_copies
+from stumpline.operators.revisions import revision_changes
 from stumpline.plans.ingest import accepted_documents
 from stumpline.schema import DELIVERY, INNINGS
 from stumpline.sources.keyed_table import KeyedTable
@@ -52,6 +53,13 @@ class DocumentStore(_Store):
         return actions
 
 
+def preview_merge(landed: DataFrame, files: DataFrame, reports: Warehouse) -> DataFrame:
+    """Replace and return revision_changes: what the files would change in landed matches."""
+    with accepted_documents(files, reports) as staged, Scratch(reports.spark, "ids") as scratch:
+        ids = scratch.store(staged.select("id").join(landed.select("id").distinct(), "id"))
+        return reports.write("revision_changes", revision_changes(landed, staged, ids))
+
+
 class DeliveryStore(_Store):
     """Stored deliveries, to which the scorers' messages are applied.
 

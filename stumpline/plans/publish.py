@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.operators import batting, bowling, headers, innings
-from stumpline.operators.deliveries import placed
-from stumpline.sources.tables import Warehouse
 
 
 def scorecard_views(balls: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
@@ -36,12 +34,6 @@ def publish(relations: Mapping[str, DataFrame]) -> list[str]:
     return list(relations)
 
 
-def publish_warehouse(warehouse: Warehouse) -> list[str]:
-    """Publish the tables of a refreshed warehouse and the scorecard views over them."""
-    tables = {name: warehouse.read(name) for name in warehouse.table_names()}
-    return publish(tables | scorecard_views(placed(tables["deliveries"]), tables["staged_info"]))
-
-
 def run_sql(spark: SparkSession, statement: str, /, **parameters: object) -> DataFrame:
     """Run SQL over what is published. Each ``:name`` is bound as a value, never pasted in."""
     return spark.sql(statement, args=parameters)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from stumpline.operators import batting, bowling, deliveries, headers
 from stumpline.operators.scorecard import match_scorecard
-from stumpline.plans.ingest import accepted_documents
+from stumpline.plans.ingest import accepted_documents, write_accepted
+from stumpline.plans.views import MENU_VIEWS, SCORECARD_VIEWS, keep_views
+from stumpline.schema import RAW_SCHEMA
 from stumpline.sources.storage import Scratch
 from stumpline.sources.tables import Warehouse
 
@@ -52,13 +54,39 @@ def refresh_tables(files: DataFrame, warehouse: Warehouse) -> dict[str, DataFram
 
     Unreadable files and repeated ids go to reports/quarantine in the warehouse's folder.
     """
-    with accepted_documents(files, _reports(warehouse)) as accepted:
-        documents = warehouse.write("raw_matches", accepted)
+    accepted = write_accepted(files, warehouse.draft("raw_matches"), _reports(warehouse))
+    documents = warehouse.switch("raw_matches", accepted, RAW_SCHEMA)
     tables = warehouse.write_all(play_tables(documents) | header_tables(documents))
     summaries = warehouse.write_all(summary_tables(tables["deliveries"]))
     return {"raw_matches": documents} | tables | summaries
 
 
+def refresh_namespace(files: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The same for a warehouse in a namespace, which also gets the views and the menus."""
+    tables = refresh_tables(files, warehouse)
+    keep_views(warehouse, SCORECARD_VIEWS | MENU_VIEWS)
+    return tables
+
+
+def open_namespace(warehouse: Warehouse) -> None:
+    """List a refreshed folder's tables, views and menus in a catalog that does not know them."""
+    warehouse.enter_tables()
+    keep_views(warehouse, SCORECARD_VIEWS | MENU_VIEWS)
+
+
+def store_with_views(balls: DataFrame, matches: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the six tables that the scorecard views read, and those views, in a namespace."""
+    stored = warehouse.write_all(
+        {
+            "deliveries": balls,
+            "match_outcome": headers.match_outcome(matches),
+            "match_players": headers.match_players(matches),
+        }
+    )
+    warehouse.write_all(summary_tables(stored["deliveries"]))
+    keep_views(warehouse)
+
+
 def build_scorecards(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace and return the table scorecards, straight from the staged files.
 
@@ -68,7 +96,7 @@ def build_scorecards(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         accepted_documents(files, _reports(warehouse)) as documents,
         Scratch(warehouse.spark, "deliveries") as scratch,
     ):
-        # Each part of the page reads its own few columns, which is cheap only from a flat table.
+        # Each card reads its own few columns, which is cheap only from a flat table.
         balls = scratch.store(deliveries.placed(play_tables(documents)["deliveries"]))
         matches = headers.staged_info(headers.raw_info(documents))
         return warehouse.write("scorecards", match_scorecard(balls, matches))

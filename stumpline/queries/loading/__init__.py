@@ -1,19 +1,18 @@
 """From staged files and landed documents to stored tables."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.functions.variants import as_text, as_whole_number, viewed_as
+from stumpline.functions.variants import as_whole_number, text_at, viewed_as
 from stumpline.operators import deliveries as play
 from stumpline.operators import headers, inspection
-from stumpline.plans import ingest, publish, refresh
+from stumpline.plans import ingest, publish, refresh, views
 from stumpline.queries.dataset import documents, file_archive, new_warehouse, staging_folder
+from stumpline.session import moved
 from stumpline.sources.documents import open_documents, parse_files
 from stumpline.sources.staging import read_staging
-from stumpline.sources.storage import new_folder, store
-from stumpline.sources.tables import Warehouse
+from stumpline.sources.storage import store
+from stumpline.sources.tables import passing_namespace
 
 _UNDECLARED_EXTRAS = """array<struct<overs: array<struct<deliveries:
     array<struct<extras: struct<byes: variant, penalty: variant>>>>>>>"""
@@ -30,12 +29,12 @@ def json_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_schema(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """The top-level columns of the staged files whose name starts with ``prefix``."""
     files = file_archive(spark, data_dir).where(F.col("file_name").startswith(prefix))
-    return inspection.infer_schema(open_documents(files))
+    return moved(inspection.infer_schema(open_documents(files)), spark)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that staged files carry but the declared schema would drop."""
-    return inspection.schema_drift(open_documents(file_archive(spark, data_dir)))
+    return moved(inspection.schema_drift(open_documents(file_archive(spark, data_dir))), spark)
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def raw_matches_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     extras = play.all_deliveries(viewed_as(F.col("innings"), _UNDECLARED_EXTRAS))["extras"]
     return raw.withColumn("extras", F.array_compact(extras)).select(
         "id",
-        *(as_text(F.variant_get(part, f"$.{key}", "variant")).alias(key) for part, key in fields),
+        *(text_at(part, f"$.{key}").alias(key) for part, key in fields),
         *(
             play.list_total(F.transform(f"extras.{key}", as_whole_number)).alias(key)
             for key in ("byes", "penalty")
@@ -98,10 +97,8 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all fourteen tables from the staging folder in a new namespace, and count them."""
-    namespace = f"stumpline_{uuid4().hex}"
-    warehouse = Warehouse.in_namespace(spark, namespace, new_folder(spark, "warehouse"))
     with staging_folder(spark, data_dir) as staging:
-        tables = refresh.refresh_tables(read_staging(spark, staging), warehouse)
+        tables = refresh.refresh_tables(read_staging(spark, staging), passing_namespace(spark))
     return publish.inventory(tables, "table_name")
 
 
@@ -110,3 +107,14 @@ def scorecards_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, "scorecards")
     with staging_folder(spark, data_dir) as staging:
         return refresh.build_scorecards(read_staging(spark, staging), warehouse)
+
+
+def browse_scorecards(spark: SparkSession, data_dir: str, **choices: str | int) -> DataFrame:
+    """Refresh a namespace from the staging folder, and give the page behind every menu choice.
+
+    Choosing ``year``, ``event``, ``team1`` and ``team2`` narrows the rows.
+    """
+    warehouse = passing_namespace(spark)
+    with staging_folder(spark, data_dir) as staging:
+        refresh.refresh_namespace(read_staging(spark, staging), warehouse)
+    return views.browse(spark, warehouse.namespace, **choices)

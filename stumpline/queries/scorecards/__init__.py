@@ -1,11 +1,15 @@
 """The scorecard and each of its parts, for every stored innings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stumpline.operators import batting, bowling, deliveries, innings, navigation, scorecard
+from stumpline.operators.audits import card_balance
 from stumpline.plans import publish, refresh
 from stumpline.queries.dataset import balls, documents, matches
 from stumpline.schema import INNINGS
+from stumpline.session import moved, own_session
+from stumpline.sources.tables import passing_namespace
 
 TEAM_SCORES_IN_EVENT = """
     WITH fixtures AS (
@@ -155,7 +159,7 @@ def match_lookup(
     """The deliveries of a match, a team or both; by default, of the smallest id and team."""
     stored = balls(spark, data_dir)
     if match_id is None and team is None:
-        match_id, team = innings.batting_teams(stored).orderBy(*INNINGS).first() or (None, None)
+        match_id, team = stored.agg(F.min(F.struct(*INNINGS))).first()[0] or (None, None)
     return navigation.match_lookup(stored, match_id, team)
 
 
@@ -166,6 +170,14 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.inventory(published, "view_name")
 
 
+def warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store tables with views over them, and check in a second session that the cards add up."""
+    warehouse = passing_namespace(spark)
+    refresh.store_with_views(balls(spark, data_dir), matches(spark, data_dir), warehouse)
+    reader = own_session(spark, {})
+    return moved(card_balance(lambda name: reader.table(f"{warehouse.namespace}.{name}")), spark)
+
+
 def sql_query(
     spark: SparkSession,
     data_dir: str,

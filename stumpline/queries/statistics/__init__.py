@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.operators import careers, competitions, estimates, passages, people
-from stumpline.queries.dataset import balls, matches, new_warehouse
+from stumpline.operators import appearances, careers, competitions, estimates, passages, people
+from stumpline.queries.dataset import balls, matches, new_warehouse, new_warehouse
 
 
 def career_batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,12 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return competitions.win_streaks(matches(spark, data_dir))
 
 
+def player_match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each squad member's person id, batting, bowling, catches and result in each match."""
+    facts = appearances.player_match_facts(balls(spark, data_dir), matches(spark, data_dir))
+    return new_warehouse(spark, "facts").write("player_match_facts", facts)
+
+
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per registered person, with all spellings and the span of their career."""
     return people.player_directory(matches(spark, data_dir))

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from stumpline.operators import audits, people
 from stumpline.operators.deliveries import all_deliveries, list_total
-from stumpline.plans.merges import DeliveryStore, DocumentStore, TotalsStore
-from stumpline.queries.dataset import balls, documents, file_archive, matches, messages
+from stumpline.plans.merges import DeliveryStore, DocumentStore, TotalsStore, preview_merge
+from stumpline.queries.dataset import (
+    balls,
+    documents,
+    file_archive,
+    matches,
+    messages,
+    new_warehouse,
+)
 from stumpline.schema import DELIVERY
 from stumpline.sources.storage import new_folder
 
@@ -29,6 +36,12 @@ def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("id", "action", "created", "winner", "n_deliveries", "runs")
 
 
+def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ball by ball, what the staged corrections would change in the landed matches."""
+    landed, files = documents(spark, data_dir), file_archive(spark, data_dir)
+    return preview_merge(landed, files, new_warehouse(spark, "revisions"))
+
+
 def merge_ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the scorers' messages to a copy of the delivery table."""
     stored = DeliveryStore(spark, new_folder(spark, "deliveries"))
@@ -51,6 +64,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_audit(balls(spark, data_dir), matches(spark, data_dir))
 
 
+def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that make the menus hide or misfile a match, or its page wrong, and why."""
+    return audits.header_audit(matches(spark, data_dir))
+
+
 def result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stated result against the ball-by-ball totals."""
     return audits.result_audit(balls(spark, data_dir), matches(spark, data_dir))

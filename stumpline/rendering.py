@@ -39,7 +39,7 @@ def scorecard_text(page: Sequence[Row]) -> str:
     if not page:
         return "No deliveries are stored for this match."
     lines = [*_labelled("", page[0].result_by), *_labelled("", page[0].toss_text)]
-    for innings in page:
+    for innings in (row for row in page if row.team is not None):
         lines += ["", f"{innings.team} {innings.score or ''}"]
         lines += _card(innings.batting, _BATTING_HEADINGS)
         lines += _labelled("Extras: ", innings.extras)

@@ -79,6 +79,9 @@ DOCUMENT_SCHEMA = _struct(
 
 STAGED_FILE_SCHEMA = _struct(file_name=_TEXT, body=_TEXT)
 LANDED_DOCUMENT_SCHEMA = StructType([*_struct(id=_TEXT), *DOCUMENT_SCHEMA])
+RAW_SCHEMA = StructType(
+    [LANDED_DOCUMENT_SCHEMA[name] for name in ("id", "info", "innings", "meta")]
+)
 HEADER_SCHEMA = _struct(id=_TEXT, match_date=_TEXT, info=_INFO)
 
 DELIVERY_SCHEMA = _struct(

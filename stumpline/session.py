@@ -1,17 +1,22 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A key that a JSON object repeats keeps its last value, as under the declared schema.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Look up a table's files anew for each query, since another session may have replaced it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 # On one machine inputs are small, and the fixed cost of each task and query is what counts.
@@ -39,17 +44,35 @@ def local_session(cores: int | str = "*", **overrides: str) -> SparkSession:
     return build_session(**{"spark.master": f"local[{cores}]"} | LOCAL_SETTINGS | overrides)
 
 
-@contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings until the ``with`` block ends. Other threads of the session see them too."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session for one job: like ``spark``, but with settings that no other job sees."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same batch or streaming rows, to be run by another session of the application."""
+    name = f"stumpline_{uuid4().hex}"
+    # Dropping a view uncaches its plan. The extra column keeps that from being the caller's.
+    rows.withColumn(name, F.lit(True)).createGlobalTempView(name)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        shared_views = session.conf.get("spark.sql.globalTempDatabase")
+        return session.table(f"{shared_views}.{name}").drop(name)
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.catalog.dropGlobalTempView(name)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a session of their own. Whatever is derived from them runs with the settings."""
+    return moved(rows, own_session(rows.sparkSession, settings))
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+    """The results of independent jobs, run at once so that small ones leave no executor idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -1,15 +1,21 @@
 """From staged files to match documents.
 
 A file holds one JSON object or one array of objects. Each object is a match document, and takes
-its id from the file's name.
+its id from the file's name. Of a key that an object repeats, the last value counts.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from stumpline.functions.variants import viewed_as
+from stumpline.functions.variants import plain_digits, viewed_as
 from stumpline.schema import DOCUMENT_SCHEMA
+from stumpline.session import with_settings
+
+# A text that no file can be made to hold, so it marks what was added here.
+_TOKEN = f"t{uuid4().hex}"
 
 _JSON_WHITESPACE = " \t\r\n"
 _STRICT_JSON = {
@@ -18,54 +24,109 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _DECLARED_ENVELOPE = (
-    StructType()
-    .add("values", ArrayType(ArrayType(DOCUMENT_SCHEMA)))
-    .add("complete", "boolean")
-    .add("misfit", "string")
+    StructType().add(_TOKEN, ArrayType(ArrayType(DOCUMENT_SCHEMA))).add("misfit", "string")
 )
-_OPEN_ENVELOPE = "struct<values: array<array<map<string, variant>>>, complete: boolean>"
+_OPEN_ENVELOPE = f"struct<{_TOKEN}: array<array<map<string, variant>>>>"
+
+_VARIANT_SETTINGS = {
+    # Otherwise a file in which one object repeats a key would not be read at all.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Splitting such deep variants into columns makes both writing and reading several times slower.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
+# A JSON number with a fraction or an exponent, and all that can stand between two of those.
+_FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]}])"
+_OTHER_JSON = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+'
+# A quick test that spares the files without such a number the rewriting. It may err towards yes.
+_MAYBE_FRACTIONAL = r"\d[.eE][-+]?\d++\s*+[,\]}]"
 
 
 def _content() -> Column:
     return F.ltrim("body", F.lit(_JSON_WHITESPACE))
 
 
-def _enveloped_body() -> Column:
-    """The body as a list of documents, followed by an end mark.
+def _enveloped(body: Column | str) -> Column:
+    """The body as a list of documents, in one list with an end mark.
 
     Spark's JSON parsers stop after the first value and ignore whatever follows. Inside the
-    envelope, text after that value is an error or hides the mark.
+    envelope, text after that value is an error, adds an element or cuts off the mark.
     """
     is_list = _content().startswith("[")
-    opening = F.when(is_list, '{"values":[').otherwise('{"values":[[')
-    closing = F.when(is_list, '],"complete":true}').otherwise(']],"complete":true}')
-    return F.concat(opening, "body", closing)
+    opening, closing = f'{{"{_TOKEN}":[', f',[{{"meta":{{"created":"{_TOKEN}"}}}}]]}}'
+    return F.concat(
+        F.when(is_list, opening).otherwise(f"{opening}["),
+        body,
+        F.when(is_list, closing).otherwise(f"]{closing}"),
+    )
+
 
+def _mark() -> Column:
+    return F.get(F.get(F.col("envelope")[_TOKEN], 1), 0)["meta"]
 
-def _enclosed_documents() -> Column:
+
+def _enclosed_documents(mark: Column) -> Column:
     """The documents of the parsed envelope; null unless the body was one object or list of them."""
-    envelope = F.col("envelope")
-    documents = F.get(envelope["values"], 0)
+    values = F.col("envelope")[_TOKEN]
+    documents = F.get(values, 0)
     one_value = (
-        envelope["complete"]
-        & (F.array_size(envelope["values"]) == 1)
+        (mark == _TOKEN)
+        & (F.array_size(values) == 2)
         & ((F.array_size(documents) == 1) | _content().startswith("["))
     )
     return F.when(one_value & F.forall(documents, lambda value: value.isNotNull()), documents)
 
 
-def _with_envelope(files: DataFrame, envelope: Column) -> DataFrame:
+def _once(value: Column) -> Column:
     # Spark copies a column's expression into every filter on it, unless a generator made it.
-    return files.withColumn("envelope", F.explode(F.array(envelope)))
+    return F.explode(F.array(value))
 
 
-def _match_id() -> Column:
+def match_id() -> Column:
+    """The ``id`` that the documents of a file take from its name."""
     return F.replace("file_name", F.lit(".json")).alias("id")
 
 
+def _with_fractions_quoted() -> Column:
+    """The body with each fractional number as a marked string, so that it keeps all its digits."""
+    return F.regexp_replace("body", rf"\G({_OTHER_JSON})({_FRACTIONAL})", f'$1"{_TOKEN}$2{_TOKEN}"')
+
+
+def _unquoted(text: str) -> str:
+    """SQL that undoes this in a text field, whether it took the number or JSON that holds it."""
+    number = plain_digits(f"replace({text}, '{_TOKEN}')")
+    nested = f"""regexp_replace({text}, '"{_TOKEN}|{_TOKEN}"', '')"""
+    return f"if(startswith({text}, '{_TOKEN}'), {number}, {nested})"
+
+
+def _settled(value: str, declared: DataType, unquote: bool, depth: int = 0) -> str:
+    """SQL for a parsed value with one entry per key in each map, and its numbers unquoted if asked.
+
+    Parts that need neither are left alone.
+    """
+    part = f"part{depth}"
+    if isinstance(declared, StringType) and unquote:
+        return _unquoted(value)
+    if isinstance(declared, ArrayType):
+        element = _settled(part, declared.elementType, unquote, depth + 1)
+        return value if element == part else f"transform({value}, {part} -> {element})"
+    if isinstance(declared, MapType):
+        keys = f"array_distinct(map_keys({value}))"
+        from_end = f"int(array_position(reverse(map_keys({value})), {part}))"
+        lasts = f"transform({keys}, {part} -> element_at(map_values({value}), -{from_end}))"
+        values = _settled(lasts, ArrayType(declared.valueType), unquote, depth)
+        return f"map_from_arrays({keys}, {values})"
+    if isinstance(declared, StructType):
+        plain = {field.name: f"{value}.`{field.name}`" for field in declared}
+        fields = {f.name: _settled(plain[f.name], f.dataType, unquote, depth) for f in declared}
+        listed = ", ".join(f"'{name}', {field}" for name, field in fields.items())
+        return value if fields == plain else f"if({value} IS NULL, NULL, named_struct({listed}))"
+    return value
+
+
 def _why_unreadable() -> Column:
-    untyped = F.try_parse_json(_enveloped_body())
-    values = F.try_variant_get(untyped, "$.values[0]", "array<struct<>>")
+    untyped = F.try_parse_json(_enveloped("body"))
+    values = F.try_variant_get(untyped, f"$.{_TOKEN}[0]", "array<struct<>>")
     return (
         F.when(F.col("body").isNull() | (_content() == ""), "the file is empty")
         .when(values.isNull(), "the file is cut off or is not JSON")
@@ -79,20 +140,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Read each (file_name, body) with the declared schema.
 
     Adds id, documents, n_documents and problem. For an unreadable file ``documents`` is null,
-    ``n_documents`` is 0 and ``problem`` says why; a bad file never fails the job.
+    ``n_documents`` is 0 and ``problem`` says why; a bad file never fails the job. A number field
+    takes only numbers without a fraction or an exponent, and a text field takes a number's digits.
     """
-    envelope = F.from_json(_enveloped_body(), _DECLARED_ENVELOPE, _STRICT_JSON)
-    fits = F.col("envelope.misfit").isNull()
+    body = F.when(F.col("fractional"), _with_fractions_quoted()).otherwise(F.col("body"))
+    envelope = F.from_json(_enveloped(body), _DECLARED_ENVELOPE, _STRICT_JSON)
+    parsed = F.when(F.col("envelope.misfit").isNull(), _enclosed_documents(_mark()["created"]))
+    settled = (_settled("parsed", ArrayType(DOCUMENT_SCHEMA), unquote) for unquote in (True, False))
     return (
-        _with_envelope(files, envelope)
-        .withColumn("documents", F.when(fits, _enclosed_documents()))
+        files.withColumn("fractional", _once(F.col("body").rlike(_MAYBE_FRACTIONAL)))
+        .withColumn("envelope", _once(envelope))
+        .withColumn("parsed", parsed)
         .select(
-            "file_name",
-            "body",
-            _match_id(),
-            "documents",
-            F.coalesce(F.array_size("documents"), F.lit(0)).cast("long").alias("n_documents"),
-            F.when(F.col("documents").isNull(), _why_unreadable()).alias("problem"),
+            *files.drop("id").columns,
+            match_id(),
+            F.expr("if(fractional, {}, {})".format(*settled)).alias("documents"),
+            F.coalesce(F.array_size("parsed"), F.lit(0)).cast("long").alias("n_documents"),
+            F.when(F.col("parsed").isNull(), _why_unreadable()).alias("problem"),
         )
     )
 
@@ -105,10 +169,13 @@ def documents_of(parsed_files: DataFrame) -> DataFrame:
 def open_documents(files: DataFrame) -> DataFrame:
     """One row per document, read without a schema, whether or not it fits the declared one.
 
-    Gives file_name, id, document_no and ``fields``, a map from top-level key to variant.
+    Gives file_name, id, document_no and ``fields``, a map from top-level key to variant. The rows
+    belong to a session of their own, so store a result before joining it with anything else.
     """
-    envelope = viewed_as(F.try_parse_json(_enveloped_body()), _OPEN_ENVELOPE)
-    documents = _enclosed_documents()
-    return _with_envelope(files, envelope).select(
-        "file_name", _match_id(), F.posexplode(documents).alias("document_no", "fields")
+    envelope = viewed_as(F.try_parse_json(_enveloped("body")), _OPEN_ENVELOPE)
+    documents = _enclosed_documents(F.try_variant_get(_mark(), "$.created", "string"))
+    return (
+        with_settings(files, _VARIANT_SETTINGS)
+        .withColumn("envelope", _once(envelope))
+        .select("file_name", match_id(), F.posexplode(documents).alias("document_no", "fields"))
     )

@@ -1,21 +1,26 @@
 """A Parquet table whose rows can be replaced by key without rewriting the rest."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.sources.storage import MARK_COMPLETION, matching_paths
+from stumpline.sources.storage import MARK_COMPLETION, matching_paths, remove_own_folder
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# Whenever this many change sets of one tier have gathered, they are merged into one of the next.
+MERGE_FACTOR = 16
+
+_SHARDS = 1 << 16
+_PART_NAME = re.compile(r".*/(\d+)-(?:changes|(snapshot)|since-(\d+))")
 
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    """A subfolder with the versions from ``first`` to ``last``. A snapshot starts at -1."""
+
+    last: int
+    first: int
     path: str
 
 
@@ -25,38 +30,45 @@ def _matched(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: st
     return rows.alias("mine").join(others.alias("other"), same, how)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A snapshot and the change sets written since, each in a numbered subfolder.
 
-    A write costs as much as the rows it changes. A subfolder counts once Spark has marked it
-    complete, so a job that stops halfway leaves the table as it was. A key may have many rows,
-    which are always replaced together. One job at a time may write the table.
+    A write costs as much as the rows it changes. Change sets are merged in tiers as they gather, so
+    the number that a read opens grows only with the logarithm of the number of writes. Merged rows
+    are sorted by a hash of the first key column, which lets a lookup skip most of them.
+
+    A subfolder counts once Spark has marked it complete, so a job that stops halfway leaves the
+    table as it was. A key may have many rows, which are always replaced together. One job at a time
+    may write the table.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark, self.path, self.key = spark, path, key
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._live_parts())
+        return bool(self._parts())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._live_parts()
-        if not parts:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._combine(parts)
+        return self._current().drop("_shard")
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in the leading key columns."""
+        listed = F.array_join(F.collect_set(self._shard().cast("string")), ",")
+        shards = wanted.agg(listed).first()[0]
+        rows = self._current(f"_shard IN ({shards or 'NULL'})").drop("_shard")
+        return _matched(rows, wanted, wanted.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._next_version(), _SNAPSHOT)
+        self._write(rows.withColumn("_shard", self._shard()), self._next_version(), "snapshot")
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
-    ) -> None:
-        """Let ``rows`` take the place of all rows with their keys.
+    ) -> DataFrame:
+        """Let ``rows`` take the place of all rows with their keys, and return them as stored.
 
         Keys in ``cleared`` lose their rows even if ``rows`` has no new ones. A stream passes its
         batch number as ``version``, so that a batch that runs again repeats the same write.
@@ -65,52 +77,97 @@ class KeyedTable:
         changes = rows.withColumn("_present", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*self.key), allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
+        changes = changes.withColumns(
+            {"_version": F.lit(version).cast("long"), "_shard": self._shard()}
+        )
+        stored = self._write(changes, version, "changes")
+        self._merge_tier(version)
+        return stored.where("_present").select(*rows.columns)
 
     def compact(self) -> list[str]:
-        """Fold the change sets into a snapshot. This may run while a stream writes the table.
+        """Fold all change sets into a snapshot.
 
         Returns the subfolders that are no longer read. They stay in place for running readers.
         """
         parts = self._live_parts()
-        if parts and parts[-1].kind == _CHANGES:
-            self._write(self._combine(parts), parts[-1].version, _SNAPSHOT)
-        live = self._live_parts()
-        return [part.path for part in self._parts() if part < live[0]]
+        if parts and parts[-1].first >= 0:
+            self._write(self._current().orderBy("_shard", *self.key), parts[-1].last, "snapshot")
+        return self._superseded()
+
+    def _shard(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(_SHARDS))
 
     def _parts(self) -> list[_Part]:
-        """The complete subfolders, oldest first; a snapshot follows the changes of its version."""
+        """The complete subfolders, oldest first."""
         parts = []
         for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            version, _, kind = folder.rpartition("/")[2].partition("-")
-            if version.isdigit() and kind in (_CHANGES, _SNAPSHOT):
-                parts.append(_Part(int(version), kind, folder))
+            if named := _PART_NAME.fullmatch(marker.rpartition("/")[0]):
+                last, snapshot, first = named.groups()
+                parts.append(_Part(int(last), -1 if snapshot else int(first or last), named[0]))
         return sorted(parts)
 
     def _live_parts(self) -> list[_Part]:
-        parts = self._parts()
-        start = max((n for n, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
-        return parts[start:]
+        """The fewest parts that cover all versions, oldest first."""
+        live: list[_Part] = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.last > live[-1].last:
+                live.append(part)
+        return live
+
+    def _superseded(self) -> list[str]:
+        live = self._live_parts()
+        return [
+            part.path for part in self._parts() if part not in live and part.last <= live[-1].last
+        ]
 
     def _next_version(self) -> int:
-        return max((part.version for part in self._parts()), default=-1) + 1
+        return max((part.last for part in self._parts()), default=-1) + 1
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.options(**MARK_COMPLETION)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}", mode="overwrite")
+    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        name = f"{version:010d}-{kind}"
+        rows.write.options(**MARK_COMPLETION).parquet(f"{self.path}/{name}", mode="overwrite")
+        self._made.add(name)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        change_sets = [part.path for part in parts if part.kind == _CHANGES]
-        if not change_sets:
-            return self.spark.read.parquet(parts[0].path)
+    def _merge_tier(self, version: int) -> None:
+        """If ``version`` fills a tier, merge its change sets.
 
-        changes = newest = self.spark.read.parquet(*change_sets)
-        if len(change_sets) > 1:
-            versions = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            newest = _matched(changes, versions, [*self.key, "_version"], "left_semi")
+        What this object wrote and an earlier merge has superseded is removed first. So a reader has
+        the time of ``MERGE_FACTOR`` writes to finish.
+        """
+        span = 1
+        while (version + 1) % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        if span == 1:
+            return
+        parts = [part for part in self._live_parts() if part.first > version - span]
+        if len(parts) < 2:
+            return
+        for name in self._made & {path.rpartition("/")[2] for path in self._superseded()}:
+            remove_own_folder(self.spark, f"{self.path}/{name}")
+            self._made.remove(name)
+        merged = self._newest(self._open(parts)).orderBy("_shard", *self.key)
+        self._write(merged, version, f"since-{parts[0].first}")
+
+    def _open(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.parquet(*(part.path for part in parts))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The last change to each key, clearings included."""
+        versions = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return _matched(changes, versions, [*self.key, "_version"], "left_semi")
+
+    def _current(self, condition: str = "true") -> DataFrame:
+        """The current rows of the keys that meet a condition."""
+        parts = self._live_parts()
+        if not parts:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        snapshot = self._open([parts.pop(0)]).where(condition) if parts[0].first < 0 else None
+        if not parts:
+            return snapshot
+        changes = self._open(parts).where(condition)
+        newest = self._newest(changes) if len(parts) > 1 else changes
         rows = newest.where("_present").drop("_present", "_version")
-        if parts[0].kind == _CHANGES:
+        if snapshot is None:
             return rows
-        snapshot = self.spark.read.parquet(parts[0].path)
         return _matched(snapshot, changes, self.key, "left_anti").unionByName(rows)

@@ -1,74 +1,94 @@
 """The staging folder, read as one row (file_name, body) per match file.
 
-Files lie loose in the folder, or packed in its ``bundles`` subfolder as Parquet rows. Loose files
-are listed before they are read, which suits up to a few million of them; bundles have no such
-limit. As everywhere in Spark, a loose file whose name starts with '.' or '_' is not yet staged.
-Other subfolders are not read.
+Every file counts, at any depth and whatever its name, so upload elsewhere and move a file in once
+it is whole. Executors list the folder, a subfolder per task, so spread many files over subfolders.
+Files may also be packed as Parquet rows in the subfolder ``_bundles``.
 """
 
-import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.schema import STAGED_FILE_SCHEMA
-from stumpline.sources.storage import is_folder, qualified_uri
+from stumpline.sources.storage import is_folder, qualified_uri, store
 
-BUNDLES = "bundles"
+BUNDLES = "_bundles"
 
-_BYTES_PER_TASK = 128 * 2**20
-_MOST_FILES_TO_UNPACK = 200_000
+_BYTES_PER_TASK = 64 * 2**20
+_FILES_PER_SUBFOLDER = 500
+_LISTING_SCHEMA = "path string, size long"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# Names that every file system can hold and that Spark does not hide.
-_PORTABLE_NAME = re.compile(r"(?!.*\._COPYING_)[A-Za-z0-9][A-Za-z0-9 _.,+%()'-]{0,199}")
+# What can be the name of a file on every file system that Spark reads.
+_POSSIBLE_NAME = re.compile(rb"(?!\.\.?\Z)[^/:\\\x00-\x1f]{1,240}")
+
+# The paths that Spark's own listing passes over.
+_HIDDEN_PATH = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
+_SUMMARY_FILE = r"(^|/)_((common_)?metadata)"
 
 
 def _arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_uri(spark, folder)))
+    file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_uri(spark, folder)))
+    return file_system, root.rstrip("/")
 
 
-def _as_staged(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` within the folder and the ``size`` of every loose file. The driver sees none."""
+    file_system, root = _arrow_location(spark, folder)
 
+    def entries(path: str, recursive: bool) -> pa.RecordBatch:
+        """What a folder holds. A subfolder has no size, and is left out if it has been entered."""
+        found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+        found = [entry for entry in found if entry.is_file or not recursive]
+        paths = pa.array([entry.path[len(root) + 1 :] for entry in found], pa.string())
+        sizes = pa.array([entry.size for entry in found], pa.int64())
+        return pa.record_batch({"path": paths, "size": sizes})
 
-def _loose_file_sizes(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, int]:
-    file_system, path = _arrow_location(spark, folder)
-    return {
-        entry.base_name: entry.size
-        for entry in file_system.get_file_info(fs.FileSelector(path))
-        if entry.is_file and entry.base_name.startswith(prefix) and entry.base_name[0] not in "._"
-    }
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_null()
+            for name in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                yield entries(f"{root}/{name}", recursive=True).cast(batch.schema)
+
+    top = spark.range(1, numPartitions=1).mapInArrow(
+        lambda seeds: (entries(root, recursive=False) for _ in seeds), _LISTING_SCHEMA
+    )
+    dealt = top.where(F.col("path") != BUNDLES).repartition(spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(enter, _LISTING_SCHEMA)
 
 
-def _zero_length(spark: SparkSession, sizes: dict[str, int]) -> DataFrame | None:
-    rows = [(name, "") for name, size in sizes.items() if size == 0]
-    return spark.createDataFrame(rows, STAGED_FILE_SCHEMA) if rows else None
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The (file_name, body) of a stored listing's files, opened only if ``body`` is used."""
+    spark = listing.sparkSession
+    file_system, root = _arrow_location(spark, folder)
 
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                return file.read()
 
-def zero_length_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The loose files that Spark's scans pass over because they are empty, if there are any."""
-    return _zero_length(spark, _loose_file_sizes(spark, folder))
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    size = listing.agg(F.sum("size")).first()[0] or 0
+    tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
+    body = content("path").cast("string").alias("body")
+    return listing.repartition(tasks, "path").select(_file_name(), body)
 
 
 def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Every staged file whose name starts with ``prefix``, those of length 0 included."""
-    sizes = _loose_file_sizes(spark, folder, prefix)
-    # Spark budgets megabytes for opening a file, which would give a task only 32 matches.
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) / _BYTES_PER_TASK)
-    name_pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", prefix) + "*"
-    loose = spark.read.load(folder, "binaryFile", pathGlobFilter=name_pattern)
-    files = _as_staged(loose).coalesce(math.ceil(tasks))
-
-    if (empty := _zero_length(spark, sizes)) is not None:
-        files = files.union(empty)
+    """Every file that is staged now and whose name starts with ``prefix``, empty ones included."""
+    listing = store(list_files(spark, folder).where(_file_name().startswith(prefix)), "listing")
+    files = read_files(listing, folder)
     if is_folder(spark, f"{folder}/{BUNDLES}"):
         bundled = spark.read.schema(STAGED_FILE_SCHEMA).parquet(f"{folder}/{BUNDLES}")
         files = files.union(bundled.where(F.col("file_name").startswith(prefix)))
@@ -76,36 +96,48 @@ def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
 
 
 def watch_staging(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the files as they are staged. ``options`` are those of Spark's file source."""
-    loose = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    """A stream of the files as they are staged, but for those that are :func:`unwatched`.
+
+    ``options`` are those of Spark's file source.
+    """
+    loose = spark.readStream.load(
+        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true", **options
+    )
     bundles = f"{folder}/{BUNDLES}/*.parquet"
     bundled = spark.readStream.load(bundles, "parquet", STAGED_FILE_SCHEMA, **options)
-    return _as_staged(loose).union(bundled)
+    return loose.select(_file_name(), F.col("content").cast("string").alias("body")).union(bundled)
+
+
+def unwatched() -> Column:
+    """Whether Spark's file source passes over a listed file: it is empty, or its path is hidden."""
+    path = F.regexp_replace("path", _SUMMARY_FILE, "$1$2")
+    return (F.col("size") == 0) | path.rlike(_HIDDEN_PATH)
 
 
 def restore_staging(archive: DataFrame, folder: str) -> None:
     """Turn an archive of (file_name, body) rows back into a staging folder.
 
-    Executors write the files. One without content, or with a name that is not portable, is
-    staged in a bundle instead, so nothing is lost and nothing lands outside the folder. An
-    archive with too many files for one folder stays bundled altogether.
+    Executors write the files, into subfolders that are chosen by a hash of the name. A row that
+    cannot be a file, because it has no body or an impossible name, is staged in a bundle instead,
+    so nothing is lost and nothing lands outside the folder.
     """
-    archive = archive.select(*STAGED_FILE_SCHEMA.names)
-    file_system, path = _arrow_location(archive.sparkSession, folder)
-    file_system.create_dir(path)
+    file_system, root = _arrow_location(archive.sparkSession, folder)
+    subfolders = archive.count() // _FILES_PER_SUBFOLDER + 1
 
-    def write_loose(name: str, body: str | None) -> bool:
-        if not body or name == BUNDLES or not _PORTABLE_NAME.fullmatch(name):
+    def write_loose(name: str, body: bytes | None) -> bool:
+        if body is None or not _POSSIBLE_NAME.fullmatch(name.encode()):
             return False
-        with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
-            file.write(body.encode())
+        subfolder = f"{root}/{zlib.crc32(name.encode()) % subfolders:x}"
+        file_system.create_dir(subfolder)
+        with file_system.open_output_stream(f"{subfolder}/{name}", compression=None) as file:
+            file.write(body)
         return True
 
     def left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [not write_loose(name.as_py(), body.as_py()) for name, body in zip(*batch)]
+            files = zip(batch["file_name"], batch["body"].cast(pa.large_binary()))
+            kept = [not write_loose(name.as_py(), body.as_py()) for name, body in files]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    if archive.count() <= _MOST_FILES_TO_UNPACK:
-        archive = archive.mapInArrow(left_over, STAGED_FILE_SCHEMA)
-    archive.write.mode("append").parquet(f"{folder}/{BUNDLES}")
+    rest = archive.select(*STAGED_FILE_SCHEMA.names).mapInArrow(left_over, STAGED_FILE_SCHEMA)
+    rest.write.mode("append").parquet(f"{folder}/{BUNDLES}")

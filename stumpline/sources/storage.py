@@ -4,9 +4,12 @@ Intermediate results are written as Parquet under ``spark.checkpoint.dir``. That
 lineage, survives the loss of any executor, and tells the optimizer their true size.
 """
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as a Hadoop object."""
@@ -44,6 +49,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, hadoop_path = _hadoop_path(spark, pattern)
@@ -51,6 +62,28 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file that appears whole or not at all."""
+    file_system, draft = _hadoop_path(spark, f"{path}.{uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _hadoop_path(spark, path)[1]):
+        raise FileExistsError(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -59,13 +92,40 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stumpline-"))
+    temporary = tempfile.mkdtemp(prefix="stumpline-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, hadoop_path = _hadoop_path(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """When the ``with`` block ends, remove the work folders that this thread has made in it.
+
+    A DataFrame that a job returns may read from those, so write or collect it inside the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Call ``release`` at the end of the enclosing :func:`releasing` block, if there is one."""
+    if (releases := _releases.get()) is not None:
+        releases.callback(release)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/stumpline/{label}-{uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/stumpline/{label}-{uuid4().hex}"
+    on_release(lambda: remove_own_folder(spark, folder))
+    return folder
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -103,5 +163,4 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        file_system, folder = _hadoop_path(self._spark, self.folder)
-        file_system.delete(folder, True)
+        remove_own_folder(self._spark, self.folder)

@@ -1,25 +1,59 @@
-"""Named Parquet tables that are replaced as a whole."""
+"""Named Parquet tables that are replaced as a whole, in one step.
 
+A table's new content goes to a subfolder of its own. Only when that is complete does a numbered
+note in ``_versions`` point to it, so a write that fails leaves the table as it was, and running
+readers keep their files.
+"""
+
+import json
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-
-from stumpline.sources.storage import MARK_COMPLETION, matching_paths, qualified_path
-
-_CONCURRENT_WRITES = 8
+from pyspark.sql.types import StructType
+
+from stumpline.session import side_by_side
+from stumpline.sources.storage import (
+    matching_paths,
+    new_folder,
+    on_release,
+    qualified_path,
+    read_note,
+    write_note,
+)
 
 # Rows are stored in no order, so a lookup by match id needs a Bloom filter to skip row groups.
-_INDEX_IDS = {
+INDEX_IDS = {
     "parquet.bloom.filter.enabled#id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def quoted(*names: str) -> str:
+    """A name in SQL, from its parts."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def _notes(spark: SparkSession, path: str) -> list[str]:
+    return matching_paths(spark, f"{path}/_versions/*.json")
+
+
+def _current(spark: SparkSession, path: str) -> tuple[str, StructType] | None:
+    """The subfolder and the schema of a table's current version."""
+    if not (notes := _notes(spark, path)):
+        return None
+    note = json.loads(read_note(spark, notes[-1]))
+    return note["subfolder"], StructType.fromJson(note["schema"])
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a stored table, or any plain Parquet file or folder."""
+    if (current := _current(spark, path)) is None:
+        return spark.read.parquet(path)
+    subfolder, schema = current
+    return spark.read.schema(schema).parquet(f"{path}/{subfolder}")
 
 
 @dataclass(frozen=True)
@@ -35,44 +69,82 @@ class Warehouse:
         cls, spark: SparkSession, namespace: str, folder: str | None = None
     ) -> "Warehouse":
         """Create the namespace if it is missing. Tables go to ``folder``, or to its location."""
-        quoted = _quoted(namespace)
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted}"
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}"
         if folder:
             folder = qualified_path(spark, folder)
             spark.sql(f"{statement} LOCATION :folder", {"folder": folder})
         else:
             spark.sql(statement)
-        return cls(spark, folder or spark.catalog.getDatabase(quoted).locationUri, namespace)
+        folder = folder or spark.catalog.getDatabase(quoted(namespace)).locationUri
+        return cls(spark, folder, namespace)
 
     def path(self, name: str) -> str:
-        """Where a table's files are."""
+        """Where a table's versions are."""
         return f"{self.folder}/{name}"
 
     def table_names(self) -> list[str]:
         """The tables that have been written in full."""
-        markers = matching_paths(self.spark, f"{self.folder}/*/_SUCCESS")
-        return [marker.split("/")[-2] for marker in markers]
+        return sorted({note.split("/")[-3] for note in _notes(self.spark, self.path("*"))})
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
-        return self.spark.read.parquet(self.path(name))
+        return read_table(self.spark, self.path(name))
+
+    def draft(self, name: str) -> str:
+        """An unused folder for a table's next version."""
+        return f"{self.path(name)}/data-{uuid4().hex}"
+
+    def switch(self, name: str, location: str, schema: StructType) -> DataFrame:
+        """Make these columns of a finished draft, or of a subfolder of it, the table's content."""
+        notes = _notes(self.spark, self.path(name))
+        version = int(notes[-1].split("/")[-1].removesuffix(".json")) + 1 if notes else 0
+        note = {"subfolder": location[len(self.path(name)) + 1 :], "schema": schema.jsonValue()}
+        write_note(self.spark, f"{self.path(name)}/_versions/{version:010d}.json", json.dumps(note))
+        if self.namespace:
+            self._enter(name, location, schema)
+        return self.spark.read.schema(schema).parquet(location)
+
+    def _enter(self, name: str, location: str, schema: StructType) -> None:
+        catalog, table = self.spark.catalog, quoted(self.namespace, name)
+        if catalog.tableExists(table):
+            if self.spark.table(table).schema == schema.toNullable():
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :new", {"new": location})
+                return catalog.refreshTable(table)
+            self.spark.sql(f"DROP TABLE {table}")
+        catalog.createTable(table, location, "parquet", schema.toNullable())
+
+    def enter_tables(self) -> None:
+        """List the stored tables in the namespace, for a catalog that has never heard of them."""
+        for name in self.table_names():
+            subfolder, schema = _current(self.spark, self.path(name))
+            self._enter(name, f"{self.path(name)}/{subfolder}", schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored content."""
-        # Naming the path lets a restart write over files that the catalog never heard of.
-        writer = rows.write.options(path=self.path(name), **MARK_COMPLETION, **_INDEX_IDS)
-        writer = writer.format("parquet").mode("overwrite")
-        if self.namespace:
-            writer.saveAsTable(f"{_quoted(self.namespace)}.{_quoted(name)}")
-        else:
-            writer.save()
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        draft = self.draft(name)
+        rows.write.options(**INDEX_IDS).parquet(draft)
+        return self.switch(name, draft, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so that small ones leave no executor idle."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        """Replace independent tables side by side."""
+        writes = (partial(self.write, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, writes)))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions and of unfinished writes, for a retention rule."""
+        current = {
+            _current(self.spark, self.path(name))[0].split("/")[0] for name in self.table_names()
+        }
+        drafts = matching_paths(self.spark, f"{self.folder}/*/data-*")
+        return [draft for draft in drafts if draft.split("/")[-1] not in current]
+
+
+def passing_namespace(spark: SparkSession, folder: str | None = None) -> Warehouse:
+    """A warehouse in a new namespace, which is dropped when work folders are released.
+
+    Its tables go to a work folder, or to ``folder``, whose files then outlive the namespace.
+    """
+    # Dropping a namespace deletes its location, so that is never the caller's folder.
+    home = Warehouse.in_namespace(spark, f"stumpline_{uuid4().hex}", new_folder(spark, "namespace"))
+    on_release(lambda: spark.sql(f"DROP NAMESPACE {home.namespace} CASCADE"))
+    return Warehouse(spark, qualified_path(spark, folder), home.namespace) if folder else home

@@ -3,13 +3,51 @@
 from pyspark.sql import DataFrame
 
 from stumpline.operators.deliveries import deliveries, raw_innings
-from stumpline.plans.ingest import raw_tables
-from stumpline.session import tuned
-from stumpline.sources.documents import parse_files
-from stumpline.sources.staging import watch_staging, zero_length_files
-from stumpline.sources.storage import Scratch
-from stumpline.sources.tables import Warehouse
-from stumpline.streaming.runtime import FILES_OF_ANY_AGE, run
+from stumpline.plans.ingest import write_raw
+from stumpline.schema import RAW_SCHEMA
+from stumpline.session import own_session
+from stumpline.sources.staging import list_files, read_files, unwatched, watch_staging
+from stumpline.sources.storage import MARK_COMPLETION, Scratch, matching_paths
+from stumpline.sources.tables import INDEX_IDS, Warehouse
+from stumpline.streaming.runtime import FILES_OF_ANY_AGE, running
+
+_SWEEP_SECONDS = 3600
+
+
+def _load(files: DataFrame, warehouse: Warehouse, batch_no: int) -> None:
+    """Write the partition of a batch in each table, in place of an earlier attempt."""
+
+    def partition(table: str) -> str:
+        return f"{warehouse.path(table)}/batch={batch_no}"
+
+    location, unreadable = write_raw(files, partition("raw_matches"))
+    documents = files.sparkSession.read.schema(RAW_SCHEMA).parquet(location)
+    tables = {"deliveries": deliveries(raw_innings(documents)), "unreadable_files": unreadable}
+    for table, rows in tables.items():
+        rows.write.options(**INDEX_IDS).parquet(partition(table), mode="overwrite")
+
+
+def _sweep(staging: str, warehouse: Warehouse) -> None:
+    """Load the files that the stream cannot see and no earlier sweep has loaded."""
+    spark, record = warehouse.spark, warehouse.path("swept_files")
+    earlier = [mark.rpartition("/")[0] for mark in matching_paths(spark, f"{record}/*/_SUCCESS")]
+    listing = list_files(spark, staging).where(unwatched())
+    if earlier:
+        listing = listing.join(spark.read.parquet(*earlier), "path", "left_anti")
+    with Scratch(spark, "sweep") as scratch:
+        listing, batch_no = scratch.store(listing), -1 - len(earlier)
+        # The first sweep is written even if it finds nothing, so that all tables exist.
+        if not earlier or not listing.isEmpty():
+            _load(read_files(listing, staging), warehouse, batch_no)
+            listing.write.options(**MARK_COMPLETION).parquet(
+                f"{record}/batch={batch_no}", "overwrite"
+            )
+
+
+def arrived_documents(warehouse: Warehouse) -> DataFrame:
+    """The raw table that :func:`ingest_files` has appended to so far."""
+    stored = warehouse.spark.read.schema(f"{RAW_SCHEMA.toDDL()}, sound boolean")
+    return stored.parquet(warehouse.path("raw_matches")).where("sound").select(*RAW_SCHEMA.names)
 
 
 def ingest_files(
@@ -21,26 +59,22 @@ def ingest_files(
     """Append each new file to the tables raw_matches and deliveries, or to unreadable_files.
 
     Every batch has a partition of its own in each table, which it replaces if it runs again.
-    Files of length 0 never reach a batch, so they are reported under batch -1.
+    Spark's file source passes over empty files and hidden names. A sweep loads those, in batches
+    with negative numbers: when the job has caught up, and every hour while it keeps running.
     """
-    spark = warehouse.spark
-
-    def load(files: DataFrame, batch_no: int) -> None:
-        with Scratch(spark, "parsed-files") as scratch:
-            tables = raw_tables(scratch.store(parse_files(files).drop("body")))
-            tables["deliveries"] = deliveries(raw_innings(tables["raw_matches"]))
-            warehouse.write_all({f"{name}/batch={batch_no}": rows for name, rows in tables.items()})
-        if (empty := zero_length_files(spark, staging)) is not None:
-            report = raw_tables(parse_files(empty))["unreadable_files"]
-            warehouse.write("unreadable_files/batch=-1", report)
-
     # By default Spark spends one task on looking up each file, and reads only 32 files per task.
-    cores = spark.sparkContext.defaultParallelism
+    cores = warehouse.spark.sparkContext.defaultParallelism
     small_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "64k",
     }
     options = FILES_OF_ANY_AGE | {"maxFilesPerTrigger": str(files_per_batch)}
-    with tuned(spark, small_files):
-        arrivals = watch_staging(spark, staging, **options)
-        run(spark, arrivals.writeStream.foreachBatch(load), warehouse.folder, every)
+    arrivals = watch_staging(own_session(warehouse.spark, small_files), staging, **options)
+    writer = arrivals.writeStream.foreachBatch(
+        lambda files, number: _load(files, warehouse, number)
+    )
+    with running(writer, warehouse.folder, every) as query:
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(_SWEEP_SECONDS)
+            _sweep(staging, warehouse)

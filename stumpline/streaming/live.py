@@ -1,8 +1,9 @@
 """Tables that follow the scorers' feed.
 
-``messages`` is a stream, such as that of :func:`runtime.read_feed`. What a job has to remember
-lives in Spark's state store, so a batch costs as much as the keys it touches: it reads neither
-earlier messages nor its own output.
+``messages`` is a stream, such as that of :func:`runtime.read_feed`. All work happens in the JVM,
+and every row of state has a fixed size: a delivery's deciding message, a message id, or a counter.
+Where a result depends on many such facts, they are also stored, and each batch recounts just the
+innings, matches or deliveries that it touches.
 
 Without ``every``, a job catches up with what has arrived and returns its table.
 """
@@ -14,86 +15,105 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.batting import batting_figures
 from stumpline.operators.bowling import bowling_score
-from stumpline.operators.feed import is_late, version_history
+from stumpline.operators.feed import is_late, joined_sessions, version_history
 from stumpline.operators.innings import innings_summary
 from stumpline.schema import DELIVERY, INNINGS
 from stumpline.sources.keyed_table import KeyedTable
 from stumpline.sources.storage import cached
-from stumpline.streaming.runtime import run
-from stumpline.streaming.state import sessions_so_far, standing_deliveries
+from stumpline.streaming.runtime import run, stateful_writer
 
 SESSION_GAP_SECONDS = 600
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+Summary = Callable[[DataFrame], DataFrame]
+
+
+def _follow(updates: DataFrame, write: Callable, folder: str, every: str | None) -> DataFrame:
+    """Pass each batch of updates to ``write``. Returns an empty batch."""
+    run(stateful_writer(updates).outputMode("update").foreachBatch(write), folder, every)
+    return updates.sparkSession.createDataFrame([], updates.schema)
+
 
 def _keep_table(
+    updates: DataFrame, key: Sequence[str], folder: str, every: str | None
+) -> DataFrame:
+    """Let each batch of updates replace the stored rows with its keys."""
+    table = KeyedTable(updates.sparkSession, f"{folder}/table", key)
+    nothing = _follow(
+        updates, lambda rows, number: table.replace(rows, version=number), folder, every
+    )
+    return table.read() if table.exists() else nothing
+
+
+def _keep_summary(
     updates: DataFrame,
     key: Sequence[str],
+    group: Sequence[str],
+    summarize: Summary,
     folder: str,
     every: str | None,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Let each batch of updates, or its summary, replace the stored rows with its keys."""
-    spark = updates.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", key)
+    """Store the updates as facts by ``key``, and summarize anew each ``group`` that they touch."""
+    facts = KeyedTable(updates.sparkSession, f"{folder}/facts", key)
+    table = KeyedTable(updates.sparkSession, f"{folder}/table", group)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        if summarize is None:
-            table.replace(batch, version=batch_no)
-        else:
-            with cached(batch):
-                table.replace(summarize(batch), cleared=batch, version=batch_no)
+        touched = facts.replace(batch, version=batch_no).select(*group).distinct()
+        table.replace(summarize(facts.look_up(touched)), cleared=touched, version=batch_no)
 
-    run(spark, updates.writeStream.outputMode("update").foreachBatch(write), folder, every)
-    if table.exists():
-        return table.read()
-    nothing = spark.createDataFrame([], updates.schema)
-    return summarize(nothing) if summarize else nothing
+    nothing = _follow(updates, write, folder, every)
+    return table.read() if table.exists() else summarize(nothing)
 
 
-def _standing_balls(innings: DataFrame) -> DataFrame:
-    return innings.select(*INNINGS, F.inline("standing"))
+def _keep_innings(
+    messages: DataFrame, columns: Sequence[str], summarize: Summary, folder: str, every: str | None
+) -> DataFrame:
+    """Keep a summary of the given columns of each innings' deliveries that are not struck out."""
+    deciding = (F.max_by(name, "msg_id").alias(name) for name in ("voided", *columns))
+    updates = messages.groupBy(*DELIVERY).agg(*deciding)
+
+    def of_standing(deliveries: DataFrame) -> DataFrame:
+        return summarize(deliveries.where(~F.col("voided")))
+
+    return _keep_summary(updates, DELIVERY, INNINGS, of_standing, folder, every)
 
 
 def keep_message_log(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append each message once, flagged if it was ``late``, to a log."""
-    spark, log = messages.sparkSession, f"{folder}/table"
+    log = f"{folder}/table"
     fresh = messages.dropDuplicates(["msg_id"]).withColumn("late", is_late())
-    run(spark, fresh.writeStream.format("parquet").option("path", log), folder, every)
-    return spark.read.schema(fresh.schema).parquet(log)
+    run(stateful_writer(fresh).format("parquet").option("path", log), folder, every)
+    return messages.sparkSession.read.schema(fresh.schema).parquet(log)
 
 
 def keep_live_scores(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The headline score of every innings that has a standing delivery."""
 
-    def summarize(touched: DataFrame) -> DataFrame:
-        scores = innings_summary(_standing_balls(touched).fillna({"total": 0}))
+    def summarize(balls: DataFrame) -> DataFrame:
+        scores = innings_summary(balls.fillna({"total": 0}))
         return scores.select(*INNINGS, "deliveries", "runs", "wickets", "over_status", "score")
 
-    innings = standing_deliveries(messages, ["total", "wickets"])
-    return _keep_table(innings, INNINGS, folder, every, summarize)
+    return _keep_innings(messages, ["total", "wickets"], summarize, folder, every)
 
 
 def keep_live_batting(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The figures of every batter. One whose balls are all corrected away loses their row."""
 
-    def summarize(touched: DataFrame) -> DataFrame:
-        return _standing_balls(touched).groupBy(*INNINGS, "batter").agg(*batting_figures())
+    def summarize(balls: DataFrame) -> DataFrame:
+        return balls.groupBy(*INNINGS, "batter").agg(*batting_figures())
 
-    innings = standing_deliveries(messages, ["batter", "batter_runs", "wides"])
-    return _keep_table(innings, INNINGS, folder, every, summarize)
+    return _keep_innings(messages, ["batter", "batter_runs", "wides"], summarize, folder, every)
 
 
 def keep_live_bowling(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """The figures of every bowler, by the same rules as the scorecard."""
 
-    def summarize(touched: DataFrame) -> DataFrame:
-        undated = _standing_balls(touched).withColumn("meta_date", F.lit(""))
-        return bowling_score(undated).drop("meta_date")
+    def summarize(balls: DataFrame) -> DataFrame:
+        return bowling_score(balls.withColumn("meta_date", F.lit(""))).drop("meta_date")
 
-    innings = standing_deliveries(messages, ["bowler", "total", "wides", "noballs", "wickets_kind"])
-    return _keep_table(innings, INNINGS, folder, every, summarize)
+    columns = ["bowler", "total", "wides", "noballs", "wickets_kind"]
+    return _keep_innings(messages, columns, summarize, folder, every)
 
 
 def keep_event_activity(
@@ -138,9 +158,23 @@ def keep_play_sessions(messages: DataFrame, folder: str, every: str | None = Non
     A pause longer than ``SESSION_GAP_SECONDS`` starts a new session, so innings breaks and rain
     delays show as the gaps between rows.
     """
+    # Two messages in a period of this length are always in one session.
+    period = F.floor(F.unix_seconds("bowled_at") / SESSION_GAP_SECONDS).alias("period")
     timed = messages.dropna(subset="bowled_at").select("msg_id", "id", "bowled_at")
-    sessions = sessions_so_far(timed.dropDuplicates(["msg_id"]), SESSION_GAP_SECONDS)
-    return _keep_table(sessions, ["id"], folder, every)
+    periods = (
+        timed.dropDuplicates(["msg_id"])
+        .groupBy("id", period)
+        .agg(
+            F.min("bowled_at").alias("started_at"),
+            F.max("bowled_at").alias("ended_at"),
+            F.count("*").alias("messages"),
+        )
+    )
+
+    def summarize(spans: DataFrame) -> DataFrame:
+        return joined_sessions(spans, SESSION_GAP_SECONDS)
+
+    return _keep_summary(periods, ["id", "period"], ["id"], summarize, folder, every)
 
 
 def keep_delivery_history(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -148,11 +182,5 @@ def keep_delivery_history(messages: DataFrame, folder: str, every: str | None =
 
     Versions are numbered by msg_id, so one that arrives late renumbers those after it.
     """
-    versions = F.sort_array(F.collect_set(F.struct("msg_id", "voided", "total")))
-    history = (
-        messages.groupBy(*DELIVERY)
-        .agg(versions.alias("versions"))
-        .where(F.size("versions") > 1)
-        .select(*DELIVERY, F.inline(version_history(F.col("versions"))))
-    )
-    return _keep_table(history, DELIVERY, folder, every)
+    fresh = messages.select(*DELIVERY, "msg_id", "voided", "total").dropDuplicates(["msg_id"])
+    return _keep_summary(fresh, [*DELIVERY, "msg_id"], DELIVERY, version_history, folder, every)

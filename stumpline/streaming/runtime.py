@@ -1,10 +1,13 @@
 """Reading and running streams."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stumpline.schema import MESSAGE_SCHEMA
-from stumpline.session import tuned
+from stumpline.session import with_settings
 
 # By default a file stream passes over files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
@@ -32,12 +35,23 @@ def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = 4 * 2**30)
     return spark.readStream.load(path, "parquet", MESSAGE_SCHEMA, **options)
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
-    """Process what has arrived and return, or keep running at an interval such as '10 seconds'."""
+def stateful_writer(rows: DataFrame) -> DataStreamWriter:
+    """A writer for a stream that keeps its state on disk, whatever the caller's session does."""
+    return with_settings(rows, _STATE_ON_DISK).writeStream
+
+
+@contextmanager
+def running(writer: DataStreamWriter, folder: str, every: str | None) -> Iterator[StreamingQuery]:
+    """A query that processes what has arrived, or runs on at an interval such as '10 seconds'."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with tuned(spark, _STATE_ON_DISK):
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+    """Run such a query to its end."""
+    with running(writer, folder, every) as query:
+        query.awaitTermination()

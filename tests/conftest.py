@@ -1,10 +1,9 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from stumpline.session import local_session, tuned
+from stumpline.session import local_session
 from tests.support.messy import messy_tables
 from tests.support.rows import write_dataset
 
@@ -17,16 +16,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset of about 300 matches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """A realistic dataset with enough matches to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,5 +54,13 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """A function that changes Spark settings for the length of one test."""
-    with ExitStack() as changes:
-        yield lambda values: changes.enter_context(tuned(spark, values))
+    earlier = {}
+
+    def change(values):
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

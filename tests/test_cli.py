@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stumpline.cli import main
+from stumpline.sources.tables import read_table
 from tests.support.golden import golden_document
 from tests.support.rows import arrow_table, message
 
@@ -29,6 +30,8 @@ def home(spark, tmp_path_factory):
         ("inspect {home}/staging --drift", "innings.overs.deliveries.extras.byes|1|1|1.json"),
         ("validate {home}/staging {new}", "ok|1"),
         ("page {home}/tables 1", "19-4(1.4)"),
+        ("menu {home}/tables", "|2021|"),
+        ("menu {home}/tables --year 2021", "2021|Governor'sTrophy"),
         ("upsert {home}/tables/raw_matches {home}/staging {new}", "updated|1"),
         ("refresh-totals {home}/tables/deliveries {home}/feed {new}", "Reds|19|21|4|4"),
         ("follow {home}/feed {new} scores", "6-0(0.1)"),
@@ -51,7 +54,7 @@ def test_commands_that_print(home, tmp_path, capsys, command, printed):
 )
 def test_commands_that_store(spark, home, tmp_path, command, table, rows):
     main([*command.split(), f"{home}/staging", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
+    assert read_table(spark, f"{tmp_path}/{table}").count() == rows
 
 
 def test_sql_reads_tables_and_views(spark, home, tmp_path):
@@ -61,6 +64,15 @@ def test_sql_reads_tables_and_views(spark, home, tmp_path):
     assert spark.read.parquet(output).collect() == [("Governor's Trophy", "5-5(20)")]
 
 
+@pytest.mark.parametrize(
+    "teams, printed", [("Reds Blues", "19-4(1.4)"), ("Blues Reds", "No deliveries")]
+)
+def test_a_page_is_found_by_year_event_and_teams(home, capsys, teams, printed):
+    choice = ["--year", "2021", "--event", "Governor's Trophy", "--teams", *teams.split()]
+    main(["page", f"{home}/tables", *choice])
+    assert printed in capsys.readouterr().out
+
+
 def test_merge_then_compact(home, tmp_path, capsys):
     main(["merge-feed", f"{home}/tables/deliveries", f"{home}/feed", str(tmp_path)])
     main(["compact", str(tmp_path), "id", "team", "over_no", "ball"])

@@ -4,17 +4,17 @@ import json
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stumpline.operators.inspection import infer_schema
 from stumpline.plans import ingest, publish, refresh
 from stumpline.queries import dataset, loading, matches
-from stumpline.schema import DOCUMENT_SCHEMA
-from stumpline.sources.documents import documents_of, open_documents, parse_files
+from stumpline.sources.documents import open_documents, parse_files
 from stumpline.sources.staging import read_staging, restore_staging
-from stumpline.sources.tables import Warehouse
+from stumpline.sources.tables import Warehouse, read_table
 from tests.support.golden import golden_document
-from tests.support.rows import assert_same_rows, frame, sorted_tuples, tuples
+from tests.support.rows import assert_same_rows, frame, sorted_tuples, tuples, write_dataset
 
 MATCH = json.dumps(golden_document())
 STAGED = {
@@ -27,13 +27,14 @@ STAGED = {
     "6.json": "",
     "7.json": "[]",
 }
+HIDDEN = {"_7.json": MATCH, ".8.json": MATCH, "9.json._COPYING_": MATCH[:9]}
 
 
 @pytest.fixture
 def staging(tmp_path):
     folder = tmp_path / "staging area"
     folder.mkdir()
-    for name, body in (STAGED | {"_upload.json": MATCH}).items():
+    for name, body in STAGED.items():
         (folder / name).write_text(body)
     return str(folder)
 
@@ -64,12 +65,46 @@ def test_any_archive_survives_being_restored(spark, messy_dir, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["staging"]
 
 
-def test_a_huge_archive_stays_bundled(spark, messy_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("stumpline.sources.staging._MOST_FILES_TO_UNPACK", 10)
-    archive = dataset.file_archive(spark, messy_dir)
+def test_an_archive_becomes_real_files_in_as_many_subfolders_as_it_needs(spark, tmp_path):
+    archive = spark.range(1200).selectExpr("'_é' || id || '.json' AS file_name", "'{}' AS body")
     restore_staging(archive, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["bundles"]
-    assert_same_rows(read_staging(spark, str(tmp_path), "2"), archive.where("file_name LIKE '2%'"))
+    loose = list(tmp_path.glob("*/*.json"))
+    assert len(loose) == 1200 and len({path.parent for path in loose}) == 3
+    assert_same_rows(read_staging(spark, str(tmp_path)), archive)
+
+
+def test_files_with_hidden_names_and_in_subfolders_are_loaded_or_reported(
+    spark, tmp_path, warehouse
+):
+    for place, (name, body) in zip(("", "a/_b/", ".c/"), HIDDEN.items()):
+        (tmp_path / "in" / place).mkdir(parents=True)
+        (tmp_path / "in" / place / name).write_text(body)
+    raw = ingest.load_raw(read_staging(spark, str(tmp_path / "in")), warehouse)
+    assert sorted_tuples(raw, "id") == [(".8",), ("_7",)]
+    assert tuples(warehouse.read("unreadable_files"), "file_name") == [("9.json._COPYING_",)]
+
+
+def test_a_load_opens_each_file_once_even_if_names_clash(spark, files, warehouse):
+    opened = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: opened.add(1) or body, "string")
+    with ingest.accepted_documents(
+        files.withColumn("body", counted("body")), warehouse
+    ) as accepted:
+        assert accepted.count() == 2
+    assert opened.value == len(STAGED)
+    assert warehouse.read("quarantine").where("body IS NOT NULL").count() == 6
+
+
+def test_a_failed_write_leaves_the_previous_table_readable(spark, tmp_path):
+    warehouse = Warehouse.in_namespace(spark, "sturdy", str(tmp_path))
+    first = warehouse.write("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.write("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    assert warehouse.read("numbers").count() == spark.table("sturdy.numbers").count() == 3
+
+    warehouse.write("numbers", spark.range(5).withColumn("more", F.lit("x")))
+    assert spark.table("sturdy.numbers").where("more = 'x'").count() == 5
+    assert first.count() == 3 and len(warehouse.superseded()) == 2
 
 
 def test_unreadable_files_are_explained(spark):
@@ -147,7 +182,7 @@ def test_refresh_completes_after_a_stop(spark, files, tmp_path, monkeypatch):
     assert {row.tableName for row in listed} == set(tables) and len(tables) == 14
     assert spark.table("club.match_info").count() == 2
     assert spark.table("club.deliveries").count() == 2 * 17
-    assert spark.read.parquet(f"{folder}/reports/quarantine").count() == 6
+    assert read_table(spark, f"{folder}/reports/quarantine").count() == 6
 
 
 def test_a_new_namespace_keeps_its_tables_in_the_catalog_folder(spark):
@@ -159,7 +194,7 @@ def test_a_new_namespace_keeps_its_tables_in_the_catalog_folder(spark):
 
 def test_a_lookup_can_skip_the_files_without_its_id(spark, warehouse):
     warehouse.write("ids", spark.range(4000).repartition(4).selectExpr("string(id) AS id"))
-    probe = f"parquet_bloom_probe('{warehouse.path('ids')}/*.parquet', 'id', '2000')"
+    probe = f"parquet_bloom_probe('{warehouse.path('ids')}/*/*.parquet', 'id', '2000')"
     assert duckdb.sql(f"SELECT count_if(bloom_filter_excludes) FROM {probe}").fetchall() == [(3,)]
     assert warehouse.read("ids").where("id = '2000'").count() == 1
 
@@ -171,20 +206,31 @@ def test_sql_parameters_are_only_values(spark):
     assert publish.run_sql(spark, statement, name="x' OR 'a' = 'a").isEmpty()
 
 
-def test_json_text_columns_round_trip(spark, messy_dir):
-    def decoded(rows, like, *columns):
-        types = {name: like.schema[name].dataType for name in columns}
-        return rows.withColumns({name: F.from_json(name, kind) for name, kind in types.items()})
-
-    stored = dataset.matches(spark, messy_dir)
-    staged = matches.staged_info(spark, messy_dir)
-    assert_same_rows(decoded(staged, stored, "outcome", "players", "registry"), stored)
+def test_the_scan_numbers_the_documents_of_each_readable_file(spark, tmp_path):
+    bodies = {
+        "a.json": '[{"meta": {"created": "x", "revision": 2}}, {"info": {"season": 2021}}]',
+        "b.json": "{}",
+        "c.json": "[]",
+        "d.json": "{",
+    }
+    rows = [{"file_name": name, "body": body} for name, body in bodies.items()]
+    assert sorted_tuples(loading.json_source(spark, write_dataset(tmp_path, match_files=rows))) == [
+        ("a.json", 0, '{"meta":{"created":"x"}}'),
+        ("a.json", 1, '{"info":{"season":"2021"}}'),
+        ("b.json", 0, "{}"),
+    ]
 
-    landed = dataset.documents(spark, messy_dir)
-    split = decoded(loading.raw_info(spark, messy_dir), landed, "info")
-    assert_same_rows(split, landed.selectExpr("id", "meta.created AS match_date", "info"))
 
-    parsed = documents_of(parse_files(dataset.file_archive(spark, messy_dir)))
-    scanned = loading.json_source(spark, messy_dir)
-    documents = scanned.select(F.from_json("document", DOCUMENT_SCHEMA).alias("d")).select("d.*")
-    assert_same_rows(documents, parsed.select(*DOCUMENT_SCHEMA.names))
+def test_headers_are_lifted_with_data_keyed_fields_as_json_text(spark, tmp_path):
+    info = {"outcome": {"by": {"runs": 4}}, "players": {"Reds": ["r1", None]}, "teams": ["Reds"]}
+    header = {"id": "1", "match_date": "2021-07-15", "info": info}
+    landed = {"id": "1", "meta": {"created": "2021-07-15"}, "info": {"overs": 20}}
+    folder = write_dataset(
+        tmp_path, match_headers=[header, header, {"id": "2"}], match_docs=[landed]
+    )
+    shown = "id", "meta_date", "team1", "team2", "outcome", "players", "registry"
+    lifted = ("1", "2021-07-15", "Reds", None, '{"by":{"runs":4}}', '{"Reds":["r1",null]}', None)
+    assert sorted_tuples(matches.staged_info(spark, folder), *shown) == [
+        lifted, lifted, ("2", *[None] * 6)
+    ]
+    assert tuples(loading.raw_info(spark, folder)) == [("1", "2021-07-15", '{"overs":20}')]

@@ -6,9 +6,12 @@ import random
 import pytest
 from pyspark.sql.types import ArrayType, LongType, MapType, StructType
 
+from stumpline.queries import loading, upkeep
 from stumpline.schema import DOCUMENT_SCHEMA
+from stumpline.session import RECOMMENDED_SETTINGS
 from stumpline.sources.documents import open_documents, parse_files
-from tests.support.rows import frame, tuples
+from tests.support.golden import golden_document
+from tests.support.rows import frame, sorted_tuples, tuples, write_dataset
 
 VALUES = [None, 1, -1.5, 2**63, "", "1", True, [], [None], [1], [[]], [{}], {}, {"k": "v"}]
 
@@ -89,3 +92,94 @@ def test_without_a_schema_any_json_objects_are_read(files, bodies):
     found = dict(open_documents(files).groupBy("file_name").count().collect())
     held = {str(n): documents_in(body) for n, body in bodies.items()}
     assert found == {name: len(documents) for name, documents in held.items() if documents}
+
+
+@pytest.fixture(scope="module")
+def plain(spark):
+    """A session without the recommended settings."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
+@pytest.fixture
+def staged(tmp_path):
+    """A function that writes a dataset with the given bodies as 1.json, 2.json and so on."""
+
+    def write(*bodies, **tables):
+        files = [{"file_name": f"{n}.json", "body": body} for n, body in enumerate(bodies, 1)]
+        return write_dataset(tmp_path, match_files=files, **tables)
+
+    return write
+
+
+def test_a_body_cannot_close_its_envelope_and_replace_a_match(plain, staged):
+    folder = staged(
+        '[{"info":{"season":"x"}}]],"x":[1',
+        '{"info":{"season":"x"}}]],"complete":true} junk',
+        '[{"info":{"season":"x"}}],[{"meta":{"created":"x"}}]]} junk',
+        '{"info":{"season":"x"}}],[{}]],"x":[[1',
+        match_docs=[golden_document() | {"id": "1"}],
+    )
+    assert tuples(loading.validate_files(plain, folder), "verdict") == [("unreadable",)] * 4
+    assert loading.infer_schema(plain, folder).isEmpty()
+    assert tuples(upkeep.upsert_matches(plain, folder), "id", "action", "winner") == [
+        ("1", "kept", "Reds")
+    ]
+
+
+def test_a_repeated_key_hides_no_file_from_inspection(plain, staged):
+    folder = staged('{"meta":{"created":"x","created":"y"},"dupkey":1}')
+    assert sorted_tuples(loading.infer_schema(plain, folder)) == [
+        ("dupkey", "number", False, 1),
+        ("meta", "object", False, 1),
+    ]
+    assert tuples(loading.schema_drift(plain, folder)) == [("dupkey", 1, 1, "1.json")]
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_map_keeps_the_last_entry_of_a_repeated_key(plain, staged):
+    body = """{
+        "info": {
+            "players": {"T": ["a", "x"], "U": null, "T": ["a", "y"]},
+            "registry": {"people": {"b": "0"}, "people": {"a": "1", "a": "2"}},
+            "outcome": {"winner": "T", "by": {"runs": 1, "runs": 2}}
+        },
+        "innings": [{"team": "T", "overs": [{"over": 0, "deliveries": [{"batter": "a"}]}]}]
+    }"""
+    pages = loading.scorecards_from_files(plain, staged(body))
+    assert tuples(pages, "team", "did_not_bat", "result_by") == [("T", "y", "T won by 2 runs")]
+    parsed = parse_files(frame(plain, "match_files", [{"file_name": "1", "body": body}]))
+    maps = parsed.selectExpr("inline(documents)").selectExpr(
+        "to_json(info.players)", "to_json(info.registry)"
+    )
+    assert tuples(maps) == [('{"T":["a","y"],"U":null}', '{"people":{"a":"2"}}')]
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(plain, staged):
+    seasons = {
+        "12345678.5": "12345678.5",
+        "0.0001": "0.0001",
+        "-1.10": "-1.10",
+        "2E3": "2000",
+        "1" * 42: "1" * 42,
+        '"1.0E-4"': "1.0E-4",
+        r'"\\\":1.5,"': '\\":1.5,',
+        '[1.10, "2.50"]': '[1.10,"2.50"]',
+    }
+    folder = staged(
+        *(f'{{"x": 0.5, "info": {{"season": {text} , "overs": 20}}}}' for text in seasons)
+    )
+    found = sorted_tuples(loading.raw_matches(plain, folder), "id", "season")
+    assert [season for _, season in found] == list(seasons.values())
+
+
+def test_both_readers_write_no_exponent_and_take_no_fraction_for_whole(plain, staged):
+    extras = '[{"overs": [{"deliveries": [{"extras": {"byes": 4.0, "penalty": 5}}]}]}]'
+    meta = '{"data_version": 0.00000001, "revision": 25' + "0" * 40 + "}"
+    body = f'{{"meta": {meta}, "info": {{"overs": 12345678.5}}, "innings": {extras}}}'
+    folder = staged(body, '{"info": {"overs": 20.0}}')
+    first, _ = sorted_tuples(loading.raw_matches_lossless(plain, folder))
+    assert first == ("1", "0.00000001", "25" + "0" * 40, "12345678.5", 0, 5)
+    assert loading.raw_matches(plain, folder).isEmpty()

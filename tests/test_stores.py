@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stumpline.plans.merges import DeliveryStore, DocumentStore, TotalsStore
-from stumpline.session import tuned
+from stumpline.session import moved, with_settings
 from stumpline.sources import storage
 from stumpline.sources.keyed_table import KeyedTable
+from stumpline.sources.tables import passing_namespace
 from tests.support.golden import golden_document
-from tests.support.rows import ball, frame, message, sorted_tuples
+from tests.support.rows import ball, frame, message, physical_plan, sorted_tuples
 
 
 @pytest.fixture
@@ -46,25 +47,65 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_local_session_makes_its_own_shared_folder(messy_dir, tmp_path):
+def test_a_local_session_makes_its_own_shared_folder_and_removes_it(tmp_path):
     """Runs in a new process, because a session cannot lose the setting once it has it."""
-    command = [sys.executable, "-m", "stumpline", "--local", "query", messy_dir, "win_streaks"]
+    script = (
+        "from stumpline.session import local_session; from stumpline.sources.storage import store;"
+        "print(*store(local_session(1).range(1), 'numbers').inputFiles())"
+    )
     no_defaults = {
         "SPARK_CONF_DIR": str(tmp_path),
         "TMPDIR": str(tmp_path),
         "PYTHONPATH": os.pathsep.join(sys.path),
     }
-    subprocess.run(command, cwd=tmp_path, env=os.environ | no_defaults, check=True, timeout=300)
-    assert list(tmp_path.glob("stumpline-*/*/stumpline/segments-*"))
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script], cwd=tmp_path, env=os.environ | no_defaults, timeout=300
+    )
+    assert f"{tmp_path}/stumpline-" in printed.decode()
+    assert not list(tmp_path.glob("stumpline-*"))
 
 
-def test_settings_are_put_back_even_after_a_failure(spark):
-    changes = {"spark.sql.shuffle.partitions": "3", "stumpline.test.setting": "on"}
-    before = [spark.conf.get(key, None) for key in changes]
-    with pytest.raises(InterruptedError), tuned(spark, changes):
-        assert [spark.conf.get(key) for key in changes] == ["3", "on"]
-        raise InterruptedError
-    assert [spark.conf.get(key, None) for key in changes] == before
+def test_a_scope_releases_what_was_made_in_it_and_nothing_else(spark, pairs, tmp_path):
+    kept = storage.store(pairs(("a", 1)), "kept-by-test")
+    with storage.releasing():
+        storage.store(kept, "released-by-test")
+        own, borrowed = passing_namespace(spark), passing_namespace(spark, str(tmp_path))
+        own.write("pairs", kept)
+        borrowed.write("pairs", kept)
+    assert not storage.matching_paths(spark, f"{storage.shared_folder(spark)}/*/released-by-test-*")
+    assert not storage.is_folder(spark, own.folder)
+    assert not any(spark.catalog.databaseExists(w.namespace) for w in (own, borrowed))
+    assert kept.count() == borrowed.read("pairs").count() == 1
+
+
+def test_a_job_has_its_settings_to_itself(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    with storage.cached(spark.range(2)) as rows:
+        lenient = with_settings(rows, {"spark.sql.ansi.enabled": "false"})
+        assert sorted_tuples(lenient.selectExpr("1 / id AS share")) == [(None,), (1.0,)]
+        assert lenient.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+        assert moved(lenient, spark).sparkSession is spark and rows.storageLevel.useMemory
+
+
+def test_change_sets_are_merged_in_tiers_as_they_gather(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("stumpline.sources.keyed_table.MERGE_FACTOR", 2)
+    KeyedTable(spark, str(tmp_path), ["key"]).overwrite(pairs(("old", 0), ("gone", 0)))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in (1, 2, 3, 3, 4, 5, 6):
+        table.replace(pairs((f"k{version % 2}", version)), pairs(("gone", 0)), version)
+    assert sorted_tuples(table.read()) == [("k0", 6), ("k1", 5), ("old", 0)]
+    opened = {path.split("/")[-2].lstrip("0") for path in table.read().inputFiles()}
+    assert opened == {"-snapshot", "3-since-1", "5-since-4", "6-changes"}
+    assert len(list(tmp_path.iterdir())) == len(opened) + 2
+
+
+def test_a_lookup_pushes_its_keys_into_every_scan(table, pairs):
+    table.replace(pairs(("a", 10), ("d", 60)))
+    table.replace(pairs((None, 50)))
+    found = table.look_up(pairs(("a", 0), ("b", 0), (None, 0)).select("key"))
+    assert sorted_tuples(found) == [(None, 50), ("a", 10), ("b", 3)]
+    assert physical_plan(found).count("In(_shard") == physical_plan(found).count("ReadSchema")
 
 
 def test_newest_rows_of_each_key_win(table, pairs):

@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, small batches, restarts and repeated batches."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from stumpline.queries import cross_check_sql, dataset
 from stumpline.sources.staging import restore_staging
 from stumpline.sources.tables import Warehouse
 from stumpline.streaming import live
-from stumpline.streaming.ingest import ingest_files
+from stumpline.streaming.ingest import arrived_documents, ingest_files
 from stumpline.streaming.runtime import read_feed
 from tests.support.rows import arrow_table, assert_same_rows, duckdb_rows, message, sorted_tuples
 
@@ -49,7 +50,8 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_restarts_do_not_matter(spark, messy_dir, feed, tmp_path, name):
+def test_batches_and_restarts_do_not_matter(spark, messy_dir, feed, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("stumpline.sources.keyed_table.MERGE_FACTOR", 2)
     messages = pq.read_table(f"{messy_dir}/ball_feed.parquet")
     order = random.Random(name).sample(range(len(messages)), len(messages))
     first, second, third = (messages.take(order[n::3]) for n in range(3))
@@ -73,6 +75,18 @@ def test_state_is_kept_on_disk(feed, tmp_path):
     assert list(tmp_path.glob("job/checkpoint/state/0/*/*.changelog"))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_event_activity"])
+def test_state_is_kept_by_the_jvm_and_holds_no_list_of_messages(feed, tmp_path, monkeypatch, name):
+    def inspect(updates):
+        plan = updates._jdf.queryExecution().analyzed().toString()
+        assert not re.search("Python|Pandas|Arrow|collect_", plan)
+        raise InterruptedError
+
+    monkeypatch.setattr(live, "stateful_writer", inspect)
+    with pytest.raises(InterruptedError):
+        JOBS[name](feed(), str(tmp_path / "job"))
+
+
 def test_corrections_take_rows_back(feed, tmp_path):
     def after(*messages):
         table = live.keep_live_batting(feed(arrow_table("ball_feed", messages)), f"{tmp_path}/job")
@@ -106,15 +120,18 @@ def test_files_are_loaded_exactly_once(spark, messy_dir, tmp_path):
     totals = innings_summary(warehouse.read("deliveries"))
     assert_same_rows(totals.select(*expected.column_names), expected)
     verdicts = duckdb_rows(messy_dir, cross_check_sql("file_verdicts")).to_pandas()
-    assert warehouse.read("raw_matches").count() == verdicts.n_documents.sum()
+    assert arrived_documents(warehouse).count() == verdicts.n_documents.sum()
     assert warehouse.read("unreadable_files").count() == (verdicts.verdict == "unreadable").sum()
 
 
-def test_a_file_of_length_zero_is_reported_once(spark, tmp_path):
+def test_empty_and_hidden_files_are_loaded_or_reported_once(spark, tmp_path):
     staging, warehouse = tmp_path / "staging", Warehouse(spark, str(tmp_path / "tables"))
-    staging.mkdir()
-    for name, body in (("1.json", ""), ("2.json", "{}")):
-        (staging / name).write_text(body)
+    later = ["2.json", "_3.json", "a/.4.json", "_b/5.json", "_c=d/6.json", "_metadata7.json"]
+    for arrivals in ({"1.json": ""}, dict.fromkeys(later, "{}"), {}):
+        for name, body in arrivals.items():
+            (staging / name).parent.mkdir(parents=True, exist_ok=True)
+            (staging / name).write_text(body)
         ingest_files(str(staging), warehouse)
         assert sorted_tuples(warehouse.read("unreadable_files"), "file_name") == [("1.json",)]
-    assert warehouse.read("raw_matches").count() == 1
+    ids = sorted(row.id for row in arrived_documents(warehouse).collect())
+    assert ids == [".4", "2", "5", "6", "_3", "_metadata7"]
