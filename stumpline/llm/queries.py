@@ -7,6 +7,7 @@ embedding). Vocabulary files are taken from the folder in the environment variab
 
 import os
 import zlib
+from importlib import resources
 from itertools import pairwise
 
 import pyarrow as pa
@@ -46,6 +47,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cross_check_sql(name: str) -> str:
+    """The DuckDB statement of that name, which lies beside this module."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 

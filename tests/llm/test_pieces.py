@@ -1,5 +1,6 @@
 import random
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -60,6 +61,23 @@ def test_the_n_best_are_those_of_all_segmentations(spark, model, model_file, n_b
         assert len(set(found)) == len(found)
 
 
+def test_a_unigram_model_gets_the_n_best_of_the_library(spark, model_file, tmp_path):
+    """The model has the public vocabulary's pieces, with scores that are made up for the test."""
+    formats = pytest.importorskip("sentencepiece.sentencepiece_model_pb2", exc_type=ImportError)
+    unigram, draw = formats.ModelProto.FromString(Path(model_file).read_bytes()), random.Random(2)
+    unigram.trainer_spec.model_type = formats.TrainerSpec.UNIGRAM
+    for piece in unigram.pieces:
+        piece.score = -draw.uniform(5, 12)
+    (tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+
+    texts = [prose(draw, 8, lang) + "\n🜁  x" for lang in ("en", "de", "fr") for _ in range(5)]
+    encoded = encode_pieces(frame(spark, [*enumerate(texts)]), str(tmp_path / "unigram.model"), 6)
+    others = F.transform("alternatives", lambda other: alternative_ids(F.col("ids"), other))
+    for row in encoded.withColumn("others", others).collect():
+        assert [row.ids, *row.others] == library.nbest_encode(row.text, nbest_size=6)
+
+
 def test_unigram_scores_are_kept_and_merge_ranks_become_probabilities():
     assert log_probabilities(np.array([-1.5, -2.0])).tolist() == [-1.5, -2.0]
     assert np.exp(log_probabilities(np.array([-7.0, -1.0]))) == pytest.approx([1 / 3, 2 / 3])
