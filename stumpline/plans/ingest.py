@@ -17,6 +17,8 @@ from stumpline.sources.documents import match_id, open_documents, parse_files
 from stumpline.sources.storage import Scratch, make_folder
 from stumpline.sources.tables import INDEX_IDS, Warehouse
 
+UNSOUND_PART = "sound=false"
+
 _VERDICT_COLUMNS = ["file_name", "id", "n_documents", "verdict", "detail"]
 
 
@@ -25,7 +27,7 @@ def _write_apart(rows: DataFrame, sound: Column, folder: str) -> tuple[str, Data
     spark = rows.sparkSession
     writer = rows.withColumn("sound", sound).write.partitionBy("sound").mode("overwrite")
     writer.options(partitionOverwriteMode="static", **INDEX_IDS).parquet(folder)
-    sound_part, other_part = f"{folder}/sound=true", f"{folder}/sound=false"
+    sound_part, other_part = f"{folder}/sound=true", f"{folder}/{UNSOUND_PART}"
     make_folder(spark, sound_part)
     make_folder(spark, other_part)
     return sound_part, spark.read.schema(rows.schema).parquet(other_part)

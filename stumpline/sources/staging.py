@@ -28,8 +28,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 _POSSIBLE_NAME = re.compile(rb"(?!\.\.?\Z)[^/:\\\x00-\x1f]{1,240}")
 
 # The paths that Spark's own listing passes over.
-_HIDDEN_PATH = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
-_SUMMARY_FILE = r"(^|/)_((common_)?metadata)"
+_HIDDEN_PATH = r"(^|/)(\.|_[^/=]*\z|_(?!(common_)?metadata)[^/=]*/)|\._COPYING_(/|\z)"
 
 
 def _arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -110,8 +109,7 @@ def watch_staging(spark: SparkSession, folder: str, **options: str) -> DataFrame
 
 def unwatched() -> Column:
     """Whether Spark's file source passes over a listed file: it is empty, or its path is hidden."""
-    path = F.regexp_replace("path", _SUMMARY_FILE, "$1$2")
-    return (F.col("size") == 0) | path.rlike(_HIDDEN_PATH)
+    return (F.col("size") == 0) | F.col("path").rlike(_HIDDEN_PATH)
 
 
 def restore_staging(archive: DataFrame, folder: str) -> None:

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 
 from stumpline.operators.deliveries import deliveries, raw_innings
-from stumpline.plans.ingest import write_raw
+from stumpline.plans.ingest import UNSOUND_PART, write_raw
 from stumpline.schema import RAW_SCHEMA
 from stumpline.session import own_session
 from stumpline.sources.staging import list_files, read_files, unwatched, watch_staging
-from stumpline.sources.storage import MARK_COMPLETION, Scratch, matching_paths
+from stumpline.sources.storage import (
+    MARK_COMPLETION,
+    Scratch,
+    is_folder,
+    matching_paths,
+    remove_own_folder,
+)
 from stumpline.sources.tables import INDEX_IDS, Warehouse
 from stumpline.streaming.runtime import FILES_OF_ANY_AGE, running
 
@@ -25,6 +31,7 @@ def _load(files: DataFrame, warehouse: Warehouse, batch_no: int) -> None:
     tables = {"deliveries": deliveries(raw_innings(documents)), "unreadable_files": unreadable}
     for table, rows in tables.items():
         rows.write.options(**INDEX_IDS).parquet(partition(table), mode="overwrite")
+    remove_own_folder(warehouse.spark, f"{partition('raw_matches')}/{UNSOUND_PART}")
 
 
 def _sweep(staging: str, warehouse: Warehouse) -> None:
@@ -36,8 +43,8 @@ def _sweep(staging: str, warehouse: Warehouse) -> None:
         listing = listing.join(spark.read.parquet(*earlier), "path", "left_anti")
     with Scratch(spark, "sweep") as scratch:
         listing, batch_no = scratch.store(listing), -1 - len(earlier)
-        # The first sweep is written even if it finds nothing, so that all tables exist.
-        if not earlier or not listing.isEmpty():
+        # If nothing at all has arrived, an empty batch is written so that the tables exist.
+        if not (listing.isEmpty() and is_folder(spark, warehouse.path("unreadable_files"))):
             _load(read_files(listing, staging), warehouse, batch_no)
             listing.write.options(**MARK_COMPLETION).parquet(
                 f"{record}/batch={batch_no}", "overwrite"
