@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,13 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     """A session for one job: like ``spark``, but with settings that no other job sees."""
     session = spark.newSession()
     initial = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if initial.get(key) != value:
-            session.conf.set(key, value)
+            # A builder can leave application-wide settings on a session, where they have no effect.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
