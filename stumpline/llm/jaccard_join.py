@@ -94,16 +94,18 @@ def _groups(sets: DataFrame, group_tokens: int) -> DataFrame:
     """Sets partitioned into groups of about ``group_tokens`` at most, with their token unions."""
     # Edits make rare tokens, so near copies agree best on the commoner half of their sets.
     commoner = F.slice("tokens", F.floor(F.size("tokens") / 2).cast("int") + 1, F.size("tokens"))
-    sets = columns.evaluated(sets, family=F.array_min(F.transform(commoner, lambda t: F.xxhash64(t))))
+    min_hash = F.array_min(F.transform(commoner, lambda token: F.xxhash64(token)))
+    sets = columns.evaluated(sets, family=min_hash)
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     families = sets.groupBy("family").agg(F.ceil(weight / group_tokens).alias("parts"))
 
     def union_of(tokens):
         return F.sort_array(F.array_distinct(F.flatten(F.transform("members", tokens))))
 
+    # With the family as a key of its own, Spark would leave all its groups in the join's one task.
     return (
         join_grouped(sets, families, "family")
-        .groupBy("family", F.pmod(F.xxhash64("key"), "parts"))
+        .groupBy(F.xxhash64("family", F.pmod(F.xxhash64("key"), "parts")))
         .agg(F.collect_list(F.struct("key", "size", "copies", "n_rare", "tokens")).alias("members"))
         .select(
             F.monotonically_increasing_id().alias("group"),
@@ -228,7 +230,9 @@ def _classes(documents: DataFrame, width: int, percent: int, group_tokens: int)
     members = documents.select(columns.document_id(), columns.reading_order().alias("order"), key)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         members = scratch.store(members.distinct())
-        sets = scratch.store(_token_sets(documents.select(key, columns.whole_text()), width, percent))
+        sets = scratch.store(
+            _token_sets(documents.select(key, columns.whole_text()), width, percent)
+        )
         texts = members.groupBy("key").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("least_id")
         )
