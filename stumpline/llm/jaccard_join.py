@@ -4,7 +4,8 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search". A *
 shingle.
 
 1. Copies of a text collapse, and tokens are counted over the whole corpus. A set with too many
-   tokens that nobody else has can link with nothing and leaves here, as most do.
+   tokens that nobody else has can link with nothing and leaves here, as most do. Linked sets that
+   differ only in such tokens, like the fillings of one template, collapse as well.
 2. The other sets are partitioned by a min-hash into bounded groups of similar ones. Each group is
    stored with the union of its tokens: its row of the matrix.
 3. The matrix is joined with itself on the columns of the members' rarest tokens. Linked sets must
@@ -90,23 +91,52 @@ def _token_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _groups(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """Sets partitioned into groups of about ``group_tokens`` at most, with their token unions."""
+def _named(sets: DataFrame, percent: int) -> DataFrame:
+    """Add each set's ``node``, which its linked twins share, and its ``family`` of similar sets.
+
+    Twins have the same size and shared tokens, so they compare alike with every other set.
+    """
+    shared = F.size("tokens")
+    twins_link = (shared > 0) & (100.0 * shared >= percent * (2 * F.col("size") - shared))
+    node = F.when(twins_link, columns.content_key("size", "tokens")).otherwise(F.col("key"))
     # Edits make rare tokens, so near copies agree best on the commoner half of their sets.
-    commoner = F.slice("tokens", F.floor(F.size("tokens") / 2).cast("int") + 1, F.size("tokens"))
+    commoner = F.slice("tokens", F.floor(shared / 2).cast("int") + 1, shared)
     min_hash = F.array_min(F.transform(commoner, lambda token: F.xxhash64(token)))
-    sets = columns.evaluated(sets, family=min_hash)
+    return sets.withColumns({"node": node, "family": min_hash})
+
+
+def _nodes(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Per node with words: the ``key`` of one of its sets, its ``copies`` and its ``least_id``."""
+    texts = members.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
+    return (
+        sets.where(F.col("size") > 0)
+        .join(texts, "key")
+        .groupBy("node", "size", "family")
+        .agg(
+            F.min("key").alias("key"),
+            F.sum("copies").alias("copies"),
+            F.min("id").alias("least_id"),
+        )
+    )
+
+
+def _groups(nodes: DataFrame, sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Nodes partitioned into groups of about ``group_tokens`` at most, with their token unions."""
+    nodes = nodes.where(F.col("family").isNotNull())
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    families = sets.groupBy("family").agg(F.ceil(weight / group_tokens).alias("parts"))
+    families = nodes.groupBy("family").agg(F.ceil(weight / group_tokens).alias("parts"))
+    contents = sets.where(F.col("family").isNotNull()).select("key", "n_rare", "tokens")
 
     def union_of(tokens):
         return F.sort_array(F.array_distinct(F.flatten(F.transform("members", tokens))))
 
-    # With the family as a key of its own, Spark would leave all its groups in the join's one task.
     return (
-        join_grouped(sets, families, "family")
-        .groupBy(F.xxhash64("family", F.pmod(F.xxhash64("key"), "parts")))
-        .agg(F.collect_list(F.struct("key", "size", "copies", "n_rare", "tokens")).alias("members"))
+        join_grouped(nodes, families, "family")
+        .join(contents, "key")
+        .groupBy("family", F.pmod(F.xxhash64("key"), "parts"))
+        .agg(
+            F.collect_list(F.struct("node", "size", "copies", "n_rare", "tokens")).alias("members")
+        )
         .select(
             F.monotonically_increasing_id().alias("group"),
             F.array_min("members.size").alias("smallest"),
@@ -151,7 +181,7 @@ class _Group:
         members, union = stored["members"].values, stored["union"].values.to_numpy()
         tokens, offsets = arrays.flat_lists(members.field("tokens"))
         return cls(
-            members.field("key").to_pylist(),
+            members.field("node").to_pylist(),
             members.field("size").to_numpy(),
             members.field("copies").to_numpy(),
             union,
@@ -230,23 +260,24 @@ def _classes(documents: DataFrame, width: int, percent: int, group_tokens: int)
     members = documents.select(columns.document_id(), columns.reading_order().alias("order"), key)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         members = scratch.store(members.distinct())
-        sets = scratch.store(
-            _token_sets(documents.select(key, columns.whole_text()), width, percent)
-        )
-        texts = members.groupBy("key").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("least_id")
+        sets = _token_sets(documents.select(key, columns.whole_text()), width, percent)
+        sets = scratch.store(_named(sets, percent))
+        nodes = scratch.store(_nodes(sets, members))
+        reports = scratch.store(
+            _reports(scratch.store(_groups(nodes, sets, group_tokens)), percent)
         )
-        nodes = sets.where(F.col("size") > 0).join(texts, "key")
-        groups = scratch.store(_groups(nodes.where(F.size("tokens") > 0), group_tokens))
-        linked = linked_nodes(nodes, scratch.store(_reports(groups, percent)))
-        by_text = sets.select("key", "size").join(linked, "key", "left")
-        classes = join_grouped(members, by_text, "key").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            "order",
-            "root",
+        linked = linked_nodes(nodes.selectExpr("node AS key", "copies", "least_id"), reports)
+        classes = (
+            members.join(sets.select("key", "size", "node"), "key")
+            .join(linked.withColumnRenamed("key", "node"), "node", "left")
+            .select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                F.coalesce("component_id", "doc_id").alias("component_id"),
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                "order",
+                "root",
+            )
         )
         return store(classes, "jaccard")
 

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from stumpline.llm import queries
+from stumpline.llm import jaccard_join, queries
 from stumpline.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.support import bag, by_id, frame, prose, read_column, words
 
@@ -56,6 +56,24 @@ def test_drifting_copies_match_brute_force(spark, width, percent, group_tokens):
     assert by_id(result, *RESULT) == brute_force(texts, width, percent)
 
 
+def test_a_crowd_of_filled_templates_is_searched_as_one_set(spark, monkeypatch):
+    draw, searched = random.Random(8), []
+    long, short = prose(draw, 100), prose(draw, 12)
+    texts = [f"{long} id{n}" for n in range(300)] + [f"{short} no{n} x{n}" for n in range(5)]
+    texts = dict(enumerate([*texts, long, short]))
+    search = jaccard_join._reports
+
+    def watched(groups, percent):
+        searched.append(groups.agg(F.sum("n_members")).first()[0])
+        return search(groups, percent)
+
+    monkeypatch.setattr(jaccard_join, "_reports", watched)
+    found = by_id(jaccard_components(frame(spark, list(texts.items()))), *RESULT)
+    assert found == brute_force(texts, 5, 80)
+    # The fillings of the short template link with it but not with each other, so they stay apart.
+    assert searched == [1 + 5 + 2] and found[300][2] == 1
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded_or_splits(spark):
     base = [f"w{n}" for n in range(12)]
     texts = [" ".join(base), " ".join(base[:11]), " ".join(base[2:]), "\tA\x0b\x0cB\r\n", "a b"]
