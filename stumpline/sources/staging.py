@@ -41,7 +41,7 @@ def _file_name() -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` within the folder and the ``size`` of every loose file. The driver sees none."""
+    """The ``path`` within the folder and the ``size`` of every loose file, as tasks find them."""
     file_system, root = _arrow_location(spark, folder)
 
     def entries(path: str, recursive: bool) -> pa.RecordBatch:
