@@ -28,6 +28,9 @@ from stumpline.llm.workers import WordMemo, per_worker
 
 _TOKENS = "shard int, doc_id long, first long, stop long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
+_WORD_SCHEMA = pa.schema({"ids": pa.list_(pa.int32())})
+_WORDS_PER_TEXT = 64
+_SEPARATOR = "~"
 
 
 @dataclass(frozen=True)
@@ -65,17 +68,36 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        schema = pa.schema({"ids": pa.list_(pa.int32())})
-        self._memo = WordMemo(lambda words: pa.record_batch([self._ids(words)], schema), schema)
+        self._separator_ids = self._ids([_SEPARATOR])[0]
+        self._memo = WordMemo(self._encode_words, _WORD_SCHEMA)
 
-    def _ids(self, texts: pa.Array) -> pa.Array:
-        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _delimited_ids(self, words: list[str]) -> np.ndarray:
+        """The ids of the words, with -1 after each word's.
+
+        The library's cost per text is that of several words, so it gets them as one text. Only if
+        a word has the separator's id too are they encoded one by one.
+        """
+        ids = np.array(self._ids([f" {_SEPARATOR} ".join([*words, ""])])[0])
+        separators = ids == (self._separator_ids[0] if len(self._separator_ids) == 1 else -1)
+        if np.count_nonzero(separators) == len(words):
+            return np.where(separators, -1, ids)
+        return np.concatenate([[*own, -1] for own in self._ids(words)])
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        texts = (words[n : n + _WORDS_PER_TEXT] for n in range(0, len(words), _WORDS_PER_TEXT))
+        ids = np.concatenate([*map(self._delimited_ids, texts)]).astype(np.int32)
+        offsets = np.append(0, np.flatnonzero(ids < 0) - np.arange(len(words)))
+        return pa.record_batch([arrays.cut_lists(ids[ids >= 0], offsets)], _WORD_SCHEMA)
 
     def encode(self, texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         if not by_word:
-            return arrays.flat_lists(self._ids(texts))
+            return arrays.flat_lists(pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32())))
         words, word_offsets = arrays.split_words(texts)
         ids, offsets = arrays.flat_lists(self._memo.rows_for(words)["ids"])
         return ids, offsets[word_offsets]
@@ -108,7 +130,9 @@ class TokenFolder:
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The same columns for the tokens from ``start`` to before ``stop``, cut to that range."""
         shard_start = F.col("shard_start")
-        touched = self._shards.where((shard_start < stop) & (shard_start + F.col("shard_tokens") > start))
+        touched = self._shards.where(
+            (shard_start < stop) & (shard_start + F.col("shard_tokens") > start)
+        )
         edge = F.struct("shard", "shard_start")
         low, high = touched.agg(F.min(edge), F.max(edge)).first()
         if low is None or start >= stop:

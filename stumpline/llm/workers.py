@@ -51,7 +51,10 @@ class WordMemo:
             self._words, self._rows = self._words[:half], self._rows[:half]
 
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # Each search builds a hash table, so the remembered words are looked up in the fewer asked.
+        asked = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         parts = slices_of(pc.binary_length(new), _NEW_WORD_BYTES)
