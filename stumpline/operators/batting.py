@@ -115,7 +115,6 @@ def shown_line(status: Column) -> list[Column]:
 def batting_display(balls: DataFrame) -> DataFrame:
     """The batting card as it is shown, innings by innings in batting order."""
     lines = batting_card_ordered(balls).select(*INNINGS, *shown_line(F.col("status")))
-    # The ranking has left each innings in one partition.
     return lines.sortWithinPartitions(*INNINGS, F.asc_nulls_last("batter_order"), "status")
 
 

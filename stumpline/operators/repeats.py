@@ -126,19 +126,18 @@ def repeated(value: Column, copies: Column | None = None) -> Column:
 
 
 def restore_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times.
+    """Repeat each row ``copies`` times. A match stays together, but for chunks of very many copies.
 
-    That happens where the row is, up to one chunk of copies. Only the further chunks of a row with
-    very many are shuffled, so that they are shared among many tasks.
+    Moving only those chunks would take a second pass over all rows, which costs more than this
+    shuffle of them.
     """
-    chunk = F.lit(_COPIES_PER_CHUNK)
+    first = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_CHUNK)))
+    last = F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), "copies")
     # The chunks are tiny until they are expanded, so Spark would merge them if given the choice.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    overflow = (
-        rows.where(F.col("copies") > chunk)
-        .withColumn("first_copy", F.explode(F.sequence(chunk + 1, "copies", chunk)))
+    return (
+        rows.withColumn("first_copy", first)
         .repartition(tasks, "id", "first_copy")
+        .withColumn("copy", F.explode(F.sequence("first_copy", last)))
+        .drop("copies", "first_copy", "copy")
     )
-    each_copy = F.sequence("first_copy", F.least(F.col("first_copy") + chunk - 1, "copies"))
-    chunks = rows.withColumn("first_copy", F.lit(1)).union(overflow)
-    return chunks.withColumn("copy", F.explode(each_copy)).drop("copies", "first_copy", "copy")

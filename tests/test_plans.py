@@ -54,9 +54,7 @@ def test_reports_force_no_broadcast_and_stay_in_the_jvm(spark, sample_dir, setti
         (scorecards.fall_of_wickets, 1, 2),
     ],
 )
-def test_cards_take_few_scans_and_shuffles(spark, sample_dir, settings, report, scans, shuffles):
-    # Only a plan that is not adaptive shows beforehand which shuffles are reused.
-    settings({"spark.sql.adaptive.enabled": "false"})
+def test_cards_take_few_scans_and_shuffles(spark, sample_dir, report, scans, shuffles):
     plan = report(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall("FileScan.*ball_log", plan)) == scans
     assert plan.count("- Exchange") == shuffles
