@@ -93,7 +93,10 @@ def overs_text(over_no: str, ball: str) -> str:
     return f"if({complete}, '{OVERS_PER_INNINGS}', {in_progress})"
 
 
-def extras_text() -> str:
-    """An aggregate that itemises leg byes, no-balls and wides. Byes and penalties are left out."""
-    sums = {extra: f"coalesce(sum({extra}), 0)" for extra in ITEMISED_EXTRAS}
+def extras_text(**columns: str) -> str:
+    """An aggregate that itemises leg byes, no-balls and wides. Byes and penalties are left out.
+
+    An extra that is not passed reads the column of its name.
+    """
+    sums = {extra: f"coalesce(sum({columns.get(extra, extra)}), 0)" for extra in ITEMISED_EXTRAS}
     return phrase(EXTRAS, itemised=" + ".join(sums.values()), **sums)

@@ -11,7 +11,11 @@ _BOWLER = ["id", "meta_date", "team", "bowler"]
 _FIGURES = ["overs", "runs", "wd", "nb", "w"]
 
 
-def _figures(balls: DataFrame) -> DataFrame:
+def spells(balls: DataFrame) -> DataFrame:
+    """Per bowler and innings: the figures, the first over, and a share of the innings' totals.
+
+    Spark computes only the columns that are selected.
+    """
     # One bit per over counts the distinct overs, 64 at a time, without a row for each of them.
     overs = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(over_no & 63))")))
     partial = balls.groupBy(*_BOWLER, F.shiftright("over_no", 6)).agg(
@@ -21,12 +25,21 @@ def _figures(balls: DataFrame) -> DataFrame:
         F.sum("noballs").alias("nb"),
         F.count_if(scoring.is_bowler_wicket()).alias("w"),
         F.min("over_no").alias("min_over_no"),
+        F.sum("legbyes").alias("legbyes"),
+        F.count_if(scoring.has_wicket()).alias("wickets"),
+        F.max("over_no").alias("max_over"),
+        scoring.last_ball().alias("last_ball"),
     )
     # One shuffle by innings serves this aggregate and the ranking that may follow it.
     return (
         partial.repartition(*INNINGS)
         .groupBy(*_BOWLER)
-        .agg(*scoring.summed(*_FIGURES), F.min("min_over_no").alias("min_over_no"))
+        .agg(
+            *scoring.summed(*_FIGURES, "legbyes", "wickets"),
+            F.min("min_over_no").alias("min_over_no"),
+            F.max("max_over").alias("max_over"),
+            F.max_by("last_ball", "max_over").alias("last_ball"),
+        )
     )
 
 
@@ -35,7 +48,7 @@ def bowling_score(balls: DataFrame) -> DataFrame:
 
     A part over counts as one, and the bowler is charged all runs, byes and leg byes included.
     """
-    return _figures(balls).drop("min_over_no")
+    return spells(balls).select(*_BOWLER, *_FIGURES)
 
 
 def _first_overs(balls: DataFrame) -> DataFrame:
@@ -55,7 +68,8 @@ def bowling_order(balls: DataFrame) -> DataFrame:
 
 def bowling_card_ordered(balls: DataFrame) -> DataFrame:
     """Bowling figures with each bowler's position."""
-    return with_card_position(_figures(balls), "bowler", "min_over_no")
+    card = with_card_position(spells(balls), "bowler", "min_over_no")
+    return card.select(*_BOWLER, *_FIGURES, "bowler_order")
 
 
 def shown_line() -> list[Column]:

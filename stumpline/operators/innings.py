@@ -1,7 +1,5 @@
 """Figures of a whole innings: totals, extras, the running score and the fall of wickets."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,23 +78,22 @@ def innings_order(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return teams.select(*INNINGS, innings_number().alias("innings_no"))
 
 
-def turn(first_seen: str, card: Sequence[str] = INNINGS) -> Column:
-    """The rank from 1 on a card by the given column, with shared ranks and none skipped."""
-    return F.dense_rank().over(Window.partitionBy(*card).orderBy(first_seen)).cast("long")
+def turn(first_seen: str) -> Column:
+    """The rank from 1 in the innings by the given column, with shared ranks and none skipped."""
+    arrival = Window.partitionBy(*INNINGS).orderBy(F.asc_nulls_last(first_seen))
+    return F.dense_rank().over(arrival).cast("long")
 
 
-def with_card_position(
-    figures: DataFrame, role: str, first_seen: str, card: Sequence[str] = INNINGS
-) -> DataFrame:
+def with_card_position(figures: DataFrame, role: str, first_seen: str) -> DataFrame:
     """Replace ``first_seen`` by '<role>_order', the player's place on the card.
 
     All rows of a player share one place. An unnamed player takes up a place but shows none. Rows
     that are partitioned by match or by innings stay where they are.
     """
-    earliest = F.min(first_seen).over(Window.partitionBy(*card, role))
+    earliest = F.min(first_seen).over(Window.partitionBy(*INNINGS, role))
     return (
         figures.withColumn(first_seen, earliest)
-        .withColumn(f"{role}_order", F.when(F.col(role).isNotNull(), turn(first_seen, card)))
+        .withColumn(f"{role}_order", F.when(F.col(role).isNotNull(), turn(first_seen)))
         .drop(first_seen)
     )
 
@@ -151,52 +148,43 @@ def running_score(balls: DataFrame) -> DataFrame:
     )
 
 
-def stretches(
-    balls: DataFrame, keys: Sequence[Column | str] = (), aggregates: Sequence[Column] = ()
-) -> DataFrame:
-    """The deliveries added up per block of an over, with a row of its own for each wicket.
+def falls(balls: DataFrame, *details: Column) -> DataFrame:
+    """One row per wicket: its ``details``, its ``copies``, and its ``fall`` for :func:`fall_line`.
 
-    That row has the ``wicket_ball`` and the player who is out. Copies collapse before the shuffle.
+    A single scan adds up the deliveries per block of an over, with a row of its own for each
+    wicket, so copies collapse before the shuffle. The details must be null where nobody is out.
     """
-    wicket_ball = F.when(scoring.has_player_out(), F.col("ball")).alias("wicket_ball")
-    grouped = _in_blocks(balls).groupBy(*_BLOCK, wicket_ball, "wickets_player_out", *keys)
-    return grouped.agg(_runs_up_to(), F.count("*").alias("copies"), *aggregates)
-
-
-def with_falls(rows: DataFrame) -> DataFrame:
-    """Add to each wicket among :func:`stretches` its ``fall``: its position and its entries."""
-    in_play = Window.partitionBy(*INNINGS).orderBy("over_no", "block", "wicket_ball")
-    block = Window.partitionBy(*_BLOCK)
-    place = F.struct("over_no", "wicket_ball")
-    new_wicket = scoring.has_player_out() & ~place.eqNullSafe(F.lag(place).over(in_play))
-    in_block = F.struct("over_no", "block")
-    opens_block = ~in_block.eqNullSafe(F.lag(in_block).over(in_play))
-    so_far = F.sum(F.element_at("runs_up_to", -1)).over(
-        in_play.rowsBetween(Window.unboundedPreceding, -1)
+    wicket_ball = F.when(scoring.has_player_out(), F.col("ball")).alias("ball")
+    stretches = (
+        _in_blocks(balls)
+        .groupBy(*_BLOCK, wicket_ball, "wickets_player_out", *details)
+        .agg(_runs_up_to(), F.count("*").alias("copies"))
+    )
+    blocks = "OVER (PARTITION BY id, team ORDER BY over_no, block RANGE BETWEEN {} AND CURRENT ROW)"
+    so_far, own = blocks.format("UNBOUNDED PRECEDING"), blocks.format("CURRENT ROW")
+    runs = f"runs_up_to[{_BLOCK_SIZE - 1}]"
+    by_slot = ", ".join(f"sum(runs_up_to[{slot}]) {own}" for slot in range(_BLOCK_SIZE))
+    scored = stretches.selectExpr(
+        "*",
+        f"array({by_slot})[int(ball - block)] AS runs",
+        f"""if(count({runs}) {so_far} > count({runs}) {own},
+            sum({runs}) {so_far} - coalesce(sum({runs}) {own}, 0), NULL) AS runs_before""",
     )
-    counted = rows.withColumns(
-        {"new_wicket": new_wicket, "runs_before": F.when(opens_block, so_far)}
-    ).withColumns(
-        {
-            "wicket_no": F.count_if("new_wicket").over(in_play),
-            "runs_before": F.max("runs_before").over(block),
-            "block_runs": F.collect_list("runs_up_to").over(block),
-        }
+    entry = phrase(
+        wording.FALL_OF_WICKET,
+        sum_ball="coalesce(runs_before + runs, runs_before, runs)",
+        wicket_no="dense_rank() OVER (PARTITION BY id, team ORDER BY over_no, ball)",
+        w_ov=phrase(wording.OVER_AND_BALL),
     )
-    sum_ball = """aggregate(
-        transform(block_runs, runs -> runs[int(wicket_ball - block)]),
-        runs_before,
-        (score, runs) -> coalesce(score + runs, score, runs)
-    )"""
-    w_ov = phrase(wording.OVER_AND_BALL, ball="wicket_ball")
-    entries = repeated(F.expr(phrase(wording.FALL_OF_WICKET, sum_ball=sum_ball, w_ov=w_ov)))
-    fall = F.struct("over_no", "wicket_ball", entries.alias("entries"))
-    return counted.withColumn("fall", F.when(scoring.has_player_out(), fall))
+    fall = F.struct("over_no", "ball", repeated(F.expr(entry)).alias("entries"))
+    wickets = scored.where(scoring.has_player_out()).withColumn("fall", fall)
+    return wickets.drop("over_no", "block", "ball", "runs_up_to", "runs", "runs_before")
 
 
-def fall_line(falls: Column) -> Column:
-    """The list of an innings' falls as one line in playing order; null if it is empty."""
-    return F.when(F.size(falls) > 0, F.array_join(F.flatten(F.sort_array(falls)["entries"]), ","))
+def fall_line() -> Column:
+    """An aggregate for an innings' falls as one line in playing order; null if there is none."""
+    in_order = F.sort_array(F.collect_list("fall"))
+    return F.when(F.size(in_order) > 0, F.array_join(F.flatten(in_order["entries"]), ","))
 
 
 def fall_of_wickets(balls: DataFrame) -> DataFrame:
@@ -205,5 +193,4 @@ def fall_of_wickets(balls: DataFrame) -> DataFrame:
     An entry reads '13-1 (A Name,0.5)'. Retirements are listed too, and each copy of a delivery
     repeats its entry.
     """
-    wickets = with_falls(stretches(balls)).where(scoring.has_player_out())
-    return wickets.groupBy(*INNINGS).agg(fall_line(F.collect_list("fall")).alias("result"))
+    return falls(balls).groupBy(*INNINGS).agg(fall_line().alias("result"))

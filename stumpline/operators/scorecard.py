@@ -1,7 +1,7 @@
 """The whole scorecard page, for every match in one plan.
 
-The deliveries are reduced twice on the map side, per batter and per stretch of an over, from almost
-disjoint columns. Both results are then shuffled together by match, and all else happens in place.
+The deliveries are reduced on the map side in three narrow scans: per batter, per bowler, which also
+gives the totals, and per wicket. Those results meet in one shuffle by match, in place of joins.
 """
 
 from collections.abc import Sequence
@@ -10,91 +10,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring, wording
-from stumpline.functions.scoring import ITEMISED_EXTRAS, summed
+from stumpline.functions.scoring import summed
 from stumpline.operators import batting, bowling, innings
 from stumpline.operators.navigation import match_lookup
 from stumpline.operators.repeats import repeated
 from stumpline.schema import INNINGS
 
 
-def _reduced(balls: DataFrame) -> DataFrame:
-    """A row per batter, where ``bats`` is true, and a row per bowler and stretch, by match."""
-    batters = batting.figures_with_arrival(balls).withColumn("bats", F.lit(True))
-    dismissed = scoring.has_wicket() & scoring.has_player_out()
-    keys = [
-        "meta_date",
-        "bowler",
-        dismissed.alias("dismissed"),
-        F.when(dismissed, F.expr(wording.dismissal_text())).alias("status"),
-    ]
-    aggregates = [
-        F.sum("total").alias("runs"),
-        *summed(*ITEMISED_EXTRAS),
-        F.count_if(scoring.is_bowler_wicket()).alias("w"),
-        F.count_if(scoring.has_wicket()).alias("wickets"),
-        F.max("ball").alias("ball"),
-    ]
-    bowled = innings.stretches(balls, keys, aggregates).withColumn("bats", F.lit(False))
-    return batters.unionByName(bowled, allowMissingColumns=True).repartition("id")
-
-
-def _players(balls: DataFrame) -> DataFrame:
-    """A row per player on either card, with their position. The bowlers carry the totals."""
-    named = F.coalesce("batter", "wickets_player_out")
-    rows = innings.with_falls(_reduced(balls)).withColumn(
-        "outs", batting.outs_of(named, F.col("dismissed"))
-    )
-    player = F.coalesce("batter", "bowler").alias("player")
-    players = rows.groupBy(*INNINGS, "bats", player, "meta_date").agg(
-        *summed("runs", "bowl", "fours", "sixes", "w", "wickets", *ITEMISED_EXTRAS),
-        F.max("sr").alias("sr"),
-        F.first(F.when(F.col("bats"), F.col("outs"))).alias("outs"),
-        F.size(F.collect_set("over_no")).cast("long").alias("overs"),
-        F.coalesce(F.min("first_ball"), F.min("over_no")).alias("first_seen"),
-        F.max("over_no").alias("over_no"),
-        scoring.last_ball().alias("ball"),
-        F.collect_list("fall").alias("falls"),
-    )
-    placed = innings.with_card_position(players, "player", "first_seen", [*INNINGS, "bats"])
-    return placed.selectExpr(
-        "*",
-        *(f"player AS {role}" for role in ("batter", "bowler")),
-        *(f"player_order AS {role}_order" for role in ("batter", "bowler")),
-        "wides AS wd",
-        "noballs AS nb",
-    )
-
-
 def _sortable(fields: Sequence[Column]) -> Column:
     """A ``line`` of a card, behind what sorts it by each field in turn, nulls last."""
     order = (part for field in fields for part in (field.isNull(), field))
     return F.struct(F.struct(*order).alias("order"), F.struct(*fields).alias("line"))
 
 
+def _bowled(balls: DataFrame) -> DataFrame:
+    """Per innings, the struct ``bowled`` of its score, its extras and its bowling card."""
+    card = innings.with_card_position(bowling.spells(balls), "bowler", "min_over_no")
+    totals = card.groupBy(*INNINGS).agg(
+        F.sort_array(F.collect_list(_sortable(bowling.shown_line())))["line"].alias("bowling"),
+        F.expr(wording.extras_text(wides="wd", noballs="nb")).alias("extras"),
+        *summed("runs", "wickets"),
+        F.max("max_over").alias("max_over"),
+        F.max(F.struct("max_over", "last_ball"))["last_ball"].alias("last_ball"),
+    )
+    bowled = F.struct("score", "extras", "bowling").alias("bowled")
+    return innings.with_score_labels(totals).select(*INNINGS, bowled)
+
+
 def _innings(balls: DataFrame) -> DataFrame:
     """The part of the page that comes from the deliveries."""
 
     def lines_for(out: Column) -> Column:
         return repeated(_sortable(batting.shown_line(out.status)), out.copies)
 
-    batting_lines = F.flatten(F.transform("outs", lines_for))
-    batting_card = F.flatten(F.collect_list(F.when(F.col("bats"), batting_lines)))
-    bowling_card = F.collect_list(F.when(~F.col("bats"), _sortable(bowling.shown_line())))
-    totals = (
-        _players(balls)
+    dismissed = F.when(scoring.has_player_out(), scoring.has_wicket())
+    status = F.when(dismissed, F.expr(wording.dismissal_text()))
+    wickets = innings.falls(balls, dismissed.alias("dismissed"), status.alias("status"))
+    parts = (
+        batting.figures_with_arrival(balls)
+        .unionByName(wickets.withColumnRenamed("wickets_player_out", "batter"), True)
+        .unionByName(_bowled(balls), True)
+        .repartition("id")
+        .withColumn("outs", batting.outs_of("batter", F.col("dismissed")))
+    )
+    lines = F.when(F.col("bowl").isNotNull(), F.flatten(F.transform("outs", lines_for)))
+    return (
+        innings.with_card_position(parts, "batter", "first_ball")
         .groupBy(*INNINGS)
         .agg(
-            F.sort_array(batting_card)["line"].alias("batting"),
-            F.sort_array(bowling_card)["line"].alias("bowling"),
-            F.expr(wording.extras_text()).alias("extras"),
-            innings.fall_line(F.flatten(F.collect_list("falls"))).alias("fall_of_wickets"),
-            F.sum(F.when(~F.col("bats"), F.col("runs"))).alias("runs"),
-            F.sum("wickets").alias("wickets"),
-            F.max("over_no").alias("max_over"),
-            scoring.last_ball().alias("last_ball"),
+            F.sort_array(F.flatten(F.collect_list(lines)))["line"].alias("batting"),
+            F.first("bowled", ignorenulls=True).alias("bowled"),
+            innings.fall_line().alias("fall_of_wickets"),
         )
     )
-    return innings.with_score_labels(totals)
 
 
 def match_scorecard(
@@ -122,10 +90,10 @@ def match_scorecard(
         innings.innings_number().alias("innings_no"),
         "result_by",
         F.expr(wording.toss_text()).alias("toss_text"),
-        "score",
+        "bowled.score",
         "batting",
-        "extras",
-        "bowling",
+        "bowled.extras",
+        "bowled.bowling",
         batting.unused_players(F.col("batting.batter")).alias("did_not_bat"),
         "fall_of_wickets",
     )

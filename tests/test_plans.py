@@ -47,7 +47,7 @@ def test_reports_force_no_broadcast_and_stay_in_the_jvm(spark, sample_dir, setti
 @pytest.mark.parametrize(
     "report, scans, shuffles",
     [
-        (scorecards.match_scorecard, 2, 4),
+        (scorecards.match_scorecard, 3, 7),
         (scorecards.batting_card, 2, 4),
         (scorecards.batting_card_ordered, 2, 4),
         (scorecards.batting_display, 2, 4),
