@@ -38,10 +38,19 @@ def slices_of(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise(run_bounds(starts // limit).tolist()))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE_BYTES`` of ``text``."""
+def release_memory() -> None:
+    """Give back what Arrow has freed. Its pool would keep that, even in a worker that lies idle."""
+    pa.default_memory_pool().release_unused()
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``limit`` bytes of ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices_of(pc.binary_length(batch["text"])))
+        for rows in slices_of(pc.binary_length(batch["text"]), limit):
+            yield batch[rows]
+            release_memory()
 
 
 def column_of(table: pa.Table, name: str) -> pa.Array:

@@ -28,6 +28,12 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from arrays.text_slices([batch.take(firsts)])
 
 
+def _opened(block: pa.Table) -> pa.Table:
+    """The block in key order, once the memory that the last one needed has been given back."""
+    arrays.release_memory()
+    return block.sort_by("key")
+
+
 def _cells(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The counter of each hash: its bucket in the upper half, and 32 more bits in the lower."""
     return (hashes >> _HALF) % np.uint64(buckets) << _HALF | hashes.astype(np.uint32)
@@ -88,7 +94,7 @@ class TextBlocks:
     ) -> DataFrame:
         """Run ``work`` on each block, in key order, and the ``notes`` for that ``block``."""
         both = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
-        return both.applyInArrow(lambda block, own: work(block.sort_by("key"), own), schema)
+        return both.applyInArrow(lambda block, own: work(_opened(block), own), schema)
 
     def with_counts(
         self,
@@ -104,7 +110,7 @@ class TextBlocks:
         buckets = self.count
 
         def tally(block: pa.Table) -> pa.Table:
-            cells = _cells(hashes_of(block.sort_by("key")), buckets)
+            cells = _cells(hashes_of(_opened(block)), buckets)
             return _tallies(block["block"][0].as_py(), cells)
 
         def informed_work(block: pa.Table, answers: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm import arrays, samples
@@ -41,15 +41,11 @@ class DomainClassifier:
     weights: np.ndarray
     biases: np.ndarray
 
-    def posterior(self, text: Column) -> Column:
-        """The probability of each domain, in the order of ``domains``."""
-
-        @F.arrow_udf("array<double>")
-        def posterior(texts: pa.Array) -> pa.Array:
-            chances = _softmax(_features(texts) @ self.weights + self.biases)
-            return arrays.cut_lists(chances.ravel(), np.arange(len(texts) + 1) * len(self.domains))
-
-        return posterior(text)
+    def posteriors(self, texts: pa.Array) -> np.ndarray:
+        """Per text the probability of each domain, in the order of ``domains``."""
+        # Unlike a matrix product, this adds in the same order whatever the size of the batch.
+        logits = np.einsum("tf,fd->td", _features(texts), self.weights, dtype=float)
+        return _softmax(logits + self.biases)
 
 
 def _softmax_regression(features: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +58,8 @@ def _softmax_regression(features: np.ndarray, wanted: np.ndarray) -> tuple[np.nd
         slope = inputs.T @ (_softmax(inputs @ ahead) - wanted) / len(inputs) + _RIDGE * ahead
         weights, earlier = ahead - 2 * slope, weights
         ahead = weights + step / (step + 3) * (weights - earlier)
-    slopes = weights[:-1].astype(float) / scale
-    return slopes, weights[-1] - centre @ slopes
+    slopes = weights[:-1] / scale
+    return slopes, weights[-1].astype(float) - centre @ slopes
 
 
 def fit_domains(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> DomainClassifier:

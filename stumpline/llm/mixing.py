@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm import columns
+from stumpline.llm import arrays, columns
 from stumpline.llm.domains import DomainClassifier
 from stumpline.sources.storage import Scratch
 
@@ -44,14 +44,20 @@ class Mixture:
         return rates, ahead
 
 
-def _as_matrix(posteriors: pa.Array, width: int) -> np.ndarray:
-    return posteriors.flatten().to_numpy().reshape(len(posteriors), width)
+def _memberships(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """The rows set aside, with their n_tokens, ``posterior`` and ``rate``."""
 
+    # One function gives both, since a second would double the Python workers of an executor.
+    @F.arrow_udf("posterior array<double>, rate double")
+    def judged(texts: pa.Array) -> pa.Array:
+        posteriors = mixture.classifier.posteriors(texts)
+        offsets = np.arange(len(texts) + 1) * len(mixture.targets)
+        fields = arrays.cut_lists(posteriors.ravel(), offsets), mixture.descend(posteriors)[0]
+        return pa.StructArray.from_arrays(fields, ["posterior", "rate"])
 
-def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
     text = columns.whole_text()
     n_tokens = F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_tokens")
-    return columns.set_aside(documents, n_tokens, classifier.posterior(text).alias("posterior"))
+    return columns.set_aside(documents, n_tokens, F.inline(F.array(judged(text))))
 
 
 def _totals(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
@@ -61,7 +67,7 @@ def _totals(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((3, width))
         for batch in batches:
-            posteriors = _as_matrix(batch["posterior"], width)
+            posteriors = batch["posterior"].flatten().to_numpy().reshape(len(batch), width)
             rates = np.array([np.ones(len(batch)), *mixture.descend(posteriors)])
             totals += rates * batch["n_tokens"].to_numpy() @ posteriors
         yield pa.record_batch({"cell": np.arange(totals.size), "tokens": totals.ravel()})
@@ -96,7 +102,7 @@ def fit_mixture(
     mixture = Mixture(classifier, float(epochs), max_rate, shares * 0, shares * 0)
 
     with Scratch(documents.sparkSession, "mixing") as scratch:
-        memberships = scratch.store(_memberships(documents, classifier).drop("row"))
+        memberships = scratch.store(_memberships(documents, mixture).drop("row", "rate"))
         present, expected, ahead = _totals(memberships, mixture)
         shares[present == 0] = 0
         if not shares.any():
@@ -113,15 +119,10 @@ def fit_mixture(
 
 
 def _rated(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(mixture.descend(_as_matrix(posteriors, len(mixture.targets)))[0])
-
     document = F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")
     bits = F.xxhash64(F.lit(seed), *document)
     copies = F.floor(F.col("rate") + F.shiftrightunsigned(bits, 32) / 2**32).cast("int")
-    memberships = _memberships(documents, mixture.classifier)
-    return columns.evaluated(memberships, rate=rate("posterior")).withColumn("copies", copies)
+    return _memberships(documents, mixture).withColumn("copies", copies)
 
 
 def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -149,7 +149,7 @@ def encode_pieces(documents: DataFrame, model_file: str, n_best: int = 4) -> Dat
     names = ["row", *results.names]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, arrays.SLICE_BYTES // 2):
             ids, *ranking = codec().encode(batch["text"], n_best)
             yield pa.record_batch([batch["row"], ids, *ranking, codec().decode(ids)], names)
 
