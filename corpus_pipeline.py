@@ -27,7 +27,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines and correct ``n_chars``. A row that this leaves blank goes."""
-    cut = remove_repeated_lines(columns.set_aside(docs, F.col("doc_id"), F.col("text")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     left = cut.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars)
