@@ -105,9 +105,12 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
         fingerprints = scratch.store(_fingerprints(documents, min_lines))
         repeats = store(_repeated_lines(fingerprints, min_lines), "repeated-lines")
 
+    # The repeats grow with the corpus, and take far more room as lists than on disk. So they are
+    # never broadcast, however small their files are.
     rows = columns.set_aside(documents, columns.document_key().alias("key"))
+    rows = rows.join(repeats.hint("merge"), "key", "left")
     text = F.col("row.text").cast("string")
-    rows = columns.evaluated(rows.join(repeats, "key", "left"), lines=F.split(text, "\n"))
+    rows = columns.evaluated(rows, lines=F.split(text, "\n"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     staying = F.array_except(_indices(F.size("lines")), removed)
     rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
