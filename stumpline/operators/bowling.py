@@ -1,5 +1,7 @@
 """The bowling side of a scorecard. ``team`` is the side that is bowled at."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ _BOWLER = ["id", "meta_date", "team", "bowler"]
 _FIGURES = ["overs", "runs", "wd", "nb", "w"]
 
 
-def spells(balls: DataFrame) -> DataFrame:
-    """Per bowler and innings: the figures, the first over, and a share of the innings' totals.
+def spells(
+    balls: DataFrame, partials: Sequence[Column] = (), finals: Sequence[Column] = ()
+) -> DataFrame:
+    """The figures and the first over of each bowler in each innings, added up in two steps.
 
-    Spark computes only the columns that are selected.
+    Further aggregates can come along: ``partials`` over the deliveries, and ``finals`` over those.
     """
     # One bit per over counts the distinct overs, 64 at a time, without a row for each of them.
     overs = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(over_no & 63))")))
@@ -25,21 +29,13 @@ def spells(balls: DataFrame) -> DataFrame:
         F.sum("noballs").alias("nb"),
         F.count_if(scoring.is_bowler_wicket()).alias("w"),
         F.min("over_no").alias("min_over_no"),
-        F.sum("legbyes").alias("legbyes"),
-        F.count_if(scoring.has_wicket()).alias("wickets"),
-        F.max("over_no").alias("max_over"),
-        scoring.last_ball().alias("last_ball"),
+        *partials,
     )
     # One shuffle by innings serves this aggregate and the ranking that may follow it.
     return (
         partial.repartition(*INNINGS)
         .groupBy(*_BOWLER)
-        .agg(
-            *scoring.summed(*_FIGURES, "legbyes", "wickets"),
-            F.min("min_over_no").alias("min_over_no"),
-            F.max("max_over").alias("max_over"),
-            F.max_by("last_ball", "max_over").alias("last_ball"),
-        )
+        .agg(*scoring.summed(*_FIGURES), F.min("min_over_no").alias("min_over_no"), *finals)
     )
 
 
@@ -48,7 +44,7 @@ def bowling_score(balls: DataFrame) -> DataFrame:
 
     A part over counts as one, and the bowler is charged all runs, byes and leg byes included.
     """
-    return spells(balls).select(*_BOWLER, *_FIGURES)
+    return spells(balls).drop("min_over_no")
 
 
 def _first_overs(balls: DataFrame) -> DataFrame:
@@ -68,8 +64,7 @@ def bowling_order(balls: DataFrame) -> DataFrame:
 
 def bowling_card_ordered(balls: DataFrame) -> DataFrame:
     """Bowling figures with each bowler's position."""
-    card = with_card_position(spells(balls), "bowler", "min_over_no")
-    return card.select(*_BOWLER, *_FIGURES, "bowler_order")
+    return with_card_position(spells(balls), "bowler", "min_over_no")
 
 
 def shown_line() -> list[Column]:

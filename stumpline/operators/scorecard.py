@@ -25,13 +25,20 @@ def _sortable(fields: Sequence[Column]) -> Column:
 
 def _bowled(balls: DataFrame) -> DataFrame:
     """Per innings, the struct ``bowled`` of its score, its extras and its bowling card."""
-    card = innings.with_card_position(bowling.spells(balls), "bowler", "min_over_no")
+    last = F.struct(F.max("over_no").alias("over_no"), scoring.last_ball().alias("ball"))
+    wickets = F.count_if(scoring.has_wicket()).alias("wickets")
+    spells = bowling.spells(
+        balls,
+        partials=[*summed("legbyes"), wickets, last.alias("last")],
+        finals=[*summed("legbyes", "wickets"), F.max("last").alias("last")],
+    )
+    card = innings.with_card_position(spells, "bowler", "min_over_no")
     totals = card.groupBy(*INNINGS).agg(
         F.sort_array(F.collect_list(_sortable(bowling.shown_line())))["line"].alias("bowling"),
         F.expr(wording.extras_text(wides="wd", noballs="nb")).alias("extras"),
         *summed("runs", "wickets"),
-        F.max("max_over").alias("max_over"),
-        F.max(F.struct("max_over", "last_ball"))["last_ball"].alias("last_ball"),
+        F.max("last")["over_no"].alias("max_over"),
+        F.max("last")["ball"].alias("last_ball"),
     )
     bowled = F.struct("score", "extras", "bowling").alias("bowled")
     return innings.with_score_labels(totals).select(*INNINGS, bowled)
