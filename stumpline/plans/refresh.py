@@ -7,6 +7,7 @@ from stumpline.operators.scorecard import match_scorecard
 from stumpline.plans.ingest import accepted_documents, write_accepted
 from stumpline.plans.views import MENU_VIEWS, SCORECARD_VIEWS, keep_views
 from stumpline.schema import RAW_SCHEMA
+from stumpline.session import side_by_side
 from stumpline.sources.storage import Scratch
 from stumpline.sources.tables import Warehouse
 
@@ -56,9 +57,16 @@ def refresh_tables(files: DataFrame, warehouse: Warehouse) -> dict[str, DataFram
     """
     accepted = write_accepted(files, warehouse.draft("raw_matches"), _reports(warehouse))
     documents = warehouse.switch("raw_matches", accepted, RAW_SCHEMA)
-    tables = warehouse.write_all(play_tables(documents) | header_tables(documents))
-    summaries = warehouse.write_all(summary_tables(tables["deliveries"]))
-    return {"raw_matches": documents} | tables | summaries
+    tables = play_tables(documents) | header_tables(documents)
+    balls = tables.pop("deliveries")
+
+    def deliveries_then_summaries() -> dict[str, DataFrame]:
+        stored = warehouse.write("deliveries", balls)
+        return {"deliveries": stored} | warehouse.write_all(summary_tables(stored))
+
+    jobs = deliveries_then_summaries, lambda: warehouse.write_all(tables)
+    play, others = side_by_side(warehouse.spark, jobs)
+    return {"raw_matches": documents} | others | play
 
 
 def refresh_namespace(files: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -89,14 +89,15 @@ def match_id() -> Column:
 
 def _with_fractions_quoted() -> Column:
     """The body with each fractional number as a marked string, so that it keeps all its digits."""
-    return F.regexp_replace("body", rf"\G({_OTHER_JSON})({_FRACTIONAL})", f'$1"{_TOKEN}$2{_TOKEN}"')
+    pattern = rf"\G({_OTHER_JSON})({_FRACTIONAL})"
+    parts = f"""split(regexp_replace(body, r'{pattern}', '$1"{_TOKEN}$2{_TOKEN}"'), '{_TOKEN}')"""
+    written_out = f"transform({parts}, (part, n) -> if(n % 2 = 1, {plain_digits('part')}, part))"
+    return F.array_join(F.expr(written_out), _TOKEN)
 
 
 def _unquoted(text: str) -> str:
     """SQL that undoes this in a text field, whether it took the number or JSON that holds it."""
-    number = plain_digits(f"replace({text}, '{_TOKEN}')")
-    nested = f"""regexp_replace({text}, '"{_TOKEN}|{_TOKEN}"', '')"""
-    return f"if(startswith({text}, '{_TOKEN}'), {number}, {nested})"
+    return f"""regexp_replace({text}, '"?{_TOKEN}"?', '')"""
 
 
 def _settled(value: str, declared: DataType, unquote: bool, depth: int = 0) -> str:
@@ -150,7 +151,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("fractional", _once(F.col("body").rlike(_MAYBE_FRACTIONAL)))
         .withColumn("envelope", _once(envelope))
-        .withColumn("parsed", parsed)
+        .withColumn("parsed", _once(parsed))
         .select(
             *files.drop("id").columns,
             match_id(),
