@@ -106,7 +106,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         END_OF_DOCUMENT,
         by_word=True,
     )
-    return written.documents(checksum("ids").alias("ids_crc32"))
+    return written.digests(checksum("ids").alias("ids_crc32"))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

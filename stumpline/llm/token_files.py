@@ -19,12 +19,14 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stumpline.llm import arrays, columns
 from stumpline.llm.workers import WordMemo, per_worker
+from stumpline.session import moved, with_settings
+from stumpline.sources.storage import store
 
 _TOKENS = "shard int, doc_id long, first long, stop long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
@@ -32,6 +34,12 @@ _WORD_SCHEMA = pa.schema({"ids": pa.list_(pa.int32())})
 _WORDS_PER_TEXT = 64
 _SEPARATOR = "~"
 
+# By default a batch has thousands of rows, which is far too many if each is a whole document.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(arrays.SLICE_BYTES),
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -119,13 +127,18 @@ class TokenFolder:
             "doc_id", start.alias("start"), n_tokens.alias("n_tokens"), *carried
         )
 
-    def documents(self, *content) -> DataFrame:
-        """Per document: doc_id, ``start`` in the whole stream, n_tokens and ``ids``.
+    def documents(self) -> DataFrame:
+        """Per document: doc_id, ``start`` in the whole stream, n_tokens and ``ids``."""
+        return self._placed(self._tokens)
+
+    def digests(self, *content: Column) -> DataFrame:
+        """A stored table like ``documents``, with these expressions over ``ids`` in its place.
 
-        Expressions over ``ids`` given as ``content`` take its place, and are computed at the scan.
+        They are computed at the scan, a few documents at a time, so no token is shuffled.
         """
-        position = "shard", "doc_id", "first", "stop"
-        return self._placed(self._tokens.select(*position, *(content or ["ids"])))
+        digested = self._placed(self._tokens.select("shard", "doc_id", "first", "stop", *content))
+        stored = store(with_settings(digested, _SMALL_BATCHES), "token-digests")
+        return moved(stored, digested.sparkSession)
 
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The same columns for the tokens from ``start`` to before ``stop``, cut to that range."""
@@ -187,7 +200,7 @@ def write_tokens(
 
     order = columns.reading_order()
     (
-        documents.select(columns.document_id(), columns.whole_text())
+        with_settings(documents.select(columns.document_id(), columns.whole_text()), _SMALL_BATCHES)
         .orderBy(order.id, order.key)
         .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(encode_shard, _TOKENS)

@@ -3,6 +3,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -82,5 +83,20 @@ def test_odd_rows_with_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     )
 
 
+def test_long_documents_are_digested_a_few_at_a_time(spark, tmp_path, vocabulary):
+    @F.arrow_udf("long")
+    def batch_bytes(lists: pa.Array) -> pa.Array:
+        return pa.array([lists.nbytes] * len(lists), pa.int64())
+
+    documents = spark.range(50).selectExpr("id AS doc_id", "repeat('a ', 100000) AS text")
+    before = spark.conf.getAll
+    folder = write_tokens(documents, str(tmp_path), vocabulary, END, by_word=True)
+    digests = folder.digests(batch_bytes("ids").alias("batch_bytes"))
+    found = digests.orderBy("doc_id").collect()
+    assert [row[:3] for row in found] == [(i, i * 100_001, 100_001) for i in range(50)]
+    assert max(row.batch_bytes for row in found) < 5 << 20
+    assert digests.sparkSession is spark and spark.conf.getAll == before
+
+
 def test_an_empty_table(spark, tmp_path):
     assert queries.token_files(spark, write_corpus(tmp_path)).collect() == []
