@@ -11,13 +11,16 @@ index lead a filter on ids or positions to a few pages, and the metadata is read
 """
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +33,12 @@ from stumpline.sources.storage import store
 
 _TOKENS = "shard int, doc_id long, first long, stop long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
-_WORD_SCHEMA = pa.schema({"ids": pa.list_(pa.int32())})
+_IDS = pa.list_(pa.int32())
+_WORD_SCHEMA = pa.schema({"ids": _IDS})
 _WORDS_PER_TEXT = 64
 _SEPARATOR = "~"
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-z]*[{_MARKS}]?$"
 
 # By default a batch has thousands of rows, which is far too many if each is a whole document.
 _SMALL_BATCHES = {
@@ -79,6 +85,24 @@ class _Encoder:
         self._separator_ids = self._ids([_SEPARATOR])[0]
         self._memo = WordMemo(self._encode_words, _WORD_SCHEMA)
 
+        self._pieces_of = self._tokenizer.model.tokenize
+        self._mark_ids = {mark: self._ids([mark])[0] for mark in ("", *_MARKS)}
+        self._has_plain_words = self._only_lowers_and_parts()
+
+    def _only_lowers_and_parts(self) -> bool:
+        """Whether a plain word reaches the model as its letters in lower case, then its mark."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(re.match(_PLAIN_WORD, token.content) for token in added):
+            return False
+        probes = [word + mark for word in (ascii_letters, "The", "a") for mark in self._mark_ids]
+        return [*map(self._plain_ids, probes)] == self._ids(probes)
+
+    def _plain_ids(self, word: str) -> list[int]:
+        """A plain word's ids straight from the model. Normalising and splitting cost far more."""
+        letters = word.rstrip(_MARKS)
+        ids = [piece.id for piece in self._pieces_of(letters.lower())]
+        return ids + self._mark_ids[word[len(letters) :]]
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
@@ -95,12 +119,21 @@ class _Encoder:
             return np.where(separators, -1, ids)
         return np.concatenate([[*own, -1] for own in self._ids(words)])
 
-    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+    def _id_lists(self, words: pa.Array) -> pa.Array:
         words = words.to_numpy(zero_copy_only=False).tolist()
         texts = (words[n : n + _WORDS_PER_TEXT] for n in range(0, len(words), _WORDS_PER_TEXT))
-        ids = np.concatenate([*map(self._delimited_ids, texts)]).astype(np.int32)
+        ids = np.concatenate([[], *map(self._delimited_ids, texts)]).astype(np.int32)
         offsets = np.append(0, np.flatnonzero(ids < 0) - np.arange(len(words)))
-        return pa.record_batch([arrays.cut_lists(ids[ids >= 0], offsets)], _WORD_SCHEMA)
+        return arrays.cut_lists(ids[ids >= 0], offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & self._has_plain_words
+        spellings = words.filter(plain).to_numpy(zero_copy_only=False)
+        quick = pa.array(map(self._plain_ids, spellings), _IDS)
+        lists = pa.concat_arrays([self._id_lists(words.filter(~plain)), quick])
+        places = np.argsort(np.argsort(plain, kind="stable"))
+        return pa.record_batch([lists.take(places)], _WORD_SCHEMA)
 
     def encode(self, texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
@@ -183,7 +216,7 @@ def write_tokens(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in arrays.text_slices(batches):
+        for batch in batches:
             ids, offsets = encoder().encode(batch["text"], by_word)
             ids = np.insert(ids.to_numpy(), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

@@ -32,6 +32,7 @@ def test_the_query_matches_the_library_on_whole_texts(spark, tmp_path, vocabular
     parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　́̈\0Σσİß漢😀'.7~", "'s", "'LL", "e", "<|endoftext|>"]
     texts = [None, "", " \n", prose(draw, 100_000, "de")]
     texts += ["".join(draw.choices(parts, k=30)) for _ in range(400)]
+    texts += ["".join(draw.choices("abeSTZ.,;:!?'  ", k=30)) for _ in range(200)]
     rows = [(7 * i - 100, text, "en") for i, text in enumerate(texts)]
     ids = encoded(vocabulary, texts)
     expected = [
