@@ -8,8 +8,13 @@ Positions are joined by fingerprint, and those that have company are extended to
 right in every way that fills a window. Comparing them in pairs would be quadratic for a common
 line, so each extension is instead joined to the earliest position that extends the same way. Later
 ones are repeats, and overlapping repeats chain into the whole run.
+
+Runs shorter than a window are winnowed with windows of their own length and go through the same
+join. They can be equal by chance, so they count as repeats only if they are long or frequent.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +30,23 @@ def _indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def _fingerprints(documents: DataFrame, window: int) -> DataFrame:
-    """One row per window minimum, with the lines ``around`` it as far as a window can reach."""
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Per ``document``, the hash, number and word count of its ``lines`` that are not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_MARGIN))
-        fields = F.xxhash64(content).alias("hash"), number.alias("number")
+        words = F.regexp_count(line, F.lit(f"[^{_MARGIN}]+"))
+        fields = F.xxhash64(content).alias("hash"), number.alias("number"), words.alias("words")
         return F.when(content != "", F.struct(*fields))
 
+    lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
+    texts = documents.select(columns.reading_order().alias("document"), columns.whole_text())
+    return texts.select("document", lines.alias("lines"))
+
+
+def _fingerprints(hashed_lines: DataFrame, window: int) -> DataFrame:
+    """One row per window minimum, with the lines ``around`` it as far as a window can reach."""
+
     def least_of_window(start: Column) -> Column:
         hashes = F.slice("lines", start + 1, window).getField("hash")
         return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
@@ -44,35 +58,40 @@ def _fingerprints(documents: DataFrame, window: int) -> DataFrame:
             F.slice("lines", place - before + 1, before + window).alias("around"),
         )
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
-    texts = documents.select(columns.reading_order().alias("document"), columns.whole_text())
     minima = F.array_distinct(F.transform(_indices(F.size("lines") - window + 1), least_of_window))
-    return columns.evaluated(texts, lines=lines).select(
-        "document", F.inline(F.transform(minima, with_neighbours))
-    )
+    return hashed_lines.select("document", F.inline(F.transform(minima, with_neighbours)))
 
 
-def _repeated_lines(fingerprints: DataFrame, window: int) -> DataFrame:
-    """Per document ``key``, the sorted numbers of the lines that are ``removed``."""
+def _extensions(hashed_lines: DataFrame, window: int) -> DataFrame:
+    """The runs of ``window`` lines around each fingerprint that has company, some of them twice."""
+    fingerprints = _fingerprints(hashed_lines, window)
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     extension = F.slice("around", F.col("start") + 1, window)
     numbers = extension.getField("number")
-    matches = (
-        join_grouped(fingerprints, shared, "fingerprint", "left_semi")
+    # Spark estimates exploded rows by their documents, and would broadcast far too many.
+    return (
+        join_grouped(fingerprints, shared.hint("merge"), "fingerprint", "left_semi")
         .withColumn("start", F.explode(_indices(F.size("around") - window + 1)))
         .select(
             columns.content_key(extension.getField("hash")).alias("extension"),
             F.struct("document", F.array_min(numbers).alias("line")).alias("position"),
             F.array_max(numbers).alias("last_line"),
+            F.lit(window).alias("n_lines"),
+            F.aggregate(extension, F.lit(0), lambda n, line: n + line.words).alias("n_words"),
         )
     )
+
+
+def _repeated_lines(matches: DataFrame, min_count: int) -> DataFrame:
+    """Per document ``key``, the sorted numbers of the lines that are ``removed``."""
     earliest = (
-        matches.groupBy("extension")
+        matches.groupBy("extension", "long")
         .agg(F.min("position").alias("earliest"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
+        .where(F.col("count") >= F.when(F.col("long"), 2).otherwise(min_count))
+        .select("extension", "earliest")
     )
     return (
-        join_grouped(matches, earliest, "extension")
+        join_grouped(matches, earliest.hint("merge"), "extension")
         .where(F.col("position") > F.col("earliest"))
         .withColumn("line", F.explode(F.sequence("position.line", "last_line")))
         .groupBy(F.col("position.document.key").alias("key"))
@@ -87,23 +106,33 @@ def _runs(numbers: Column) -> Column:
     return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 50, min_count: int = 7
+) -> DataFrame:
     """Every row, with repeated runs cut from ``text``, and n_lines, n_removed and removed_runs.
 
-    A run of at least ``min_lines`` lines goes if the same lines also start earlier: in the same
-    document, or in one before it in reading order. Runs are judged on the input. Lines end at
-    line feeds and are compared without spaces, tabs and carriage returns at their ends. Blank lines
-    neither count nor interrupt, and go with a run that they lie in. ``removed_runs`` lists the
-    (first, last) line numbers, from 0.
+    A run goes if the same lines also start earlier, in the same document or in one before it in
+    reading order, and it has at least ``min_lines`` lines, has at least ``min_words`` words, or
+    starts in at least ``min_count`` places of the corpus. Runs are judged on the input. Lines end
+    at line feeds and are compared without spaces, tabs and carriage returns at their ends. The same
+    characters part words. Blank lines neither count nor interrupt, and go with a run that they lie
+    in. ``removed_runs`` lists the (first, last) line numbers, from 0.
 
     A text without repeats stays as it is, null included, and a null or empty one has no lines. Rows
-    that repeat a document all get its result. Other columns are passed through.
+    that repeat a document count once and all get its result. Other columns are passed through.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+    if min(min_lines, min_words, min_count) < 1:
+        raise ValueError("min_lines, min_words and min_count must be positive")
+    long = (F.col("n_lines") >= min_lines) | (F.col("n_words") >= min_words)
     with Scratch(documents.sparkSession, "lines") as scratch:
-        fingerprints = scratch.store(_fingerprints(documents, min_lines))
-        repeats = store(_repeated_lines(fingerprints, min_lines), "repeated-lines")
+        hashed_lines = scratch.store(_hashed_lines(documents))
+        by_window = (_extensions(hashed_lines, window) for window in range(1, min_lines + 1))
+        matches = scratch.store(
+            reduce(DataFrame.union, by_window)
+            .select("extension", "position", "last_line", long.alias("long"))
+            .distinct()
+        )
+        repeats = store(_repeated_lines(matches, min_count), "repeated-lines")
 
     # The repeats grow with the corpus, and take far more room as lists than on disk. So they are
     # never broadcast, however small their files are.

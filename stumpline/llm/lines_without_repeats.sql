@@ -1,20 +1,33 @@
--- DuckDB: each text without the runs of three lines that start earlier too, from all windows.
+-- DuckDB: each text without the runs that start earlier too and have three lines, 50 words or
+-- seven places, from all windows.
 WITH lines AS MATERIALIZED (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INT AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text != '')
 ),
-windows AS (
+contents AS (
     SELECT
-        doc_id, number, lead(number, 2) OVER onward AS last_number,
-        [content, lead(content) OVER onward, lead(content, 2) OVER onward] AS run
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines)
+        doc_id, number, trim(line, ' ' || chr(9) || chr(13)) AS content,
+        len(regexp_extract_all(line, '[^ \t\r]+')) AS n_words
+    FROM lines
     WHERE content != ''
-    WINDOW onward AS (PARTITION BY doc_id ORDER BY number)
+),
+ahead AS (
+    SELECT
+        doc_id, number, list(number) OVER onward AS numbers,
+        list(content) OVER onward AS texts, list(n_words) OVER onward AS sizes
+    FROM contents
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+),
+windows AS (
+    SELECT
+        doc_id, number, numbers[width] AS last_number, texts[1:width] AS run,
+        width = 3 OR list_sum(sizes[1:width]) >= 50 AS is_long
+    FROM (SELECT *, generate_subscripts(numbers, 1) AS width FROM ahead)
 ),
 repeats AS (
     SELECT * FROM windows
-    WHERE last_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+        AND (is_long OR count(*) OVER (PARTITION BY run) >= 7)
 ),
 removed AS (SELECT DISTINCT doc_id, unnest(range(number, last_number + 1))::INT AS number FROM repeats),
 runs AS (

@@ -140,7 +140,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that the corpus has had before."""
+    """Every document without the long or frequent runs of lines that the corpus has had before."""
     return remove_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
 
 

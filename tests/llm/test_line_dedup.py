@@ -1,26 +1,32 @@
 import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from stumpline.llm import queries
 from stumpline.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import bag, by_id, frame, read_column
+from tests.llm.support import bag, by_id, frame, prose, read_column
 
 
 def brute_force(texts, window):
-    seen, results = set(), {}
+    places, removed, results = defaultdict(list), defaultdict(set), {}
     for i, text in sorted(texts.items()):
-        lines, removed = text.split("\n"), set()
-        numbers = [n for n, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(numbers) - window + 1):
-            run = numbers[start : start + window]
-            content = tuple(lines[n].strip(" \t\r") for n in run)
-            if content in seen:
-                removed.update(range(run[0], run[-1] + 1))
-            seen.add(content)
-        kept = (line for n, line in enumerate(lines) if n not in removed)
-        results[i] = "\n".join(kept), len(removed)
+        lines = [line.strip(" \t\r") for line in text.split("\n")]
+        numbers = [n for n, line in enumerate(lines) if line]
+        for width in range(1, window + 1):
+            for start in range(len(numbers) - width + 1):
+                run = numbers[start : start + width]
+                places[tuple(lines[n] for n in run)].append((i, run[0], run[-1]))
+    for content, found in places.items():
+        n_words = len(re.split("[ \t\r]+", " ".join(content)))
+        if len(content) == window or n_words >= 50 or len(found) >= 7:
+            for i, first, last in found[1:]:
+                removed[i].update(range(first, last + 1))
+    for i, text in texts.items():
+        kept = (line for n, line in enumerate(text.split("\n")) if n not in removed[i])
+        results[i] = "\n".join(kept), len(removed[i])
     return results
 
 
@@ -44,6 +50,24 @@ def test_a_run_is_extended_both_ways_and_need_not_match_the_first_place_of_its_l
     }
 
 
+def test_runs_of_one_or_two_lines_go_from_fifty_words_on(spark):
+    draw = random.Random(1)
+    long, short, half, other, less = (prose(draw, count) for count in (50, 49, 25, 25, 24))
+    texts = [long, long, f"x\n {long}\r\ny", f"{half}\n{other}", f"z\n{half}\n\n{other}"]
+    staying = [short, short, f"{half}\n{less}", f"{half}\n{less}"]
+    result = remove_repeated_lines(frame(spark, list(enumerate(texts + staying))))
+    assert by_id(result, "text") == dict(enumerate([long, "", "x\ny", texts[3], "z", *staying]))
+
+
+def test_short_runs_go_from_seven_places_on_and_repeated_rows_count_once(spark):
+    rows = [(i, f"top\n\nmenu\n{i}\nfooter") for i in range(7)]
+    rows += [(i, "yes") for i in range(10, 16)] * 2 + [(20, "\n".join(["echo"] * 7))]
+    result = remove_repeated_lines(frame(spark, rows))
+    assert bag(result.select("doc_id", "text").collect()) == bag(
+        [rows[0], *((i, str(i)) for i in range(1, 7)), *rows[7:-1], (20, "echo")]
+    )
+
+
 def test_odd_rows(spark):
     run, long = "a\nb\nc", "\n".join(map(str, range(50_000)))
     rows = [(1, run), (1, run), (None, run), (2, None), (3, ""), (4, "p"), (4, run + "\nq")]
