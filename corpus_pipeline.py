@@ -26,7 +26,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines and correct ``n_chars``. A row that this leaves blank goes."""
+    """Cut repeated runs of lines, down to single lines that are long or frequent.
+
+    ``n_chars`` is corrected, and a row that this leaves blank goes.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     changed = F.col("n_removed") > 0

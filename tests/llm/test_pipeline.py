@@ -20,6 +20,7 @@ def planted(tmp_path_factory):
     quoting = "\n".join([prose(draw, 40), *texts[1].split("\n")[:3]])
     documents += [(300, texts[0], "en"), (301, quoting, "en")]
     documents.append((302, texts[2].replace("\n", " .\n", 2), "en"))
+    documents.append((303, texts[3].replace("\n", " .\n"), "en"))
     return write_corpus(tmp_path_factory.mktemp("planted"), documents, labels)
 
 
@@ -33,11 +34,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted, tmp_p
         kept[name] = docs.collect()
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in kept.items()}
 
-    assert ids["quality"] == [*range(120), 300, 301, 302]
-    assert ids["line_dedup"] == [*range(120), 301, 302]
+    assert ids["quality"] == [*range(120), 300, 301, 302, 303]
+    assert ids["line_dedup"] == [*range(120), 301, 302, 303]
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert [row.doc_id for row in kept["line_dedup"] if "\n" not in row.text] == [301]
-    assert ids["near_duplicates"] == [*range(120), 301]
+    # 302 loses the 80 words of its two unedited lines, and the rest is no near copy any more.
+    n_lines = {row.doc_id: row.text.count("\n") + 1 for row in kept["line_dedup"]}
+    assert (n_lines[302], n_lines[303]) == (2, 4)
+    assert ids["near_duplicates"] == [*range(120), 301, 302]
     assert set(ids["mixing"]) < set(ids["near_duplicates"])
     english = sum(row.lang == "en" for row in kept["mixing"]) / len(kept["mixing"])
     assert english == pytest.approx(0.5, abs=0.08)
@@ -47,6 +51,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted, tmp_p
     assert bag(corpus_pipeline.run(spark, planted).collect()) == bag(kept["sentencepiece"])
 
 
+def test_a_long_line_and_a_frequent_one_are_encoded_only_where_they_come_first(spark, tmp_path):
+    draw = random.Random(3)
+    passage, boilerplate = prose(draw, 60), prose(draw, 6)
+    own = [prose(draw, 100) for _ in range(12)]
+    texts = [f"{text}\n{passage if i < 2 else boilerplate}" for i, text in enumerate(own)]
+    folder = write_corpus(tmp_path, [(i, text, "en") for i, text in enumerate(texts)])
+    encoded = corpus_pipeline.run(spark, folder).select("doc_id", "decoded").collect()
+    assert bag(encoded) == bag((i, texts[i] if i in (0, 2) else own[i]) for i in range(12))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_rows_without_labels(spark, tmp_path, name, stage):
     long = prose(random.Random(2), 50_000)
