@@ -6,14 +6,15 @@ verbatim copy puts all its votes on one diagonal, and inserted or dropped words
 neighbouring one, so neighbours merge into a band. A band with enough votes is verified by aligning
 its words with the template's.
 
-A hit carries the few words that follow it, so texts are read once and never shuffled.
+Those words come from a second read of the texts, to which the bands are joined. Texts are shuffled
+only if the bands are too many to broadcast.
 """
 
 import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpline.algorithms.joins import join_grouped
@@ -28,7 +29,6 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = "first_word long, last_word long, template int, label string, score double"
 
 _GRAM = 3
-_CARRIED_WORDS = 16
 _BROADCAST_WORDS = 200_000
 
 
@@ -62,6 +62,7 @@ def _index(spark: SparkSession, templates: Sequence[Template], widths: Sequence[
             "gram",
             "template",
             F.col("position").alias("place"),
+            length.alias("length"),
             edits.alias("drift"),
             # Each edit spoils at most as many grams as they are wide.
             F.greatest(length - width + 1 - width * edits, F.ceil(length / 8)).alias("quorum"),
@@ -71,22 +72,30 @@ def _index(spark: SparkSession, templates: Sequence[Template], widths: Sequence[
 
 
 def _bands(hits: DataFrame) -> DataFrame:
-    """The ``hits`` of each band of neighbouring diagonals that has a quorum of votes."""
-    target = ["key", "template", "drift", "quorum"]
+    """Per ``key``, the ``bands`` of neighbouring diagonals that have a quorum of votes.
+
+    Each reaches from word ``start`` to before ``stop``. That is ``drift`` words beyond its outer
+    diagonals, since words inserted before the first hit or behind the last one move no vote.
+    """
+    target = ["key", "template", "length", "drift", "quorum"]
     diagonals = hits.groupBy(*target, (F.col("position") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set(F.struct("position", "place", "carried")).alias("hits")
+        F.collect_set("place").alias("places")
     )
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
+    start = F.greatest(F.min("diagonal") - F.col("drift"), F.lit(0)).alias("start")
+    stop = (F.max("diagonal") + F.col("length") + F.col("drift")).alias("stop")
     return (
         diagonals.withColumn("band", F.count_if(apart).over(in_order))
         .groupBy(*target, "band")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
-        .where(F.size(F.array_distinct("hits.place")) >= F.col("quorum"))
+        .agg(F.flatten(F.collect_list("places")).alias("places"), start, stop)
+        .where(F.size(F.array_distinct("places")) >= F.col("quorum"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("template", "start", "stop")).alias("bands"))
     )
 
 
-def _aligned(span: Sequence[str | None], template: Sequence[str]) -> list[int]:
+def _aligned(span: Sequence[str], template: Sequence[str]) -> list[int]:
     """For each prefix of the span, its longest common subsequence with the template.
 
     This is the bit-parallel algorithm of Crochemore, Iliopoulos, Pinzon and Reid.
@@ -103,15 +112,37 @@ def _aligned(span: Sequence[str | None], template: Sequence[str]) -> list[int]:
     return lengths
 
 
-def _verify(hits: list[dict], template: Sequence[str]) -> tuple[int, int, float]:
-    """The first and last word of a band's span, and its aligned words over the longer length."""
-    words = {hit["position"] + n: word for hit in hits for n, word in enumerate(hit["carried"])}
-    stop = max(hit["position"] - hit["place"] for hit in hits) + len(template)
-    span = [words.get(position) for position in range(min(words), stop)]
-    lengths = _aligned(span, template)
-    end = lengths.index(lengths[-1]) + 1
-    size = _aligned(span[:end][::-1], template[::-1]).index(lengths[-1]) + 1
-    return min(words) + end - size, min(words) + end - 1, lengths[-1] / max(size, len(template))
+def _verify(
+    words: Sequence[str], template: Sequence[str], min_score: float
+) -> tuple[int, int, float] | None:
+    """The first and last word and the score of the best span, if any reaches ``min_score``.
+
+    A span scores its aligned words over the longer length. Of equals, the shortest wins.
+    """
+    known, longest = set(template), int(len(template) / min_score) + 1
+    spans = (
+        (first, first + size - 1, score)
+        for first, word in enumerate(words)
+        if word in known
+        for size, common in enumerate(_aligned(words[first : first + longest], template), 1)
+        if (score := common / max(size, len(template))) >= min_score
+    )
+    return max(spans, key=lambda span: (span[2], span[0] - span[1]), default=None)
+
+
+def _unrivalled(matches: Column) -> Column:
+    """The matches, less those that lie mostly within a better one of the same template."""
+
+    def beats(other: Column, match: Column) -> Column:
+        first = F.greatest(other.first_word, match.first_word)
+        shared = F.least(other.last_word, match.last_word) - first + 1
+        better = (other.template == match.template) & (other.score > match.score)
+        return better & (2 * shared > match.last_word - match.first_word + 1)
+
+    def stands(match: Column) -> Column:
+        return (match.score == 1) | ~F.exists(matches, lambda other: beats(other, match))
+
+    return F.filter(matches, stands)
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -130,32 +161,36 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     widths = sorted({min(len(words), _GRAM) for words in wordings})
 
     @F.udf(_MATCH, useArrow=True)
-    def verified(template: int, hits: list) -> tuple | None:
-        first, last, score = _verify(hits, wordings[template])
+    def verified(template: int, start: int, words: list) -> tuple | None:
         label, _, min_score = templates[template]
-        return (first, last, template, label, score) if score >= min_score else None
+        if not (best := _verify(words, wordings[template], min_score)):
+            return None
+        first, last, score = best
+        return start + first, start + last, template, label, score
 
     lower = F.translate(columns.whole_text(), _CAPITALS, _CAPITALS.lower())
-    texts = columns.evaluated(
-        documents.select(columns.document_id(), columns.whole_text()),
-        key=columns.document_key(),
-        words=F.regexp_extract_all(lower, F.lit(_WORD), 0),
-    )
+    all_words = F.regexp_extract_all(lower, F.lit(_WORD), 0)
+    texts = documents.select(columns.document_id(), columns.whole_text())
     # One gram from behind the last word is kept beside the hits. Its position is the word count.
     closes_row = (F.col("position") == F.size("words")) & (F.col("width") == widths[0])
     found = store(
-        _grams(texts, widths)
+        _grams(columns.evaluated(texts, key=columns.document_key(), words=all_words), widths)
         .join(_index(documents.sparkSession, templates, widths), "gram", "left")
         .where(F.col("template").isNotNull() | closes_row)
-        .withColumn("carried", F.slice("words", F.col("position") + 1, _CARRIED_WORDS))
         .drop("text", "words", "width", "gram"),
         "license-hits",
     )
+    bands = store(_bands(found.where(F.col("template").isNotNull())), "license-bands")
+    candidates = columns.evaluated(texts, key=columns.document_key()).join(bands, "key")
+    span = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
     matches = (
-        _bands(found.where(F.col("template").isNotNull()))
-        .select("key", verified("template", "hits").alias("match"))
+        columns.evaluated(candidates, words=all_words)
+        .select("key", "words", F.inline("bands"))
+        .select("key", "template", "start", span.alias("span"))
+        .select("key", verified("template", "start", "span").alias("match"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
+        .withColumn("matches", _unrivalled(F.col("matches")))
     )
     rows = found.where(F.col("template").isNull()).select("key", "doc_id", "position")
     return join_grouped(rows, matches, "key", "left").select(

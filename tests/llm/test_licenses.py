@@ -66,6 +66,25 @@ def test_an_edited_notice_is_found_across_diagonals_and_a_scrambled_one_is_not(s
     ]
 
 
+def test_words_before_the_first_intact_gram_and_behind_the_last_count(spark):
+    # The edits of the notice are made up for the test.
+    notice, filler = NOTICES[4].text.replace("/", " ").split(), ["filler"] * 30
+    replaced = ["x" if n in (2, 5, 8) else word for n, word in enumerate(notice)]
+    inserted = notice[:2] + ["x"] * 3 + notice[2:-2] + ["x"] * 2 + notice[-2:]
+    false_start = notice[:8] + filler[:4] + notice
+    texts = [replaced, filler + replaced + filler, filler + inserted + filler, false_start]
+    texts.append(filler + notice[:2] + ["x"] + notice[2:])
+    found = by_id(scan_licenses(frame(spark, list(enumerate(map(" ".join, texts))))), "matches")
+    spans = [[(m.first_word, m.last_word, m.label, m.score) for m in found[i]] for i in range(5)]
+    assert spans == [
+        [(0, 33, "isc", 31 / 34)],
+        [(30, 63, "isc", 31 / 34)],
+        [(35, 68, "isc", 32 / 34)],
+        [(12, 45, "isc", 1.0)],
+        [(30, 64, "isc", 34 / 35)],
+    ]
+
+
 def test_own_templates_may_be_one_word_or_repeat_themselves(spark):
     templates = [Template("one", "Zlib"), Template("loop", "no no no no")]
     result = scan_licenses(frame(spark, [(1, "no no no no no ZLIB no no no")]), templates)
