@@ -2,7 +2,7 @@
 
 A document with n tokens, posterior p and rate r adds r * n * p to the expected tokens of the
 domains. The rates minimise the squared gap between those totals and the targets, each domain's
-square weighted by the inverse of its present total, within 0 <= r <= max_rate.
+square weighted by the inverse of its present total, within r >= 0 and an optional r <= max_rate.
 
 They are fitted by projected gradient descent from a uniform rate. A step moves each rate against
 the posterior's product with the relative gaps, and clips it. With those weights a step of length
@@ -11,6 +11,7 @@ returns a vector per task. No table of rates is ever rewritten: a task replays t
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -82,7 +83,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> Mixture:
@@ -93,8 +94,8 @@ def fit_mixture(
     domain has any tokens, all rates stay uniform.
 
     The descent ends when every total is within ``tolerance`` of the whole from its target, when it
-    stops moving, or after ``max_steps``. Targets can be out of reach, so compare them with
-    ``expected``.
+    stops moving, or after ``max_steps``. Targets can be out of reach. A ``RuntimeWarning`` names
+    the domains whose ``expected`` tokens miss them, and the weighted ones that have no tokens.
     """
     if not (0 < epochs <= max_rate and all(0 <= w < math.inf for w in weights.values())):
         raise ValueError("Weights must be finite and not negative, and 0 < epochs <= max_rate")
@@ -105,6 +106,9 @@ def fit_mixture(
         memberships = scratch.store(_memberships(documents, mixture).drop("row", "rate"))
         present, expected, ahead = _totals(memberships, mixture)
         shares[present == 0] = 0
+        supplied = {domain for domain, share in zip(classifier.domains, shares) if share}
+        if absent := [domain for domain in weights if weights[domain] and domain not in supplied]:
+            warnings.warn(f"The mixture has no tokens for {absent}", RuntimeWarning, stacklevel=2)
         if not shares.any():
             return replace(mixture, targets=expected, expected=expected)
         targets = shares / shares.sum() * expected.sum()
@@ -115,6 +119,13 @@ def fit_mixture(
             _, expected, ahead = _totals(memberships, mixture)
             if abs(expected - earlier).max() < slack / 100:
                 break
+    missed = "; ".join(
+        f"{domain} gets {tokens:.0f} tokens for {target:.0f}"
+        for domain, tokens, target in zip(classifier.domains, expected, targets)
+        if abs(tokens - target) > slack
+    )
+    if missed:
+        warnings.warn(f"The mixture misses its targets: {missed}", RuntimeWarning, stacklevel=2)
     return replace(mixture, targets=targets, expected=expected)
 
 

@@ -68,6 +68,24 @@ def test_targets_out_of_reach_end_at_the_least_squares_optimum(documents, classi
     assert loss(expected_tokens(rows)) == pytest.approx(loss(rates * sizes @ posteriors), rel=1e-3)
 
 
+def test_missed_targets_and_absent_domains_are_reported(documents, classifier):
+    with pytest.warns(RuntimeWarning) as caught:
+        mixture = fit_mixture(documents, classifier, {"fr": 1, "xx": 1}, max_rate=2, max_steps=2)
+    said = " ".join(str(warning.message) for warning in caught)
+    assert "no tokens for ['xx']" in said
+    assert f"fr gets {mixture.expected[2]:.0f} tokens for {mixture.targets[2]:.0f}" in said
+
+
+@pytest.mark.filterwarnings("error:The mixture")
+def test_a_rare_domain_gets_the_rate_that_its_target_needs(spark, classifier):
+    draw = random.Random(4)
+    skewed = frame(spark, [(i, prose(draw, 60, "en" if i % 100 else "fr")) for i in range(300)])
+    mixture = fit_mixture(skewed, classifier, {"en": 4, "fr": 1}, tolerance=0.01)
+    rows = rate_documents(skewed, mixture).collect()
+    assert expected_tokens(rows) / (300 * 60) == pytest.approx([0, 0.8, 0.2], abs=0.01)
+    assert max(row.rate for row in rows) > 15
+
+
 def test_odd_rows(spark, classifier):
     text, long = prose(random.Random(2), 50, "fr"), prose(random.Random(3), 100_000, "de")
     rows = [(1, text), (1, text), (None, text), (2, None), (2, ""), (3, long)]
