@@ -1,12 +1,16 @@
-"""Joining rows to the totals of their own groups."""
+"""Joins that split hot keys, and a filter that spares most rows a join's shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_FILTER_WORD_BITS = 20
+_BITS_PER_KEY = 4
 
 
 def join_grouped(
-    rows: DataFrame, grouped: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, grouped: DataFrame, key: str | Sequence[str | Column], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a result that was grouped by the join key, so that a hot key can be split.
 
@@ -14,3 +18,29 @@ def join_grouped(
     is already in place, so a plain join would send all rows of the hot key to one task.
     """
     return rows.join(grouped.hint("rebalance"), key, how)
+
+
+def _filter_place(key: Sequence[str | Column]) -> tuple[Column, Column]:
+    """The number of a key's 64-bit word in a Bloom filter, and the bits that it sets there."""
+    hashed, bits = F.xxhash64(*key), F.lit(0).cast("long")
+    for n in range(_BITS_PER_KEY):
+        position = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    return F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS), bits
+
+
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true of every row whose key is in ``keys``, and of few others.
+
+    The rows are not shuffled. Only a Bloom filter of the keys is broadcast, which has at most a
+    million words however many keys there are. With ten million keys it flags about one other row
+    in twenty. Null equals null.
+    """
+    word, bits = _filter_place([keys[n].try_cast(rows.schema[n].dataType) for n in keys.columns])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_place(keys.columns)
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(flag, F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False)))
+        .drop("_word", "_bits")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import flag_possible_matches
 from stumpline.operators.feed import amended, deciding_messages, settled_totals
 from stumpline.operators.repeats import delivery_copies
 from stumpline.operators.revisions import revision_changes
@@ -72,11 +73,14 @@ class DeliveryStore(_Store):
     def start_from(self, balls: DataFrame) -> None:
         """Make these deliveries the whole content, each of them once."""
         rows = balls.withColumns({"msg_id": F.lit(None).cast("long"), "voided": F.lit(False)})
-        # While few deliveries are repeated, this copies all others without shuffling them.
+        has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in DELIVERY))
+        doubtful = F.col("_doubtful") & has_key
+        # Only deliveries that may be repeated are shuffled. All others are copied where they are.
         with Scratch(self.spark, "repeats") as scratch:
             repeated = scratch.store(delivery_copies(balls).where("copies > 1").select(*DELIVERY))
-            once = rows.join(repeated, DELIVERY, "left_semi").distinct()
-            self.table.overwrite(rows.join(repeated, DELIVERY, "left_anti").union(once))
+            rows = flag_possible_matches(rows, repeated, "_doubtful")
+            once = rows.where(~doubtful).union(rows.where(doubtful).distinct())
+            self.table.overwrite(once.drop("_doubtful"))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply the deciding message of each delivery, unless a later one is already applied."""

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.algorithms.joins import flag_possible_matches, join_grouped
 from stumpline.sources.storage import MARK_COMPLETION, matching_paths, remove_own_folder
 
 # Whenever this many change sets of one tier have gathered, they are merged into one of the next.
@@ -24,10 +25,25 @@ class _Part(NamedTuple):
     path: str
 
 
+def _same(columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"mine.{name}").eqNullSafe(F.col(f"other.{name}")) for name in columns]
+
+
 def _matched(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null equals null."""
-    same = [F.col(f"mine.{name}").eqNullSafe(F.col(f"other.{name}")) for name in columns]
-    return rows.alias("mine").join(others.alias("other"), same, how)
+    return rows.alias("mine").join(others.alias("other"), _same(columns), how)
+
+
+def _unchanged(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a snapshot whose key has no change. Only those that may have one are shuffled."""
+    # Changes under a new first key hide nothing, and would only fill the filter.
+    keys = _matched(changes.select(*key), snapshot.select(key[0]).distinct(), key[:1], "left_semi")
+    rows = flag_possible_matches(snapshot, keys, "_doubtful")
+    changed = keys.distinct().withColumn("_changed", F.lit(True)).alias("other")
+    # Spark may move an anti join ahead of the filter, but leaves an outer join where it is.
+    checked = join_grouped(rows.where("_doubtful").alias("mine"), changed, _same(key), "left")
+    spared = checked.where(F.col("_changed").isNull()).select("mine.*")
+    return rows.where("NOT _doubtful").union(spared).drop("_doubtful")
 
 
 class KeyedTable:
@@ -170,4 +186,4 @@ class KeyedTable:
         rows = newest.where("_present").drop("_present", "_version")
         if snapshot is None:
             return rows
-        return _matched(snapshot, changes, self.key, "left_anti").unionByName(rows)
+        return _unchanged(snapshot, changes, self.key).unionByName(rows)

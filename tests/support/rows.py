@@ -94,3 +94,19 @@ def physical_plan(rows):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_rows(rows):
+    """Run a DataFrame, and count the rows that its shuffles write."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())

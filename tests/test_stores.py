@@ -16,7 +16,7 @@ from stumpline.sources import storage
 from stumpline.sources.keyed_table import KeyedTable
 from stumpline.sources.tables import passing_namespace
 from tests.support.golden import golden_document
-from tests.support.rows import ball, frame, message, physical_plan, sorted_tuples
+from tests.support.rows import ball, frame, message, physical_plan, shuffled_rows, sorted_tuples
 
 
 @pytest.fixture
@@ -158,6 +158,40 @@ def test_an_old_message_in_a_later_merge_changes_nothing(spark, tmp_path):
     assert merged == [(0, 4, 10), (2, 2, 13), (3, 1, None), (4, 3, 14)]
 
 
+def test_untouched_deliveries_are_not_shuffled(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store, copied = DeliveryStore(spark, str(tmp_path)), []
+    overwrite = store.table.overwrite
+
+    def counting_overwrite(rows):
+        copied.append(shuffled_rows(rows))
+        overwrite(rows)
+
+    monkeypatch.setattr(store.table, "overwrite", counting_overwrite)
+    stored = [ball(over, n, 1) for over in range(1000) for n in range(6)]
+    store.start_from(frame(spark, "ball_log", stored + stored[:5]))
+    feed = [message(1, 0, 0, 4), message(2, 7, 1, voided=True), message(3, runs=6, id="live")]
+    store.merge(frame(spark, "ball_feed", feed))
+
+    assert sorted_tuples(store.read().groupBy("total").count()) == [(1, 5998), (4, 1), (6, 1)]
+    assert copied[0] < 60
+    assert shuffled_rows(store.read()) < 60
+
+
+def test_a_full_filter_hides_no_unchanged_row(table, pairs, monkeypatch):
+    monkeypatch.setattr("stumpline.algorithms.joins._FILTER_WORD_BITS", 1)
+    table.overwrite(pairs((None, 0), *((str(n), 0) for n in range(600))))
+    table.replace(pairs(*((str(n), 1) for n in range(1, 600, 2))))
+    assert sorted_tuples(table.read()) == [(None, 0), *sorted((str(n), n % 2) for n in range(600))]
+
+
+def test_a_change_may_give_its_key_in_a_wider_type(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.overwrite(spark.createDataFrame([(1, "old"), (2, "old")], "key int, value string"))
+    table.replace(spark.createDataFrame([(1, "new"), (2**40, "new")], "key long, value string"))
+    assert sorted_tuples(table.read()) == [(1, "new"), (2, "old"), (2**40, "new")]
+
+
 def test_refresh_rewrites_only_the_touched_innings(spark, tmp_path):
     balls = frame(spark, "ball_log", [ball(runs=2, id=match_id) for match_id in "1223"])
     feed = [message(1, runs=6), message(2, id="2", voided=True), message(3, id="live", runs=1)]
