@@ -5,6 +5,7 @@ it is whole. Executors list the folder, a subfolder per task, so spread many fil
 Files may also be packed as Parquet rows in the subfolder ``_bundles``.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -15,21 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.schema import STAGED_FILE_SCHEMA
-from stumpline.sources.storage import is_folder, qualified_uri, store
+from stumpline.sources.storage import (
+    Scratch,
+    append_files,
+    is_folder,
+    make_folder,
+    qualified_uri,
+    store,
+)
 
 BUNDLES = "_bundles"
 
 _BYTES_PER_TASK = 64 * 2**20
 _FILES_PER_SUBFOLDER = 500
 _LISTING_SCHEMA = "path string, size long"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # What can be the name of a file on every file system that Spark reads.
 _POSSIBLE_NAME = re.compile(rb"(?!\.\.?\Z)[^/:\\\x00-\x1f]{1,240}")
 
-# The paths that Spark's own listing passes over.
-_HIDDEN_PATH = r"(^|/)(\.|_[^/=]*\z|_(?!(common_)?metadata)[^/=]*/)|\._COPYING_(/|\z)"
-
 
 def _arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_uri(spark, folder)))
@@ -65,23 +69,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(enter, _LISTING_SCHEMA)
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The (file_name, body) of a stored listing's files, opened only if ``body`` is used."""
-    spark = listing.sparkSession
-    file_system, root = _arrow_location(spark, folder)
+def _opened(listing: DataFrame, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The (file_name, body) of listed files. With ``missing_ok``, one that is gone has no body."""
+    file_system, root = _arrow_location(listing.sparkSession, folder)
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
-        def read(path: str) -> bytes:
-            with file_system.open_input_file(f"{root}/{path}") as file:
-                return file.read()
+        def read(path: str) -> bytes | None:
+            try:
+                with file_system.open_input_file(f"{root}/{path}") as file:
+                    return file.read()
+            except FileNotFoundError:
+                if missing_ok:
+                    return None
+                raise
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
+    return listing.select(_file_name(), content("path").cast("string").alias("body"))
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The (file_name, body) of a stored listing's files, opened only if ``body`` is used."""
     size = listing.agg(F.sum("size")).first()[0] or 0
-    tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
-    body = content("path").cast("string").alias("body")
-    return listing.repartition(tasks, "path").select(_file_name(), body)
+    tasks = size // _BYTES_PER_TASK + listing.sparkSession.sparkContext.defaultParallelism
+    return _opened(listing.repartition(tasks, "path"), folder)
 
 
 def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -94,22 +106,35 @@ def read_staging(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
     return files
 
 
-def watch_staging(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the files as they are staged, but for those that are :func:`unwatched`.
+def log_arrivals(spark: SparkSession, folder: str, log: str, files_per_batch: int) -> None:
+    """Append the loose files that it does not hold yet to a log, as one Parquet file per batch.
 
-    ``options`` are those of Spark's file source.
+    Each of those counts by itself, so the next call completes one that stopped halfway. One job at
+    a time may write a log. It starts with a batch even if nothing is staged.
     """
-    loose = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true", **options
-    )
+    make_folder(spark, log)
+    logged = spark.read.schema(_LISTING_SCHEMA).parquet(log)
+    fewest = 0 if logged.inputFiles() else 1
+    # Paths compress so well that Spark would broadcast a long log.
+    arrived = list_files(spark, folder).join(logged.hint("merge"), "path", "left_anti")
+    with Scratch(spark, "new-files") as scratch:
+        arrived = scratch.store(arrived)
+        if batches := max(math.ceil(arrived.count() / files_per_batch), fewest):
+            append_files(arrived.repartition(batches), log, maxRecordsPerFile=str(files_per_batch))
+
+
+def watch_staging(spark: SparkSession, folder: str, log: str, **options: str) -> DataFrame:
+    """A stream of the loose files as :func:`log_arrivals` finds them, and of the bundled ones.
+
+    Spark's file source keeps every path that it sees on the driver, so it follows the log and not
+    the folder. A file that is gone by its turn has a null body. ``options`` are that source's.
+    """
+    by_batch = options | {"maxFilesPerTrigger": "1"}
+    arrived = spark.readStream.load(log, "parquet", _LISTING_SCHEMA, **by_batch)
+    dealt = arrived.repartition(spark.sparkContext.defaultParallelism, "path")
     bundles = f"{folder}/{BUNDLES}/*.parquet"
     bundled = spark.readStream.load(bundles, "parquet", STAGED_FILE_SCHEMA, **options)
-    return loose.select(_file_name(), F.col("content").cast("string").alias("body")).union(bundled)
-
-
-def unwatched() -> Column:
-    """Whether Spark's file source passes over a listed file: it is empty, or its path is hidden."""
-    return (F.col("size") == 0) | F.col("path").rlike(_HIDDEN_PATH)
+    return _opened(dealt, folder, missing_ok=True).union(bundled)
 
 
 def restore_staging(archive: DataFrame, folder: str) -> None:

@@ -104,6 +104,24 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(hadoop_path, True)
 
 
+def append_files(rows: DataFrame, folder: str, **options: str) -> None:
+    """Add ``rows`` to a folder as Parquet files, each of which appears whole or not at all.
+
+    Spark's own append would also publish what a job that was killed has left unfinished there.
+    """
+    spark, draft = rows.sparkSession, f"{folder}/_draft-{uuid4().hex}"
+    file_system, draft_path = _hadoop_path(spark, draft)
+    try:
+        rows.write.options(**options).parquet(draft)
+        for status in file_system.listStatus(draft_path):
+            if (name := status.getPath().getName()).endswith(".parquet"):
+                target = _hadoop_path(spark, f"{folder}/{name}")[1]
+                if not file_system.rename(status.getPath(), target):
+                    raise OSError(f"Could not add {name} to {folder}")
+    finally:
+        remove_own_folder(spark, draft)
+
+
 @contextmanager
 def releasing() -> Iterator[None]:
     """When the ``with`` block ends, remove the work folders that this thread has made in it.

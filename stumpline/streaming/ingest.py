@@ -6,18 +6,13 @@ from stumpline.operators.deliveries import deliveries, raw_innings
 from stumpline.plans.ingest import UNSOUND_PART, write_raw
 from stumpline.schema import RAW_SCHEMA
 from stumpline.session import own_session
-from stumpline.sources.staging import list_files, read_files, unwatched, watch_staging
-from stumpline.sources.storage import (
-    MARK_COMPLETION,
-    Scratch,
-    is_folder,
-    matching_paths,
-    remove_own_folder,
-)
+from stumpline.sources.staging import log_arrivals, watch_staging
+from stumpline.sources.storage import is_folder, remove_own_folder
 from stumpline.sources.tables import INDEX_IDS, Warehouse
-from stumpline.streaming.runtime import FILES_OF_ANY_AGE, running
+from stumpline.streaming.runtime import FILES_OF_ANY_AGE, interval_seconds, running
 
-_SWEEP_SECONDS = 3600
+# A task holds the whole content of as many files as it passes to Python at once.
+_FEW_FILES_AT_ONCE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
 
 
 def _load(files: DataFrame, warehouse: Warehouse, batch_no: int) -> None:
@@ -34,23 +29,6 @@ def _load(files: DataFrame, warehouse: Warehouse, batch_no: int) -> None:
     remove_own_folder(warehouse.spark, f"{partition('raw_matches')}/{UNSOUND_PART}")
 
 
-def _sweep(staging: str, warehouse: Warehouse) -> None:
-    """Load the files that the stream cannot see and no earlier sweep has loaded."""
-    spark, record = warehouse.spark, warehouse.path("swept_files")
-    earlier = [mark.rpartition("/")[0] for mark in matching_paths(spark, f"{record}/*/_SUCCESS")]
-    listing = list_files(spark, staging).where(unwatched())
-    if earlier:
-        listing = listing.join(spark.read.parquet(*earlier), "path", "left_anti")
-    with Scratch(spark, "sweep") as scratch:
-        listing, batch_no = scratch.store(listing), -1 - len(earlier)
-        # If nothing at all has arrived, an empty batch is written so that the tables exist.
-        if not (listing.isEmpty() and is_folder(spark, warehouse.path("unreadable_files"))):
-            _load(read_files(listing, staging), warehouse, batch_no)
-            listing.write.options(**MARK_COMPLETION).parquet(
-                f"{record}/batch={batch_no}", "overwrite"
-            )
-
-
 def arrived_documents(warehouse: Warehouse) -> DataFrame:
     """The raw table that :func:`ingest_files` has appended to so far."""
     stored = warehouse.spark.read.schema(f"{RAW_SCHEMA.toDDL()}, sound boolean")
@@ -66,22 +44,22 @@ def ingest_files(
     """Append each new file to the tables raw_matches and deliveries, or to unreadable_files.
 
     Every batch has a partition of its own in each table, which it replaces if it runs again.
-    Spark's file source passes over empty files and hidden names. A sweep loads those, in batches
-    with negative numbers: when the job has caught up, and every hour while it keeps running.
+    Executors find the new files and note them in arrival_log, which the stream follows: once at the
+    start, and then at the interval ``every`` if the job keeps running.
     """
-    # By default Spark spends one task on looking up each file, and reads only 32 files per task.
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
+    spark, log = own_session(warehouse.spark, _FEW_FILES_AT_ONCE), warehouse.path("arrival_log")
+    if is_folder(spark, warehouse.path("checkpoint")) and not is_folder(spark, log):
+        raise FileNotFoundError(
+            f"Resuming without {log} would load files twice. Load into a new folder instead."
+        )
+    log_arrivals(spark, staging, log, files_per_batch)
     options = FILES_OF_ANY_AGE | {"maxFilesPerTrigger": str(files_per_batch)}
-    arrivals = watch_staging(own_session(warehouse.spark, small_files), staging, **options)
-    writer = arrivals.writeStream.foreachBatch(
+    writer = watch_staging(spark, staging, log, **options).writeStream.foreachBatch(
         lambda files, number: _load(files, warehouse, number)
     )
     with running(writer, warehouse.folder, every) as query:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(_SWEEP_SECONDS)
-            _sweep(staging, warehouse)
+        if every:
+            pause = max(interval_seconds(spark, every), 1)
+            while not query.awaitTermination(pause):
+                log_arrivals(spark, staging, log, files_per_batch)
+        query.awaitTermination()

@@ -40,6 +40,12 @@ def stateful_writer(rows: DataFrame) -> DataStreamWriter:
     return with_settings(rows, _STATE_ON_DISK).writeStream
 
 
+def interval_seconds(spark: SparkSession, every: str) -> float:
+    """The length of a trigger's interval, such as '1 minute'."""
+    length = "SELECT unix_micros(timestamp_micros(0) + CAST(:every AS INTERVAL))"
+    return spark.sql(length, {"every": every}).first()[0] / 1_000_000
+
+
 @contextmanager
 def running(writer: DataStreamWriter, folder: str, every: str | None) -> Iterator[StreamingQuery]:
     """A query that processes what has arrived, or runs on at an interval such as '10 seconds'."""

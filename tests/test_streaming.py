@@ -2,17 +2,20 @@
 
 import random
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 
 from stumpline.operators.innings import innings_summary
 from stumpline.queries import cross_check_sql, dataset
-from stumpline.sources.staging import restore_staging
+from stumpline.sources.staging import log_arrivals, restore_staging
 from stumpline.sources.tables import Warehouse
 from stumpline.streaming import live
 from stumpline.streaming.ingest import arrived_documents, ingest_files
-from stumpline.streaming.runtime import read_feed
+from stumpline.streaming.runtime import read_feed, running
 from tests.support.rows import arrow_table, assert_same_rows, duckdb_rows, message, sorted_tuples
 
 JOBS = {
@@ -135,3 +138,84 @@ def test_empty_and_hidden_files_are_loaded_or_reported_once(spark, tmp_path):
         assert sorted_tuples(warehouse.read("unreadable_files"), "file_name") == [("1.json",)]
     ids = sorted(row.id for row in arrived_documents(warehouse).collect())
     assert ids == [".4", "2", "5", "6", "_3", "_metadata7"]
+
+
+@pytest.fixture
+def staging(tmp_path):
+    (tmp_path / "staging").mkdir()
+    return tmp_path / "staging"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "tables"))
+
+
+def test_the_file_source_keeps_an_entry_per_batch_and_not_per_file(staging, warehouse, tmp_path):
+    for n in range(150):
+        (staging / f"{n:03d}.json").write_text("{}")
+    ingest_files(str(staging), warehouse, files_per_batch=100)
+    assert sorted_tuples(arrived_documents(warehouse), "id") == [(f"{n:03d}",) for n in range(150)]
+    seen = (tmp_path / "tables").glob("checkpoint/sources/*/[0-9]*")
+    assert sum(entries.read_text().count('"path"') for entries in seen) == 2
+
+
+def test_a_stop_while_arrivals_are_logged_loses_and_doubles_nothing(staging, warehouse, tmp_path):
+    for n in range(4):
+        (staging / f"{n}.json").write_text("{}")
+    log = tmp_path / "tables" / "arrival_log"
+    log_arrivals(warehouse.spark, str(staging), str(log), files_per_batch=2)
+    # One batch is put where a killed write would have left it.
+    unpublished, batch = log / "_temporary/0/task_0_0000_m_000000", next(log.glob("*.parquet"))
+    unpublished.mkdir(parents=True)
+    batch.rename(unpublished / batch.name)
+    ingest_files(str(staging), warehouse)
+    assert sorted_tuples(arrived_documents(warehouse), "id") == [(str(n),) for n in range(4)]
+
+
+def test_a_file_that_is_gone_by_its_turn_is_reported(staging, warehouse, tmp_path):
+    for name in ("1.json", "2.json"):
+        (staging / name).write_text("{}")
+    ingest_files(str(staging), warehouse)
+    forget_last_commit(tmp_path / "tables")
+    (staging / "1.json").unlink()
+    ingest_files(str(staging), warehouse)
+    assert sorted_tuples(arrived_documents(warehouse), "id") == [("2",)]
+    assert sorted_tuples(warehouse.read("unreadable_files"), "file_name") == [("1.json",)]
+
+
+def test_a_running_job_loads_files_that_arrive_later(staging, warehouse, tmp_path, monkeypatch):
+    started = []
+
+    @contextmanager
+    def noting_the_query(*arguments):
+        with running(*arguments) as query:
+            started.append(query)
+            yield query
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"tables/checkpoint/commits/{number}").exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    monkeypatch.setattr("stumpline.streaming.ingest.running", noting_the_query)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest_files, str(staging), warehouse, "1 second")
+        try:
+            await_batch(0)
+            for number, name in enumerate(["1.json", "_2.json"], 1):
+                (tmp_path / name).write_text("{}")
+                (tmp_path / name).rename(staging / name)
+                await_batch(number)
+        finally:
+            for query in started:
+                query.stop()
+            job.result()
+    assert sorted_tuples(arrived_documents(warehouse), "id") == [("1",), ("_2",)]
+
+
+def test_a_checkpoint_without_its_arrival_log_is_not_resumed(staging, warehouse, tmp_path):
+    (tmp_path / "tables" / "checkpoint").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="arrival_log"):
+        ingest_files(str(staging), warehouse)
