@@ -110,6 +110,8 @@ def _visits(searches: DataFrame, candidates: DataFrame, key: str, axes: Sequence
         reached = F.sequence(_cell(at - F.col("reach")), _cell(at + F.col("reach")))
         searches = searches.withColumn(f"{axis}_cell", F.explode(reached))
         gaps.append(F.greatest(bounds[0] - at, at - bounds[1], F.lit(0.0)))
+    # Spark judges both sides by their size before the explosion, and would broadcast one whole.
+    searches = searches.hint("merge")
     near = join_grouped(searches, boxes, ["level", *cells]).where(_length(gaps) <= F.col("reach"))
     return near.select(key, *axes, "reach", "leaf").distinct()
 

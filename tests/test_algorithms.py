@@ -12,7 +12,7 @@ from stumpline.algorithms.linear import solve
 from stumpline.algorithms.neighbours import nearest_neighbours
 from stumpline.algorithms.sequences import running_totals, trailing_totals
 from stumpline.sources.storage import store
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -107,3 +107,10 @@ def test_a_dense_cluster_is_spread_over_many_join_keys(spark):
     visits = neighbours._visits(searches, searches, "index", "xyz").toPandas()
     assert visits.leaf.value_counts().max() < len(points) / 10
     assert len(visits) < 5 * len(points)
+
+
+def test_no_task_is_given_all_points(spark):
+    points = pd.DataFrame(scattered_points(902), columns=list("xyz")).reset_index()
+    found = nearest_neighbours(spark.createDataFrame(points), "index", "xyz", 4)
+    assert len(found.collect()) == 4 * len(points)
+    assert "Broadcast" not in physical_plan(found)
