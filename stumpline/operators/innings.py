@@ -1,5 +1,7 @@
 """Figures of a whole innings: totals, extras, the running score and the fall of wickets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,8 @@ def with_card_position(figures: DataFrame, role: str, first_seen: str) -> DataFr
     All rows of a player share one place. An unnamed player takes up a place but shows none. Rows
     that are partitioned by match or by innings stay where they are.
     """
-    earliest = F.min(first_seen).over(Window.partitionBy(*INNINGS, role))
+    # With the keys in this order, rows that are sorted by match and name need no further sort.
+    earliest = F.min(first_seen).over(Window.partitionBy("id", role, "team"))
     return (
         figures.withColumn(first_seen, earliest)
         .withColumn(f"{role}_order", F.when(F.col(role).isNotNull(), turn(first_seen)))
@@ -148,27 +151,41 @@ def running_score(balls: DataFrame) -> DataFrame:
     )
 
 
-def falls(balls: DataFrame, *details: Column) -> DataFrame:
+def falls(balls: DataFrame, *details: Column, partition_by: Sequence[str] = INNINGS) -> DataFrame:
     """One row per wicket: its ``details``, its ``copies``, and its ``fall`` for :func:`fall_line`.
 
     A single scan adds up the deliveries per block of an over, with a row of its own for each
-    wicket, so copies collapse before the shuffle. The details must be null where nobody is out.
+    wicket, so copies collapse before the shuffle. The result is partitioned by innings, or by
+    match if ``partition_by`` is only the id.
     """
-    wicket_ball = F.when(scoring.has_player_out(), F.col("ball")).alias("ball")
+    # Every delivery counts in the row of its block, whose ``wicket`` is null. That row thus knows
+    # whether anyone was out in the block, and otherwise takes only its total into the next shuffle.
+    block_row, wicket_row = F.lit(None), F.struct("ball", "wickets_player_out", *details)
+    rows = F.when(scoring.has_player_out(), F.array(block_row, wicket_row))
+    wicket, copies = F.col("wicket"), F.col("copies")
     stretches = (
         _in_blocks(balls)
-        .groupBy(*_BLOCK, wicket_ball, "wickets_player_out", *details)
-        .agg(_runs_up_to(), F.count("*").alias("copies"))
+        .withColumn("wicket", F.explode(rows.otherwise(F.array(block_row))))
+        .withColumn("total", F.when(wicket.isNull(), F.col("total")))
+        .groupBy(*_BLOCK, "wicket")
+        .agg(_runs_up_to(), F.count_if(scoring.has_player_out()).alias("copies"))
+        .select(
+            *INNINGS,
+            "over_no",
+            F.coalesce("wicket.ball", F.col("block") + (_BLOCK_SIZE - 1)).alias("ball"),
+            wicket.withField("copies", copies).dropFields("ball").alias("wicket"),
+            F.element_at("runs_up_to", -1).alias("runs"),
+            F.when(wicket.isNull() & (copies > 0), F.col("runs_up_to")).alias("runs_up_to"),
+        )
+        .repartition(*partition_by)
     )
-    blocks = "OVER (PARTITION BY id, team ORDER BY over_no, block RANGE BETWEEN {} AND CURRENT ROW)"
-    so_far, own = blocks.format("UNBOUNDED PRECEDING"), blocks.format("CURRENT ROW")
-    runs = f"runs_up_to[{_BLOCK_SIZE - 1}]"
-    by_slot = ", ".join(f"sum(runs_up_to[{slot}]) {own}" for slot in range(_BLOCK_SIZE))
+    # A block's row stands at its last ball, right after its wickets.
+    in_play = "OVER (PARTITION BY id, team ORDER BY over_no, ball, wicket NULLS LAST)"
     scored = stretches.selectExpr(
-        "*",
-        f"array({by_slot})[int(ball - block)] AS runs",
-        f"""if(count({runs}) {so_far} > count({runs}) {own},
-            sum({runs}) {so_far} - coalesce(sum({runs}) {own}, 0), NULL) AS runs_before""",
+        *DELIVERY,
+        "wicket",
+        f"sum(runs) {in_play} AS runs_before",
+        f"(lead(runs_up_to) IGNORE NULLS {in_play})[int(pmod(ball, {_BLOCK_SIZE}))] AS runs",
     )
     entry = phrase(
         wording.FALL_OF_WICKET,
@@ -177,8 +194,8 @@ def falls(balls: DataFrame, *details: Column) -> DataFrame:
         w_ov=phrase(wording.OVER_AND_BALL),
     )
     fall = F.struct("over_no", "ball", repeated(F.expr(entry)).alias("entries"))
-    wickets = scored.where(scoring.has_player_out()).withColumn("fall", fall)
-    return wickets.drop("over_no", "block", "ball", "runs_up_to", "runs", "runs_before")
+    wickets = scored.where(wicket.isNotNull()).select("*", "wicket.*").withColumn("fall", fall)
+    return wickets.drop("over_no", "ball", "wicket", "runs", "runs_before")
 
 
 def fall_line() -> Column:

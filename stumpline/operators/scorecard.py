@@ -1,7 +1,8 @@
 """The whole scorecard page, for every match in one plan.
 
 The deliveries are reduced on the map side in three narrow scans: per batter, per bowler, which also
-gives the totals, and per wicket. Those results meet in one shuffle by match, in place of joins.
+gives the totals, and per wicket. Those results meet by match, in place of joins. The wickets are
+scored where they are needed: a union keeps their partitioning, so they do not move again.
 """
 
 from collections.abc import Sequence
@@ -52,15 +53,19 @@ def _innings(balls: DataFrame) -> DataFrame:
 
     dismissed = F.when(scoring.has_player_out(), scoring.has_wicket())
     status = F.when(dismissed, F.expr(wording.dismissal_text()))
-    wickets = innings.falls(balls, dismissed.alias("dismissed"), status.alias("status"))
+    details = dismissed.alias("dismissed"), status.alias("status")
+    wickets = innings.falls(balls, *details, partition_by=["id"])
+    has_figures = F.col("bowl").isNotNull()
     parts = (
         batting.figures_with_arrival(balls)
-        .unionByName(wickets.withColumnRenamed("wickets_player_out", "batter"), True)
         .unionByName(_bowled(balls), True)
         .repartition("id")
-        .withColumn("outs", batting.outs_of("batter", F.col("dismissed")))
+        .unionByName(wickets.withColumnRenamed("wickets_player_out", "batter"), True)
+        # One sort serves the dismissals of a name and each batter's first ball.
+        .sortWithinPartitions("id", "batter", "team")
+        .withColumn("outs", F.when(has_figures, batting.outs_of("batter", F.col("dismissed"))))
     )
-    lines = F.when(F.col("bowl").isNotNull(), F.flatten(F.transform("outs", lines_for)))
+    lines = F.flatten(F.transform("outs", lines_for))
     return (
         innings.with_card_position(parts, "batter", "first_ball")
         .groupBy(*INNINGS)

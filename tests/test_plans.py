@@ -12,7 +12,7 @@ from stumpline.operators.scorecard import match_scorecard
 from stumpline.plans.publish import scorecard_views
 from stumpline.queries import dataset, scorecards, statistics, upkeep
 from stumpline.sources.documents import documents_of, parse_files
-from tests.support.rows import ball, frame, physical_plan
+from tests.support.rows import ball, frame, physical_plan, shuffled_rows, write_dataset
 
 REPORTS = [
     scorecards.match_scorecard,
@@ -64,6 +64,15 @@ def test_cards_take_few_scans_and_shuffles(spark, sample_dir, report, scans, shu
     assert all("partial_" in part.rpartition("- Exchange")[2] for part in above_scans)
 
 
+def test_the_scorecard_shuffles_each_wicket_only_twice(spark, tmp_path):
+    rows = [ball(over, n, 1) for over in range(2) for n in range(5)]
+    rows += [ball(over, 5, wickets_player_out="r1") for over in range(2)]
+    folder = write_dataset(tmp_path, ball_log=rows * 50, match_headers=[{"id": "1"}] * 50)
+    batters, bowlers, overs, wickets, cards, headers = 1, 1, 2, 2, 1, 1
+    page = scorecards.match_scorecard(spark, folder)
+    assert shuffled_rows(page) == 2 * (batters + bowlers + overs + wickets) + cards + headers
+
+
 def test_a_match_id_reaches_every_scan(tables):
     lookups = [match_lookup(view, "77") for view in scorecard_views(*tables).values()]
     for rows in [*lookups, match_scorecard(*tables, match_id="77")]:

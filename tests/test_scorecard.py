@@ -114,6 +114,20 @@ def test_wild_positions_keep_their_order(spark):
     assert tuples(innings.overs_status(balls), "over_status") == [(f"{most}.{most + 1}",)]
 
 
+@pytest.mark.parametrize("innings_key", [("1", "Reds"), (None, None)])
+def test_wickets_fall_among_nulls_copies_and_long_overs(spark, innings_key):
+    plays = [(0, 0, None, "a"), (0, 1, 2, None), (0, 7, 1, "b"), (0, 7, 1, "b"), (0, 8, 3, "c")]
+    plays += [(1, None, 5, "d"), (1, 0, 4, None), (2, 0, None, "e"), (2, 1, 6, None)]
+    plays += [(2, 0, 1, "f"), (2, 0, 1, None)]
+    key = dict(zip(("id", "team"), innings_key))
+    rows = [ball(*play, wickets_player_out=out, **key) for *play, out in plays]
+    balls = frame(spark, "ball_log", rows)
+    line = "4-2 (b,0.7),4-2 (b,0.7),7-3 (c,0.8),13-5 (e,2.0),13-5 (f,2.0)"
+    page = match_scorecard(balls, matches_frame(spark, []))
+    assert tuples(page, "id", "team", "fall_of_wickets") == [(*innings_key, line)]
+    assert tuples(innings.fall_of_wickets(balls)) == [(*innings_key, line)]
+
+
 def test_choices_narrow_the_menus(golden):
     _, matches = golden
     trophy = "Governor's Trophy"
