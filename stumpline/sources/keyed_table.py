stream_delivery_history: stop searching for a batch's own messages

Symptom: stream_delivery_history wrote 95 MB of shuffle and read 112 MB for 21 MB of input.
Evidence: Each batch made its deliveries distinct, joined them back to the messages it had just stored and wrote a clearing row for each, so 798,209 rows were stored for 42,705 of history.
Fix: Take the batch's messages as they are and join only those of earlier batches; a history only grows, so it needs neither the distinct deliveries nor the clearing rows.
Effect: at 1 GB of input CPU 462 -> 366 s, shuffle 1.32 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 117 MB; at 6 GB of input CPU 1675 -> 1147 s, shuffle 8.12 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 465 -> 346 s, shuffle 1.25 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 117 MB.

@@ -70,12 +70,23 @@ class KeyedTable:
         """The current rows."""
         return self._current().drop("_shard")
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in the leading key columns."""
+    def look_up(self, wanted: DataFrame, added: int | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in the leading key columns.
+
+        ``added`` may name a version that brought only new keys, all of them wanted. As long as it
+        is the newest change set, its rows are taken as they are and only earlier ones are joined.
+        """
         listed = F.array_join(F.collect_set(self._shard().cast("string")), ",")
         shards = wanted.agg(listed).first()[0]
-        rows = self._current(f"_shard IN ({shards or 'NULL'})").drop("_shard")
-        return _matched(rows, wanted, wanted.columns, "left_semi")
+        condition = f"_shard IN ({shards or 'NULL'})"
+        newest = [part for part in self._live_parts()[-1:] if part.first == part.last == added]
+        if not newest:
+            rows = self._current(condition).drop("_shard")
+            return _matched(rows, wanted, wanted.columns, "left_semi")
+        fresh = self._open(newest).where("_present").drop("_present", "_version")
+        earlier = _Before(self, added)
+        rows = earlier._current(condition) if earlier.exists() else fresh.limit(0)
+        return fresh.unionByName(_matched(rows, wanted, wanted.columns, "left_semi")).drop("_shard")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -187,3 +198,14 @@ class KeyedTable:
         if snapshot is None:
             return rows
         return _unchanged(snapshot, changes, self.key).unionByName(rows)
+
+
+class _Before(KeyedTable):
+    """A table as it was before a version was written."""
+
+    def __init__(self, table: KeyedTable, version: int):
+        super().__init__(table.spark, table.path, table.key)
+        self._version = version
+
+    def _parts(self) -> list[_Part]:
+        return [part for part in super()._parts() if part.last < self._version]

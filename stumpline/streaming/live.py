@@ -53,14 +53,23 @@ def _keep_summary(
     summarize: Summary,
     folder: str,
     every: str | None,
+    only_grows: bool = False,
 ) -> DataFrame:
-    """Store the updates as facts by ``key``, and summarize anew each ``group`` that they touch."""
+    """Store the updates as facts by ``key``, and summarize anew each ``group`` that they touch.
+
+    With ``only_grows``, no key comes twice and no group that has a summary ever loses it. A batch
+    then needs no search for its own facts, and has nothing to clear.
+    """
     facts = KeyedTable(updates.sparkSession, f"{folder}/facts", key)
     table = KeyedTable(updates.sparkSession, f"{folder}/table", group)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        touched = facts.replace(batch, version=batch_no).select(*group).distinct()
-        table.replace(summarize(facts.look_up(touched)), cleared=touched, version=batch_no)
+        touched = facts.replace(batch, version=batch_no).select(*group)
+        if only_grows:
+            table.replace(summarize(facts.look_up(touched, added=batch_no)), version=batch_no)
+        else:
+            touched = touched.distinct()
+            table.replace(summarize(facts.look_up(touched)), cleared=touched, version=batch_no)
 
     nothing = _follow(updates, write, folder, every)
     return table.read() if table.exists() else summarize(nothing)
@@ -183,4 +192,5 @@ def keep_delivery_history(messages: DataFrame, folder: str, every: str | None =
     Versions are numbered by msg_id, so one that arrives late renumbers those after it.
     """
     fresh = messages.select(*DELIVERY, "msg_id", "voided", "total").dropDuplicates(["msg_id"])
-    return _keep_summary(fresh, [*DELIVERY, "msg_id"], DELIVERY, version_history, folder, every)
+    key = [*DELIVERY, "msg_id"]
+    return _keep_summary(fresh, key, DELIVERY, version_history, folder, every, only_grows=True)

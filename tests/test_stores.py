@@ -108,6 +108,21 @@ def test_a_lookup_pushes_its_keys_into_every_scan(table, pairs):
     assert physical_plan(found).count("In(_shard") == physical_plan(found).count("ReadSchema")
 
 
+def test_a_lookup_shuffles_no_row_that_was_just_added(spark, tmp_path, pairs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), ["key", "value"])
+    first = table.replace(pairs(("a", 1), ("b", 2), (None, 3)), version=0).select("key")
+    assert shuffled_rows(table.look_up(first, added=0)) == 0
+
+    wanted = table.replace(pairs(("a", 4), (None, 5), ("c", 6)), version=1).select("key")
+    expected = [(None, 3), (None, 5), ("a", 1), ("a", 4), ("c", 6)]
+    assert sorted_tuples(table.look_up(wanted, added=1)) == expected
+    # Only the wanted keys and the two earlier rows that share one.
+    assert shuffled_rows(table.look_up(wanted, added=1)) == 3 + 2
+    table.compact()
+    assert sorted_tuples(table.look_up(wanted, added=1)) == expected
+
+
 def test_newest_rows_of_each_key_win(table, pairs):
     table.replace(pairs(("a", 10), (None, 50), ("d", 60)), cleared=pairs(("b", 0), ("a", 0)))
     table.replace(pairs(("a", 11), ("a", 12)), cleared=pairs(("d", 0)))

@@ -109,6 +109,23 @@ def test_a_late_message_joins_two_sessions(feed, tmp_path):
     assert after(message(4, at=900, delay=86_400)) == [4]
 
 
+def test_history_stores_nothing_for_deliveries_with_one_version(spark, feed, tmp_path):
+    messages = [message(n, 0, n) for n in range(5)] + [message(5, 0, 0, 4)]
+    live.keep_delivery_history(feed(arrow_table("ball_feed", messages)), f"{tmp_path}/job")
+    assert sorted_tuples(spark.read.parquet(f"{tmp_path}/job/table/*"), "msg_id") == [(0,), (5,)]
+
+
+def test_history_follows_null_keys_copies_and_late_messages(feed, tmp_path):
+    def after(*messages):
+        stream = feed(arrow_table("ball_feed", messages))
+        table = live.keep_delivery_history(stream, f"{tmp_path}/job")
+        return sorted_tuples(table, "msg_id", "version", "next_msg_id", "runs_change")
+
+    early, late = message(1, runs=1, team=None), message(3, runs=4, team=None)
+    assert after(late, late, message(2)) == []
+    assert after(early, late) == [(1, 1, 3, 1), (3, 2, None, 3)]
+
+
 def test_files_are_loaded_exactly_once(spark, messy_dir, tmp_path):
     archive = dataset.file_archive(spark, messy_dir)
     staging, warehouse = str(tmp_path / "staging"), Warehouse(spark, str(tmp_path / "tables"))
