@@ -7,33 +7,54 @@ from stumpline.functions import scoring
 from stumpline.operators.repeats import totals_once
 from stumpline.schema import DELIVERY, INNINGS
 
-_BATTING = ["runs", "balls_faced"]
-_FIELDING = ["balls_bowled", "conceded", "wickets", "catches"]
+_PLAYER = ["id", "player"]
+
+# Each figure of the fact table, and the field of a deed that it adds up.
+_BATTING = {"runs": "runs", "balls_faced": "balls"}
+_FIELDING = {
+    "balls_bowled": "balls",
+    "conceded": "runs",
+    "wickets": "wickets",
+    "catches": "catches",
+}
 
 
 def _deeds(balls: DataFrame) -> DataFrame:
-    """Per id and ``player``, the list of their figures in each innings and role."""
-    by = [*INNINGS, "player"]
-    batting = totals_once(
-        balls.withColumnRenamed("batter", "player"),
-        by,
-        sums={"runs": "batter_runs"},
-        counts={"balls_faced": scoring.is_faced()},
+    """A ``deed`` with the figures of each ``player`` in each innings, at bat or in the field.
+
+    The rows are partitioned by id and player.
+    """
+    batted = balls.select(
+        *DELIVERY,
+        F.col("batter").alias("player"),
+        F.col("batter_runs").alias("scored"),
+        scoring.is_faced().alias("counted"),
     )
-    bowling = totals_once(
-        balls.withColumnRenamed("bowler", "player"),
-        by,
-        sums={"conceded": "total"},
-        counts={"balls_bowled": scoring.is_legal(), "wickets": scoring.is_bowler_wicket()},
+    bowled = balls.select(
+        *DELIVERY,
+        F.col("bowler").alias("player"),
+        F.col("total").alias("scored"),
+        scoring.is_legal().alias("counted"),
+        scoring.is_bowler_wicket().alias("credited"),
     )
     kind = F.col("wickets_kind")
     first_fielder = F.get(F.get("wickets", 0)["fielders"]["name"], 0)
     catcher = F.when(kind == "caught", first_fielder).otherwise(F.col("bowler")).alias("player")
     caught = balls.where(kind.isin("caught", "caught and bowled")).select(*DELIVERY, catcher)
-    catching = totals_once(caught, by, counts={"catches": F.lit(True)})
-    roles = batting.unionByName(bowling, True).unionByName(catching, True)
-    deed = F.struct("team", *_BATTING, *_FIELDING)
-    return roles.fillna(0).groupBy("id", "player").agg(F.collect_list(deed).alias("deeds"))
+    fielded = bowled.unionByName(caught.withColumn("held", F.lit(True)), True)
+    roles = batted.withColumn("at_bat", F.lit(True)).unionByName(
+        fielded.withColumn("at_bat", F.lit(False)), True
+    )
+    # All roles share one aggregate, so the task that gathers a player's deeds holds only one.
+    totals = totals_once(
+        roles.dropna(subset=_PLAYER),
+        [*INNINGS, "player", "at_bat"],
+        sums={"runs": "scored"},
+        counts={"balls": F.col("counted"), "wickets": F.col("credited"), "catches": F.col("held")},
+        partition_by=_PLAYER,
+    )
+    deed = F.struct("team", "at_bat", "runs", "balls", "wickets", "catches")
+    return totals.select(*_PLAYER, deed.alias("deed"))
 
 
 def player_match_facts(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -44,22 +65,34 @@ def player_match_facts(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """
 
     def total(figure: str) -> str:
-        side = "=" if figure in _BATTING else "!="
-        addend = f"if(deed.team {side} team, deed.{figure}, 0)"
-        return f"coalesce(aggregate(deeds, 0L, (so_far, deed) -> so_far + {addend}), 0) AS {figure}"
+        if figure in _BATTING:
+            addend = f"if(deed.at_bat AND deed.team = team, deed.{_BATTING[figure]}, 0)"
+        else:
+            addend = f"if(NOT deed.at_bat AND deed.team != team, deed.{_FIELDING[figure]}, 0)"
+        return f"aggregate(deeds, 0L, (so_far, deed) -> so_far + {addend}) AS {figure}"
 
+    place = F.struct(
+        "team",
+        F.try_element_at(F.col("registry")["people"], "player").alias("person_id"),
+        (F.col("outcome.winner") == F.col("team")).alias("won"),
+        F.array_contains("player_of_match", F.col("player")).eqNullSafe(True).alias("awarded"),
+    )
     squads = (
         matches.select("*", F.explode("players").alias("team", "names"))
         .withColumn("player", F.explode(F.array_compact("names")))
-        .select(
-            *INNINGS,
-            "player",
-            F.try_element_at(F.col("registry")["people"], "player").alias("person_id"),
-            (F.col("outcome.winner") == F.col("team")).alias("won"),
-            F.array_contains("player_of_match", F.col("player")).eqNullSafe(True).alias("awarded"),
+        .select(*_PLAYER, place.alias("place"))
+        .groupBy(*_PLAYER)
+        .agg(F.collect_set("place").alias("places"))
+    )
+    # Both parts are partitioned by these keys and a union keeps that, so they meet where they are.
+    players = (
+        squads.unionByName(_deeds(balls), True)
+        .groupBy(*_PLAYER)
+        .agg(
+            F.first("places", ignorenulls=True).alias("places"),
+            F.collect_list("deed").alias("deeds"),
         )
-        .distinct()
     )
-    return squads.join(_deeds(balls), ["id", "player"], "left").selectExpr(
-        *INNINGS, "player", "person_id", *map(total, _BATTING + _FIELDING), "won", "awarded"
+    return players.select(*_PLAYER, "deeds", F.inline("places")).selectExpr(
+        *INNINGS, "player", "person_id", *map(total, _BATTING | _FIELDING), "won", "awarded"
     )
